@@ -1,0 +1,70 @@
+"""Small marker files and folder listings, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Iterator
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, target = _resolve(spark, path)
+    return system.exists(target)
+
+
+def child_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, fetched as they are asked for; none if the folder is missing."""
+    system, target = _resolve(spark, folder)
+    if system.exists(target):
+        listing = system.listStatusIterator(target)
+        while listing.hasNext():
+            yield listing.next().getPath().getName()
+
+
+def read_marker(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """The content of a marker file, or None if there is none."""
+    system, target = _resolve(spark, path)
+    if not system.exists(target):
+        return None
+    stream = system.open(target)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def write_marker(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
+    """Set a marker file in one step, so that a reader sees the old content or the new."""
+    system, draft = _resolve(spark, f"{path}.{uuid.uuid4().hex}")
+    stream = system.create(draft)
+    try:
+        stream.write(json.dumps(content, indent=2).encode())
+    finally:
+        stream.close()
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), system.getConf())
+    context.rename(draft, hadoop.Path(path), options)
+
+
+class OwnFolder:
+    """A folder with a new, unique name. It is the only kind that this library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        """Remove the folder and what was written into it."""
+        system, target = _resolve(self._spark, self.path)
+        system.delete(target, True)
+
+
+def _resolve(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -1,0 +1,122 @@
+"""Intermediate tables in the folder that all executors share.
+
+Writing a table there cuts its lineage, so a lost executor costs only the running tasks. It also
+gives the optimizer a true size, where the estimate behind ``checkpoint()`` grows without bound in
+a loop of joins.
+"""
+
+from __future__ import annotations
+
+import atexit
+import functools
+import shutil
+import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, replace
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+
+from tagloom.errors import NoSharedFolder
+from tagloom.sources.filesystem import OwnFolder
+
+_open_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+
+
+@dataclass(frozen=True)
+class Staged:
+    """A written table, with what was measured while writing it."""
+
+    frame: DataFrame
+    n_rows: int
+    n_bytes: int
+    measures: dict[str, Any]
+
+    def narrowed(self, pick: Callable[[DataFrame], DataFrame]) -> Staged:
+        """Some of the table's rows or columns. The measured size remains an upper bound."""
+        return replace(self, frame=pick(self.frame))
+
+    def renamed(self, **new_names: str) -> Staged:
+        """The same table with other column names."""
+        return replace(self, frame=self.frame.withColumnsRenamed(new_names))
+
+
+def stage(frame: DataFrame, read_with: SparkSession | None = None, **measures: Column) -> Staged:
+    """Compute a DataFrame once and keep it in the shared folder.
+
+    Its rows, its approximate size in memory and the given aggregates are measured on the way.
+    ``read_with`` moves the table to another session, such as out of a stream's own.
+    """
+    spark = read_with or frame.sparkSession
+    scope = _open_scope.get()
+    path = OwnFolder(spark, scope.path if scope else shared_folder(spark), "table").path
+    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
+    observation = Observation()
+    frame.observe(
+        observation,
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"zeroifnull(sum({row_bytes})) AS n_bytes"),
+        *(measure.alias(name) for name, measure in measures.items()),
+    ).write.parquet(path)
+    measured = dict(observation.get)
+    written = spark.read.schema(frame.schema).parquet(path)
+    return Staged(written, measured.pop("n_rows"), measured.pop("n_bytes"), measured)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a DataFrame on the executors during the block. Lost parts are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables staged inside the block when it ends. Store all results before that."""
+    folder = OwnFolder(spark, shared_folder(spark), "scratch")
+    outer = _open_scope.set(folder)
+    try:
+        yield
+    finally:
+        _open_scope.reset(outer)
+        folder.remove()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path in the shared folder, for output that the caller gave no place."""
+    return OwnFolder(spark, shared_folder(spark), label).path
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return f"{folder.rstrip('/')}/tagloom-{context.applicationId}"
+    if context.master.partition("[")[0] != "local":
+        raise NoSharedFolder("set spark.checkpoint.dir to a folder that all executors share")
+    return _local_folder()
+
+
+@functools.cache
+def _local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="tagloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file://{folder}"
+
+
+def _bytes_sql(value: str, data_type: DataType) -> str:
+    if isinstance(data_type, StringType):
+        return f"16 + zeroifnull(octet_length({value}))"
+    if isinstance(data_type, StructType):
+        return " + ".join(_bytes_sql(f"{value}.`{f.name}`", f.dataType) for f in data_type)
+    if isinstance(data_type, ArrayType):
+        element = _bytes_sql("element", data_type.elementType)
+        return f"16 + zeroifnull(aggregate({value}, 0L, (total, element) -> total + {element}))"
+    return "8"
