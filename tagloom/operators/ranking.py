@@ -1,0 +1,32 @@
+"""The best rows of each group.
+
+Spark plans a filter on ``row_number`` as a limit on both sides of the shuffle. Each task sends on
+only its own best rows, so a group may be of any size.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, name: str = "place"
+) -> DataFrame:
+    """Each group's first ``n`` rows in the given order, numbered from 1 in the column ``name``."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(name, place).where(f"{name} <= {n}")
+
+
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Each group's first row in the given order."""
+    return top_per_group(rows, keys, order, 1, "place_in_group").drop("place_in_group")
+
+
+def without_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, where rows with equal keys are known to be copies of each other."""
+    return first_per_group(rows, keys, keys)

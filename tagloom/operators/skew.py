@@ -1,0 +1,180 @@
+"""Joins and ordered groups that stay balanced when one key holds much of the data.
+
+A key is *hot* if it has more rows than one task's fair share. There are fewer hot keys than
+shuffle partitions, whatever the size of the data, so their list can always be broadcast.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tagloom.session import shuffle_partitions
+from tagloom.sources.scratch import Staged, cached, stage
+
+# Session settings, with their defaults.
+BROADCAST_BYTES = ("spark.tagloom.broadcastBytes", 64 * 1024 * 1024)
+MIN_HOT_ROWS = ("spark.tagloom.minHotRows", 20_000)
+
+_CUT_CANDIDATES = 1_000
+
+
+def is_small(table: Staged) -> bool:
+    """Whether the table's measured size allows a broadcast."""
+    return table.n_bytes <= _setting(table.frame.sparkSession, BROADCAST_BYTES)
+
+
+def broadcast_if_small(table: Staged) -> DataFrame:
+    """The table, marked for broadcast only if its measured size allows it."""
+    return F.broadcast(table.frame) if is_small(table) else table.frame
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame | Staged,
+    on: Sequence[str],
+    how: str = "inner",
+    uses: str | None = None,
+) -> DataFrame:
+    """Join many rows to a table with few rows per key, however unevenly the keys are used.
+
+    A table measured to be small is broadcast. Otherwise both sides are shuffled, with the rows of
+    each hot key dealt out over several tasks that all get the table's rows for it. ``uses`` names
+    a column of the table that says how many rows have its key, which saves counting them. ``how``
+    is inner, left, left_semi or left_anti.
+    """
+    table = table if isinstance(table, Staged) else stage(table)
+    on = list(on)
+    if is_small(table):
+        return rows.join(F.broadcast(table.frame), on, how)
+
+    if uses:
+        hot = hot_keys(table.frame.select(*on, F.col(uses).alias("count")))
+    else:
+        hot = hot_keys(rows.groupBy(*on).count())
+    if hot is None:
+        return rows.join(table.frame, on, how)
+    return _dealt(rows, hot, on).join(_copied(table.frame, hot, on), [*on, "salt"], how).drop("salt")
+
+
+@contextmanager
+def repeated_lookup(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that inner-joins the same rows to one table after another.
+
+    The rows are salted and partitioned once, and then stay put while only the tables move.
+    """
+    on = list(on)
+    hot = hot_keys(rows.groupBy(*on).count())
+    keys = on if hot is None else [*on, "salt"]
+    spread = rows if hot is None else _dealt(rows, hot, on)
+    with cached(spread.repartition(shuffle_partitions(rows.sparkSession), *keys)) as held:
+
+        def join(table: DataFrame) -> DataFrame:
+            table = table if hot is None else _copied(table, hot, on)
+            return held.join(table.hint("shuffle_hash"), keys).drop("salt")
+
+        yield join
+
+
+def hot_keys(counts: DataFrame) -> DataFrame | None:
+    """The hot ones among keys with a ``count``, or None if no key is hot.
+
+    ``n_shares`` is the number of tasks over which a key's rows should be spread.
+    """
+    spark = counts.sparkSession
+    counted = stage(counts, total=F.sum("count"), largest=F.max("count"))
+    fair_share = max(
+        _setting(spark, MIN_HOT_ROWS), (counted.measures["total"] or 0) // shuffle_partitions(spark)
+    )
+    if (counted.measures["largest"] or 0) <= fair_share:
+        return None
+    hot = counted.frame.where(F.col("count") > fair_share)
+    # Quarter shares, because hashing sends some of them to the same task.
+    return hot.withColumn("n_shares", F.ceil(4 * F.col("count") / fair_share)).drop("count")
+
+
+def sliced(rows: DataFrame, keys: Sequence[str], position: Column) -> tuple[DataFrame, bool]:
+    """Cut hot groups into consecutive slices along a bigint ``position``; say if any was cut.
+
+    Adds ``slice_start`` and ``slice_end``: the first position in the row's slice and in the next
+    one. Both are null at a group's ends, and so for all rows of an ordinary group. A window over
+    the keys and ``slice_start`` never gets much more than a task's share.
+    """
+    keys = list(keys)
+    staged = stage(rows)
+    rows = staged.frame
+    may_be_hot = staged.n_rows > _setting(rows.sparkSession, MIN_HOT_ROWS)
+    hot = hot_keys(rows.groupBy(*keys).count()) if may_be_hot else None
+    if hot is None:
+        uncut = F.lit(None).cast("bigint")
+        return rows.withColumns({"slice_start": uncut, "slice_end": uncut}), False
+
+    fractions = [step / _CUT_CANDIDATES for step in range(1, _CUT_CANDIDATES)]
+    stride = F.ceil(_CUT_CANDIDATES / F.col("n_shares"))
+    chosen = F.filter("quantiles", lambda _, index: (index + 1) % stride == 0)
+    # Staged, because a sketch may come out differently when it is computed again.
+    cuts = stage(
+        rows.join(F.broadcast(hot), keys)
+        .groupBy(*keys, "n_shares")
+        .agg(F.percentile_approx(position, fractions).alias("quantiles"))
+        .select(*keys, F.array_distinct(chosen).alias("cuts"))
+    )
+    bounds = {
+        "slice_start": F.array_max(F.filter("cuts", lambda cut: cut <= position)),
+        "slice_end": F.array_min(F.filter("cuts", lambda cut: cut > position)),
+    }
+    return rows.join(F.broadcast(cuts.frame), keys, "left").withColumns(bounds).drop("cuts"), True
+
+
+def numbered(
+    rows: DataFrame, keys: Sequence[str], position: Column, name: str, ties: Sequence[str] = ()
+) -> DataFrame:
+    """Number each group's rows from 1, by a bigint ``position`` and then by ``ties``.
+
+    This is ``row_number`` for groups of any size: a hot group is numbered slice by slice, and the
+    sizes of the earlier slices are added.
+    """
+    slices, was_cut = sliced(rows, keys, position)
+    slice_keys = [*keys, "slice_start"]
+    within = F.row_number().over(Window.partitionBy(*slice_keys).orderBy(position, *ties))
+    if not was_cut:
+        return slices.select(*rows.columns, within.cast("bigint").alias(name))
+
+    up_to_here = F.sum("count").over(Window.partitionBy(*keys).orderBy("slice_start"))
+    offsets = (
+        slices.where("slice_start IS NOT NULL OR slice_end IS NOT NULL")
+        .groupBy(*slice_keys)
+        .count()
+        .select(*slice_keys, (up_to_here - F.col("count")).alias("offset"))
+    )
+    return slices.join(F.broadcast(offsets), slice_keys, "left").select(
+        *rows.columns, (F.zeroifnull("offset") + within).alias(name)
+    )
+
+
+def _dealt(rows: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
+    # The salt is a hash of the row and not a random number, so a retried task deals out the same.
+    salt = F.pmod(F.xxhash64(*rows.columns), F.col("n_shares"))
+    return _with_shares(rows, hot, on).withColumn("salt", salt).drop("n_shares")
+
+
+def _copied(table: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("n_shares") - 1))
+    return _with_shares(table, hot, on).withColumn("salt", every_salt).drop("n_shares")
+
+
+def _with_shares(rows: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
+    # Null matches null here: rows without a key join nothing, but they too would share a task.
+    hot = hot.withColumnsRenamed({key: f"hot_{key}" for key in on})
+    same_key = [F.col(key).eqNullSafe(F.col(f"hot_{key}")) for key in on]
+    return rows.join(F.broadcast(hot), same_key, "left").select(
+        *rows.columns, F.coalesce("n_shares", F.lit(1)).alias("n_shares")
+    )
+
+
+def _setting(spark: SparkSession, setting: tuple[str, int]) -> int:
+    name, default = setting
+    return int(spark.conf.get(name, str(default)))
