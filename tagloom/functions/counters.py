@@ -13,6 +13,15 @@ def parse_counter(text: Column) -> Column:
     return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("bigint"))
 
 
+def exact_sum(value: str) -> Column:
+    """The sum of a bigint SQL expression as a decimal, which cannot overflow; 0 if all are null.
+
+    The values' two halves are summed apart, so only the result needs slow decimal arithmetic.
+    """
+    high, low = f"sum(shiftright({value}, 32))", f"sum(({value}) & {2**32 - 1})"
+    return F.expr(f"zeroifnull(CAST({high} AS decimal(20)) * {2**32} + {low})").cast("decimal(38)")
+
+
 def counter_total(name: str) -> Column:
     """A group's sum of one counter: 0 if it is hidden throughout, null if it overflows."""
     return F.try_sum(F.zeroifnull(name)).alias(name)

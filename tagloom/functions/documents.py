@@ -13,7 +13,9 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
+
+from tagloom.functions.evaluation import let
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -22,7 +24,6 @@ _STRICT = {
 }
 _BLANK = r"\A[ \t\r\n]*+\z"
 _NOT_A_SCALAR = r"\A(?:[\[{]|(?:true|false)\z)"
-_ERROR = StructType().add("error", StringType())
 
 # Spark spells fractions and exponents anew (1.50 becomes 1.5). Quoted, they stay as written.
 _MAY_HOLD_FRACTION = r"[:,\[]\s*+(?:-0|-?[0-9]++[.eE][-+.eE0-9]++)\s*+[,\]}]"
@@ -40,47 +41,46 @@ def parse_document(body: Column, shape: DataType) -> Column:
     """
     quoted = F.when(body.rlike(_MAY_HOLD_FRACTION), F.regexp_replace(body, _NEXT_NUMBER, '$1"$2"'))
 
-    def has_nested_leaf(document: Column) -> Column:
+    def checked(envelope: Column) -> Column:
+        document = F.get(envelope["values"], 0)
         # A leaf like "[live]" may be honest text. Only then is the body parsed again, with types.
         suspect = _any_leaf(document, shape, lambda leaf: leaf.rlike(_NOT_A_SCALAR))
-        typed = _envelope(body, _with_variant_leaves(shape))["values"]
-        return suspect & _any_leaf(
-            typed, ArrayType(shape), lambda leaf: F.to_json(leaf).rlike(_NOT_A_SCALAR)
+        confirmed = _any_leaf(
+            _envelope(body, _with_variant_leaves(shape))["values"],
+            ArrayType(shape),
+            lambda leaf: F.to_json(leaf).rlike(_NOT_A_SCALAR),
         )
+        has_nested_leaf = F.when(suspect, confirmed).eqNullSafe(True)
+        return F.when(_is_intact(envelope) & ~has_nested_leaf, document)
 
-    documents = F.filter(
-        _single_value(body, shape), lambda document: ~has_nested_leaf(document).eqNullSafe(True)
-    )
-    return F.get(documents, 0)
+    return let(_envelope(quoted.otherwise(body), shape), checked)
 
 
 def document_fault(body: Column) -> Column:
     """Why ``parse_document`` refused a body: blank, malformed, error or wrong_shape."""
     return (
         F.when(body.isNull() | body.rlike(_BLANK), "blank")
-        .when(F.array_size(_single_value(body, StringType())) == 0, "malformed")
-        .when(F.from_json(body, _ERROR)["error"].isNotNull(), "error")
+        .when(~let(_envelope(body, StringType()), _is_intact), "malformed")
+        .when(reports_error(body), "error")
         .otherwise("wrong_shape")
     )
 
 
-def _single_value(body: Column, shape: DataType) -> Column:
-    """A list holding the body's value if it is one value of the shape, else an empty list."""
-    intact = F.filter(
-        F.array(_envelope(body, shape)),
-        lambda sent: sent["damage"].isNull() & sent["sealed"] & (F.array_size(sent["values"]) == 1),
-    )
-    return F.flatten(intact["values"])
+def reports_error(body: Column) -> Column:
+    """Whether a well-formed body is an object with a non-null ``error``."""
+    return F.from_json(body, "error string")["error"].isNotNull()
 
 
 def _envelope(body: Column, shape: DataType) -> Column:
-    schema = (
-        StructType()
-        .add("values", ArrayType(shape))
-        .add("sealed", BooleanType())
-        .add("damage", StringType())
-    )
-    return F.from_json(F.concat(F.lit('{"values":['), body, F.lit('],"sealed":true}')), schema, _STRICT)
+    schema = f"values array<{shape.simpleString()}>, sealed boolean, damage string"
+    wrapped = F.concat(F.lit('{"values":['), body, F.lit(',null],"sealed":true}'))
+    return F.from_json(wrapped, schema, _STRICT)
+
+
+def _is_intact(envelope: Column) -> Column:
+    """Whether the body was one value of the shape, and left the text around it as it was meant."""
+    holds_one_value = F.array_size(envelope["values"]) == 2
+    return (envelope["damage"].isNull() & envelope["sealed"] & holds_one_value).eqNullSafe(True)
 
 
 def _any_leaf(value: Column, shape: DataType, test: Callable[[Column], Column]) -> Column:
@@ -93,7 +93,7 @@ def _any_leaf(value: Column, shape: DataType, test: Callable[[Column], Column])
 
 def _with_variant_leaves(shape: DataType) -> DataType:
     if isinstance(shape, StructType):
-        return reduce(lambda s, f: s.add(f.name, _with_variant_leaves(f.dataType)), shape, StructType())
+        return StructType([StructField(f.name, _with_variant_leaves(f.dataType)) for f in shape])
     if isinstance(shape, ArrayType):
         return ArrayType(_with_variant_leaves(shape.elementType))
     return VariantType()

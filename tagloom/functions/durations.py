@@ -5,44 +5,48 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tagloom.functions.evaluation import let
+
 # P[nW][nD][T[nH][nM][n[.n]S]]. Months and years have no fixed length, so they are not valid.
 DURATION_PATTERN = (
     r"\AP(?:([0-9]+)W)?(?:([0-9]+)D)?"
     r"(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+)(?:\.[0-9]+)?S)?)?\z"
 )
+SECONDS_PER_PART = [604_800, 86_400, 3_600, 60, 1]
 
 
 def duration_seconds(text: Column) -> Column:
     """The length in whole seconds; null if the text is invalid or the total overflows."""
-    return _total(text, _written_parts(text))
+    return _total_seconds(_written_parts(text))
 
 
-def duration_parts(text: Column) -> dict[str, Column]:
-    """``days``, ``hours``, ``minutes`` and ``seconds`` as written, and their total ``duration``.
+def duration_parts(text: Column) -> Column:
+    """A struct of ``days, hours, minutes, seconds`` as written, and their total ``duration``.
 
-    Weeks count as seven days and nothing is carried over. All five are null together.
+    Weeks count as seven days and nothing is carried over. It is null where the total is.
     """
-    parts = _written_parts(text)
-    total = _total(text, parts)
-    usable = total.isNotNull()
-    return {**{name: F.when(usable, part) for name, part in parts.items()}, "duration": total}
 
+    def named(parts: Column) -> Column:
+        weeks, days, hours, minutes, seconds = (parts[at] for at in range(len(SECONDS_PER_PART)))
+        total = _total_seconds(parts)
+        fields = F.struct(
+            (weeks * 7 + days).alias("days"),
+            hours.alias("hours"),
+            minutes.alias("minutes"),
+            seconds.alias("seconds"),
+            total.alias("duration"),
+        )
+        return F.when(total.isNotNull(), fields)
 
-def _written_parts(text: Column) -> dict[str, Column]:
-    # The leading zero turns an absent part into 0, which leaves null to mean overflow.
-    zero = F.lit("0")
-    weeks, days, hours, minutes, seconds = (
-        F.concat(zero, F.regexp_extract(text, DURATION_PATTERN, group)).try_cast("bigint")
-        for group in range(1, 6)
-    )
-    return {"days": _carry(weeks, 7, days), "hours": hours, "minutes": minutes, "seconds": seconds}
+    return let(_written_parts(text), named)
 
 
-def _total(text: Column, parts: dict[str, Column]) -> Column:
-    hours = _carry(parts["days"], 24, parts["hours"])
-    minutes = _carry(hours, 60, parts["minutes"])
-    return F.when(text.rlike(DURATION_PATTERN), _carry(minutes, 60, parts["seconds"]))
+def _written_parts(text: Column) -> Column:
+    # The leading zeros turn an absent part into 0, which leaves null to mean overflow.
+    numbers = F.split(F.regexp_replace(text, DURATION_PATTERN, "0$1 0$2 0$3 0$4 0$5"), " ")
+    return F.when(text.rlike(DURATION_PATTERN), numbers.try_cast("array<bigint>"))
 
 
-def _carry(larger: Column, factor: int, smaller: Column) -> Column:
-    return F.try_add(F.try_multiply(larger, F.lit(factor)), smaller)
+def _total_seconds(parts: Column) -> Column:
+    seconds = F.zip_with(parts, F.lit(SECONDS_PER_PART), F.try_multiply)
+    return F.aggregate(seconds, F.lit(0).cast("bigint"), F.try_add)

@@ -126,4 +126,4 @@ def porter_stem(word: Column) -> Column:
     stem = F.reverse(marked)
     for removed, added in _REWRITES:
         stem = F.regexp_replace(stem, f"^(?:{removed})", _backwards(added))
-    return F.when(F.length(word) > 2, F.lower(F.reverse(stem))).otherwise(word)
+    return F.when(F.octet_length(word) > 2, F.lower(F.reverse(stem))).otherwise(word)

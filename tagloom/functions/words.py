@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tagloom.functions.evaluation import let
 from tagloom.functions.stemming import porter_stem
 
 # What the videos were searched for, unless a caller says otherwise.
 DEFAULT_KEYWORD = "python"
 
+NOT_A_LETTER = "[^A-Za-z ]+"
+
 
 def split_tag(text: Column) -> Column:
     """The pieces between single spaces, empty ones included. No other white space splits."""
@@ -21,7 +25,7 @@ def split_tag(text: Column) -> Column:
 
 def normalize(text: Column) -> Column:
     """Only the text's ASCII letters and spaces, in lower case: ``Café 2`` gives ``caf ``."""
-    return F.lower(F.regexp_replace(text, "[^A-Za-z ]+", ""))
+    return F.lower(F.regexp_replace(text, NOT_A_LETTER, ""))
 
 
 def contains_ignoring_case(text: Column, needle: str) -> Column:
@@ -29,13 +33,6 @@ def contains_ignoring_case(text: Column, needle: str) -> Column:
     return text.rlike("(?i)" + "".join(f"\\x{{{ord(letter):x}}}" for letter in needle))
 
 
-def with_neighbour_pairs(stems: Column) -> Column:
-    """The stems, followed by each two neighbours joined by a space."""
-    followers = F.slice(stems, 2, F.array_size(stems))
-    pairs = F.transform(followers, lambda stem, before: F.concat_ws(" ", stems[before], stem))
-    return F.concat(stems, pairs)
-
-
 @dataclass(frozen=True)
 class WordRules:
     """Which words say nothing about a video's subject.
@@ -47,14 +44,36 @@ class WordRules:
     stop_words: Collection[str] = ()
     keyword: str = DEFAULT_KEYWORD
 
-    def keeps(self, word: Column) -> Column:
-        """Whether a normalized word counts."""
-        return ~word.isin(sorted({"", *self.keyword.lower().split(), *self.stop_words}))
-
     def words(self, text: Column) -> Column:
         """The words of the text that count, in order, repeats kept."""
-        return F.filter(split_tag(normalize(text)), lambda word: self.keeps(word))
+        keyword_words = re.sub(NOT_A_LETTER, "", self.keyword).lower().split()
+        left_out = sorted({"", *keyword_words, *self.stop_words})
+        return F.filter(split_tag(normalize(text)), lambda word: ~word.isin(left_out))
 
     def stems(self, text: Column) -> Column:
         """The stems of ``words``."""
         return F.transform(self.words(text), porter_stem)
+
+    def distinct_stems(self, text: Column) -> Column:
+        """The distinct stems in alphabetical order, as structs of ``stem`` and its first ``word``."""
+
+        def stemmed(word: Column) -> Column:
+            return F.struct(porter_stem(word).alias("stem"), word.alias("word"))
+
+        def firsts(pairs: Column) -> Column:
+            return F.filter(
+                pairs, lambda pair, at: ~pair["stem"].eqNullSafe(F.get(pairs, at - 1)["stem"])
+            )
+
+        return let(F.sort_array(F.transform(F.array_distinct(self.words(text)), stemmed)), firsts)
+
+    def terms(self, tag: Column) -> Column:
+        """The stems of two or more letters, and each two neighbours among them joined by a space."""
+        long_stems = F.filter(self.stems(tag), lambda stem: F.octet_length(stem) > 1)
+        return let(long_stems, _with_neighbour_pairs)
+
+
+def _with_neighbour_pairs(stems: Column) -> Column:
+    followers = F.slice(stems, 2, F.array_size(stems))
+    pairs = F.transform(followers, lambda stem, before: F.concat_ws(" ", stems[before], stem))
+    return F.concat(stems, pairs)

@@ -42,7 +42,10 @@ class Catalogue:
             incoming = stage(videos.dedupe(responses).select(*videos.VIDEO_COLUMNS))
             if self.tables.exists("videos"):
                 stored = self.tables.read("videos", matching=incoming.narrowed(_ids))
-                winners = stage(merging.winning_copies(incoming.frame, stored)).frame
+                changed = stage(merging.winning_copies(incoming.frame, stored))
+                if changed.n_rows == 0:
+                    return
+                winners = changed.frame
                 replaced = winners.dropna(subset="replaced").select("replaced.*")
                 was_loaded = F.col("replaced.outcome") != "inserted"
                 outcome = F.when(was_loaded, "updated").otherwise("inserted")

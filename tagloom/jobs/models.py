@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagloom.functions.words import WordRules
 from tagloom.operators import classifier, suggestions, tokens
@@ -27,7 +28,7 @@ def learn_categories(
         save_classifier(classifier.train(stems, examples), f"{folder}/model")
 
         model = load_classifier(spark, f"{folder}/model")
-        predictions = _stored(
+        predictions = datasets.replace_table(
             classifier.predict(videos.drop("tags"), stems, model), f"{folder}/predictions"
         )
         accuracy = classifier.accuracy(predictions.where("split = 'test'"), categories, model)
@@ -64,14 +65,10 @@ def suggest_and_score(videos: DataFrame, folder: str) -> DataFrame:
     with scratch_scope(videos.sparkSession):
         visible = stage(suggestions.hide_one_tag(videos)).frame
         network = TagNetwork(visible)
-        suggested = _stored(suggestions.suggest(network), f"{folder}/suggestions")
+        suggested = datasets.replace_table(suggestions.suggest(network), f"{folder}/suggestions")
         baseline = suggestions.suggest_commonest(network)
         datasets.replace_table(
             suggestions.recovery(visible, suggested, baseline), f"{folder}/recovery"
         )
-    return suggested
-
-
-def _stored(table: DataFrame, path: str) -> DataFrame:
-    datasets.replace_table(table, path)
-    return datasets.read_table(table.sparkSession, path)
+    places = suggested.select("id", F.posexplode("suggested").alias("position", "tag"))
+    return places.selectExpr("id", "position + 1 AS place", "tag")

@@ -38,11 +38,6 @@ def publish(
     return f"{reports}/{report_name}"
 
 
-def publish_categories(spark: SparkSession, lake: str, reports: str) -> str:
-    """Publish the six category metrics for the lake's categories, fitted or given by editors."""
-    return publish(spark, lake, reports, list(CATEGORY_METRICS), CATEGORY_REPORT)
-
-
 def publish_many(
     spark: SparkSession,
     lake: str,

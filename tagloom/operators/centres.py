@@ -1,9 +1,8 @@
 """Cluster centres over a vocabulary of any size.
 
-*Points* are rows with an ``id``, sparse ``features`` (a list of ``term, weight``) and the number
-of ``copies`` that each stands for. Centres are a table with one row per term, so measuring
-distances is a join and taking means is an aggregation. Only one number per centre, its squared
-length, ever leaves the cluster.
+*Points* are sparse: one row per ``id`` and ``term`` with its ``weight``, where ``is_first`` marks one
+row of each point. Centres are a table with one row per term, so measuring distances is a join and
+taking means is an aggregation. Only a centre's size and squared length are ever collected.
 
 Several sets of centres can be handled in one pass. A set is a ``fit``, and a centre's place in its
 set is its ``slot``; both count from 0.
@@ -13,13 +12,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.skew import lookup
-from tagloom.sources.scratch import Staged, stage
+from tagloom.session import spread
+from tagloom.sources.scratch import Staged, cached, stage
 from tagloom.sources.tables import collect_bounded
 
 MAX_CENTRES = 1_000
@@ -28,6 +29,8 @@ TIE = 1e-12
 
 PerSlot = list[list[float | None]]
 
+_ENTRY = ("term", "weight", "is_first")
+
 
 @dataclass(frozen=True)
 class Centres:
@@ -46,6 +49,11 @@ class Centres:
         """The slots of each fit."""
         return range(len(self.codes))
 
+    def present(self, fit: int = 0) -> set[int]:
+        """The codes that have a centre."""
+        lengths = zip(self.codes, self.squared_lengths[fit])
+        return {code for code, length in lengths if length is not None}
+
     def code_of(self, slot: str) -> Column:
         """The category code for a column of slots."""
         return F.get(F.lit(list(self.codes)), F.col(slot))
@@ -79,49 +87,58 @@ def from_rows(stored: DataFrame) -> Centres:
 
 
 def means(members: DataFrame, codes: Sequence[int], n_fits: int = 1) -> Centres:
-    """The mean of the points in each ``fit`` and ``slot``."""
+    """The mean of the points in each ``fit`` and ``slot``. A point counts ``copies`` times."""
     slots = range(len(codes))
-    # A null term of weight 1 on every point makes the same aggregation count the members.
-    counting = "array_append(features, struct(string(NULL) AS term, 1D AS weight))"
-    entries = members.selectExpr("fit", "slot", "copies", f"inline({counting})")
-    sums = stage(
-        entries.groupBy("fit", "term").agg(
-            *(F.expr(f"sum(if(slot = {slot}, copies * weight, 0)) AS c{slot}") for slot in slots)
-        )
-    )
-    summaries = sums.frame.groupBy("fit").agg(
-        per_slot("nullif(sum(if(term IS NULL, c{slot}, 0)), 0)", slots).alias("sizes"),
-        per_slot("sum(if(term IS NULL, 0, c{slot} * c{slot}))", slots).alias("squares"),
+    per_term = members.groupBy("fit", "term").agg(
+        *(F.expr(f"sum(if(slot = {s}, copies * weight, 0)) AS c{s}") for s in slots),
+        *(F.expr(f"sum(if(slot = {s} AND is_first, copies, 0)) AS n{s}") for s in slots),
     )
+    summary = {
+        "sizes": per_slot("nullif(sum(n{slot}), 0)", slots),
+        "squares": per_slot("sum(c{slot} * c{slot})", slots),
+    }
+    if n_fits == 1:
+        sums = stage(per_term, **summary)
+        summaries = [(0, sums.measures["sizes"], sums.measures["squares"])]
+    else:
+        sums = stage(per_term)
+        summaries = collect_bounded(sums.frame.groupBy("fit").agg(*summary.values()), n_fits, "fits")
+
     sizes: PerSlot = [[None] * len(codes) for _ in range(n_fits)]
     lengths: PerSlot = [[None] * len(codes) for _ in range(n_fits)]
-    for fit, counts, squares in collect_bounded(summaries, n_fits, "fits"):
+    for fit, counts, squares in summaries:
         sizes[fit] = counts
         lengths[fit] = [n and square / n**2 for n, square in zip(counts, squares)]
-
-    averaged = (
-        sums.frame.where("term IS NOT NULL")
-        .withColumn("sizes", _of_fit(sizes))
-        .selectExpr("fit", "term", *(f"zeroifnull(c{s} / sizes[{s}]) AS c{s}" for s in slots))
+    averaged = sums.frame.withColumn("sizes", _of_fit(sizes)).selectExpr(
+        "fit", "term", *(f"zeroifnull(c{s} / sizes[{s}]) AS c{s}" for s in slots)
     )
     return Centres(replace(sums, frame=averaged), lengths, codes)
 
 
+def as_points(vectors: DataFrame) -> DataFrame:
+    """Vectors as the points of a single fit, each counting once."""
+    return vectors.selectExpr("id", *_ENTRY, "0 AS fit", "1 AS copies")
+
+
+def held(points: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Keep points partitioned by id for the length of a loop, so that no pass shuffles them."""
+    return cached(spread(stage(points).frame, "id"))
+
+
 def measure(points: DataFrame, centres: Centres) -> DataFrame:
-    """Replace the points' features by their squared ``distances`` to the centres of their ``fit``.
+    """One row per point, with its squared ``distances`` to the centres of its ``fit``.
 
     Also adds the ``nearest`` slot and its ``distance``, which are null if there is no centre.
     """
-    carried = [name for name in points.columns if name != "features"]
-    entries = points.select(*carried, F.inline("features")).select(*carried, "term", "weight")
+    carried = [name for name in points.columns if name not in _ENTRY]
     partial = per_slot("sum(weight * (weight - 2 * zeroifnull(c{slot})))", centres.slots)
-    matched = lookup(entries, centres.table, ["fit", "term"], "left")
+    matched = lookup(points, centres.table, ["fit", "term"], "left")
     return _with_nearest(matched.groupBy(*carried).agg(partial.alias("partial")), centres)
 
 
 def assign_vectors(vectors: DataFrame, centres: Centres) -> DataFrame:
     """``id, category_code, distance``: each vector's nearest centre, or nulls if there is none."""
-    measured = measure(vectors.select("id", "features", F.lit(0).alias("fit")), centres)
+    measured = measure(as_points(vectors), centres)
     return measured.select("id", centres.code_of("nearest").alias("category_code"), "distance")
 
 
@@ -133,8 +150,7 @@ def assign_stems(rows: DataFrame, centres: Centres) -> DataFrame:
     assigned = _with_nearest(matched.withColumn("partial", partial), centres).select(
         *rows.columns, centres.code_of("nearest").alias("category_code"), "distance"
     )
-    has_centres = any(length is not None for length in centres.squared_lengths[0])
-    return assigned.where(F.lit(has_centres))
+    return assigned.where(F.lit(bool(centres.present())))
 
 
 def stem_weight() -> Column:

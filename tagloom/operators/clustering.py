@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from tagloom.functions.words import WordRules
 from tagloom.operators import centres as centre_ops
 from tagloom.operators import kmeans, naming, tokens
-from tagloom.operators.centres import Centres
+from tagloom.operators.centres import Centres, per_slot
 from tagloom.operators.kmeans import KMeansOptions
 from tagloom.operators.metrics import tag_totals
 from tagloom.operators.ranking import top_per_group
 from tagloom.operators.skew import lookup
-from tagloom.sources.scratch import stage
+from tagloom.session import spread
+from tagloom.sources.scratch import cached, stage
+from tagloom.sources.tables import collect_bounded
 
 
 @dataclass(frozen=True)
@@ -50,19 +53,30 @@ def categorize_stems(videos: DataFrame, rules: WordRules, options: KMeansOptions
 def categorize_whole(videos: DataFrame, rules: WordRules, options: KMeansOptions) -> Categories:
     """Cluster the TF-IDF vectors of whole tag lists, so that each video gets one category."""
     videos = stage(videos.select("id", "tags")).frame
-    members, centres = kmeans.cluster_vectors(tokens.tfidf_vectors(videos, rules), options).best()
-    assignment = tokens.stems(videos, rules).join(members.select("id", "category_code"), "id")
+    members, centres = kmeans.cluster_vectors(tokens.tfidf(videos, rules), options).best()
+    coded = videos.join(members, "id")
+    assignment = stage(tokens.stems(coded, rules, ["id", "category_code"])).frame
     return _named(members, assignment, centres)
 
 
 def cluster_tags(videos: DataFrame, rules: WordRules, options: KMeansOptions) -> DataFrame:
     """Cluster the distinct tags by their wording, each tag being one document."""
     tags = stage(tag_totals(videos.select("tags"))).frame
-    vectors = tokens.tfidf_vectors(tags.selectExpr("tag AS id", "array(tag) AS tags"), rules)
+    vectors = tokens.tfidf(tags.selectExpr("tag AS id", "array(tag) AS tags"), rules)
     members, _ = kmeans.cluster_vectors(vectors, options).best()
     return tags.join(members.withColumnRenamed("id", "tag"), "tag")
 
 
+def fit_stems(rows: DataFrame, ks: Sequence[int], options: KMeansOptions) -> kmeans.Fits:
+    """Fit every k from every start. Rows with equal stems are one point with that many copies."""
+    counts = rows.groupBy(_point_of_stem().alias("stem")).agg(F.count("*").alias("copies"))
+    points = stage(counts).frame.withColumn("weight", centre_ops.stem_weight())
+    points = points.selectExpr("stem AS id", "stem AS term", "weight", "true AS is_first", "copies")
+    per_fit = [k for k in ks for _ in range(options.n_starts)]
+    starts = _stem_starts(points, ks, options)
+    return kmeans.settle(points, starts, per_fit, options.max_iterations)
+
+
 def elbow_costs(rows: DataFrame, ks: Sequence[int], options: KMeansOptions) -> DataFrame:
     """``k, n_rows, cost`` of clustering stem rows for each k. All fits share the same passes."""
     members = fit_stems(rows, ks, options).members
@@ -79,21 +93,19 @@ def silhouettes(vectors: DataFrame, centres: Centres) -> DataFrame:
     No two vectors are compared. A point's mean squared distance to the members of a cluster is its
     squared distance to their mean plus their own mean squared distance to it.
     """
-    points = stage(kmeans.as_points(vectors).withColumn("fit", F.lit(0))).frame
-    slots = stage(centre_ops.measure(points, centres).selectExpr("id", "nearest AS slot")).frame
-    members = points.join(slots.dropna(), "id")
-    own = "distances[slot]"
-    measured = stage(
-        centre_ops.measure(members, centre_ops.means(members, centres.codes)).select(
-            "slot", "distances"
-        ),
-        sizes=centre_ops.per_slot("count_if(slot = {slot})", centres.slots),
-        spreads=centre_ops.per_slot("avg(if(slot = {slot}, distances[slot], NULL))", centres.slots),
-    )
+    with cached(spread(centre_ops.as_points(vectors), "id")) as points:
+        slots = centre_ops.measure(points, centres).selectExpr("id", "nearest AS slot")
+        members = points.join(stage(slots).frame.dropna(), "id")
+        to_means = centre_ops.measure(members, centre_ops.means(members, centres.codes))
+        measured = stage(
+            to_means.select("slot", "distances"),
+            sizes=per_slot("count_if(slot = {slot})", centres.slots),
+            variances=per_slot("avg(if(slot = {slot}, distances[slot], NULL))", centres.slots),
+        )
     slot = F.col("slot")
     size = F.lit(measured.measures["sizes"])[slot]
-    spreads = F.lit(measured.measures["spreads"]).cast("array<double>")
-    to_members = F.zip_with("distances", spreads, lambda to_mean, spread: to_mean + spread)
+    variances = F.lit(measured.measures["variances"]).cast("array<double>")
+    to_members = F.zip_with("distances", variances, lambda to_mean, variance: to_mean + variance)
     inside = F.try_divide(to_members[slot] * size, size - 1)
     outside = F.array_min(F.filter(to_members, lambda _, other: other != slot))
     is_defined = F.greatest(inside, outside) > centre_ops.TIE
@@ -101,7 +113,7 @@ def silhouettes(vectors: DataFrame, centres: Centres) -> DataFrame:
     return measured.frame.groupBy(centres.code_of("slot").alias("category_code")).agg(
         F.count("*").alias("n_videos"),
         F.avg(silhouette).alias("silhouette"),
-        F.expr(f"sum({own}) AS cost"),
+        F.expr("sum(distances[slot]) AS cost"),
     )
 
 
@@ -116,32 +128,26 @@ def _point_of_stem() -> Column:
     return F.expr("if(length(stem) > 1, stem, '')")
 
 
-def fit_stems(rows: DataFrame, ks: Sequence[int], options: KMeansOptions) -> kmeans.Fits:
-    """Fit every k from every start. Rows with equal stems are one point, weighted by their count."""
-    counts = rows.groupBy(_point_of_stem().alias("stem")).agg(F.count("*").alias("copies"))
-    axis = F.struct(F.col("stem").alias("term"), centre_ops.stem_weight().alias("weight"))
-    points = stage(
-        counts.select(F.col("stem").alias("id"), "copies", F.array(axis).alias("features"))
-    ).frame
-    per_fit = [k for k in ks for _ in range(options.n_starts)]
-    return kmeans.settle(points, _stem_starts(points, ks, options), per_fit, options.max_iterations)
-
-
 def _stem_starts(points: DataFrame, ks: Sequence[int], options: KMeansOptions) -> DataFrame:
-    """``id, fit, slot``: k - 1 chosen stems get a slot each, and all others share slot 0.
+    """The points once per ``fit``: k - 1 chosen stems get a ``slot`` each, all others slot 0.
 
     Different stems are all equally far apart, so k-means++ comes down to drawing them in
     proportion to their counts. The first start takes the commonest instead of drawing.
     """
-    tries = points.selectExpr("id", "copies", f"explode(sequence(0, {options.n_starts - 1})) AS start")
+    start = F.explode(F.lit(list(range(options.n_starts))))
     uniform = (F.pmod(F.xxhash64("id", "start", F.lit(options.seed)), F.lit(2**40)) + 1) / 2**40
     luck = F.when(F.col("start") > 0, -F.log(uniform)).otherwise(1)
-    order = [F.col("id") == "", luck / F.col("copies"), "id"]
-    chosen = top_per_group(tries, ["start"], order, max(ks)).drop("copies")
-    return (
-        tries.join(F.broadcast(chosen), ["start", "id"], "left")
-        .select("*", F.posexplode(F.lit(list(ks))).alias("k_position", "k"))
-        .selectExpr(
-            "id", f"k_position * {options.n_starts} + start AS fit", "if(place < k, place, 0) AS slot"
-        )
+    order = [F.desc("weight"), luck / F.col("copies"), "id"]
+    draws = top_per_group(points.withColumn("start", start), ["start"], order, max(ks))
+    chosen: list[list[str]] = [[] for _ in range(options.n_starts)]
+    drawn = collect_bounded(draws, options.n_starts * max(ks), "draws")
+    for draw in sorted(drawn, key=itemgetter("place")):
+        chosen[draw.start].append(draw.id)
+
+    place = F.array_position(F.lit(chosen).cast("array<array<string>>")[F.col("start")], F.col("id"))
+    tries = spread(points, "id").withColumn("start", start).withColumn("place", place.cast("int"))
+    return tries.select("*", F.posexplode(F.lit(list(ks))).alias("k_position", "k")).selectExpr(
+        *points.columns,
+        f"k_position * {options.n_starts} + start AS fit",
+        "if(place < k, place, 0) AS slot",
     )

@@ -82,15 +82,13 @@ def _direction(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _names(grouped: DataFrame, rules: WordRules, n_groups: int) -> DataFrame:
-    words = tokens.explode_words(grouped.withColumn("tags", F.array("tag")), rules, distinct=True)
+    words = grouped.withColumn("word", F.explode(F.array_distinct(rules.words(F.col("tag")))))
     uses = words.groupBy("category_code", "word").agg(F.sum("n_videos").alias("n_uses"))
     # A word has at most one row per group, so this window is small.
     share = F.expr("n_uses / sum(n_uses) OVER (PARTITION BY word)")
     scored = uses.withColumn("score", F.ceil(F.col("n_uses") * share))
     best = top_per_group(scored, ["category_code"], [F.desc("score"), "word"], n_groups)
+    strongest_first = (-F.max("score")).alias("precedence")
     return naming.choose_in_turn(
-        best.groupBy("category_code").agg(
-            (-F.max("score")).alias("precedence"),
-            F.sort_array(F.collect_list(F.struct("place", "word", "score"))).alias("candidates"),
-        )
+        best.groupBy("category_code").agg(strongest_first, naming.candidate_list())
     )

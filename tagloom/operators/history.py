@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.functions.counters import exact_sum
 from tagloom.functions.times import MICROS_PER_DAY, micros_between
 from tagloom.operators.ranking import first_per_group
 from tagloom.operators.skew import sliced
@@ -44,7 +45,7 @@ def view_growth(responses: DataFrame, videos: DataFrame) -> DataFrame:
         (micros_between("first.fetched_at", "last.fetched_at") / MICROS_PER_DAY).alias("days"),
     ).where("days > 0")
     # Gains have both signs, so a bigint sum could overflow on its way to a total that fits.
-    gain = F.sum(F.col("gain").cast("decimal(28)"))
+    gain = exact_sum("gain")
     return (
         explode_tags(videos.select("id", "tags").join(changes, "id"))
         .groupBy("tag")

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators import centres as centre_ops
 from tagloom.operators.centres import Centres
-from tagloom.session import concurrently, shuffle_partitions
+from tagloom.session import concurrently, spread
 from tagloom.sources.schemas import record
 from tagloom.sources.scratch import cached, stage
 from tagloom.sources.tables import collect_bounded
@@ -65,25 +64,25 @@ def cheapest(costs: Sequence[float]) -> int:
 
 
 def cluster_vectors(vectors: DataFrame, options: KMeansOptions) -> Fits:
-    """Cluster ``id, features`` rows, each counting once."""
-    points = stage(as_points(vectors))
-    slots = mllib_clusters(points.frame, points.n_rows, _hashed, options)
-    start = slots.withColumn("fit", F.lit(0))
-    with _held_by_id(points.frame) as held:
+    """Cluster sparse vectors, each counting once."""
+    points = centre_ops.as_points(vectors).drop("fit")
+    with cached(spread(points, "id")) as held:
+        slots = mllib_clusters(held, held.where("is_first").count(), _hashed, options)
+        start = held.join(slots.withColumn("fit", F.lit(0)), "id")
         return settle(held, start, [options.k], options.max_iterations)
 
 
 def settle(points: DataFrame, starts: DataFrame, ks: Sequence[int], max_iterations: int) -> Fits:
-    """Run Lloyd's iterations on several fits at once, from their ``id, fit, slot`` assignments.
+    """Run Lloyd's iterations on several fits at once.
 
-    ``ks`` is the number of clusters of each fit. A cluster that ends up empty restarts from the
-    point farthest from its mean, so all k occur if there are k different points.
+    ``starts`` holds the points once per ``fit``, each with its first ``slot``, and ``ks`` is the
+    number of clusters of each fit. A cluster that ends up empty restarts from the point farthest
+    from its mean, so all k occur if there are k different points.
     """
-    assignment, restarted = starts, {}
+    members, restarted = starts, {}
     own_distance = F.expr("distances[slot]")
     better = F.when(own_distance - F.col("distance") > _NEGLIGIBLE, F.col("nearest"))
     for _ in range(max_iterations):
-        members = points.join(assignment, "id")
         centres = centre_ops.means(members, range(max(ks)), len(ks))
         checked = stage(
             centre_ops.measure(members, centres).select(
@@ -100,7 +99,8 @@ def settle(points: DataFrame, starts: DataFrame, ks: Sequence[int], max_iteratio
         }
         if len(settled) == len(progress) and not restarted:
             break
-        assignment = checked.select("id", "fit", _next_slot(restarted).alias("slot"))
+        slots = checked.select("id", "fit", _next_slot(restarted).alias("slot"))
+        members = points.join(slots, "id")
     costs = {row.fit: row.cost for row in progress}
     return Fits(checked, centres, [costs.get(fit, 0.0) for fit in range(len(ks))])
 
@@ -111,16 +111,17 @@ def refine(vectors: DataFrame, stored: DataFrame, iterations: int) -> tuple[Data
     A centre without points stays. Returns ``id, first_code, category_code, distance`` and the
     final centres in stored form.
     """
-    points = stage(as_points(vectors).withColumn("fit", F.lit(0))).frame
     centres = first_centres = centre_ops.from_rows(stored)
-    with _held_by_id(points) as held:
+    with centre_ops.held(centre_ops.as_points(vectors)) as held:
         for _ in range(iterations):
             slots = centre_ops.measure(held, centres).selectExpr("id", "nearest AS slot")
             moved = centre_ops.means(held.join(slots.hint("shuffle_hash"), "id"), centres.codes)
+            if not moved.present():
+                break
             centres = _keeping_deserted(moved, centres)
-    first = centre_ops.assign_vectors(points, first_centres)
-    final = centre_ops.assign_vectors(points, centres).dropna(subset="category_code")
-    return first.selectExpr("id", "category_code AS first_code").join(final, "id"), centres.rows()
+        first = centre_ops.assign_vectors(held, first_centres).toDF("id", "first_code", "before")
+        members = stage(first.drop("before").join(centre_ops.assign_vectors(held, centres), "id"))
+    return members.frame.dropna(subset="category_code"), centres.rows()
 
 
 def mllib_clusters(
@@ -153,21 +154,9 @@ def mllib_clusters(
         return stage(best.transform(vectors).select("id", "slot")).frame
 
 
-def as_points(vectors: DataFrame) -> DataFrame:
-    """Vectors as points that each count once."""
-    return vectors.selectExpr(
-        "id", "1 AS copies", "arrays_zip(features.term, features.weight) AS features"
-    )
-
-
-def _held_by_id(points: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Keep points partitioned by id for the length of a loop, so that no pass shuffles them."""
-    return cached(points.repartition(shuffle_partitions(points.sparkSession), "id"))
-
-
 def _hashed(points: DataFrame) -> DataFrame:
     index = F.pmod(F.hash("term"), F.lit(HASHED_DIMENSIONS)).alias("index")
-    cells = points.select("id", F.inline("features")).groupBy("id", index).sum("weight")
+    cells = points.groupBy("id", index).sum("weight")
     listed = cells.groupBy("id").agg(
         F.expr("sort_array(collect_list(struct(index, `sum(weight)` AS value))) AS cells")
     )
@@ -200,7 +189,7 @@ def _next_slot(restarted: dict[int, tuple[str, int]]) -> Column:
 
 
 def _keeping_deserted(moved: Centres, before: Centres) -> Centres:
-    deserted = [code for code, length in zip(moved.codes, moved.squared_lengths[0]) if length is None]
+    deserted = before.present() - moved.present()
     if not deserted:
         return moved
     return centre_ops.from_rows(

@@ -5,12 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.counters import COUNTERS
+from tagloom.functions.counters import COUNTERS, exact_sum
 from tagloom.operators.videos import MEASURES, explode_tags
 
-# Wide enough that no sum of bigints overflows, so that taking a video back is always exact.
-_EXACT = "decimal(38)"
-
 
 def winning_copies(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """The incoming videos that are new or beat the stored copy, which is added as ``replaced``.
@@ -35,7 +32,7 @@ def tag_changes(added: DataFrame, taken_back: DataFrame) -> DataFrame:
     return signed.groupBy("tag").agg(
         F.expr("sum(sign) AS n_videos"),
         F.expr("sum(if(duration IS NULL, 0, sign)) AS n_timed"),
-        *(F.expr(f"sum(CAST(sign * zeroifnull({m}) AS {_EXACT})) AS {m}") for m in MEASURES),
+        *(exact_sum(f"sign * {name}").alias(name) for name in MEASURES),
     )
 
 

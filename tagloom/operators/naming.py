@@ -34,7 +34,10 @@ def cluster_sizes(assignment: DataFrame) -> DataFrame:
 
 def word_scores(assignment: DataFrame) -> DataFrame:
     """``category_code, word, score``: over the videos with the word, their rows in the cluster."""
-    return _scores(assignment).where("word IS NOT NULL").drop("first_stem")
+    votes = _video_shares(assignment).selectExpr(
+        "category_code", "size(own) AS n_rows", "explode(rows.word) AS word"
+    )
+    return votes.groupBy("category_code", "word").agg(F.sum("n_rows").alias("score"))
 
 
 def top_words(assignment: DataFrame, n: int = N_CANDIDATES) -> DataFrame:
@@ -46,17 +49,20 @@ def top_words(assignment: DataFrame, n: int = N_CANDIDATES) -> DataFrame:
 def labels(assignment: DataFrame, n: int = N_CANDIDATES) -> DataFrame:
     """``category_code, turn, category, score``: a name of its own for each cluster.
 
-    Clusters choose among their ``n`` best words, those with the most rows first.
+    Clusters choose among their ``n`` best words, those with the most rows first. The assignment
+    is read twice.
     """
-    order = [F.isnotnull("word"), F.desc("score"), "word"]
-    best = top_per_group(_scores(assignment), ["category_code"], order, n + 1)
-    is_cluster_row = F.col("word").isNull()
-    candidate = F.when(~is_cluster_row, F.struct("place", "word", "score"))
-    clusters = best.groupBy("category_code").agg(
-        F.min(F.when(is_cluster_row, F.struct(-F.col("score"), "first_stem"))).alias("precedence"),
-        F.sort_array(F.collect_list(candidate)).alias("candidates"),
+    by_stem = assignment.groupBy("category_code", "stem").count()
+    turns = by_stem.groupBy("category_code").agg(
+        F.struct(-F.sum("count"), F.min("stem")).alias("precedence")
     )
-    return choose_in_turn(clusters)
+    best = top_words(assignment, n).groupBy("category_code").agg(candidate_list())
+    return choose_in_turn(turns.join(best, "category_code"))
+
+
+def candidate_list() -> Column:
+    """Aggregates a cluster's few ``place, word, score`` rows into its ``candidates``."""
+    return F.sort_array(F.collect_list(F.struct("place", "word", "score"))).alias("candidates")
 
 
 def choose_in_turn(clusters: DataFrame) -> DataFrame:
@@ -91,16 +97,3 @@ def _video_shares(assignment: DataFrame) -> DataFrame:
         .withColumn("category_code", F.explode(F.array_distinct("rows.category_code")))
         .withColumn("own", F.expr("filter(rows, row -> row.category_code = category_code)"))
     )
-
-
-def _scores(assignment: DataFrame) -> DataFrame:
-    """Word scores, and under a null word each cluster's number of rows and ``first_stem``."""
-    votes = _video_shares(assignment).selectExpr(
-        "category_code", "size(own) AS n_rows", "array_min(own.stem) AS stem", "rows.word AS words"
-    )
-    words_and_cluster = F.array_append("words", F.lit(None).cast("string"))
-    return (
-        votes.withColumn("word", F.explode(words_and_cluster))
-        .groupBy("category_code", "word")
-        .agg(F.sum("n_rows").alias("score"), F.min("stem").alias("first_stem"))
-    )

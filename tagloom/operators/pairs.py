@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.skew import lookup
-from tagloom.session import shuffle_partitions
+from tagloom.session import spread
 from tagloom.sources.scratch import Staged, stage
 
 BLOCK_SIZE = 256
@@ -95,15 +95,13 @@ def _plus_only_long_list(counts: DataFrame, listed: DataFrame) -> DataFrame:
 
 def _pairs_across(blocks: DataFrame) -> DataFrame:
     tile = ["group", "row", "column"]
-    n_tasks = shuffle_partitions(blocks.sparkSession)
     rows = blocks.where("block > 0").selectExpr(
         "group", "block AS row", "explode(sequence(0, block - 1)) AS column", "members AS these"
     )
     columns = blocks.where("block < n_blocks - 1").selectExpr(
         "group", "explode(sequence(block + 1, n_blocks - 1)) AS row", "block AS column", "members"
     )
-    # A tile is few bytes but much work. A fixed number of tasks keeps Spark from merging them.
-    tiles = rows.join(columns, tile).repartition(n_tasks, *tile)
+    tiles = spread(rows, *tile).join(spread(columns, *tile), tile)
     return (
         tiles.select(F.explode("these").alias("this"), "members")
         .select("this", F.explode("members").alias("that"))

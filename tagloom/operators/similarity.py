@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators.ranking import top_per_group
 from tagloom.operators.skew import lookup, numbered
-from tagloom.session import shuffle_partitions
+from tagloom.session import spread
 from tagloom.sources.scratch import Staged, stage
 
 BLOCK_SIZE = 48
@@ -35,8 +35,7 @@ def nearest_neighbours(
 
     ``vectors`` are unit TF-IDF vectors. Every similarity returned is exact.
     """
-    shape = F.md5(F.to_json(F.struct("features.term", "features.tf"))).alias("shape")
-    shaped = stage(vectors.select("id", shape, "features")).frame
+    shaped = stage(_packed(vectors)).frame
     # However many videos share a vector, any n + 1 of them can serve as everyone's neighbours.
     examples = stage(top_per_group(shaped, ["shape"], ["id"], n + 1))
     distinct = examples.narrowed(lambda rows: rows.where("place = 1").select("shape", "features"))
@@ -61,6 +60,20 @@ def nearest_neighbours(
     )
 
 
+def _packed(vectors: DataFrame) -> DataFrame:
+    """One row per vector: its ``shape``, a 128-bit hash, and the ``features`` that others share.
+
+    Terms become 64-bit hashes, which only ever have to tell the few terms of two vectors apart.
+    """
+    entry = F.struct(F.xxhash64("term").alias("term"), "df", "weight")
+    listed = vectors.groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return listed.selectExpr(
+        "id",
+        "unhex(concat(hex(xxhash64(1, entries)), hex(xxhash64(2, entries)))) AS shape",
+        "filter(entries, entry -> entry.df > 1) AS features",
+    )
+
+
 def _index(distinct: DataFrame, threshold: float) -> DataFrame:
     """The indexed terms of each vector, with a summary of the commoner terms that follow.
 
@@ -71,7 +84,7 @@ def _index(distinct: DataFrame, threshold: float) -> DataFrame:
         "OVER (PARTITION BY shape ORDER BY df DESC, term"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
-    terms = distinct.select("shape", F.inline("features")).where("df > 1")
+    terms = distinct.select("shape", F.inline("features"))
     summarized = terms.withColumn("bit", F.pmod(F.hash("term"), 64 * len(_MASKS))).selectExpr(
         "shape",
         "term",
@@ -94,17 +107,17 @@ def _candidates(distinct: DataFrame, threshold: float, block_size: int) -> DataF
     heaviest_first = (-F.col("weight") * 2**40).cast("bigint") * 2**20
     position = heaviest_first + F.pmod(F.hash("shape"), 2**20)
     ranked = numbered(_index(distinct, threshold), ["term"], position, "rank", ties=["shape"])
-    hosts = ranked.withColumn("block", F.expr(f"(rank - 1) DIV {block_size}"))
+    hosts = stage(ranked).frame.withColumn("block", F.expr(f"(rank - 1) DIV {block_size}"))
     visited = F.expr("explode(array_distinct(array(block, greatest(block - 1, 0), 0)))")
-    meetings = hosts.withColumn("block", visited).alias("x").join(hosts.alias("y"), ["term", "block"])
+    guests = hosts.withColumn("block", visited)
+    meetings = guests.alias("x").join(hosts.alias("y").hint("shuffle_hash"), ["term", "block"])
 
     shared_bits = " + ".join(f"bit_count(x.{mask} & y.{mask})" for mask in _MASKS)
     most_shared = f"({shared_bits} + least(x.hidden, y.hidden))"
     bound = F.expr(f"x.weight * y.weight + least(x.rest * y.rest, {most_shared} * x.peak * y.peak)")
     promising = meetings.where("x.rank > y.rank").where(bound >= threshold - _SLACK)
     pairs = promising.selectExpr("least(x.shape, y.shape) AS a", "greatest(x.shape, y.shape) AS b")
-    # A pair is few bytes but much work. A fixed number of tasks keeps Spark from merging them.
-    return pairs.repartition(shuffle_partitions(distinct.sparkSession), "a", "b").distinct()
+    return spread(pairs, "a", "b").distinct()
 
 
 def _cosines(pairs: DataFrame, distinct: Staged) -> DataFrame:
@@ -116,6 +129,5 @@ def _cosines(pairs: DataFrame, distinct: Staged) -> DataFrame:
     product = " * ".join(
         f"weights_{side}[array_position(terms_{side}, term) - 1]" for side in ("a", "b")
     )
-    cosine = f"aggregate(array_intersect(terms_a, terms_b), 0D, (sum, term) -> sum + {product})"
-    # Behind a generator the cosine is computed once, and not again for the filter on it.
-    return pairs.selectExpr("a", "b", f"explode(array(least({cosine}, 1D))) AS similarity")
+    shared = pairs.withColumn("term", F.explode(F.array_intersect("terms_a", "terms_b")))
+    return shared.groupBy("a", "b").agg(F.expr(f"least(sum({product}), 1D) AS similarity"))

@@ -60,10 +60,11 @@ def frequent_tags(responses: DataFrame, min_share: float = 0.001) -> DataFrame:
         .groupBy((F.spark_partition_id() % MERGE_TASKS).alias("merge_task"))
         .agg(F.expr(f"approx_top_k_accumulate(tag, {capacity}) AS sketch"), F.expr("count(*) AS n"))
     )
-    merged = merged_once.selectExpr(
-        f"approx_top_k_combine(sketch, {capacity}) AS sketch", "sum(n) AS n_uses"
+    # Grouped by a constant, so that an empty feed gives no row and not a sketch of nothing.
+    merged = merged_once.groupBy(F.lit("feed")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {capacity}) AS sketch"), F.sum("n").alias("n_uses")
     )
-    estimates = merged.where("n_uses > 0").selectExpr(
+    estimates = merged.selectExpr(
         "n_uses", f"inline(approx_top_k_estimate(sketch, {candidates})) AS (tag, n_entries)"
     )
     return estimates.where(F.col("n_entries") >= 0.75 * min_share * F.col("n_uses")).drop("n_uses")

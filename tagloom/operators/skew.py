@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagloom.functions.evaluation import once
 from tagloom.session import shuffle_partitions
 from tagloom.sources.scratch import Staged, cached, stage
 
@@ -19,7 +20,9 @@ from tagloom.sources.scratch import Staged, cached, stage
 BROADCAST_BYTES = ("spark.tagloom.broadcastBytes", 64 * 1024 * 1024)
 MIN_HOT_ROWS = ("spark.tagloom.minHotRows", 20_000)
 
-_CUT_CANDIDATES = 1_000
+# Hashing sends some shares to the same task. Many small ones even that out.
+_SHARES_PER_TASK = 16
+_SLICE_BITS = 11
 
 
 def is_small(table: Staged) -> bool:
@@ -82,7 +85,7 @@ def repeated_lookup(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[Da
 def hot_keys(counts: DataFrame) -> DataFrame | None:
     """The hot ones among keys with a ``count``, or None if no key is hot.
 
-    ``n_shares`` is the number of tasks over which a key's rows should be spread.
+    ``n_shares`` is the number of parts into which a key's rows should be split.
     """
     spark = counts.sparkSession
     counted = stage(counts, total=F.sum("count"), largest=F.max("count"))
@@ -92,8 +95,8 @@ def hot_keys(counts: DataFrame) -> DataFrame | None:
     if (counted.measures["largest"] or 0) <= fair_share:
         return None
     hot = counted.frame.where(F.col("count") > fair_share)
-    # Quarter shares, because hashing sends some of them to the same task.
-    return hot.withColumn("n_shares", F.ceil(4 * F.col("count") / fair_share)).drop("count")
+    n_shares = F.ceil(F.col("count") / fair_share * _SHARES_PER_TASK)
+    return hot.withColumn("n_shares", n_shares).drop("count")
 
 
 def sliced(rows: DataFrame, keys: Sequence[str], position: Column) -> tuple[DataFrame, bool]:
@@ -112,8 +115,9 @@ def sliced(rows: DataFrame, keys: Sequence[str], position: Column) -> tuple[Data
         uncut = F.lit(None).cast("bigint")
         return rows.withColumns({"slice_start": uncut, "slice_end": uncut}), False
 
-    fractions = [step / _CUT_CANDIDATES for step in range(1, _CUT_CANDIDATES)]
-    stride = F.ceil(_CUT_CANDIDATES / F.col("n_shares"))
+    most_slices = 2**_SLICE_BITS
+    fractions = F.expr(f"array({', '.join(f'{n / most_slices}D' for n in range(1, most_slices))})")
+    stride = F.ceil(most_slices / F.col("n_shares"))
     chosen = F.filter("quantiles", lambda _, index: (index + 1) % stride == 0)
     # Staged, because a sketch may come out differently when it is computed again.
     cuts = stage(
@@ -122,11 +126,15 @@ def sliced(rows: DataFrame, keys: Sequence[str], position: Column) -> tuple[Data
         .agg(F.percentile_approx(position, fractions).alias("quantiles"))
         .select(*keys, F.array_distinct(chosen).alias("cuts"))
     )
-    bounds = {
-        "slice_start": F.array_max(F.filter("cuts", lambda cut: cut <= position)),
-        "slice_end": F.array_min(F.filter("cuts", lambda cut: cut > position)),
-    }
-    return rows.join(F.broadcast(cuts.frame), keys, "left").withColumns(bounds).drop("cuts"), True
+    # A binary search for the number of cuts up to the row.
+    located = rows.join(F.broadcast(cuts.frame), keys, "left").withColumn("n_passed", F.lit(0))
+    passed = F.col("n_passed")
+    for step in (2**bit for bit in reversed(range(_SLICE_BITS))):
+        further = F.when(F.get("cuts", passed + step - 1) <= position, passed + step)
+        located = located.withColumn("n_passed", further.otherwise(passed))
+    bounds = {"slice_start": F.get("cuts", passed - 1), "slice_end": F.get("cuts", passed)}
+    located = located.withColumn("n_passed", once(passed)).withColumns(bounds)
+    return located.drop("cuts", "n_passed"), True
 
 
 def numbered(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.tags import MISSING_TAG, distinct_tags
@@ -10,6 +10,7 @@ from tagloom.operators.classifier import is_held_out
 from tagloom.operators.ranking import top_per_group
 from tagloom.operators.skew import lookup
 from tagloom.operators.tag_network import TagNetwork
+from tagloom.session import spread
 
 N_SUGGESTIONS = 5
 # "a suggests b" is a rule if this share of a's videos carries b. A tag then has at most
@@ -29,7 +30,7 @@ def hide_one_tag(videos: DataFrame) -> DataFrame:
 
 
 def suggest(network: TagNetwork, n: int = N_SUGGESTIONS) -> DataFrame:
-    """``id, place, tag``: the tags a video lacks, by the summed confidence of its tags' rules.
+    """``id, suggested``: tags that a video lacks, by the summed confidence of its tags' rules.
 
     Where the rules give too few, the commonest tags fill up.
     """
@@ -39,53 +40,41 @@ def suggest(network: TagNetwork, n: int = N_SUGGESTIONS) -> DataFrame:
         .selectExpr("member", "tag", f"n_shared / (n_videos + {DOUBT}) AS confidence")
         .where((F.col("confidence") >= MIN_CONFIDENCE) & (F.col("tag") != MISSING_TAG))
     )
-    carried = network.lists.selectExpr("group AS id", "explode(members) AS member")
-    votes = lookup(carried, rules, ["member"]).selectExpr(
-        "id", "tag", "bigint(confidence * 1e9) AS score"
+    # A tag's rule for itself has no confidence, which marks the tags that a video has already.
+    rules = rules.unionByName(
+        network.sizes.frame.selectExpr("member", "member AS tag"), allowMissingColumns=True
     )
-    return _best_new_tags(network, votes.unionByName(_popular_votes(network, n)), n)
+    carried = spread(network.lists, "group").selectExpr("group AS id", "explode(members) AS member")
+    votes = (
+        lookup(carried, rules, ["member"])
+        .groupBy("id", "tag")
+        .agg(
+            F.expr("sum(bigint(confidence * 1e9)) AS score"),
+            F.expr("bool_and(confidence IS NOT NULL) AS is_new"),
+        )
+    )
+    best = top_per_group(votes.where("is_new"), ["id"], [F.desc("score"), "tag"], n)
+    voted = best.groupBy("id").agg(F.expr("sort_array(collect_list((place, tag))).tag AS voted"))
+    filled_up = f"slice(array_union(coalesce(voted, array()), suggested), 1, {n}) AS suggested"
+    return suggest_commonest(network, n).join(voted, "id", "left").selectExpr("id", filled_up)
 
 
 def suggest_commonest(network: TagNetwork, n: int = N_SUGGESTIONS) -> DataFrame:
-    """``id, place, tag``: the baseline, simply the commonest tags that a video lacks."""
-    return _best_new_tags(network, _popular_votes(network, n), n)
+    """``id, suggested``: the baseline, simply the commonest tags that a video lacks."""
+    allowed = network.sizes.frame.where(F.col("member") != MISSING_TAG)
+    # Enough to leave n new ones even for the longest tag list, and so about the size of one row.
+    commonest = allowed.orderBy(F.desc("count"), "member").limit(network.longest_list + n)
+    in_order = commonest.selectExpr("sort_array(collect_list((-count, member))).member").scalar()
+    new = F.array_except(F.slice(in_order, 1, F.array_size("members") + n), "members")
+    return network.lists.select(F.col("group").alias("id"), F.slice(new, 1, n).alias("suggested"))
 
 
 def recovery(hidden: DataFrame, suggested: DataFrame, baseline: DataFrame) -> DataFrame:
     """One row: the share of hidden tags among the suggestions, and among the baseline's."""
-    tests = hidden.selectExpr("id", "hidden_tag AS tag").dropna()
-    for name, tags in (("model", suggested), ("baseline", baseline)):
-        tests = tests.join(tags.withColumnRenamed("place", name), ["id", "tag"], "left")
-    return tests.selectExpr(
+    tests = hidden.select("id", "hidden_tag").dropna()
+    compared = tests.join(suggested, "id").join(baseline.toDF("id", "commonest"), "id")
+    return compared.selectExpr(
         "count(*) AS n_test_videos",
-        "try_divide(count(model), count(*)) AS recovery_rate",
-        "try_divide(count(baseline), count(*)) AS baseline_rate",
-    )
-
-
-def _popular_votes(network: TagNetwork, n: int) -> DataFrame:
-    """Weak votes for as many of the commonest tags as leaves each video ``n`` new ones."""
-    commonest_first = [F.desc("count"), "member"]
-    allowed = network.sizes.frame.where(F.col("member") != MISSING_TAG)
-    ranked = (
-        allowed.orderBy(*commonest_first)
-        .limit(network.longest_list + n)
-        .select("member", F.row_number().over(Window.orderBy(*commonest_first)).alias("rank"))
-    )
-    wanted = network.lists.selectExpr(
-        "group AS id", f"explode(sequence(1, size(members) + {n})) AS rank"
-    )
-    return lookup(wanted, ranked, ["rank"]).selectExpr("id", "member AS tag", "-rank AS score")
-
-
-def _best_new_tags(network: TagNetwork, votes: DataFrame, n: int) -> DataFrame:
-    carried = network.lists.selectExpr("group AS id", "explode(members) AS tag")
-    # A tag that the video has joins the votes without a score, which marks it for removal.
-    totals = (
-        votes.unionByName(carried, allowMissingColumns=True)
-        .repartition("id")
-        .groupBy("id", "tag")
-        .agg(F.sum("score").alias("total"), F.bool_and(F.isnotnull("score")).alias("is_new"))
+        "avg(int(array_contains(suggested, hidden_tag))) AS recovery_rate",
+        "avg(int(array_contains(commonest, hidden_tag))) AS baseline_rate",
     )
-    best = top_per_group(totals.where("is_new"), ["id"], [F.desc("total"), "tag"], n)
-    return best.select("id", "place", "tag")

@@ -1,20 +1,22 @@
 """Videos' tags as words, stems and TF-IDF vectors.
 
-Words and stems are grouped by video, which is how deduplicated videos are partitioned already, so
-they need no shuffle of their own.
+A video's words, stems and terms are all worked out inside its own row, without a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.stemming import porter_stem
 from tagloom.functions.tags import distinct_tags
-from tagloom.functions.words import WordRules, normalize, split_tag, with_neighbour_pairs
+from tagloom.functions.words import WordRules, split_tag
 from tagloom.operators.skew import lookup
 from tagloom.operators.videos import explode_tags
-from tagloom.sources.scratch import stage
+from tagloom.session import spread
+from tagloom.sources.scratch import Staged, stage
 
 
 def tag_pieces(videos: DataFrame) -> DataFrame:
@@ -24,70 +26,62 @@ def tag_pieces(videos: DataFrame) -> DataFrame:
     return split.selectExpr("id", "tag", "position + 1 AS piece_no", "piece")
 
 
-def explode_words(videos: DataFrame, rules: WordRules, distinct: bool = False) -> DataFrame:
-    """One row per use of a ``word`` across a video's distinct tags, or one per distinct word."""
-    words = split_tag(normalize(F.array_join(distinct_tags(F.col("tags")), " ")))
-    exploded = videos.withColumn("word", F.explode(F.array_distinct(words) if distinct else words))
-    return exploded.where(rules.keeps(F.col("word"))).drop("tags")
-
-
 def word_uses(videos: DataFrame, rules: WordRules) -> DataFrame:
-    """``id, word, n_uses``."""
-    return explode_words(videos, rules).groupBy("id", "word").agg(F.count("*").alias("n_uses"))
+    """``id, word, n_uses``: how often a word arises across a video's distinct tags."""
+    words = videos.select("id", F.explode(rules.words(_all_tag_text())).alias("word"))
+    return words.groupBy("id", "word").agg(F.count("*").alias("n_uses"))
 
 
 def vocabulary(videos: DataFrame, rules: WordRules) -> DataFrame:
     """``word, stem, n_videos`` for every word in use. Each is stemmed once."""
-    words = explode_words(videos, rules, distinct=True).groupBy("word").count()
-    stem = porter_stem(F.col("word")).alias("stem")
-    return words.select("word", stem, F.col("count").alias("n_videos"))
+    words = videos.select(F.explode(F.array_distinct(rules.words(_all_tag_text()))).alias("word"))
+    counts = words.groupBy("word").agg(F.count("*").alias("n_videos"))
+    return counts.select("word", porter_stem(F.col("word")).alias("stem"), "n_videos")
 
 
-def stems(videos: DataFrame, rules: WordRules) -> DataFrame:
+def stems(videos: DataFrame, rules: WordRules, carried: Sequence[str] = ("id",)) -> DataFrame:
     """``id, stem, word``: a video's distinct stems, each with its alphabetically first word."""
-    words = explode_words(videos, rules, distinct=True)
-    stem = porter_stem(F.col("word")).alias("stem")
-    return words.groupBy("id", stem).agg(F.min("word").alias("word"))
+    return videos.select(*carried, F.inline(rules.distinct_stems(_all_tag_text())))
 
 
-def term_counts(documents: DataFrame, rules: WordRules) -> DataFrame:
-    """``id, term, tf``, and for every document one more row with a null term.
+def term_lists(documents: DataFrame, rules: WordRules) -> DataFrame:
+    """Add ``terms``: those of each distinct tag, repeats kept. Pairs never span two tags."""
+    per_tag = F.transform(distinct_tags(F.col("tags")), lambda tag: rules.terms(tag))
+    return documents.withColumn("terms", F.flatten(per_tag))
 
-    A tag's terms are its stems of two or more letters and the pairs of neighbours among them.
-    """
-    long_stems = F.filter(rules.stems(F.col("tag")), lambda stem: F.length(stem) > 1)
-    tags = explode_tags(documents).select("id", long_stems.alias("stems"))
-    terms = F.array_append(with_neighbour_pairs(F.col("stems")), F.lit(None).cast("string"))
-    uses = tags.select("id", F.explode(terms).alias("term"))
-    return uses.groupBy("id", "term").agg(F.count("*").alias("tf"))
 
+def document_frequencies(lists: DataFrame) -> DataFrame:
+    """``term, df``: the number of term lists that hold the term."""
+    terms = lists.select(F.explode(F.array_distinct("terms")).alias("term"))
+    return terms.groupBy("term").agg(F.count("*").alias("df"))
 
-def tfidf_vectors(documents: DataFrame, rules: WordRules) -> DataFrame:
-    """``id, features``: the unit TF-IDF vector of each document with ``tags`` that yield terms.
 
-    ``features`` lists ``term, tf, df, weight`` by term. The vocabulary has no cap.
-    """
-    counts = stage(term_counts(documents, rules), n_documents=F.count_if(F.isnull("term")))
-    present = counts.frame.where("term IS NOT NULL")
-    frequencies = present.groupBy("term").agg(F.count("*").alias("df"))
-    counted = lookup(present, frequencies, ["term"], uses="df")
-    return unit_vectors(counted, counts.measures["n_documents"])
+def tfidf(documents: DataFrame, rules: WordRules) -> DataFrame:
+    """The unit TF-IDF vectors of the ``id, tags`` rows that yield terms. No term is left out."""
+    lists = stage(term_lists(documents, rules).select("id", "terms"))
+    return unit_vectors(lists.frame, stage(document_frequencies(lists.frame)), lists.n_rows)
 
 
-def unit_vectors(counted: DataFrame, n_documents: float) -> DataFrame:
-    """``id, features`` from ``id, term, tf, df``, with the smoothed inverse document frequency."""
+def unit_vectors(lists: DataFrame, frequencies: Staged, n_documents: int) -> DataFrame:
+    """``id, term, tf, df, weight, is_first``: one row per document and term, the first marked.
+
+    The weight is tf times the smoothed inverse document frequency, scaled to a vector of length 1.
+    """
+    uses = spread(lists, "id").select("id", F.explode("terms").alias("term"))
+    counts = uses.groupBy("id", "term").agg(F.count("*").alias("tf"))
     product = F.col("tf") * (F.log((1 + n_documents) / (1 + F.col("df"))) + 1)
-    # Sorted before summing, so that equal documents get exactly equal vectors.
-    listed = F.sort_array(F.collect_list(F.struct("term", "tf", "df", product.alias("product"))))
-    measured = (
-        counted.groupBy("id")
-        .agg(listed.alias("terms"))
-        .selectExpr(
-            "*",
-            "explode(array(sqrt(aggregate(terms.product, 0D, (sum, x) -> sum + x * x)))) AS length",
-        )
-    )
-    return measured.selectExpr(
+    # Summed in the order of the terms, so that equal documents get exactly equal vectors.
+    by_term = Window.partitionBy("id").orderBy("term")
+    whole = by_term.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return lookup(counts, frequencies, ["term"], uses="df").select(
         "id",
-        "transform(terms, t -> struct(t.term, t.tf, t.df, t.product / length AS weight)) AS features",
+        "term",
+        "tf",
+        "df",
+        (product / F.sqrt(F.sum(product * product).over(whole))).alias("weight"),
+        (F.row_number().over(by_term) == 1).alias("is_first"),
     )
+
+
+def _all_tag_text() -> Column:
+    return F.array_join(distinct_tags(F.col("tags")), " ")

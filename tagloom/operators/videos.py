@@ -74,8 +74,9 @@ def best_copies(copies: DataFrame, ties: Sequence[Column | str]) -> DataFrame:
 
 def dedupe(responses: DataFrame) -> DataFrame:
     """One flat, typed row per video: most views, then the highest response, then listed first."""
-    copies = typed(entries(responses.select("response_id", "payload")))
-    return best_copies(copies, [F.desc("response_id"), "item_no"]).drop("item_no")
+    order = [parse_counter(F.col("viewCount")).desc_nulls_last(), F.desc("response_id"), "item_no"]
+    copies = entries(responses.select("response_id", "payload"))
+    return typed(first_per_group(copies, ["id"], order)).drop("item_no")
 
 
 def explode_tags(videos: DataFrame) -> DataFrame:

@@ -73,8 +73,8 @@ def approx_videos_per_tag(spark: SparkSession, data_dir: str, out: str | None =
     """Store a sketch per tag and day, and estimate weekly and overall videos from those alone."""
     path = f"{out or new_folder(spark, 'sketches')}/daily_sketches"
     responses = load(spark, data_dir, "video_responses")
-    datasets.replace_table(sketches.daily_video_sketches(responses), path)
-    return sketches.videos_per_period(datasets.read_table(spark, path))
+    stored = datasets.replace_table(sketches.daily_video_sketches(responses), path)
+    return sketches.videos_per_period(stored)
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tagloom.plans import inputs
 from tagloom.plans.words import video_stems
 from tagloom.sources import datasets
 from tagloom.sources.landed_files import load_files
-from tagloom.sources.scratch import new_folder
+from tagloom.sources.scratch import new_folder, stage
 from tagloom.sources.tables import load, load_word_rules
 
 
@@ -107,7 +107,7 @@ def cluster_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """A name of its own for each of those clusters, taken from its top words."""
-    return naming.labels(assign_clusters(spark, data_dir))
+    return naming.labels(stage(assign_clusters(spark, data_dir).drop("distance")).frame)
 
 
 def nearest_category_per_video(spark: SparkSession, data_dir: str) -> DataFrame:

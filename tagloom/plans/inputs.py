@@ -26,8 +26,8 @@ def editor_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The videos' TF-IDF vectors."""
-    return tokens.tfidf_vectors(videos(spark, data_dir), load_word_rules(spark, data_dir))
+    """The videos' TF-IDF vectors, one row per video and term."""
+    return tokens.tfidf(videos(spark, data_dir), load_word_rules(spark, data_dir))
 
 
 def preset_centres(spark: SparkSession, data_dir: str) -> centres.Centres:

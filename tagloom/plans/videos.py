@@ -32,7 +32,7 @@ def parse_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's ISO 8601 length as its parts and in seconds."""
     entries = videos.entries(load(spark, data_dir, "video_responses"))
     texts = entries.selectExpr("response_id", "item_no", "id", "duration AS duration_text")
-    return texts.distinct().withColumns(duration_parts(F.col("duration_text")))
+    return texts.distinct().select("*", F.inline(F.array(duration_parts(F.col("duration_text")))))
 
 
 def explode_tags(spark: SparkSession, data_dir: str) -> DataFrame:

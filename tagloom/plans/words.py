@@ -34,8 +34,7 @@ def stem_vocabulary(spark: SparkSession, data_dir: str, out: str | None = None)
     """Store the table that maps every tag word to its stem."""
     path = f"{out or new_folder(spark, 'words')}/vocabulary"
     rules = load_word_rules(spark, data_dir)
-    datasets.replace_table(tokens.vocabulary(inputs.videos(spark, data_dir), rules), path)
-    return datasets.read_table(spark, path)
+    return datasets.replace_table(tokens.vocabulary(inputs.videos(spark, data_dir), rules), path)
 
 
 def video_stems(spark: SparkSession, data_dir: str, rules: WordRules | None = None) -> DataFrame:
@@ -45,7 +44,7 @@ def video_stems(spark: SparkSession, data_dir: str, rules: WordRules | None = No
 
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of each stem and stem pair in each video's tags."""
-    return inputs.vectors(spark, data_dir).select("id", F.inline_outer("features"))
+    return inputs.vectors(spark, data_dir).drop("is_first")
 
 
 def tag_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,10 +19,11 @@ JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|_started_|_committed_|spark-staging)")
 
 
-def replace_table(table: DataFrame, path: str) -> None:
-    """Write a Parquet dataset in place of an earlier one."""
+def replace_table(table: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet dataset in place of an earlier one, and return it as stored."""
     require_replaceable(table.sparkSession, path)
     table.write.mode("overwrite").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def replace_tables(tables: Mapping[str, DataFrame]) -> None:

@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType
 
-from tagloom.functions.documents import document_fault, parse_document
+from tagloom.functions.documents import document_fault, parse_document, reports_error
+from tagloom.functions.evaluation import once
 from tagloom.sources import filesystem, tables
-from tagloom.sources.schemas import SEARCH_PAYLOAD, TEXT, VIDEO_PAYLOAD
+from tagloom.sources.schemas import SEARCH_PAYLOAD, VIDEO_PAYLOAD
 
 
 def load_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,11 +41,9 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_search_files(files: DataFrame) -> DataFrame:
     """Add ``payload``, the file's one page or null, and its ``status``."""
-    shape = StructType(list(SEARCH_PAYLOAD)).add("error", TEXT)
-    parsed = _parse(files, "payload", shape)
-    # An error object has a page's shape too: one without items.
-    reports_error = F.col("payload.error").isNotNull()
-    return parsed.withColumn("status", F.when(reports_error, "error").otherwise(F.col("status")))
+    # An error object has a page's shape too: that of one without items.
+    status = F.when(is_accepted() & reports_error(F.col("body")), "error").otherwise(F.col("status"))
+    return _parse(files, "payload", SEARCH_PAYLOAD).withColumn("status", status)
 
 
 def parse_video_files(files: DataFrame) -> DataFrame:
@@ -76,7 +75,6 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
 
 def _parse(files: DataFrame, name: str, shape: DataType) -> DataFrame:
     body = F.col("body")
-    # Behind a generator the body is parsed once; a projection would be copied into every filter.
-    parsed = files.select("*", F.explode(F.array(parse_document(body, shape))).alias(name))
+    parsed = files.select("*", once(parse_document(body, shape)).alias(name))
     status = F.when(F.col(name).isNotNull(), "ok").otherwise(document_fault(body))
     return parsed.withColumn("status", status)

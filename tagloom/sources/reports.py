@@ -29,6 +29,8 @@ FORMAT_OPTIONS = {
         "ignoreTrailingWhiteSpace": "false",
     },
 }
+# By default the CSV reader would also take the empty text for a null.
+_READ_OPTIONS = {"nullValue": "\uffff\uffff"}
 _MANIFEST = "_report.json"
 
 
@@ -55,9 +57,8 @@ def read_report(spark: SparkSession, path: str) -> dict[str, DataFrame]:
     if not manifest:
         raise InputNotReady(f"no finished report at {path}")
     file_format = manifest["format"]
+    reader = spark.read.format(file_format).options(**FORMAT_OPTIONS[file_format], **_READ_OPTIONS)
     return {
-        name: spark.read.load(
-            f"{path}/{name}", file_format, StructType.fromJson(schema), **FORMAT_OPTIONS[file_format]
-        )
+        name: reader.schema(StructType.fromJson(schema)).load(f"{path}/{name}")
         for name, schema in manifest["tables"].items()
     }

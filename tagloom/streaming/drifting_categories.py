@@ -18,8 +18,8 @@ from tagloom.functions.words import WordRules
 from tagloom.operators import centres as centre_ops
 from tagloom.operators import naming, tokens
 from tagloom.operators.ranking import first_per_group, top_per_group
-from tagloom.operators.skew import lookup
 from tagloom.operators.videos import entries
+from tagloom.session import spread
 from tagloom.sources.keyed_tables import KeyedTables
 from tagloom.sources.scratch import Staged, stage
 from tagloom.streaming.runtime import CATCH_UP, Trigger, start_upserts
@@ -35,7 +35,7 @@ MIN_WEIGHT = 1e-4
 N_TOP_WORDS = 8
 
 # No term is empty, so that row of ``frequencies`` can count the videos.
-_ALL_VIDEOS = ""
+_EVERY_VIDEO = ""
 
 
 @dataclass(frozen=True)
@@ -52,61 +52,69 @@ class Drift:
 
     def changes(self, batch: Staged, tables: KeyedTables) -> dict[str, DataFrame]:
         """Learn from one batch of copies."""
-        videos = stage(_new_or_retagged(batch.frame, tables))
-        vectors, frequencies = self._vectors(videos.frame, tables)
+        videos = stage(tokens.term_lists(spread(_new_or_retagged(batch, tables), "id"), self.rules))
+        with_marker = videos.frame.select(F.array_append("terms", _EVERY_VIDEO).alias("terms"))
+        added = tokens.document_frequencies(with_marker)
+        frequencies = stage(tables.incremented("frequencies", added), n_videos=F.max("df"))
+        n_videos_so_far = frequencies.measures["n_videos"] or 0
+        vectors = stage(tokens.unit_vectors(videos.frame, frequencies, n_videos_so_far)).frame
+
         before = self._centres(tables)
-        nearest = centre_ops.assign_vectors(vectors, centre_ops.from_rows(before))
-        assigned = stage(nearest.dropna(subset="category_code")).frame
-        after = stage(self._moved(before, vectors.join(assigned, "id"), videos)).frame
-        summary = _summary(before, after, assigned)
+        nearest = stage(centre_ops.assign_vectors(vectors, centre_ops.from_rows(before))).frame
+        moved = stage(self._moved(before, vectors.join(nearest.dropna(), "id"), videos)).frame
+        after = moved.where(F.abs("weight") >= MIN_WEIGHT)
         return {
-            "videos": videos.frame.drop("tags").join(assigned, "id", "left"),
-            "frequencies": frequencies,
-            "centres": after,
-            "history": summary.select(F.lit(tables.n_commits + 1).alias("batch_no"), "*"),
+            "videos": videos.frame.drop("tags", "terms").join(nearest, "id", "left"),
+            "frequencies": frequencies.frame,
+            "centres": after.select(*before.columns),
+            "history": _summary(moved).select(F.lit(tables.n_commits + 1).alias("batch_no"), "*"),
         }
 
     def _centres(self, tables: KeyedTables) -> DataFrame:
+        """Stored centres, with the ``mass`` in videos that each is worth and its stems' ``word``."""
         if tables.exists("centres"):
             return tables.read("centres")
         unseen = {"mass": F.lit(float(self.inertia)), "word": F.lit(None).cast("string")}
         return self.initial_centres.withColumns(unseen)
 
-    def _vectors(self, videos: DataFrame, tables: KeyedTables) -> tuple[DataFrame, DataFrame]:
-        """TF-IDF vectors under the document frequencies so far, and those frequencies' changes."""
-        counts = stage(tokens.term_counts(videos, self.rules).fillna({"term": _ALL_VIDEOS})).frame
-        added = counts.groupBy("term").agg(F.count("*").alias("df"))
-        frequencies = stage(tables.incremented("frequencies", added), n_videos=F.max("df"))
-        counted = lookup(counts.where(F.col("term") != _ALL_VIDEOS), frequencies, ["term"])
-        vectors = tokens.unit_vectors(counted, frequencies.measures["n_videos"] or 0)
-        return stage(vectors).frame, frequencies.frame
-
     def _moved(self, before: DataFrame, members: DataFrame, videos: Staged) -> DataFrame:
-        """The new centres. ``mass`` is the videos one is worth, ``word`` a stem's readable form."""
-        kept_mass = F.greatest(F.col("mass") * 0.5 ** (videos.n_rows / self.half_life), F.lit(1.0))
-        masses = (
-            before.select("category_code", kept_mass.alias("mass"))
-            .distinct()
-            .unionByName(members.selectExpr("category_code", "1D AS mass"))
-            .groupBy("category_code")
-            .agg(F.sum("mass").alias("mass"))
-        )
-        old = before.withColumn("weight", F.col("weight") * kept_mass).drop("mass")
-        new = members.select("category_code", F.inline("features")).drop("tf", "df")
-        sums = (
-            old.unionByName(new, allowMissingColumns=True)
+        """The new centres, with the ``step`` of each coordinate and the ``n_videos`` they took."""
+        cells = stage(
+            before.unionByName(
+                members.withColumnRenamed("weight", "added"), allowMissingColumns=True
+            )
             .groupBy("category_code", "term")
-            .agg(F.sum("weight").alias("weight"), F.max("word").alias("former_word"))
+            .agg(
+                F.expr("zeroifnull(sum(weight)) AS former"),
+                F.expr("zeroifnull(sum(added)) AS added"),
+                F.expr("count_if(is_first) AS n_first"),
+                F.expr("max(mass) AS former_mass"),
+            )
+        ).frame
+        memory = 0.5 ** (videos.n_rows / self.half_life)
+        masses = cells.groupBy("category_code").agg(
+            F.greatest(F.max("former_mass") * memory, F.lit(1.0)).alias("kept"),
+            F.sum("n_first").alias("n_videos"),
         )
-        moved = lookup(sums, masses, ["category_code"]).withColumn("weight", F.expr("weight / mass"))
-        words = tokens.vocabulary(videos.frame, self.rules).withColumnRenamed("stem", "term")
-        commonest = first_per_group(words, ["term"], [F.desc("n_videos"), "word"])
-        return (
-            moved.where(F.abs("weight") >= MIN_WEIGHT)
-            .join(commonest, "term", "left")
-            .selectExpr("category_code", "term", "weight", "mass", "nvl(word, former_word) AS word")
+        # One row per centre, whose number from_rows has checked.
+        weighed = cells.join(F.broadcast(masses), "category_code")
+        return weighed.join(self._words(before, videos.frame), "term", "left").selectExpr(
+            "category_code",
+            "term",
+            "kept + n_videos AS mass",
+            "(kept * former + added) / mass AS weight",
+            "weight - former AS step",
+            "word",
+            "n_videos",
         )
 
+    def _words(self, before: DataFrame, videos: DataFrame) -> DataFrame:
+        """``term, word``: a stem's commonest word in the batch, else the one it had."""
+        current = tokens.vocabulary(videos, self.rules).withColumnRenamed("stem", "term")
+        former = before.selectExpr("word", "term", "0L AS n_videos").dropna()
+        commonest_first = [F.desc("n_videos"), "word"]
+        return first_per_group(current.union(former), ["term"], commonest_first).drop("n_videos")
+
 
 def start(
     responses: DataFrame, folder: str, drift: Drift, trigger: Trigger = CATCH_UP
@@ -121,49 +129,39 @@ def read(spark: SparkSession, folder: str, table: str = "history") -> DataFrame:
     return KeyedTables(spark, folder, KEYS).read(table)
 
 
-def _new_or_retagged(copies: DataFrame, tables: KeyedTables) -> DataFrame:
+def _new_or_retagged(copies: Staged, tables: KeyedTables) -> DataFrame:
     latest_first = [F.desc("fetched_at"), F.desc("response_id"), "item_no"]
     real_tags = F.sort_array(F.array_remove(distinct_tags(F.col("tags")), MISSING_TAG))
     videos = (
-        first_per_group(copies, ["id"], latest_first)
+        first_per_group(copies.frame, ["id"], latest_first)
         .select("id", "fetched_at", real_tags.alias("tags"))
         .where(F.array_size("tags") > 0)
         .withColumn("tags_hash", F.xxhash64("tags"))
     )
     if not tables.exists("videos"):
         return videos
-    known = tables.read("videos", matching=stage(copies.select("id").distinct()))
+    known = tables.read("videos", copies.narrowed(lambda rows: rows.select("id").distinct()))
     nothing_new = "new.tags_hash = known.tags_hash OR new.fetched_at <= known.fetched_at"
     return videos.alias("new").join(
         known.alias("known"), F.expr(f"new.id = known.id AND ({nothing_new})"), "left_anti"
     )
 
 
-def _summary(before: DataFrame, after: DataFrame, assigned: DataFrame) -> DataFrame:
+def _summary(moved: DataFrame) -> DataFrame:
     """Per centre: its name, its top words, the batch's videos in it, and how far it moved."""
-    worded = after.dropna(subset="word")
+    worded = moved.dropna(subset="word").withColumn("score", F.expr("bigint(weight * mass)"))
     best = top_per_group(worded, ["category_code"], [F.desc("weight"), "word"], N_TOP_WORDS)
-    candidate = F.struct("place", "word", F.expr("bigint(weight * mass) AS score"))
-    clusters = best.groupBy("category_code").agg(
-        (-F.max("mass")).alias("precedence"),
-        F.sort_array(F.collect_list(candidate)).alias("candidates"),
-    )
-    shifts = (
-        after.unionByName(before.withColumn("weight", -F.col("weight")))
-        .groupBy("category_code", "term")
-        .agg(F.sum("weight").alias("step"))
-        .groupBy("category_code")
-        .agg(F.expr("sqrt(sum(step * step)) AS shift"))
+    totals = moved.groupBy("category_code").agg(
+        F.expr("-max(mass) AS precedence"),
+        F.expr("max(n_videos) AS n_videos"),
+        F.expr("sqrt(sum(step * step)) AS shift"),
     )
-    return (
-        shifts.join(clusters, "category_code", "left")
-        .join(naming.choose_in_turn(clusters), "category_code", "left")
-        .join(assigned.groupBy("category_code").count(), "category_code", "left")
-        .selectExpr(
-            "category_code",
-            "category",
-            "coalesce(candidates.word, array()) AS top_words",
-            "zeroifnull(count) AS n_videos",
-            "shift",
-        )
+    candidates = best.groupBy("category_code").agg(naming.candidate_list())
+    clusters = stage(totals.join(candidates, "category_code", "left")).frame
+    return clusters.join(naming.choose_in_turn(clusters), "category_code").selectExpr(
+        "category_code",
+        "category",
+        "coalesce(candidates.word, array()) AS top_words",
+        "n_videos",
+        "shift",
     )

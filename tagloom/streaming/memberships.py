@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagloom.functions.stemming import porter_stem
 from tagloom.functions.words import WordRules
 from tagloom.operators import tokens
 from tagloom.operators.centres import Centres, assign_stems
 from tagloom.operators.videos import entries
+from tagloom.session import spread
 from tagloom.sources.keyed_tables import KeyedTables
 from tagloom.sources.scratch import Staged, stage
 from tagloom.streaming.runtime import CATCH_UP, Trigger, start_upserts
@@ -28,28 +28,10 @@ def start(
     """Keep, for each video and category, when its copies reached it and with how many stems."""
 
     def changes_for(batch: Staged, tables: KeyedTables) -> dict[str, DataFrame]:
-        span = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-        words = tokens.explode_words(batch.frame, rules, distinct=True)
-        stems = words.groupBy("id", porter_stem(F.col("word")).alias("stem")).agg(*span)
-        stems = assign_stems(stems, centres).withColumn("n_stems", F.lit(1))
-
-        is_first_batch = not tables.exists("memberships")
-        ids = None if is_first_batch else stage(batch.frame.select("id").distinct())
-        if not is_first_batch:
-            counted = tables.read("video_stems", matching=ids).withColumn("counted", F.lit(1))
-            stems = stems.join(counted, ["id", "stem"], "left")
-            stems = stems.withColumn("n_stems", 1 - F.zeroifnull("counted")).drop("counted")
-        stems = stage(stems.drop("distance")).frame
-
-        parts = stems.drop("stem")
-        if not is_first_batch:
-            parts = parts.unionByName(tables.read("memberships", matching=ids))
-        return {
-            "video_stems": stems.where("n_stems = 1").select("id", "stem"),
-            "memberships": parts.groupBy(*KEYS["memberships"]).agg(
-                *span, F.sum("n_stems").alias("n_stems")
-            ),
-        }
+        copies = spread(batch.frame.groupBy("id", "tags").agg(*_span()), "id", "tags")
+        stems = tokens.stems(copies, rules, ["id", "first_seen", "last_seen"])
+        stems = assign_stems(stems.groupBy("id", "stem").agg(*_span()), centres).drop("distance")
+        return _merged(stems, batch.narrowed(lambda rows: rows.select("id").distinct()), tables)
 
     copies = entries(responses).selectExpr(
         "id", "tags", "fetched_at AS first_seen", "fetched_at AS last_seen"
@@ -60,3 +42,22 @@ def start(
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The stored memberships."""
     return KeyedTables(spark, folder, KEYS).read("memberships")
+
+
+def _merged(stems: DataFrame, ids: Staged, tables: KeyedTables) -> dict[str, DataFrame]:
+    """Add a batch's assigned stems to the stored ones. ``n_stems`` counts only those not yet there."""
+    if tables.exists("memberships"):
+        counted = tables.read("video_stems", matching=ids).withColumn("n_stems", F.lit(0))
+        stems = stage(stems.join(counted, ["id", "stem"], "left").fillna({"n_stems": 1})).frame
+        parts = stems.drop("stem").unionByName(tables.read("memberships", matching=ids))
+    else:
+        stems = parts = stage(stems.withColumn("n_stems", F.lit(1))).frame
+    n_stems = F.sum("n_stems").alias("n_stems")
+    return {
+        "video_stems": stems.where("n_stems = 1").select("id", "stem"),
+        "memberships": parts.groupBy("id", "category_code").agg(*_span(), n_stems),
+    }
+
+
+def _span() -> list[Column]:
+    return [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
