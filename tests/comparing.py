@@ -1,4 +1,4 @@
-"""Comparing a DataFrame with the result of plain SQL on DuckDB."""
+"""Comparing a result with that of plain SQL on DuckDB."""
 
 import math
 from datetime import datetime
@@ -16,9 +16,9 @@ def connect(data_dir):
     return connection
 
 
-def assert_same_rows(frame, connection, select, ordered=False):
-    """The same column names, and the same rows up to float noise."""
-    found, expected = frame.toArrow(), connection.sql(select).to_arrow_table()
+def assert_same_rows(found, connection, select, ordered=False):
+    """An Arrow table has the SELECT's column names, and its rows up to float noise."""
+    expected = connection.sql(select).to_arrow_table()
     assert found.column_names == expected.column_names
     found, expected = (_rows(table, ordered) for table in (found, expected))
     differing = [(one, other) for one, other in zip(found, expected) if not _close(one, other)]
