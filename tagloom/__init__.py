@@ -1,6 +1,7 @@
 """Video metadata and tag analytics on Apache Spark.
 
 ``functions``  column expressions: durations, counters, tag words, stems, JSON documents
+``scaling``    general means against skew and lost executors
 ``sources``    declared schemas, readers and writers
 ``operators``  DataFrame to DataFrame building blocks
 ``jobs``       the stages that store their results: raw data, the lake, reports

@@ -1,4 +1,4 @@
-"""Entry points for the stages: ``python -m tagloom STAGE ...``, or the same through spark-submit."""
+"""Entry points for the stages: ``python -m tagloom STAGE ...``."""
 
 from __future__ import annotations
 

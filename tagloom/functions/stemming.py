@@ -8,6 +8,8 @@ shuffle by word and with it the skew of common words.
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
 from os.path import commonprefix
 
 from pyspark.sql import Column
@@ -93,7 +95,13 @@ def _removals(rules: dict[str, str], condition: str) -> dict[str, str]:
         patterns.setdefault(replacement.removeprefix(kept), []).append(
             f"{_backwards(suffix.removeprefix(kept))}(?={_backwards(kept)}{guards}{condition})"
         )
-    return {added: "|".join(alternatives) for added, alternatives in patterns.items()}
+    return {added: _by_first_letter(alternatives) for added, alternatives in patterns.items()}
+
+
+def _by_first_letter(alternatives: list[str]) -> str:
+    """Alternatives that exclude each other, grouped so that one letter rules out most of them."""
+    groups = groupby(sorted(alternatives), key=itemgetter(0))
+    return "|".join(f"{first}(?:{'|'.join(a[1:] for a in group)})" for first, group in groups)
 
 
 _STEP_1A = f"{_backwards('es')}(?=ss|i)|s(?!s)"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -15,7 +16,8 @@ from tagloom.functions.stemming import porter_stem
 # What the videos were searched for, unless a caller says otherwise.
 DEFAULT_KEYWORD = "python"
 
-NOT_A_LETTER = "[^A-Za-z ]+"
+# Spelled out, because on many threads Java matches a union of ranges several times slower.
+NOT_A_LETTER = f"[^{string.ascii_letters} ]"
 
 
 def split_tag(text: Column) -> Column:
@@ -55,7 +57,7 @@ class WordRules:
         return F.transform(self.words(text), porter_stem)
 
     def distinct_stems(self, text: Column) -> Column:
-        """The distinct stems in alphabetical order, as structs of ``stem`` and its first ``word``."""
+        """The distinct stems in alphabetical order, each as ``stem`` and its first ``word``."""
 
         def stemmed(word: Column) -> Column:
             return F.struct(porter_stem(word).alias("stem"), word.alias("word"))
@@ -68,7 +70,7 @@ class WordRules:
         return let(F.sort_array(F.transform(F.array_distinct(self.words(text)), stemmed)), firsts)
 
     def terms(self, tag: Column) -> Column:
-        """The stems of two or more letters, and each two neighbours among them joined by a space."""
+        """The stems of two or more letters, then each two neighbours joined by a space."""
         long_stems = F.filter(self.stems(tag), lambda stem: F.octet_length(stem) > 1)
         return let(long_stems, _with_neighbour_pairs)
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.operators import merging, videos
+from tagloom.scaling.scratch import scratch_scope, stage
 from tagloom.sources.keyed_tables import KeyedTables, deletions
-from tagloom.sources.scratch import scratch_scope, stage
 
 KEYS = {
     "videos": ["id"],
@@ -43,7 +43,7 @@ class Catalogue:
             if self.tables.exists("videos"):
                 stored = self.tables.read("videos", matching=incoming.narrowed(_ids))
                 changed = stage(merging.winning_copies(incoming.frame, stored))
-                if changed.n_rows == 0:
+                if changed.n_rows == 0 and self._with_tag_totals == self.tables.exists("tag_sums"):
                     return
                 winners = changed.frame
                 replaced = winners.dropna(subset="replaced").select("replaced.*")

@@ -6,20 +6,24 @@ A cleaned dataset is a folder of three tables: ``rows``, ``quarantine`` with the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom import filesystem
 from tagloom.errors import InputNotReady
+from tagloom.functions.ranges import ranges_between
 from tagloom.functions.times import utc_date
 from tagloom.operators import videos
-from tagloom.operators.skew import broadcast_if_small
-from tagloom.sources import datasets, filesystem, landed_files
-from tagloom.sources.scratch import scratch_scope, stage
+from tagloom.scaling.scratch import Staged, scratch_scope, stage
+from tagloom.scaling.skew import broadcast_if_small
+from tagloom.sources import datasets, landed_files
 
 ROW_COLUMNS = ("file_id", "id", "tag", "topic", *videos.MEASURES)
+FILES_PER_CHUNK = 1_000_000
 
 
 def cleaned_tables(files: DataFrame) -> dict[str, DataFrame]:
@@ -76,16 +80,21 @@ class ChunkedDataset:
             progress["batch_id"] = batch_id
         filesystem.write_marker(self.spark, self._marker, progress)
 
-    def append_unfinished(self, files: DataFrame) -> int:
-        """Append those of the files that no chunk holds yet, and return their number."""
+    def append_unfinished(self, files: DataFrame, files_per_chunk: int = FILES_PER_CHUNK) -> int:
+        """Append those of the files that no chunk holds yet, and return their number.
+
+        They are split into chunks by ranges of ids, so that a stop loses at most one chunk's work.
+        """
         with scratch_scope(self.spark):
             ids = files.select("file_id")
             if self.n_chunks:
                 ids = ids.join(self.read("finished"), "file_id", "left_anti")
-            # Ids are compared first, so that the bodies of finished files are never shuffled.
+            # Ids are compared first, so that the bodies of finished files are never parsed.
             pending = stage(ids)
             if pending.n_rows or not self.n_chunks:
-                self.append(files.join(broadcast_if_small(pending), "file_id", "left_semi"))
+                for in_chunk in _id_ranges(pending, files_per_chunk):
+                    chosen = broadcast_if_small(pending).where(in_chunk)
+                    self.append(files.where(in_chunk).join(chosen, "file_id", "left_semi"))
         return pending.n_rows
 
     def read(self, table: str) -> DataFrame:
@@ -111,6 +120,13 @@ class ChunkedDataset:
         return filesystem.read_marker(self.spark, self._marker) or {"n_chunks": 0, "batch_id": -1}
 
 
+def _id_ranges(ids: Staged, size: int) -> list[Column]:
+    n_ranges = math.ceil(ids.n_rows / size)
+    fractions = [number / n_ranges for number in range(1, n_ranges)]
+    cuts = ids.frame.agg(F.percentile_approx("file_id", fractions)).first()[0] if fractions else []
+    return ranges_between(F.col("file_id"), cuts)
+
+
 def _store(files: DataFrame, path_of: Callable[[str], str]) -> None:
     with scratch_scope(files.sparkSession):
         tables = cleaned_tables(files)

@@ -19,23 +19,21 @@ from pyspark.sql import functions as F
 from tagloom.functions.words import WordRules
 from tagloom.operators import clustering, videos
 from tagloom.operators.kmeans import KMeansOptions
+from tagloom.scaling.scratch import scratch_scope, stage
 from tagloom.sources import datasets, landed_files
-from tagloom.sources.scratch import scratch_scope, stage
 
 
 def build_from_files(files: DataFrame, lake: str, rules: WordRules, options: KMeansOptions) -> None:
     """Replace the lake with the videos of landed detail files, and their categories.
 
-    Of a video's copies, the one with the most views is kept, then that of the highest file, then
-    the first in that file. Intermediate tables go once the lake is written; the input stays.
+    The job's intermediate tables go once the lake is written. The input is not touched.
     """
     with scratch_scope(files.sparkSession):
-        kept = ("file_id", "response_no", "item_no", "id", *videos.VIDEO_DETAILS)
-        entries = stage(videos.file_entries(files).select(*kept, "file_path", "status", "opens_file"))
-        best = videos.best_copies(
-            entries.frame.dropna(subset="id"), [F.desc("file_id"), "response_no", "item_no"]
-        )
-        rejected = landed_files.rejected_files(entries.frame.where("opens_file"))
+        origin = ("file_id", "file_path", "status", "opens_file", "response_no", "item_no")
+        entries = videos.file_entries(files).select(*origin, "id", *videos.VIDEO_DETAILS)
+        entries = stage(entries).frame
+        best = videos.dedupe_file_entries(entries)
+        rejected = landed_files.rejected_files(entries.where("opens_file"))
         datasets.replace_tables(
             {
                 f"{lake}/videos": best.select("id", "file_id", *videos.VIDEO_DETAILS),

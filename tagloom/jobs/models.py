@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tagloom.functions.words import WordRules
 from tagloom.operators import classifier, suggestions, tokens
 from tagloom.operators.tag_network import TagNetwork
+from tagloom.scaling.scratch import scratch_scope, stage
 from tagloom.sources import datasets
-from tagloom.sources.scratch import scratch_scope, stage
 
 
 def learn_categories(
@@ -22,7 +22,8 @@ def learn_categories(
     spark = videos.sparkSession
     with scratch_scope(spark):
         categories = stage(categories).frame
-        videos = stage(classifier.with_split(videos, categories).select("id", "split", "tags")).frame
+        videos = classifier.with_split(videos, categories)
+        videos = stage(videos.select("id", "split", "tags")).frame
         stems = stage(tokens.stems(videos, rules).drop("word")).frame
         examples = categories.join(videos.where("split = 'train'"), "id", "left_semi")
         save_classifier(classifier.train(stems, examples), f"{folder}/model")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagloom import filesystem
 from tagloom.operators import search
-from tagloom.session import concurrently
-from tagloom.sources import datasets, filesystem, landed_files
+from tagloom.scaling.actions import concurrently
+from tagloom.scaling.scratch import scratch_scope, stage
+from tagloom.sources import datasets, landed_files
 from tagloom.sources.schemas import ARCHIVED_RESPONSE, RAW_SEARCH_PAGE, RAW_VIDEO_DETAILS
-from tagloom.sources.scratch import scratch_scope, stage
 
 
 def land(pages: DataFrame, responses: DataFrame, raw: str) -> None:

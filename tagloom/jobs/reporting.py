@@ -13,9 +13,9 @@ from tagloom.jobs import lake as lake_jobs
 from tagloom.jobs import raw
 from tagloom.operators import metrics
 from tagloom.operators.metrics import CATEGORY_METRICS, TAG_METRICS, Metric
-from tagloom.session import concurrently
+from tagloom.scaling.actions import concurrently
+from tagloom.scaling.scratch import scratch_scope, stage
 from tagloom.sources.reports import read_report, write_report
-from tagloom.sources.scratch import scratch_scope, stage
 
 CATEGORY_REPORT = "classify_videos_metrics"
 # One report for each tag metric, and one for all category metrics.

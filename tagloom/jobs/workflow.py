@@ -12,11 +12,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagloom import filesystem
 from tagloom.errors import InputNotReady
 from tagloom.functions.words import WordRules
 from tagloom.jobs import lake, raw, reporting
 from tagloom.operators.kmeans import KMeansOptions
-from tagloom.sources import filesystem
 
 STAGES = ("raw", "preprocess", "metrics")
 
@@ -78,7 +78,9 @@ class Workflow:
     ) -> str:
         """Publish one report of chosen metrics from the finished lake, and return its path."""
         self._require("preprocess")
-        return reporting.publish(self.spark, self.lake, self.reports, metric_names, name, file_format)
+        return reporting.publish(
+            self.spark, self.lake, self.reports, metric_names, name, file_format
+        )
 
     def _require(self, stage: str) -> None:
         if stage not in self.finished():

@@ -9,10 +9,11 @@ from tagloom.functions.tags import distinct_tags
 from tagloom.functions.words import WordRules
 from tagloom.operators.metrics import video_totals
 from tagloom.operators.quantiles import exact_medians
-from tagloom.operators.ranking import top_per_group
-from tagloom.operators.skew import lookup
 from tagloom.operators.videos import entries, explode_tags
-from tagloom.sources.scratch import stage
+from tagloom.scaling.actions import spread
+from tagloom.scaling.ranking import top_per_group
+from tagloom.scaling.scratch import stage
+from tagloom.scaling.skew import lookup
 
 MONTH_PATTERN = r"\A[0-9]{4}-(?:0[1-9]|1[0-2])"
 
@@ -63,7 +64,8 @@ def channel_profiles(videos: DataFrame) -> DataFrame:
 def keyword_tags(videos: DataFrame, responses: DataFrame) -> DataFrame:
     """Tag totals within each keyword whose search delivered any copy of a video."""
     found = entries(responses).select("keyword", "id").distinct()
-    members = found.join(videos, "id").select("keyword", "tags", "duration", "viewCount")
+    details = videos.select("id", "tags", "duration", "viewCount")
+    members = lookup(spread(found, "keyword", "id"), details, ["id"])
     return _with_share_of_group(_cells(members, "keyword"), "keyword").select(
         "keyword", "tag", "n_videos", "share", "total_duration", "avg_duration", "viewCount"
     )
@@ -96,7 +98,9 @@ def most_viewed(videos: DataFrame, n: int = 3) -> DataFrame:
     audiences = tagged.groupBy("tag").agg(F.sum(F.col("viewCount").cast("double")).alias("views"))
     best = top_per_group(tagged, ["tag"], [F.desc("viewCount"), "id"], n)
     view_share = F.try_divide("viewCount", "views").alias("view_share")
-    return best.join(audiences, "tag").select("tag", "place", "id", "title", "viewCount", view_share)
+    return best.join(audiences, "tag").select(
+        "tag", "place", "id", "title", "viewCount", view_share
+    )
 
 
 def engagement_rates(videos: DataFrame) -> DataFrame:
@@ -133,7 +137,11 @@ def variant_groups(videos: DataFrame, rules: WordRules) -> DataFrame:
     )
     sizes = signed.groupBy("signature").agg(F.count_distinct("id").alias("n_videos"))
     return spellings.join(sizes, "signature").selectExpr(
-        "signature", "n_tags", "n_videos", "main.tag AS main_tag", "main.n_videos AS main_tag_videos"
+        "signature",
+        "n_tags",
+        "n_videos",
+        "main.tag AS main_tag",
+        "main.n_videos AS main_tag_videos",
     )
 
 

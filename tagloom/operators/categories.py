@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.counters import COUNTERS
 from tagloom.operators.breakdowns import group_profiles
-from tagloom.operators.ranking import top_per_group
-from tagloom.operators.skew import lookup
 from tagloom.operators.videos import MEASURES, explode_tags
-from tagloom.sources.scratch import stage
+from tagloom.scaling.ranking import top_per_group
+from tagloom.scaling.scratch import stage
+from tagloom.scaling.skew import lookup
 
 
 def editor_categories(labels: DataFrame) -> DataFrame:
@@ -69,7 +69,8 @@ def agreement(assigned: DataFrame, categories: DataFrame) -> DataFrame:
     """Cross the videos' one ``category_code`` with the categories that editors gave them."""
     coded = assigned.select("id", "category_code").dropna()
     both = stage(coded.join(categories, "id")).frame
-    cells = stage(both.groupBy("category_code", "category").agg(F.count("*").alias("n_videos"))).frame
+    crossed = both.groupBy("category_code", "category").agg(F.count("*").alias("n_videos"))
+    cells = stage(crossed).frame
     best = F.min(F.struct(-F.col("n_videos"), "category"))["category"]
     clusters = (
         both.groupBy("category_code")

@@ -1,8 +1,8 @@
 """Cluster centres over a vocabulary of any size.
 
-*Points* are sparse: one row per ``id`` and ``term`` with its ``weight``, where ``is_first`` marks one
-row of each point. Centres are a table with one row per term, so measuring distances is a join and
-taking means is an aggregation. Only a centre's size and squared length are ever collected.
+*Points* are sparse: one row per ``id`` and ``term`` with its ``weight``, where ``is_first`` marks
+one row of each point. Centres are a table with one row per term, so measuring distances is a join
+and taking means is an aggregation. Only a centre's size and squared length are ever collected.
 
 Several sets of centres can be handled in one pass. A set is a ``fit``, and a centre's place in its
 set is its ``slot``; both count from 0.
@@ -18,10 +18,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.skew import lookup
-from tagloom.session import spread
-from tagloom.sources.scratch import Staged, cached, stage
-from tagloom.sources.tables import collect_bounded
+from tagloom.scaling.actions import collect_bounded, spread
+from tagloom.scaling.scratch import Staged, cached, stage
+from tagloom.scaling.skew import lookup
 
 MAX_CENTRES = 1_000
 # Squared distances closer than this are a tie, which goes to the lowest slot.
@@ -102,7 +101,8 @@ def means(members: DataFrame, codes: Sequence[int], n_fits: int = 1) -> Centres:
         summaries = [(0, sums.measures["sizes"], sums.measures["squares"])]
     else:
         sums = stage(per_term)
-        summaries = collect_bounded(sums.frame.groupBy("fit").agg(*summary.values()), n_fits, "fits")
+        per_fit = sums.frame.groupBy("fit").agg(*summary.values())
+        summaries = collect_bounded(per_fit, n_fits, "fits")
 
     sizes: PerSlot = [[None] * len(codes) for _ in range(n_fits)]
     lengths: PerSlot = [[None] * len(codes) for _ in range(n_fits)]
@@ -121,7 +121,7 @@ def as_points(vectors: DataFrame) -> DataFrame:
 
 
 def held(points: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Keep points partitioned by id for the length of a loop, so that no pass shuffles them."""
+    """Keep points partitioned by id during a loop. With broadcast centres, they never move."""
     return cached(spread(stage(points).frame, "id"))
 
 
@@ -132,7 +132,7 @@ def measure(points: DataFrame, centres: Centres) -> DataFrame:
     """
     carried = [name for name in points.columns if name not in _ENTRY]
     partial = per_slot("sum(weight * (weight - 2 * zeroifnull(c{slot})))", centres.slots)
-    matched = lookup(points, centres.table, ["fit", "term"], "left")
+    matched = lookup(points, centres.table, ["fit", "term"], "left", uses=points)
     return _with_nearest(matched.groupBy(*carried).agg(partial.alias("partial")), centres)
 
 
@@ -165,7 +165,7 @@ def per_slot(template: str, slots: range) -> Column:
 
 def _with_nearest(rows: DataFrame, centres: Centres) -> DataFrame:
     """Complete ``partial``, which is |x|² - 2 x·c for each slot, with |c|²."""
-    ties = "".join(f" WHEN distances[{slot}] <= least + {TIE} THEN {slot}" for slot in centres.slots)
+    ties = "".join(f" WHEN distances[{s}] <= least + {TIE} THEN {s}" for s in centres.slots)
     return (
         rows.withColumn("lengths", _of_fit(centres.squared_lengths))
         .withColumn("distances", per_slot("abs(partial[{slot}] + lengths[{slot}])", centres.slots))

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.ranking import first_per_group
-from tagloom.operators.skew import lookup
-from tagloom.sources.scratch import stage
+from tagloom.scaling.ranking import first_per_group
+from tagloom.scaling.scratch import stage
+from tagloom.scaling.skew import lookup
 
 SMOOTHING = 0.2
 TEST_EVERY = 5
@@ -49,7 +49,7 @@ def with_split(videos: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def train(stems: DataFrame, examples: DataFrame, smoothing: float = SMOOTHING) -> Model:
-    """Learn from the ``id, stem`` rows of the videos in ``examples``, which has ``id, category``."""
+    """Learn from ``id, category`` examples and their videos' ``id, stem`` rows."""
     counts = stage(stems.join(examples, "id").groupBy("stem", "category").count()).frame
     n_stems = max(counts.select("stem").distinct().count(), 1)
     sizes = examples.groupBy("category").agg(F.count("*").alias("n_videos"))
@@ -66,7 +66,8 @@ def train(stems: DataFrame, examples: DataFrame, smoothing: float = SMOOTHING) -
 
 def predict(videos: DataFrame, stems: DataFrame, model: Model) -> DataFrame:
     """Add the likeliest ``category`` among those in which one of the video's stems was seen."""
-    gains = lookup(stems, model.evidence, ["stem"]).groupBy("id", "category").sum("gain")
+    seen = lookup(stems, model.evidence, ["stem"], uses=stems)
+    gains = seen.groupBy("id", "category").sum("gain")
     scored = lookup(gains, model.categories, ["category"]).join(stems.groupBy("id").count(), "id")
     score = F.col("prior") + F.col("count") * F.col("unseen") + F.col("sum(gain)")
     best = first_per_group(scored, ["id"], [score.desc(), "category"]).select("id", "category")

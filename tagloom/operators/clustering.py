@@ -15,11 +15,10 @@ from tagloom.operators import kmeans, naming, tokens
 from tagloom.operators.centres import Centres, per_slot
 from tagloom.operators.kmeans import KMeansOptions
 from tagloom.operators.metrics import tag_totals
-from tagloom.operators.ranking import top_per_group
-from tagloom.operators.skew import lookup
-from tagloom.session import spread
-from tagloom.sources.scratch import cached, stage
-from tagloom.sources.tables import collect_bounded
+from tagloom.scaling.actions import collect_bounded, spread
+from tagloom.scaling.ranking import top_per_group
+from tagloom.scaling.scratch import cached, stage
+from tagloom.scaling.skew import lookup
 
 
 @dataclass(frozen=True)
@@ -144,8 +143,9 @@ def _stem_starts(points: DataFrame, ks: Sequence[int], options: KMeansOptions) -
     for draw in sorted(drawn, key=itemgetter("place")):
         chosen[draw.start].append(draw.id)
 
-    place = F.array_position(F.lit(chosen).cast("array<array<string>>")[F.col("start")], F.col("id"))
-    tries = spread(points, "id").withColumn("start", start).withColumn("place", place.cast("int"))
+    chosen_here = F.lit(chosen).cast("array<array<string>>")[F.col("start")]
+    place = F.array_position(chosen_here, F.col("id")).cast("int")
+    tries = spread(points, "id").withColumn("start", start).withColumn("place", place)
     return tries.select("*", F.posexplode(F.lit(list(ks))).alias("k_position", "k")).selectExpr(
         *points.columns,
         f"k_position * {options.n_starts} + start AS fit",

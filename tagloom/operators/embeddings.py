@@ -17,10 +17,10 @@ from tagloom.functions.tags import MISSING_TAG, distinct_tags
 from tagloom.functions.words import WordRules
 from tagloom.operators import kmeans, naming, tokens
 from tagloom.operators.kmeans import KMeansOptions
-from tagloom.operators.ranking import top_per_group
-from tagloom.operators.skew import lookup
 from tagloom.operators.videos import explode_tags
-from tagloom.sources.scratch import stage
+from tagloom.scaling.ranking import top_per_group
+from tagloom.scaling.scratch import stage
+from tagloom.scaling.skew import lookup
 
 DIMENSIONS = 24
 DEFAULT_GROUPS = KMeansOptions(k=12, max_iterations=20)
@@ -29,7 +29,7 @@ _AXES = [f"x{axis}" for axis in range(DIMENSIONS)]
 
 
 def tag_vectors(videos: DataFrame, rules: WordRules, smoothing_passes: int = 1) -> DataFrame:
-    """``tag, n_videos, vector`` for every real tag. The vector is null if its videos have no word."""
+    """``tag, n_videos, vector`` per real tag. The vector is null if its videos have no word."""
     real_tags = F.array_remove(distinct_tags(F.col("tags")), MISSING_TAG).alias("tags")
     tagged = stage(videos.select("id", real_tags)).frame.where(F.array_size("tags") > 0)
     stems = stage(tokens.stems(tagged, rules).drop("word")).frame
@@ -51,7 +51,8 @@ def tag_groups(
 
     Each group is named by a word of its own that is both common in it and rare outside.
     """
-    tags = stage(tag_vectors(videos, rules).withColumnRenamed("tag", "id"), n_placed=F.count("vector"))
+    vectors = tag_vectors(videos, rules).withColumnRenamed("tag", "id")
+    tags = stage(vectors, n_placed=F.count("vector"))
     slots = kmeans.mllib_clusters(
         tags.frame.dropna(subset="vector"),
         tags.measures["n_placed"],

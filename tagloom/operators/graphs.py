@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.skew import lookup, repeated_lookup
-from tagloom.sources.scratch import stage
+from tagloom.scaling.scratch import stage
+from tagloom.scaling.skew import lookup, lookup_ends, repeated_lookup
 
 _ITERATIONS_PER_PLAN = 5
 
@@ -36,13 +36,9 @@ def components(edges: DataFrame) -> DataFrame:
         leader = F.min(F.least(own, neighbours))["node"].alias("leader")
         leaders = stage(both_ways(remaining.frame).groupBy("node").agg(leader))
 
-        merged = remaining.frame
-        for end in ("a", "b"):
-            merged = lookup(merged, leaders.renamed(node=end, leader=f"new_{end}"), [end])
-        apart = merged.where("new_a != new_b")
-        remaining = stage(
-            apart.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
-        )
+        apart = lookup_ends(remaining.frame, leaders, "node").where("leader_a != leader_b")
+        ends = ("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
+        remaining = stage(apart.selectExpr(*ends).distinct())
         members = lookup(members, leaders.renamed(node="component"), ["component"], "left")
         members = members.selectExpr("node", "coalesce(leader, component) AS component")
     return members
@@ -50,19 +46,24 @@ def components(edges: DataFrame) -> DataFrame:
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """``node, n_neighbours, score`` on the undirected edges ``a, b, weight``."""
-    links = both_ways(stage(edges).frame)
-    totals = [F.count("*").alias("n_neighbours"), F.sum("weight").alias("strength")]
-    nodes = stage(links.groupBy("node").agg(*totals))
+    edges = stage(edges).frame
+    strength = F.sum("weight").alias("strength")
+    degrees = both_ways(edges).groupBy("node").agg(F.count("*").alias("n_neighbours"), strength)
+    # The loop joins on numbers instead of names. Once staged, they are fixed.
+    nodes = stage(degrees.withColumn("number", F.monotonically_increasing_id()))
+    numbered = lookup_ends(edges, nodes, "node").selectExpr("number_a a", "number_b b", "weight")
+    links = both_ways(stage(numbered).frame)
+
     even_share = 1 / max(nodes.n_rows, 1)
-    received = F.sum(F.col("score") * F.col("weight") / F.col("strength"))
+    received = F.sum(F.col("per_weight") * F.col("weight"))
     new_score = ((1 - damping) * even_share + damping * received).alias("score")
-
-    scores = nodes.frame.withColumn("score", F.lit(even_share))
+    scores = nodes.frame.select("number", "strength", F.lit(even_share).alias("score"))
     with repeated_lookup(links, ["node"]) as along_links:
         for done in range(1, iterations + 1):
-            # Links run both ways, so the totals over a node's incoming links are its own.
-            flows = along_links(scores).groupBy(F.col("neighbour").alias("node"))
-            scores = flows.agg(*totals, new_score)
+            offers = scores.selectExpr("number AS node", "score / strength AS per_weight")
+            flows = along_links(offers).groupBy(F.col("neighbour").alias("number"))
+            # Links run both ways, so the weight of a node's incoming links is its own strength.
+            scores = flows.agg(strength, new_score)
             if done % _ITERATIONS_PER_PLAN == 0 or done == iterations:
                 scores = stage(scores).frame
-    return scores.drop("strength")
+    return nodes.frame.join(scores, "number").select("node", "n_neighbours", "score")

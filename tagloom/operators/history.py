@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.counters import exact_sum
 from tagloom.functions.times import MICROS_PER_DAY, micros_between
-from tagloom.operators.ranking import first_per_group
-from tagloom.operators.skew import sliced
 from tagloom.operators.videos import entries, explode_tags, typed
-from tagloom.sources.scratch import stage
+from tagloom.scaling.ranking import first_per_group
+from tagloom.scaling.scratch import stage
+from tagloom.scaling.skew import sliced
 
 
 def tag_spells(responses: DataFrame) -> DataFrame:

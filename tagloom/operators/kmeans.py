@@ -19,17 +19,16 @@ from pyspark.sql import functions as F
 
 from tagloom.operators import centres as centre_ops
 from tagloom.operators.centres import Centres
-from tagloom.session import concurrently, spread
+from tagloom.scaling.actions import collect_bounded, concurrently
+from tagloom.scaling.scratch import cached, stage
 from tagloom.sources.schemas import record
-from tagloom.sources.scratch import cached, stage
-from tagloom.sources.tables import collect_bounded
 
 HASHED_DIMENSIONS = 2**16
 # A fit has settled when at most this share of its points is nearer to another cluster's mean.
 SETTLED_SHARE = 0.005
 
-_POINTS_PER_PARTITION = 250_000
-_MIN_PARTITIONS = 4
+_POINTS_PER_PARTITION = 100_000
+_MIN_PARTITIONS = 8
 _NEGLIGIBLE = 1e-9
 
 
@@ -42,6 +41,10 @@ class KMeansOptions:
     n_starts: int = 3
     max_iterations: int = 1000
 
+    def __post_init__(self) -> None:
+        if min(self.k, self.n_starts, self.max_iterations) < 1:
+            raise ValueError("k, n_starts and max_iterations must be at least 1")
+
 
 @dataclass(frozen=True)
 class Fits:
@@ -66,7 +69,7 @@ def cheapest(costs: Sequence[float]) -> int:
 def cluster_vectors(vectors: DataFrame, options: KMeansOptions) -> Fits:
     """Cluster sparse vectors, each counting once."""
     points = centre_ops.as_points(vectors).drop("fit")
-    with cached(spread(points, "id")) as held:
+    with centre_ops.held(points) as held:
         slots = mllib_clusters(held, held.where("is_first").count(), _hashed, options)
         start = held.join(slots.withColumn("fit", F.lit(0)), "id")
         return settle(held, start, [options.k], options.max_iterations)
@@ -80,15 +83,9 @@ def settle(points: DataFrame, starts: DataFrame, ks: Sequence[int], max_iteratio
     from its mean, so all k occur if there are k different points.
     """
     members, restarted = starts, {}
-    own_distance = F.expr("distances[slot]")
-    better = F.when(own_distance - F.col("distance") > _NEGLIGIBLE, F.col("nearest"))
     for _ in range(max_iterations):
         centres = centre_ops.means(members, range(max(ks)), len(ks))
-        checked = stage(
-            centre_ops.measure(members, centres).select(
-                "id", "fit", "slot", "copies", own_distance.alias("distance"), better.alias("better")
-            )
-        ).frame
+        checked = stage(_checked(members, centres)).frame
         progress = _progress(checked, len(ks))
         # Copies of a restarted point follow it one iteration later, however few they are.
         settled = [row for row in progress if row.is_settled and row.fit not in restarted]
@@ -136,7 +133,7 @@ def mllib_clusters(
     between partitions.
     """
     if n_points == 0 or options.k == 1:
-        return points.selectExpr("id", "0 AS slot")
+        return points.selectExpr("id", "0 AS slot").distinct()
     # MLlib samples by position, so the layout must follow from the data alone.
     n_partitions = max(_MIN_PARTITIONS, math.ceil(n_points / _POINTS_PER_PARTITION))
     vectors = as_vectors(points.repartition(n_partitions, "id")).sortWithinPartitions("id")
@@ -145,7 +142,9 @@ def mllib_clusters(
     )
 
     def fit_start(start: int) -> KMeansModel:
-        return estimator.fit(vectors, {estimator.seed: options.seed * options.n_starts + start})
+        # Given a projection, MLlib keeps the vectors as objects instead of decoding them each pass.
+        seed = options.seed * options.n_starts + start
+        return estimator.fit(vectors.select("vector"), {estimator.seed: seed})
 
     with cached(vectors):
         fits = [partial(fit_start, start) for start in range(options.n_starts)]
@@ -169,7 +168,20 @@ def _hashed(points: DataFrame) -> DataFrame:
     return listed.select("id", holder["vector"].alias("vector"))
 
 
+def _checked(members: DataFrame, centres: Centres) -> DataFrame:
+    """Each point's ``distance`` to its own mean, and the ``better`` slot if another is nearer."""
+    return centre_ops.measure(members, centres).selectExpr(
+        "id",
+        "fit",
+        "slot",
+        "copies",
+        f"if(distances[slot] - distance > {_NEGLIGIBLE}, nearest, NULL) AS better",
+        "distances[slot] AS distance",
+    )
+
+
 def _progress(checked: DataFrame, n_fits: int) -> list[Row]:
+    """Per fit: whether it has settled, its cost, the slots in use and its farthest point."""
     moving = F.expr("sum(if(better IS NULL, 0, copies)) / sum(copies)")
     off_centre = F.when(F.col("distance") > _NEGLIGIBLE, F.struct(F.round("distance", 9), "id"))
     per_fit = checked.groupBy("fit").agg(

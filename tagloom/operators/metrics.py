@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tagloom.errors import UnknownMetric
 from tagloom.functions.counters import COUNTERS, counter_total
-from tagloom.operators.ranking import first_per_group
 from tagloom.operators.videos import explode_tags
+from tagloom.scaling.ranking import first_per_group
 
 
 def video_totals(columns: Sequence[str]) -> list[Column]:

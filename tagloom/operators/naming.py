@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.ranking import top_per_group
+from tagloom.scaling.ranking import top_per_group
 
 N_CANDIDATES = 4
 

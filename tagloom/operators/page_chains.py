@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.ranking import first_per_group
-from tagloom.operators.skew import lookup, numbered
-from tagloom.sources.scratch import stage
+from tagloom.scaling.ranking import first_per_group
+from tagloom.scaling.scratch import stage
+from tagloom.scaling.skew import lookup, numbered
 
 # A search with up to this many pages is followed inside one row.
 SHORT_SEARCH = 100
 
 # No page can lead to an empty token, which frees it to stand for the first page's null.
 _FIRST = ""
+_NEVER = 2**62
 
 
 def follow(runs: DataFrame, pages: DataFrame, short_search: int = SHORT_SEARCH) -> DataFrame:
@@ -95,8 +96,8 @@ def _links(pages: DataFrame) -> DataFrame:
 def _last_page_allowed() -> Column:
     """The first page at which the hits asked for so far reach ``max_results``."""
     wanted, per_page = F.col("max_results"), F.least("max_results", "max_per_request")
-    never = F.lit(2**62)
-    return F.when(per_page >= wanted, 1).when(per_page > 0, F.ceil(wanted / per_page)).otherwise(never)
+    pages_needed = F.when(per_page >= wanted, 1).when(per_page > 0, F.ceil(wanted / per_page))
+    return pages_needed.otherwise(_NEVER)
 
 
 def _walked(links: DataFrame) -> DataFrame:
@@ -137,10 +138,9 @@ def _doubled(links: DataFrame) -> DataFrame:
         )
         offers = handed_on.groupBy(*page).agg(F.min("offer").alias("offer"))
         onward = state.selectExpr("run_id", "token AS ahead", "ahead AS further")
+        jumped = lookup(state.join(offers, page, "left"), onward, ["run_id", "ahead"], "left")
         staged = stage(
-            lookup(state.join(offers, page, "left"), onward, ["run_id", "ahead"], "left").selectExpr(
-                *page, "further AS ahead", "coalesce(page_no, offer) AS page_no"
-            ),
+            jumped.selectExpr(*page, "further AS ahead", "coalesce(page_no, offer) AS page_no"),
             n_numbered=F.count("page_no"),
         )
         state, stride = staged.frame, stride * 2

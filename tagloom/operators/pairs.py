@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.skew import lookup
-from tagloom.session import spread
-from tagloom.sources.scratch import Staged, stage
+from tagloom.scaling.actions import spread
+from tagloom.scaling.scratch import Staged, stage
+from tagloom.scaling.skew import lookup, lookup_ends
 
 BLOCK_SIZE = 256
 
@@ -48,8 +48,8 @@ def repeated_pairs(lists: DataFrame, longest: int, block_size: int = BLOCK_SIZE)
     counts = _counted(pairs_within(lists.where(~is_long)))
     if longest > block_size:
         listed = lists.where(is_long).select("group", F.explode("members").alias("member"))
-        homes = stage(
-            listed.groupBy("member").agg(F.count("*").alias("n_lists"), F.min("group").alias("home"))
+        homes = listed.groupBy("member").agg(
+            F.count("*").alias("n_lists"), F.min("group").alias("home")
         )
         listed = stage(lookup(listed, homes, ["member"], uses="n_lists")).frame
         recurring = listed.where("n_lists > 1").select("group", "member")
@@ -64,9 +64,8 @@ def repeated_pairs(lists: DataFrame, longest: int, block_size: int = BLOCK_SIZE)
 
 def with_jaccard(pairs: DataFrame, sizes: Staged) -> DataFrame:
     """Add ``n_a``, ``n_b`` and ``jaccard``, given each ``member`` with its ``count`` of groups."""
-    for side in ("a", "b"):
-        pairs = lookup(pairs, sizes.renamed(member=side, count=f"n_{side}"), [side])
-    return pairs.withColumn("jaccard", F.expr("n_shared / (n_a + n_b - n_shared)"))
+    sized = lookup_ends(pairs, sizes.renamed(count="n"), "member")
+    return sized.withColumn("jaccard", F.expr("n_shared / (n_a + n_b - n_shared)"))
 
 
 def pairs_within(blocks: DataFrame) -> DataFrame:
@@ -80,9 +79,7 @@ def pairs_within(blocks: DataFrame) -> DataFrame:
 def _plus_only_long_list(counts: DataFrame, listed: DataFrame) -> DataFrame:
     """Add 1 where one member is on a single long list and the other is on that list too."""
     lone = stage(listed.where("n_lists = 1").select("member", "home"))
-    for side in ("a", "b"):
-        counts = lookup(counts, lone.renamed(member=side, home=f"home_{side}"), [side], "left")
-    probes = counts.selectExpr(
+    probes = lookup_ends(counts, lone, "member", "left").selectExpr(
         "a",
         "b",
         "n_shared",

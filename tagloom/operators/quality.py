@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tagloom.functions.counters import COUNTERS, parse_counter
 from tagloom.functions.durations import duration_seconds
 from tagloom.functions.times import utc_date
-from tagloom.operators.skew import lookup
 from tagloom.operators.videos import flatten
+from tagloom.scaling.scratch import stage
+from tagloom.scaling.skew import lookup
 from tagloom.sources.landed_files import is_accepted, parse_search_files, parse_video_files
-from tagloom.sources.scratch import stage
 
 
 def audit_files(search_files: DataFrame, video_files: DataFrame) -> DataFrame:

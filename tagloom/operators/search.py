@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.words import DEFAULT_KEYWORD, contains_ignoring_case
 from tagloom.operators import pairs
-from tagloom.operators.ranking import first_per_group, without_copies
-from tagloom.operators.skew import lookup
 from tagloom.operators.videos import entries
-from tagloom.sources.scratch import stage
+from tagloom.scaling.ranking import first_per_group, without_copies
+from tagloom.scaling.scratch import stage
+from tagloom.scaling.skew import lookup
 
 DEFAULT_MAX_RESULTS = 500
 
@@ -39,6 +39,7 @@ def matching_videos(
     in_tags = F.exists("tags", lambda tag: contains_ignoring_case(tag, keyword))
     matches = videos.where(contains_ignoring_case(F.col("title"), keyword) | in_tags)
     first = matches.select("id", "title").orderBy("id").limit(max_results)
+    # This window has one partition, of no more rows than the limit.
     return first.withColumn("place", F.row_number().over(Window.orderBy("id")))
 
 

@@ -16,10 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.operators.ranking import top_per_group
-from tagloom.operators.skew import lookup, numbered
-from tagloom.session import spread
-from tagloom.sources.scratch import Staged, stage
+from tagloom.scaling.actions import spread
+from tagloom.scaling.ranking import top_per_group
+from tagloom.scaling.scratch import Staged, stage
+from tagloom.scaling.skew import lookup, lookup_ends, numbered
 
 BLOCK_SIZE = 48
 
@@ -121,13 +121,9 @@ def _candidates(distinct: DataFrame, threshold: float, block_size: int) -> DataF
 
 
 def _cosines(pairs: DataFrame, distinct: Staged) -> DataFrame:
-    vectors = distinct.narrowed(lambda rows: rows.select("shape", "features.term", "features.weight"))
-    for side in ("a", "b"):
-        pairs = lookup(
-            pairs, vectors.renamed(shape=side, term=f"terms_{side}", weight=f"weights_{side}"), [side]
-        )
-    product = " * ".join(
-        f"weights_{side}[array_position(terms_{side}, term) - 1]" for side in ("a", "b")
+    lists = distinct.narrowed(lambda rows: rows.select("shape", "features.term", "features.weight"))
+    shared = lookup_ends(pairs, lists, "shape").withColumn(
+        "term", F.explode(F.array_intersect("term_a", "term_b"))
     )
-    shared = pairs.withColumn("term", F.explode(F.array_intersect("terms_a", "terms_b")))
+    product = " * ".join(f"weight_{end}[array_position(term_{end}, term) - 1]" for end in "ab")
     return shared.groupBy("a", "b").agg(F.expr(f"least(sum({product}), 1D) AS similarity"))

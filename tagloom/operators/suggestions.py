@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.tags import MISSING_TAG, distinct_tags
 from tagloom.operators.classifier import is_held_out
-from tagloom.operators.ranking import top_per_group
-from tagloom.operators.skew import lookup
 from tagloom.operators.tag_network import TagNetwork
-from tagloom.session import spread
+from tagloom.scaling.actions import spread
+from tagloom.scaling.ranking import top_per_group
+from tagloom.scaling.skew import lookup
 
 N_SUGGESTIONS = 5
 # "a suggests b" is a rule if this share of a's videos carries b. A tag then has at most
 # 1 / MIN_CONFIDENCE rules for each tag on its average video, however common it is.
-MIN_CONFIDENCE = 0.05
+MIN_CONFIDENCE = 0.1
 # Added to a's videos, so that two videos out of two are not taken for a certainty.
 DOUBT = 3
 
@@ -46,7 +46,7 @@ def suggest(network: TagNetwork, n: int = N_SUGGESTIONS) -> DataFrame:
     )
     carried = spread(network.lists, "group").selectExpr("group AS id", "explode(members) AS member")
     votes = (
-        lookup(carried, rules, ["member"])
+        lookup(carried, rules, ["member"], uses=carried)
         .groupBy("id", "tag")
         .agg(
             F.expr("sum(bigint(confidence * 1e9)) AS score"),

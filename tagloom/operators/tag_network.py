@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.tags import distinct_tags
 from tagloom.operators import graphs, pairs
-from tagloom.operators.ranking import top_per_group
-from tagloom.operators.skew import lookup
-from tagloom.sources.scratch import Staged, stage
+from tagloom.scaling.ranking import top_per_group
+from tagloom.scaling.scratch import Staged, stage
+from tagloom.scaling.skew import lookup
 
 
 class TagNetwork:
     """The tags of some videos, in which two tags are *linked* if they share two videos or more."""
 
     def __init__(self, videos: DataFrame):
-        lists = videos.select(F.col("id").alias("group"), distinct_tags(F.col("tags")).alias("members"))
+        members = distinct_tags(F.col("tags")).alias("members")
+        lists = videos.select(F.col("id").alias("group"), members)
         staged = stage(lists, longest=F.max(F.array_size("members")))
         self.lists = staged.frame
         self.n_videos = staged.n_rows
@@ -29,7 +30,7 @@ class TagNetwork:
     @cached_property
     def sizes(self) -> Staged:
         """Each tag, as ``member``, with its ``count`` of videos."""
-        return stage(self.lists.select(F.explode("members").alias("member")).groupBy("member").count())
+        return stage(self.lists.selectExpr("explode(members) AS member").groupBy("member").count())
 
     def links(self) -> DataFrame:
         """``a, b, n_shared`` with ``a < b``."""
@@ -88,7 +89,10 @@ class TagNetwork:
         """
         threshold = max(min_videos, math.ceil(min_support * self.n_videos))
         uses = self.lists.selectExpr(
-            "group", "1L AS copies", "CAST(array() AS array<string>) AS prefix", "explode(members) AS tag"
+            "group",
+            "1L AS copies",
+            "CAST(array() AS array<string>) AS prefix",
+            "explode(members) AS tag",
         )
         frequent = _frequent(uses, threshold)
         levels = []

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from tagloom.functions.stemming import porter_stem
 from tagloom.functions.tags import distinct_tags
 from tagloom.functions.words import WordRules, split_tag
-from tagloom.operators.skew import lookup
 from tagloom.operators.videos import explode_tags
-from tagloom.session import spread
-from tagloom.sources.scratch import Staged, stage
+from tagloom.scaling.actions import spread
+from tagloom.scaling.scratch import Staged, stage
+from tagloom.scaling.skew import lookup
 
 
 def tag_pieces(videos: DataFrame) -> DataFrame:

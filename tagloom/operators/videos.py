@@ -6,15 +6,13 @@ finds it, so it has many entries, its *copies*, of which one is kept.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.counters import COUNTERS, parse_counter
 from tagloom.functions.durations import duration_seconds
 from tagloom.functions.tags import MISSING_TAG, distinct_tags
-from tagloom.operators.ranking import first_per_group
+from tagloom.scaling.ranking import first_per_group
 from tagloom.sources.landed_files import file_responses, parse_video_files
 from tagloom.sources.schemas import VIDEO, leaf_paths
 
@@ -67,9 +65,10 @@ def file_entries(files: DataFrame) -> DataFrame:
     return typed(flatten(responses, keep_empty=True)).withColumn("opens_file", opens_file)
 
 
-def best_copies(copies: DataFrame, ties: Sequence[Column | str]) -> DataFrame:
-    """The one typed copy of each video with the most views. Nothing is taken from the others."""
-    return first_per_group(copies, ["id"], [F.desc_nulls_last("viewCount"), *ties])
+def dedupe_file_entries(copies: DataFrame) -> DataFrame:
+    """One of ``file_entries`` per video: most views, then the highest file, then first in it."""
+    order = [F.desc_nulls_last("viewCount"), F.desc("file_id"), "response_no", "item_no"]
+    return first_per_group(copies.dropna(subset="id"), ["id"], order)
 
 
 def dedupe(responses: DataFrame) -> DataFrame:

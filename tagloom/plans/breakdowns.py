@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagloom.operators import breakdowns, categories, history, sketches
 from tagloom.plans import inputs
+from tagloom.scaling.scratch import new_folder
 from tagloom.sources import datasets
-from tagloom.sources.scratch import new_folder
 from tagloom.sources.tables import load
 
 

@@ -12,9 +12,9 @@ from tagloom.operators import categories, centres, clustering, kmeans, naming
 from tagloom.operators.kmeans import KMeansOptions
 from tagloom.plans import inputs
 from tagloom.plans.words import video_stems
+from tagloom.scaling.scratch import new_folder, stage
 from tagloom.sources import datasets
 from tagloom.sources.landed_files import load_files
-from tagloom.sources.scratch import new_folder, stage
 from tagloom.sources.tables import load, load_word_rules
 
 
@@ -87,7 +87,8 @@ def cluster_tags(
 
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's stems with their nearest preset centre. Nothing is fitted."""
-    return centres.assign_stems(video_stems(spark, data_dir), inputs.preset_centres(spark, data_dir))
+    presets = inputs.preset_centres(spark, data_dir)
+    return centres.assign_stems(video_stems(spark, data_dir), presets)
 
 
 def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

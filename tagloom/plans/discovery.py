@@ -9,7 +9,7 @@ from tagloom.operators import embeddings, similarity
 from tagloom.operators.kmeans import KMeansOptions
 from tagloom.operators.tag_network import TagNetwork
 from tagloom.plans import inputs
-from tagloom.sources.scratch import new_folder
+from tagloom.scaling.scratch import new_folder
 from tagloom.sources.tables import load_word_rules
 
 

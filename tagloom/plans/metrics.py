@@ -15,8 +15,8 @@ from tagloom.operators import metrics
 from tagloom.operators.kmeans import KMeansOptions
 from tagloom.operators.metrics import CATEGORY_METRICS, METRICS, TAG_METRICS
 from tagloom.plans import inputs
+from tagloom.scaling.scratch import new_folder
 from tagloom.sources.reports import read_report
-from tagloom.sources.scratch import new_folder
 from tagloom.sources.tables import load, load_word_rules
 
 
@@ -131,7 +131,8 @@ def run_all_stages(
     tables = {}
     for report in reporting.ALL_REPORTS:
         tables.update(read_report(spark, f"{workflow.reports}/{report}"))
-    return _overview(_stacked({name: tables[name] for name in (*TAG_METRICS, "videos_per_category")}))
+    shown = (*TAG_METRICS, "videos_per_category")
+    return _overview(_stacked({name: tables[name] for name in shown}))
 
 
 def _publish(
@@ -172,7 +173,8 @@ def _stacked(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _overview(stacked: DataFrame) -> DataFrame:
-    winners = ", ".join(f"'{name}'" for name, metric in TAG_METRICS.items() if metric.winner_only)
+    one_row_metrics = [name for name, metric in TAG_METRICS.items() if metric.winner_only]
+    picker = F.when(F.col("metric").isin(one_row_metrics), F.col("metric"))
     sources = {
         "n_videos": "videos_per_tag",
         "duration": "avg_video_duration_per_tag",
@@ -181,7 +183,7 @@ def _overview(stacked: DataFrame) -> DataFrame:
     in_category = F.when(F.isnotnull("category"), F.struct("category", "n_videos"))
     per_tag = stacked.groupBy("tag").agg(
         *(F.expr(f"max({c}) FILTER (WHERE metric = '{m}') AS {c}") for c, m in sources.items()),
-        F.expr(f"sort_array(collect_list(metric) FILTER (WHERE metric IN ({winners}))) AS picked_by"),
+        F.sort_array(F.collect_list(picker)).alias("picked_by"),
         F.sort_array(F.collect_list(in_category)).alias("listed"),
     )
     return per_tag.selectExpr(

@@ -11,9 +11,9 @@ from tagloom.jobs import cleaning, raw
 from tagloom.jobs.workflow import Workflow
 from tagloom.operators import quality, search, videos
 from tagloom.plans import inputs
+from tagloom.scaling.scratch import new_folder
 from tagloom.sources import datasets, landed_files
 from tagloom.sources.landed_files import load_files
-from tagloom.sources.scratch import new_folder
 from tagloom.sources.tables import load
 
 
@@ -57,7 +57,7 @@ def compact_raw_files(
     out: str | None = None,
     cutoff: datetime = inputs.SECOND_LOAD_FROM,
 ) -> DataFrame:
-    """Archive the detail files as JSON Lines in two loads; list each line's ids, titles and tags."""
+    """Archive the detail files as JSON Lines in two loads, and list what each line holds."""
     archive = out or new_folder(spark, "archive")
     for files in inputs.two_loads(spark, data_dir, "video_files", cutoff):
         raw.archive_files(files, archive)

@@ -1,15 +1,16 @@
 """The results of the deterministic plans, stated in plain SQL for DuckDB.
 
-Each file is one SELECT over the input tables, written for clarity and not for scale. Its first line
+Each file is one SELECT over the input tables, written for clarity, not for scale. Its first lines
 may name other files, as in ``-- uses: videos, video_tags``, which it can then read as tables. The
 tests compare every plan with the file of the same name.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
-_USES = "-- uses: "
+_USES = re.compile(r"^-- uses: (.*)", re.MULTILINE)
 
 
 def statement(name: str) -> str:
@@ -22,8 +23,7 @@ def expand(select: str) -> str:
     used: dict[str, str] = {}
 
     def gather(text: str) -> None:
-        header = text.partition("\n")[0]
-        for name in header.removeprefix(_USES).split(", ") if header.startswith(_USES) else []:
+        for name in re.findall(r"\w+", " ".join(_USES.findall(text))):
             gather(_text(name))
             used.setdefault(name, f"{name} AS MATERIALIZED (\n{_text(name)})")
 

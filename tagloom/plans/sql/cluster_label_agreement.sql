@@ -8,6 +8,7 @@ WITH counted AS (
 )
 SELECT category_code, category, count(*) AS n_videos,
        count(*) / in_cluster AS cluster_share, count(*) / in_category AS category_share,
-       row_number() OVER (PARTITION BY category_code ORDER BY count(*) DESC, category) = 1 AS is_best
+       row_number() OVER (PARTITION BY category_code ORDER BY count(*) DESC, category) = 1
+           AS is_best
 FROM counted
 GROUP BY category_code, category, in_cluster, in_category

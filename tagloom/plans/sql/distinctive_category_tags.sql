@@ -7,12 +7,14 @@ WITH categories AS (
     GROUP BY tag
 ), lifts AS (
     SELECT category, tag, n_videos,
-           n_videos * (SELECT count(DISTINCT id) FROM video_categories) / (n_members * n_tagged) AS lift
+           n_videos * (SELECT count(DISTINCT id) FROM video_categories) / (n_members * n_tagged)
+               AS lift
     FROM category_tag_totals JOIN categories USING (category) JOIN tags USING (tag)
     WHERE n_videos >= 5
 )
 SELECT category,
-       (row_number() OVER (PARTITION BY category ORDER BY lift DESC, n_videos DESC, tag))::INT AS place,
+       (row_number() OVER (PARTITION BY category ORDER BY lift DESC, n_videos DESC, tag))::INT
+           AS place,
        tag, n_videos, lift
 FROM lifts
 QUALIFY place <= 10

@@ -1,4 +1,5 @@
--- uses: videos_per_tag, tag_with_most_videos, tag_with_least_videos, avg_video_duration_per_tag, most_video_time_tag, least_video_time_tag, engagement_per_tag
+-- uses: videos_per_tag, tag_with_most_videos, tag_with_least_videos, avg_video_duration_per_tag
+-- uses: most_video_time_tag, least_video_time_tag, engagement_per_tag
 SELECT 'videos_per_tag' AS metric, * RENAME (tags AS tag) FROM videos_per_tag
 UNION ALL BY NAME
 SELECT 'tag_with_most_videos' AS metric, * RENAME (tags AS tag) FROM tag_with_most_videos

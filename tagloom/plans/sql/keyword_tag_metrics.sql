@@ -1,6 +1,7 @@
 -- uses: copies, video_tags
 WITH found AS (
-    SELECT keyword, id, count(*) OVER (PARTITION BY keyword) AS n_found FROM copies GROUP BY keyword, id
+    SELECT keyword, id, count(*) OVER (PARTITION BY keyword) AS n_found
+    FROM copies GROUP BY keyword, id
 )
 SELECT keyword, tag, count(*) AS n_videos, count(*) / n_found AS share,
        TRY_CAST(sum(duration) AS BIGINT) AS total_duration, avg(duration) AS avg_duration,

@@ -1,2 +1,3 @@
 -- uses: tag_totals
-SELECT tag, total_duration AS duration FROM tag_totals ORDER BY duration DESC NULLS LAST, tag LIMIT 1
+SELECT tag, total_duration AS duration
+FROM tag_totals ORDER BY duration DESC NULLS LAST, tag LIMIT 1

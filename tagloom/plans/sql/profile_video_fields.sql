@@ -3,7 +3,8 @@ WITH fields AS (
     SELECT make_timestamp(epoch_us(fetched_at))::DATE AS fetch_date,
            unnest(['id', 'title', 'tags', 'topicCategories', 'duration', 'viewCount', 'likeCount',
                    'dislikeCount', 'favoriteCount', 'commentCount']) AS field_name,
-           unnest([id, title, tags::VARCHAR, topics::VARCHAR, duration_text] || counter_texts) AS given,
+           unnest([id, title, tags::VARCHAR, topics::VARCHAR, duration_text] || counter_texts)
+               AS given,
            unnest([id = '', title = '', list_count(tags) < greatest(len(tags), 1),
                    list_count(topics) < greatest(len(topics), 1), duration IS NULL,
                    viewCount IS NULL, likeCount IS NULL, dislikeCount IS NULL,

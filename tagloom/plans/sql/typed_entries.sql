@@ -8,7 +8,8 @@ WITH written AS (
             IF regexp_matches(duration, pattern)] AS parts
     FROM delivered_entries
 )
-SELECT * EXCLUDE (pattern, duration, viewCount, likeCount, dislikeCount, favoriteCount, commentCount),
+SELECT * EXCLUDE (pattern, duration, viewCount, likeCount, dislikeCount,
+                  favoriteCount, commentCount),
        topicCategories AS topics, duration AS duration_text,
        [viewCount, likeCount, dislikeCount, favoriteCount, commentCount] AS counter_texts,
        TRY_CAST(parts[1] * 604800 + parts[2] * 86400 + parts[3] * 3600 + parts[4] * 60 + parts[5]

@@ -1,2 +1,3 @@
 -- uses: videos
-SELECT DISTINCT id, category FROM videos JOIN video_labels ON id = video_id WHERE category IS NOT NULL
+SELECT DISTINCT id, category
+FROM videos JOIN video_labels ON id = video_id WHERE category IS NOT NULL

@@ -1,2 +1,3 @@
 -- uses: filtered_tokens, word_stems
-SELECT id, stem, min(word) AS word FROM filtered_tokens JOIN word_stems USING (word) GROUP BY id, stem
+SELECT id, stem, min(word) AS word
+FROM filtered_tokens JOIN word_stems USING (word) GROUP BY id, stem

@@ -12,7 +12,8 @@ WITH rules AS (
                'icate': 'ic', 'ative': '', 'alize': 'al', 'iciti': 'ic', 'ical': 'ic', 'ful': '',
                'ness': ''
            } AS step_3,
-           '(al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|ion|ou|ism|ate|iti|ous|ive|ize)$' AS step_4,
+           '(al|ance|ence|er|ic|able|ible|ant|ement|ment|ent|ion|ou|ism|ate|iti|ous|ive|ize)$'
+               AS step_4,
            '[aeiouy][^aeiouy]' AS measure_over_0,
            '[aeiouy][^aeiouy].*[aeiouy][^aeiouy]' AS measure_over_1,
            '^[^aeiouy]+[aeiouy][^aeiouywxY]$' AS one_short_syllable
@@ -26,8 +27,10 @@ WITH rules AS (
     SELECT word, regexp_replace(w, '(ed|ing)$', '') AS rest,
            CASE WHEN w LIKE '%eed' THEN if(regexp_matches(w[:-4], measure_over_0), w[:-2], w)
                 WHEN rest = w OR NOT regexp_matches(rest, '[aeiouy]') THEN w
-                WHEN regexp_matches(rest, '(at|bl|iz)$') OR regexp_matches(rest, one_short_syllable) THEN rest || 'e'
-                WHEN regexp_matches(rest, '[^aeiouylsz]$') AND lower(rest[-1]) = rest[-2] THEN rest[:-2]
+                WHEN regexp_matches(rest, '(at|bl|iz)$') OR regexp_matches(rest, one_short_syllable)
+                    THEN rest || 'e'
+                WHEN regexp_matches(rest, '[^aeiouylsz]$') AND lower(rest[-1]) = rest[-2]
+                    THEN rest[:-2]
                 ELSE rest END
     FROM after_1a, rules
 ), after_1c(word, w) AS MATERIALIZED (

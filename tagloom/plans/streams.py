@@ -16,7 +16,7 @@ from tagloom.functions.counters import COUNTERS
 from tagloom.jobs.catalogue import Catalogue
 from tagloom.jobs.cleaning import ChunkedDataset
 from tagloom.plans import inputs
-from tagloom.sources.scratch import new_folder
+from tagloom.scaling.scratch import new_folder
 from tagloom.sources.tables import load, load_word_rules
 from tagloom.streaming import (
     answered_hits,
@@ -42,7 +42,7 @@ def stream_latest_videos(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def stream_tag_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Videos, mean length and engagement per tag. A better copy takes back what the old one added."""
+    """Videos, mean length and engagement per tag. A better copy replaces the old one's part."""
     folder = _backfill(spark, data_dir, out, videos.start_tag_totals, "video_responses")
     carried = Catalogue(spark, folder).tag_totals().where("n_videos > 0")
     return carried.selectExpr("tag", "n_videos", "avg_duration AS duration", *COUNTERS)
@@ -79,13 +79,16 @@ def stream_assign_categories(
     return memberships.read(spark, _backfill(spark, data_dir, out, start, "video_responses"))
 
 
-def stream_refit_categories(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_refit_categories(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
     """Let the preset centres follow the tags. Per batch and centre: its name, words and shift."""
     drift = drifting_categories.Drift(
         load(spark, data_dir, "preset_centres"), load_word_rules(spark, data_dir)
     )
     start = partial(drifting_categories.start, drift=drift)
-    return drifting_categories.read(spark, _backfill(spark, data_dir, out, start, "video_responses"))
+    folder = _backfill(spark, data_dir, out, start, "video_responses")
+    return drifting_categories.read(spark, folder)
 
 
 def _backfill(

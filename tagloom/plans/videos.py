@@ -13,7 +13,7 @@ from tagloom.jobs import lake
 from tagloom.jobs.catalogue import Catalogue
 from tagloom.operators import categories, history, videos
 from tagloom.plans import inputs
-from tagloom.sources.scratch import new_folder, stage
+from tagloom.scaling.scratch import new_folder, stage
 from tagloom.sources.tables import load
 
 

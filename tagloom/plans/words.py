@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tagloom.functions.words import WordRules, normalize
 from tagloom.operators import breakdowns, tokens
 from tagloom.plans import inputs
+from tagloom.scaling.scratch import new_folder
 from tagloom.sources import datasets
-from tagloom.sources.scratch import new_folder
 from tagloom.sources.tables import load_word_rules
 
 
@@ -24,7 +24,9 @@ def normalized_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("piece", normalize(F.col("piece")).alias("word"), "n_uses")
 
 
-def filtered_tokens(spark: SparkSession, data_dir: str, rules: WordRules | None = None) -> DataFrame:
+def filtered_tokens(
+    spark: SparkSession, data_dir: str, rules: WordRules | None = None
+) -> DataFrame:
     """Each video's cleaned words. By default the stop words and the usual keyword are left out."""
     rules = rules or load_word_rules(spark, data_dir)
     return tokens.word_uses(inputs.videos(spark, data_dir), rules)

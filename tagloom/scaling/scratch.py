@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tagloom.errors import NoSharedFolder
-from tagloom.sources.filesystem import OwnFolder
+from tagloom.filesystem import OwnFolder
 
 _open_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -78,14 +78,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables staged inside the block when it ends. Store all results before that."""
+    """Remove the tables staged inside the block once it has succeeded and stored its results."""
     folder = OwnFolder(spark, shared_folder(spark), "scratch")
     outer = _open_scope.set(folder)
     try:
         yield
     finally:
         _open_scope.reset(outer)
-        folder.remove()
+    folder.remove()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -99,7 +99,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return f"{folder.rstrip('/')}/tagloom-{context.applicationId}"
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise NoSharedFolder("set spark.checkpoint.dir to a folder that all executors share")
     return _local_folder()
 

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.evaluation import once
-from tagloom.session import shuffle_partitions
-from tagloom.sources.scratch import Staged, cached, stage
+from tagloom.scaling.actions import shuffle_partitions
+from tagloom.scaling.scratch import Staged, cached, stage
 
 # Session settings, with their defaults.
 BROADCAST_BYTES = ("spark.tagloom.broadcastBytes", 64 * 1024 * 1024)
@@ -40,31 +40,48 @@ def lookup(
     table: DataFrame | Staged,
     on: Sequence[str],
     how: str = "inner",
-    uses: str | None = None,
+    uses: str | DataFrame | None = None,
 ) -> DataFrame:
     """Join many rows to a table with few rows per key, however unevenly the keys are used.
 
     A table measured to be small is broadcast. Otherwise both sides are shuffled, with the rows of
-    each hot key dealt out over several tasks that all get the table's rows for it. ``uses`` names
-    a column of the table that says how many rows have its key, which saves counting them. ``how``
-    is inner, left, left_semi or left_anti.
+    each hot key dealt out over several tasks that all get the table's rows for it. ``how`` is
+    inner, left, left_semi or left_anti.
+
+    To find the hot keys, the rows are staged and counted. ``uses`` spares that: it is the table's
+    column that says how many rows have its key, or a cheap DataFrame with the rows' keys.
     """
     table = table if isinstance(table, Staged) else stage(table)
     on = list(on)
     if is_small(table):
         return rows.join(F.broadcast(table.frame), on, how)
 
-    if uses:
+    if uses is None:
+        rows = uses = stage(rows).frame
+    if isinstance(uses, str):
         hot = hot_keys(table.frame.select(*on, F.col(uses).alias("count")))
     else:
-        hot = hot_keys(rows.groupBy(*on).count())
+        hot = hot_keys(uses.groupBy(*on).count())
     if hot is None:
         return rows.join(table.frame, on, how)
-    return _dealt(rows, hot, on).join(_copied(table.frame, hot, on), [*on, "salt"], how).drop("salt")
+    salted = _dealt(rows, hot, on).join(_copied(table.frame, hot, on), [*on, "salt"], how)
+    return salted.drop("salt")
+
+
+def lookup_ends(pairs: DataFrame, table: Staged, key: str, how: str = "inner") -> DataFrame:
+    """Look up both ends of the pairs ``a, b``. A column ``x`` is added as ``x_a`` and ``x_b``."""
+    pairs = pairs if is_small(table) else stage(pairs).frame
+    joined = pairs
+    for end in ("a", "b"):
+        names = {name: end if name == key else f"{name}_{end}" for name in table.frame.columns}
+        joined = lookup(joined, table.renamed(**names), [end], how, uses=pairs)
+    return joined
 
 
 @contextmanager
-def repeated_lookup(rows: DataFrame, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_lookup(
+    rows: DataFrame, on: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that inner-joins the same rows to one table after another.
 
     The rows are salted and partitioned once, and then stay put while only the tables move.

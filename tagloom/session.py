@@ -1,16 +1,10 @@
-"""Session settings, and running independent Spark actions side by side."""
+"""The Spark session."""
 
 from __future__ import annotations
 
-import contextvars
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-T = TypeVar("T")
+from pyspark.sql import SparkSession
 
 # These only tune speed and memory. No result depends on them, so any session will do.
 RECOMMENDED_SETTINGS = {
@@ -29,8 +23,6 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-MAX_CONCURRENT_ACTIONS = 8
-
 
 def build_session(
     name: str = "tagloom", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -40,26 +32,3 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks a shuffle is spread over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are few bytes but much work, which Spark would merge into few tasks."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-
-
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent actions at the same time, so that small jobs leave no executor idle.
-
-    Results come back in the order given. Each action keeps the caller's job group.
-    """
-    inherit = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [
-            pool.submit(contextvars.copy_context().run, inherit(action)) for action in actions
-        ]
-        return [action.result() for action in running]

@@ -5,18 +5,20 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tagloom.errors import InputNotReady, NotATable
-from tagloom.session import concurrently
-from tagloom.sources.filesystem import child_names
+from tagloom.filesystem import child_names
+from tagloom.scaling.actions import concurrently
 
 # Spark's default format would drop the microseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|_started_|_committed_|spark-staging)")
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|__magic|spark-staging)")
+_NAMES_INSPECTED = 1_000
 
 
 def replace_table(table: DataFrame, path: str) -> DataFrame:
@@ -75,6 +77,6 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse to write over a folder that holds anything but an earlier Spark dataset."""
-    for name in child_names(spark, path):
+    for name in islice(child_names(spark, path), _NAMES_INSPECTED):
         if not _WRITTEN_BY_SPARK.match(name):
             raise NotATable(f"will not replace {path}: {name} is not part of a dataset")

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tagloom import filesystem
 from tagloom.errors import InputNotReady
-from tagloom.operators.ranking import first_per_group
-from tagloom.operators.skew import broadcast_if_small
-from tagloom.session import concurrently
-from tagloom.sources import filesystem
+from tagloom.scaling.actions import concurrently
+from tagloom.scaling.ranking import first_per_group
+from tagloom.scaling.scratch import Staged, stage
+from tagloom.scaling.skew import broadcast_if_small, lookup
 from tagloom.sources.datasets import replace_table
-from tagloom.sources.scratch import Staged, stage
 
 MAX_VERSIONS = 16
 
@@ -79,7 +79,11 @@ class KeyedTables:
         rows = self._all_versions(name)
         if matching is not None:
             shared = [key for key in self._keys[name] if key in matching.frame.columns]
-            rows = rows.join(broadcast_if_small(matching).select(*shared), shared, "left_semi")
+            if len(shared) == len(self._keys[name]):
+                rows = rows.join(broadcast_if_small(matching).select(*shared), shared, "left_semi")
+            else:
+                wanted = matching.narrowed(lambda keys: keys.select(*shared).distinct())
+                rows = lookup(rows, wanted, shared, "left_semi", uses=rows)
         if len(self._versions(name)) > 1:
             rows = self._newest(name, rows)
         return rows.where("deleted IS NULL").drop("deleted", "version")

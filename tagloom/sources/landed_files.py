@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from tagloom import filesystem
 from tagloom.functions.documents import document_fault, parse_document, reports_error
 from tagloom.functions.evaluation import once
-from tagloom.sources import filesystem, tables
+from tagloom.sources import tables
 from tagloom.sources.schemas import SEARCH_PAYLOAD, VIDEO_PAYLOAD
 
 
@@ -42,7 +43,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 def parse_search_files(files: DataFrame) -> DataFrame:
     """Add ``payload``, the file's one page or null, and its ``status``."""
     # An error object has a page's shape too: that of one without items.
-    status = F.when(is_accepted() & reports_error(F.col("body")), "error").otherwise(F.col("status"))
+    is_error = is_accepted() & reports_error(F.col("body"))
+    status = F.when(is_error, "error").otherwise(F.col("status"))
     return _parse(files, "payload", SEARCH_PAYLOAD).withColumn("status", status)
 
 

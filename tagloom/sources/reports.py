@@ -12,9 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tagloom import filesystem
 from tagloom.errors import InputNotReady
-from tagloom.session import concurrently
-from tagloom.sources import filesystem
+from tagloom.scaling.actions import concurrently
 from tagloom.sources.datasets import require_replaceable
 
 # CSV is for spreadsheets. An empty field is a null, and a quoted empty field the empty text.
@@ -44,11 +44,12 @@ def write_report(tables: Mapping[str, DataFrame], path: str, file_format: str =
     def write(name: str) -> None:
         tables[name].write.save(f"{path}/{name}", file_format, "overwrite", **options)
 
-    if filesystem.exists(spark, f"{path}/{_MANIFEST}"):
-        filesystem.write_marker(spark, f"{path}/{_MANIFEST}", {})
+    manifest = f"{path}/{_MANIFEST}"
+    if filesystem.exists(spark, manifest):
+        filesystem.write_marker(spark, manifest, {})
     concurrently(spark, [partial(write, name) for name in tables])
     schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
-    filesystem.write_marker(spark, f"{path}/{_MANIFEST}", {"format": file_format, "tables": schemas})
+    filesystem.write_marker(spark, manifest, {"format": file_format, "tables": schemas})
 
 
 def read_report(spark: SparkSession, path: str) -> dict[str, DataFrame]:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.errors import ParameterTooLarge
 from tagloom.functions.words import DEFAULT_KEYWORD, WordRules
+from tagloom.scaling.actions import collect_bounded
 from tagloom.sources.schemas import TABLES
 
 MAX_STOP_WORDS = 100_000
@@ -22,11 +22,3 @@ def load_word_rules(spark: SparkSession, folder: str, keyword: str = DEFAULT_KEY
     usable = load(spark, folder, "stop_words").where("word RLIKE '^[a-z]+$'").distinct()
     rows = collect_bounded(usable, MAX_STOP_WORDS, "stop words")
     return WordRules(frozenset(row.word for row in rows), keyword)
-
-
-def collect_bounded(parameters: DataFrame, limit: int, what: str) -> list[Row]:
-    """All rows of a table of parameters. More than ``limit`` is an error, never a cut."""
-    rows = parameters.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ParameterTooLarge(f"more than {limit} {what}")
-    return rows

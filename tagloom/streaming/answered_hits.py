@@ -12,9 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagloom.functions.times import MICROS_PER_HOUR
 from tagloom.operators import search
-from tagloom.operators.skew import lookup
+from tagloom.scaling.scratch import Staged, stage
+from tagloom.scaling.skew import lookup
 from tagloom.sources.keyed_tables import KeyedTables, deletions
-from tagloom.sources.scratch import Staged, stage
 from tagloom.streaming.runtime import CATCH_UP, Trigger, start_upserts
 
 MAX_WAIT_MICROS = MICROS_PER_HOUR
@@ -63,7 +63,8 @@ def _changes(batch: Staged, tables: KeyedTables) -> dict[str, DataFrame]:
         .where(F.col("wait_micros").between(0, MAX_WAIT_MICROS))
     )
     answered = matches.select(*_HIT).distinct()
-    unanswered = new.frame.where("response_id IS NULL").select(*_HIT).join(answered, _HIT, "left_anti")
+    new_hits = new.frame.where("response_id IS NULL").select(*_HIT)
+    unanswered = new_hits.join(answered, _HIT, "left_anti")
     changes = matches.unionByName(unanswered, allowMissingColumns=True).unionByName(
         deletions(answered), allowMissingColumns=True
     )

@@ -17,11 +17,11 @@ from tagloom.functions.tags import MISSING_TAG, distinct_tags
 from tagloom.functions.words import WordRules
 from tagloom.operators import centres as centre_ops
 from tagloom.operators import naming, tokens
-from tagloom.operators.ranking import first_per_group, top_per_group
 from tagloom.operators.videos import entries
-from tagloom.session import spread
+from tagloom.scaling.actions import spread
+from tagloom.scaling.ranking import first_per_group, top_per_group
+from tagloom.scaling.scratch import Staged, stage
 from tagloom.sources.keyed_tables import KeyedTables
-from tagloom.sources.scratch import Staged, stage
 from tagloom.streaming.runtime import CATCH_UP, Trigger, start_upserts
 
 KEYS = {
@@ -71,7 +71,7 @@ class Drift:
         }
 
     def _centres(self, tables: KeyedTables) -> DataFrame:
-        """Stored centres, with the ``mass`` in videos that each is worth and its stems' ``word``."""
+        """The centres, with each one's ``mass`` in videos and each stem's readable ``word``."""
         if tables.exists("centres"):
             return tables.read("centres")
         unseen = {"mass": F.lit(float(self.inertia)), "word": F.lit(None).cast("string")}
@@ -119,7 +119,7 @@ class Drift:
 def start(
     responses: DataFrame, folder: str, drift: Drift, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Keep the ``centres``, each of the ``videos`` with its category, and a ``history`` of names."""
+    """Keep the ``centres``, the ``videos`` with their categories, and a ``history`` of names."""
     copies = entries(responses).select("id", "tags", "fetched_at", "response_id", "item_no")
     return start_upserts(copies, folder, KEYS, drift.changes, trigger)
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagloom.functions.times import MICROS_PER_HOUR, micros_between, utc_hour_start
+from tagloom.scaling.scratch import Staged
 from tagloom.sources.keyed_tables import KeyedTables
-from tagloom.sources.scratch import Staged
-from tagloom.streaming.runtime import CATCH_UP, Trigger, start_upserts
+from tagloom.streaming.runtime import CATCH_UP, Trigger, first_sightings, start_upserts
 
 KEYS = {"hourly_counts": ["hour_start", "keyword"], "too_late": ["response_id"]}
 LATE_HOURS = 1
@@ -22,19 +22,16 @@ def start(responses: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> Str
     Lateness is a response's own lag, so it does not depend on where batches end. The watermark
     only bounds the state: copies of a response share its ``landed_at``, and so come close together.
     """
-    outcomes = responses.select(
+    outcomes = responses.withWatermark("landed_at", f"{TOO_LATE_HOURS} hours").selectExpr(
         "response_id",
         "keyword",
         "requested_id",
         "fetched_at",
         "landed_at",
-        F.isnull("payload").alias("failed"),
-        (F.isnotnull("payload") & (F.zeroifnull(F.array_size("payload.items.id")) == 0)).alias("empty"),
+        "payload IS NULL AS failed",
+        "payload IS NOT NULL AND zeroifnull(array_size(payload.items.id)) = 0 AS empty",
     )
-    distinct = outcomes.withWatermark("landed_at", f"{TOO_LATE_HOURS} hours").dropDuplicates(
-        ["response_id", "landed_at"]
-    )
-    return start_upserts(distinct, folder, KEYS, _changes, trigger)
+    return start_upserts(first_sightings(outcomes), folder, KEYS, _changes, trigger)
 
 
 def read(spark: SparkSession, folder: str, table: str = "hourly_counts") -> DataFrame:

@@ -10,9 +10,9 @@ from tagloom.functions.words import WordRules
 from tagloom.operators import tokens
 from tagloom.operators.centres import Centres, assign_stems
 from tagloom.operators.videos import entries
-from tagloom.session import spread
+from tagloom.scaling.actions import spread
+from tagloom.scaling.scratch import Staged, stage
 from tagloom.sources.keyed_tables import KeyedTables
-from tagloom.sources.scratch import Staged, stage
 from tagloom.streaming.runtime import CATCH_UP, Trigger, start_upserts
 
 KEYS = {"video_stems": ["id", "stem"], "memberships": ["id", "category_code"]}
@@ -31,7 +31,7 @@ def start(
         copies = spread(batch.frame.groupBy("id", "tags").agg(*_span()), "id", "tags")
         stems = tokens.stems(copies, rules, ["id", "first_seen", "last_seen"])
         stems = assign_stems(stems.groupBy("id", "stem").agg(*_span()), centres).drop("distance")
-        return _merged(stems, batch.narrowed(lambda rows: rows.select("id").distinct()), tables)
+        return _merged(stems, batch, tables)
 
     copies = entries(responses).selectExpr(
         "id", "tags", "fetched_at AS first_seen", "fetched_at AS last_seen"
@@ -44,12 +44,12 @@ def read(spark: SparkSession, folder: str) -> DataFrame:
     return KeyedTables(spark, folder, KEYS).read("memberships")
 
 
-def _merged(stems: DataFrame, ids: Staged, tables: KeyedTables) -> dict[str, DataFrame]:
-    """Add a batch's assigned stems to the stored ones. ``n_stems`` counts only those not yet there."""
+def _merged(stems: DataFrame, batch: Staged, tables: KeyedTables) -> dict[str, DataFrame]:
+    """Add a batch's assigned stems to the stored ones. Only new ones raise ``n_stems``."""
     if tables.exists("memberships"):
-        counted = tables.read("video_stems", matching=ids).withColumn("n_stems", F.lit(0))
+        counted = tables.read("video_stems", matching=batch).withColumn("n_stems", F.lit(0))
         stems = stage(stems.join(counted, ["id", "stem"], "left").fillna({"n_stems": 1})).frame
-        parts = stems.drop("stem").unionByName(tables.read("memberships", matching=ids))
+        parts = stems.drop("stem").unionByName(tables.read("memberships", matching=batch))
     else:
         stems = parts = stage(stems.withColumn("n_stems", F.lit(1))).frame
     n_stems = F.sum("n_stems").alias("n_stems")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tagloom.session import concurrently
-from tagloom.sources import datasets
+from tagloom.functions.ranges import ranges_between
+from tagloom.scaling.actions import concurrently
+from tagloom.scaling.scratch import Staged, scratch_scope, stage
+from tagloom.sources.datasets import append_table
 from tagloom.sources.keyed_tables import KeyedTables
-from tagloom.sources.scratch import Staged, scratch_scope, stage
 
 # Arguments of ``DataStreamWriter.trigger``. The default works off what has arrived, then stops.
 Trigger = Mapping[str, Any]
@@ -31,6 +31,17 @@ def arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     return reader.parquet(inbox)
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first comes.
+
+    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of them
+    never reaches one task. Spark fixes the current time per batch and keeps it across restarts.
+    """
+    stamped = stream.withColumn("batch_time", F.current_timestamp())
+    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
+    return stamped.groupBy(*stream.columns).agg(is_new).where("is_new").drop("is_new")
+
+
 def start_batches(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], trigger: Trigger
 ) -> StreamingQuery:
@@ -76,15 +87,9 @@ def replay(
     arrived = F.unix_micros("landed_at")
     first, last = landed[0].agg(F.zeroifnull(F.min(arrived)), F.zeroifnull(F.max(arrived))).first()
     cuts = [first + (last - first) * wave // n_waves for wave in range(1, n_waves)]
-    for since, until in pairwise([None, *cuts, None]):
-        in_wave = F.lit(True)
-        if since is not None:
-            in_wave &= F.col("landed_at") > F.timestamp_micros(F.lit(since))
-        if until is not None:
-            in_wave &= F.col("landed_at") <= F.timestamp_micros(F.lit(until))
-        concurrently(
-            spark,
-            [partial(datasets.append_table, rows.where(in_wave), to) for to, rows in inboxes.items()],
-        )
+    instants = [F.timestamp_micros(F.lit(cut)) for cut in cuts]
+    for in_wave in ranges_between(F.col("landed_at"), instants):
+        waves = {inbox: rows.where(in_wave) for inbox, rows in inboxes.items()}
+        concurrently(spark, [partial(append_table, wave, inbox) for inbox, wave in waves.items()])
         streams = [arrivals(spark, inbox, rows.schema) for inbox, rows in inboxes.items()]
         start(*streams, folder).awaitTermination()

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagloom.functions.times import utc_date
-from tagloom.operators.ranking import top_per_group
 from tagloom.operators.videos import entries, explode_tags
+from tagloom.scaling.ranking import top_per_group
+from tagloom.scaling.scratch import Staged, stage
 from tagloom.sources.keyed_tables import KeyedTables
-from tagloom.sources.scratch import Staged
-from tagloom.streaming.runtime import CATCH_UP, Trigger, start_upserts
+from tagloom.streaming.runtime import CATCH_UP, Trigger, first_sightings, start_upserts
 
-KEYS = {"daily_top_tags": ["fetch_date", "place"]}
+KEYS = {"counts": ["fetch_date", "tag"], "rankings": ["fetch_date", "place"]}
 
 
 def start(
@@ -24,23 +24,23 @@ def start(
     Counts only grow, so a day's new leaders are among its old ones and the tags that just changed.
     """
     fetch_date = utc_date(F.col("fetched_at")).alias("fetch_date")
-    sightings = explode_tags(entries(responses)).select(fetch_date, "tag", "id").dropDuplicates()
-    counts = sightings.groupBy("fetch_date", "tag").agg(F.count("*").alias("n_videos"))
+    sightings = explode_tags(entries(responses)).select(fetch_date, "tag", "id")
 
-    def new_leaders(changed: Staged, tables: KeyedTables) -> dict[str, DataFrame]:
-        contenders = changed.frame
-        if tables.exists("daily_top_tags"):
+    def changes_for(new: Staged, tables: KeyedTables) -> dict[str, DataFrame]:
+        added = new.frame.groupBy(*KEYS["counts"]).agg(F.count("*").alias("n_videos"))
+        contenders = changed = stage(tables.incremented("counts", added)).frame
+        if tables.exists("rankings"):
             contenders = (
-                contenders.unionByName(tables.read("daily_top_tags").drop("place"))
-                .groupBy("fetch_date", "tag")
+                changed.unionByName(tables.read("rankings").drop("place"))
+                .groupBy(*KEYS["counts"])
                 .agg(F.max("n_videos").alias("n_videos"))
             )
         leaders = top_per_group(contenders, ["fetch_date"], [F.desc("n_videos"), "tag"], n)
-        return {"daily_top_tags": leaders.select("fetch_date", "place", "tag", "n_videos")}
+        return {"counts": changed, "rankings": leaders.select(*KEYS["rankings"], "tag", "n_videos")}
 
-    return start_upserts(counts, folder, KEYS, new_leaders, trigger)
+    return start_upserts(first_sightings(sightings), folder, KEYS, changes_for, trigger)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The stored rankings."""
-    return KeyedTables(spark, folder, KEYS).read("daily_top_tags")
+    return KeyedTables(spark, folder, KEYS).read("rankings")

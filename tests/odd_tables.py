@@ -1,4 +1,4 @@
-"""Small input tables that are mostly exceptions. All of it, junk included, is made up for the tests.
+"""Small input tables that are mostly exceptions, all made up for the tests.
 
 Values come from short lists, so that ties, repeats and hot keys are common.
 """
@@ -118,7 +118,7 @@ def _page(rng, page_id):
 
 def _body(rng, document):
     text = json.dumps(document, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, 1]))
-    damaged = [None, " \n", text[:-1], "<html>", '{"error": {"code": 403}}', text + " x", "[]", "{}"]
+    damaged = [None, " \n", text[:-1], "<html>", '{"error": 403}', text + " x", "[]", "{}"]
     return text if rng.random() < 0.65 else rng.choice(damaged)
 
 

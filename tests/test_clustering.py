@@ -14,6 +14,7 @@ from tests.brute_force import assert_settled, names_for, squared_distances, stat
 from tests.building import frame, responses_for, tuples, write_tables
 
 ASSIGNMENT = "id string, stem string, word string, category_code int"
+POINTS = "id string, term string, weight double, is_first boolean, copies int"
 
 
 def one_hot(stems):
@@ -81,7 +82,8 @@ def test_whole_video_categories(spark, small_dir, out):
     assert set(zip(found.category_code, found.category)) == set(names_for(rows).items())
 
     reshuffled = inputs.videos(spark, small_dir).repartition(3)
-    again = clustering.categorize_whole(reshuffled, load_word_rules(spark, small_dir), KMeansOptions())
+    rules = load_word_rules(spark, small_dir)
+    again = clustering.categorize_whole(reshuffled, rules, KMeansOptions())
     assert dict(again.members.select("id", "category_code").collect()) == dict(found.category_code)
 
 
@@ -99,10 +101,11 @@ def test_tag_clusters(large_spark, odd_dir):
 
 def test_an_empty_cluster_restarts_and_equal_points_follow(spark):
     rows = [(f"{term}{copy}", term, 1.0, True, 1) for term in "abc" for copy in range(2)]
-    points = frame(spark, rows, "id string, term string, weight double, is_first boolean, copies int")
+    points = frame(spark, rows, POINTS)
     fits = kmeans.settle(points, points.selectExpr("*", "0 AS fit", "0 AS slot"), [3], 20)
     members = fits.members.collect()
-    assert len({(row.id[0], row.slot) for row in members}) == len({row.slot for row in members}) == 3
+    assert {row.slot for row in members} == {0, 1, 2}
+    assert len({(row.id[0], row.slot) for row in members}) == 3
     assert fits.costs == [0]
 
 
@@ -113,7 +116,8 @@ def test_refined_centres_agree_with_brute_force(spark, odd_dir, out):
         current.update(points.groupby(brute_force.nearest(points, current)[0]).mean())
     codes, distances = brute_force.nearest(points, current)
 
-    found = clusters.refine_centres(spark, odd_dir, out).toPandas().set_index("id").loc[points.index]
+    found = clusters.refine_centres(spark, odd_dir, out).toPandas()
+    found = found.set_index("id").loc[points.index]
     assert (list(found.first_code), list(found.category_code)) == (list(first_codes), list(codes))
     assert found.distance.values == pytest.approx(distances, abs=1e-9)
     stored = pd.read_parquet(f"{out}/centres").set_index(["category_code", "term"]).weight
@@ -140,7 +144,10 @@ def test_silhouettes_agree_with_all_pairs(large_spark, odd_dir):
 
 @pytest.mark.parametrize("tag_lists", [[["web"], ["data"]], [["web"], ["web server"]]])
 def test_silhouette_is_zero_alone_or_without_another_cluster(spark, out, tag_lists):
-    presets = [{"category_code": n, "term": t, "weight": 1.0} for n, t in enumerate(["web", "data"])]
+    presets = [
+        {"category_code": 0, "term": "web", "weight": 1.0},
+        {"category_code": 1, "term": "data", "weight": 1.0},
+    ]
     write_tables(out, video_responses=responses_for(tag_lists), preset_centres=presets)
     assert {row.silhouette for row in clusters.cluster_silhouette(spark, out).collect()} == {0}
 

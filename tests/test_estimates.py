@@ -34,7 +34,7 @@ def feed_dir(tmp_path_factory):
 
 
 def tag_uses(data_dir):
-    return stated(data_dir, "copies").explode("distinct_tags").rename(columns={"distinct_tags": "tag"})
+    return stated(data_dir, "copies").rename(columns={"distinct_tags": "tag"}).explode("tag")
 
 
 def test_distinct_videos_per_week_and_overall(spark, feed_dir):
@@ -43,7 +43,8 @@ def test_distinct_videos_per_week_and_overall(spark, feed_dir):
     mondays = (days - pd.to_timedelta(days.dt.weekday, "D")).dt.strftime("%Y-%m-%d")
     periods = pd.concat([uses.assign(period="all"), uses.assign(period=mondays)])
     exact = periods.groupby(["tag", "period"]).id.nunique()
-    found = breakdowns.approx_videos_per_tag(spark, feed_dir).toPandas().set_index(["tag", "period"])
+    found = breakdowns.approx_videos_per_tag(spark, feed_dir).toPandas()
+    found = found.set_index(["tag", "period"])
     assert sorted(found.index) == sorted(exact.index) and found.n_videos.min() >= 1
     error = (found.n_videos.reindex(exact.index) - exact).abs()
     assert (error <= np.maximum(0.05 * exact, 1)).all()
@@ -58,7 +59,8 @@ def test_duration_quantiles(spark, feed_dir):
         values, n = lengths[row.tag], len(lengths[row.tag])
         assert (row.n_videos, row.shortest, row.longest) == (n, values[0], values[-1])
         for q, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
-            assert estimate in values[max(math.floor((q - 0.01) * n), 1) - 1 : math.ceil((q + 0.01) * n)]
+            first, last = max(math.floor((q - 0.01) * n), 1), math.ceil((q + 0.01) * n)
+            assert estimate in values[first - 1 : last]
 
 
 def test_frequent_tags(spark, feed_dir):
@@ -142,7 +144,10 @@ def checked_suggestions(spark, data_dir, out):
     for video_id, tags in visible.items():
         new = {tag for tag in suggested[video_id] if tag in counts and tag not in tags}
         assert len(new) == len(suggested[video_id]) == len(baseline[video_id])
-    rates = [np.mean([tag in lists[v] for v, tag in hidden.items()]) for lists in (suggested, baseline)]
+    rates = [
+        np.mean([tag in lists[video_id] for video_id, tag in hidden.items()])
+        for lists in (suggested, baseline)
+    ]
     assert pd.read_parquet(f"{out}/recovery").values[0] == pytest.approx([len(hidden), *rates])
     return rates
 

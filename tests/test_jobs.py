@@ -6,7 +6,7 @@ from pathlib import Path
 import pandas as pd
 import pytest
 
-from tagloom import cli
+from tagloom import cli, filesystem
 from tagloom.errors import InputNotReady
 from tagloom.functions.words import WordRules
 from tagloom.jobs import cleaning, lake, raw, reporting
@@ -16,7 +16,7 @@ from tagloom.operators import history, metrics
 from tagloom.operators.kmeans import KMeansOptions
 from tagloom.plans import clusters, sql
 from tagloom.plans.metrics import run_all_stages
-from tagloom.sources import filesystem, scratch
+from tagloom.scaling import scratch
 from tagloom.sources.reports import read_report
 from tagloom.sources.tables import load
 from tests.building import at, file, frame, page, response, table, tuples, video, write_tables
@@ -72,7 +72,7 @@ def test_cleaning_goes_on_after_a_stop(spark, odd_dir, out, monkeypatch):
     Path(dataset.chunk_path("rows", 1), "part-torn.parquet").write_text("PAR1")
     assert tuples(dataset.read("rows")) == before
 
-    assert dataset.append_unfinished(files) == 25
+    assert dataset.append_unfinished(files, files_per_chunk=20) == 25 and dataset.n_chunks == 3
     stored = files_in(out)
     assert dataset.append_unfinished(files) == 0 and files_in(out) == stored
     rows = spark.read.parquet(f"{out}/rows").select(*cleaning.ROW_COLUMNS)
@@ -84,7 +84,7 @@ def test_cleaning_goes_on_after_a_stop(spark, odd_dir, out, monkeypatch):
 def test_a_lake_from_files(spark, odd_dir, tmp_path, out):
     files = [
         file(1, [{"items": [video("a", ["web"], None, [9]), video("b", ["old"], None, [5])]}]),
-        file(2, [{"items": [video("b", ["web data"], None, [5])]}, {"items": [video("b", ["late"], None, [5])]}]),
+        file(2, [{"items": [video("b", [tag], None, [5])]} for tag in ("web data", "late")]),
         file(3, [{"items": [video("a", ["unviewed"]), video("c", ["Python3"]), video(None)]}]),
         file(4, {"items": [video("d")]}),
     ]
@@ -93,7 +93,8 @@ def test_a_lake_from_files(spark, odd_dir, tmp_path, out):
     built = clusters.build_lake(spark, write_tables(tmp_path / "in", video_files=files), out)
 
     rows = {row.id: row for row in built.collect()}
-    assert {i: row.tags for i, row in rows.items()} == {"a": ["web"], "b": ["web data"], "c": ["Python3"]}
+    assert sorted(rows) == ["a", "b", "c"]
+    assert [rows[i].tags for i in "abc"] == [["web"], ["web data"], ["Python3"]]
     assert [rows[i].categories for i in "abc"] == [["web"], ["web", "data"], []]
     assert rows["b"].category_codes == sorted(set(rows["b"].category_codes))
     assert tuples(spark.read.parquet(f"{out}/quarantine")) == [(4, "batch/4.json", "wrong_shape")]
@@ -116,7 +117,8 @@ def test_tag_totals_follow_replacements_and_deletions(spark, out):
     Catalogue(spark, out).merge(table(spark, "video_responses", first))
     catalogue = Catalogue(spark, out, with_tag_totals=True)
     catalogue.merge(table(spark, "video_responses", second))
-    catalogue.add_categories(frame(spark, [(i, "news") for i in "abq"], "id string, category string"))
+    labels = [("a", "news"), ("b", "news"), ("unknown", "news")]
+    catalogue.add_categories(frame(spark, labels, "id string, category string"))
     for _ in range(2):
         catalogue.delete(history.gone_reports(gone))
 

@@ -8,8 +8,9 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tagloom.operators import graphs, page_chains, pairs, skew
+from tagloom.operators import graphs, page_chains, pairs
 from tagloom.operators.quantiles import exact_medians
+from tagloom.scaling import skew
 from tagloom.sources.tables import load
 from tests.building import frame, page, run, table, tuples
 
@@ -58,10 +59,14 @@ def test_a_hot_group_is_numbered_in_slices(facts):
 
 def test_medians_are_exact_across_digits(spark):
     rng = random.Random(0)
-    groups = {f"g{n}": [rng.randrange(2 ** rng.randrange(13)) for _ in range(n)] for n in range(1, 40)}
+    groups = {
+        f"g{size}": [rng.randrange(2 ** rng.randrange(13)) for _ in range(size)]
+        for size in range(1, 40)
+    }
     groups["apart"] = [0, 4095]
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
-    medians = exact_medians(frame(spark, rows, "key string, n long"), "key", "n", 4095, digit_bits=5)
+    values = frame(spark, rows, "key string, n long")
+    medians = exact_medians(values, "key", "n", largest=4095, digit_bits=5)
     assert dict(medians.collect()) == {key: statistics.median(v) for key, v in groups.items()}
 
 
@@ -79,7 +84,7 @@ def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(100)]
     star = [("s", f"s{n}") for n in range(100)]
     found = graphs.components(frame(spark, chain + star, "a string, b string")).collect()
-    assert Counter((row.node[0], row.component[0]) for row in found) == {("c", "c"): 101, ("s", "s"): 101}
+    assert Counter(row.node[0] + row.component[0] for row in found) == {"cc": 101, "ss": 101}
     assert len({row.component for row in found}) == 2
 
 
@@ -88,7 +93,8 @@ def test_pointer_doubling_agrees_with_walking(spark, odd_dir):
         page(1000 + n, run_id=99, token=f"t{n}" if n else None, next_token=f"t{n % 40 + 1}")
         for n in range(41)
     ]
-    runs = load(spark, odd_dir, "search_runs").union(table(spark, "search_runs", [run(99, "", 99, 1)]))
+    long_run = run(99, max_per_request=1)
+    runs = load(spark, odd_dir, "search_runs").union(table(spark, "search_runs", [long_run]))
     pages = load(spark, odd_dir, "search_pages").union(table(spark, "search_pages", long_loop))
     walked = tuples(page_chains.follow(runs, pages))
     assert (99, 41, 1040, [], "loop") in walked

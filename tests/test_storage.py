@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagloom.errors import NoSharedFolder, NotATable, ParameterTooLarge
-from tagloom.sources import datasets, scratch
+from tagloom.scaling import scratch
+from tagloom.scaling.actions import collect_bounded
+from tagloom.sources import datasets
 from tagloom.sources.keyed_tables import KeyedTables, deletions
-from tagloom.sources.tables import collect_bounded
 from tests.building import frame, tuples
 
 KEYS = {"stock": ["item"], "notes": []}
@@ -58,7 +59,8 @@ def test_a_stopped_commit_changes_no_table(spark, out):
     reopened = KeyedTables(spark, out, KEYS)
     assert reopened.has_batch(0) and not reopened.has_batch(1)
     assert tuples(reopened.read("stock")) == [("a", 1)]
-    reopened.commit({"stock": stock(spark, ("a", 3)), "notes": stock(spark, ("new", 0))}, batch_id=1)
+    retried = {"stock": stock(spark, ("a", 3)), "notes": stock(spark, ("new", 0))}
+    reopened.commit(retried, batch_id=1)
     assert tuples(reopened.read("stock")) == [("a", 3)]
     assert tuples(reopened.read("notes")) == [("new", 0)]
 

@@ -5,13 +5,14 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tagloom import filesystem
 from tagloom.functions.counters import COUNTERS
 from tagloom.functions.words import WordRules
 from tagloom.jobs.catalogue import Catalogue
 from tagloom.jobs.cleaning import ChunkedDataset
 from tagloom.plans import inputs, sql
-from tagloom.session import concurrently
-from tagloom.sources import datasets, filesystem
+from tagloom.scaling.actions import concurrently
+from tagloom.sources import datasets
 from tagloom.sources.tables import load, load_word_rules
 from tagloom.streaming import (
     answered_hits,
@@ -99,7 +100,8 @@ def test_a_hit_and_its_answer_may_come_in_either_order(spark, out):
         deliver(answered_hits.start, out, *batches)
         return tuples(answered_hits.read(spark, out).select("video_id", "response_id"))
 
-    early, late = response(7, video("b"), page_id=2), response(8, video("a"), fetched_at=at(hours=1))
+    early = response(7, video("b"), page_id=2)
+    late = response(8, video("a"), fetched_at=at(hours=1))
     assert arrive([page(1, ["a", "c"])], [early]) == [("a", None), ("c", None)]
     assert arrive([page(2, ["b"])], [late]) == [("a", 8), ("b", 7), ("c", None)]
     assert arrive([page(1, ["a", "c"])], []) == [("a", 8), ("b", 7), ("c", None)]
