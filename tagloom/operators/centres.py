@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tagloom.scaling.actions import collect_bounded, spread
@@ -92,29 +92,33 @@ def means(members: DataFrame, codes: Sequence[int], n_fits: int = 1) -> Centres:
         *(F.expr(f"sum(if(slot = {s}, copies * weight, 0)) AS c{s}") for s in slots),
         *(F.expr(f"sum(if(slot = {s} AND is_first, copies, 0)) AS n{s}") for s in slots),
     )
-    summary = {
-        "sizes": per_slot("nullif(sum(n{slot}), 0)", slots),
-        "squares": per_slot("sum(c{slot} * c{slot})", slots),
-    }
-    if n_fits == 1:
-        sums = stage(per_term, **summary)
-        summaries = [(0, sums.measures["sizes"], sums.measures["squares"])]
-    else:
-        sums = stage(per_term)
-        per_fit = sums.frame.groupBy("fit").agg(*summary.values())
-        summaries = collect_bounded(per_fit, n_fits, "fits")
-
+    sums, summaries = stage_fits(
+        per_term,
+        n_fits,
+        sizes=per_slot("nullif(sum(n{slot}), 0)", slots),
+        squares=per_slot("sum(c{slot} * c{slot})", slots),
+    )
     sizes: PerSlot = [[None] * len(codes) for _ in range(n_fits)]
     lengths: PerSlot = [[None] * len(codes) for _ in range(n_fits)]
-    for fit, counts, squares in summaries:
-        sizes[fit] = counts
-        lengths[fit] = [n and square / n**2 for n, square in zip(counts, squares)]
+    for row in summaries:
+        sizes[row.fit] = row.sizes
+        lengths[row.fit] = [n and square / n**2 for n, square in zip(row.sizes, row.squares)]
     averaged = sums.frame.withColumn("sizes", _of_fit(sizes)).selectExpr(
         "fit", "term", *(f"zeroifnull(c{s} / sizes[{s}]) AS c{s}" for s in slots)
     )
     return Centres(replace(sums, frame=averaged), lengths, codes)
 
 
+def stage_fits(rows: DataFrame, n_fits: int, **measures: Column) -> tuple[Staged, list[Row]]:
+    """Stage the rows, and take the measures for each ``fit`` that has any."""
+    if n_fits == 1:
+        staged = stage(rows, **measures)
+        return staged, [Row(fit=0, **staged.measures)] if staged.n_rows else []
+    staged = stage(rows)
+    per_fit = staged.frame.groupBy("fit").agg(*(m.alias(name) for name, m in measures.items()))
+    return staged, collect_bounded(per_fit, n_fits, "fits")
+
+
 def as_points(vectors: DataFrame) -> DataFrame:
     """Vectors as the points of a single fit, each counting once."""
     return vectors.selectExpr("id", *_ENTRY, "0 AS fit", "1 AS copies")

@@ -61,7 +61,7 @@ def categorize_whole(videos: DataFrame, rules: WordRules, options: KMeansOptions
 def cluster_tags(videos: DataFrame, rules: WordRules, options: KMeansOptions) -> DataFrame:
     """Cluster the distinct tags by their wording, each tag being one document."""
     tags = stage(tag_totals(videos.select("tags"))).frame
-    vectors = tokens.tfidf(tags.selectExpr("tag AS id", "array(tag) AS tags"), rules)
+    vectors = tokens.tfidf(spread(tags, "tag").selectExpr("tag AS id", "array(tag) AS tags"), rules)
     members, _ = kmeans.cluster_vectors(vectors, options).best()
     return tags.join(members.withColumnRenamed("id", "tag"), "tag")
 

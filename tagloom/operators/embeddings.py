@@ -9,6 +9,7 @@ fixed size, so MLlib can cluster them.
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +58,7 @@ def tag_groups(
         tags.frame.dropna(subset="vector"),
         tags.measures["n_placed"],
         lambda rows: rows.select("id", array_to_vector(F.col("vector")).alias("vector")),
+        KMeans(maxIter=options.max_iterations),
         options,
     )
     grouped = tags.frame.join(slots, "id", "left").selectExpr(

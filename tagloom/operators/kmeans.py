@@ -12,23 +12,25 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml import Model
+from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tagloom.operators import centres as centre_ops
 from tagloom.operators.centres import Centres
-from tagloom.scaling.actions import collect_bounded, concurrently
+from tagloom.scaling.actions import concurrently
 from tagloom.scaling.scratch import cached, stage
 from tagloom.sources.schemas import record
 
-HASHED_DIMENSIONS = 2**16
+HASHED_DIMENSIONS = 2**14
 # A fit has settled when at most this share of its points is nearer to another cluster's mean.
 SETTLED_SHARE = 0.005
 
 _POINTS_PER_PARTITION = 100_000
 _MIN_PARTITIONS = 8
+_ITERATIONS_PER_SPLIT = 8
 _NEGLIGIBLE = 1e-9
 
 
@@ -70,8 +72,11 @@ def cluster_vectors(vectors: DataFrame, options: KMeansOptions) -> Fits:
     """Cluster sparse vectors, each counting once."""
     points = centre_ops.as_points(vectors).drop("fit")
     with centre_ops.held(points) as held:
-        slots = mllib_clusters(held, held.where("is_first").count(), _hashed, options)
-        start = held.join(slots.withColumn("fit", F.lit(0)), "id")
+        # Sparse vectors are nearly all equally far apart, so a centre that starts on one of them
+        # tends to stay there. Halving the data again and again starts from means instead.
+        bisecting = BisectingKMeans(maxIter=_ITERATIONS_PER_SPLIT)
+        slots = mllib_clusters(held, held.where("is_first").count(), _hashed, bisecting, options)
+        start = held.join(slots.selectExpr("id", "0 AS fit", "slot").hint("shuffle_hash"), "id")
         return settle(held, start, [options.k], options.max_iterations)
 
 
@@ -85,8 +90,7 @@ def settle(points: DataFrame, starts: DataFrame, ks: Sequence[int], max_iteratio
     members, restarted = starts, {}
     for _ in range(max_iterations):
         centres = centre_ops.means(members, range(max(ks)), len(ks))
-        checked = stage(_checked(members, centres)).frame
-        progress = _progress(checked, len(ks))
+        checked, progress = _checked(members, centres)
         # Copies of a restarted point follow it one iteration later, however few they are.
         settled = [row for row in progress if row.is_settled and row.fit not in restarted]
         restarted = {
@@ -97,7 +101,7 @@ def settle(points: DataFrame, starts: DataFrame, ks: Sequence[int], max_iteratio
         if len(settled) == len(progress) and not restarted:
             break
         slots = checked.select("id", "fit", _next_slot(restarted).alias("slot"))
-        members = points.join(slots, "id")
+        members = points.join(slots.hint("shuffle_hash"), "id")
     costs = {row.fit: row.cost for row in progress}
     return Fits(checked, centres, [costs.get(fit, 0.0) for fit in range(len(ks))])
 
@@ -125,6 +129,7 @@ def mllib_clusters(
     points: DataFrame,
     n_points: int,
     as_vectors: Callable[[DataFrame], DataFrame],
+    estimator: KMeans | BisectingKMeans,
     options: KMeansOptions,
 ) -> DataFrame:
     """``id, slot`` from the cheapest of several MLlib fits.
@@ -137,11 +142,9 @@ def mllib_clusters(
     # MLlib samples by position, so the layout must follow from the data alone.
     n_partitions = max(_MIN_PARTITIONS, math.ceil(n_points / _POINTS_PER_PARTITION))
     vectors = as_vectors(points.repartition(n_partitions, "id")).sortWithinPartitions("id")
-    estimator = KMeans(
-        featuresCol="vector", predictionCol="slot", k=options.k, maxIter=options.max_iterations
-    )
+    estimator.setParams(featuresCol="vector", predictionCol="slot", k=options.k)
 
-    def fit_start(start: int) -> KMeansModel:
+    def fit_start(start: int) -> Model:
         # Given a projection, MLlib keeps the vectors as objects instead of decoding them each pass.
         seed = options.seed * options.n_starts + start
         return estimator.fit(vectors.select("vector"), {estimator.seed: seed})
@@ -168,9 +171,12 @@ def _hashed(points: DataFrame) -> DataFrame:
     return listed.select("id", holder["vector"].alias("vector"))
 
 
-def _checked(members: DataFrame, centres: Centres) -> DataFrame:
-    """Each point's ``distance`` to its own mean, and the ``better`` slot if another is nearer."""
-    return centre_ops.measure(members, centres).selectExpr(
+def _checked(members: DataFrame, centres: Centres) -> tuple[DataFrame, list[Row]]:
+    """Each point's ``distance`` to its own mean, and the ``better`` slot if another is nearer.
+
+    Also gives, per fit, whether it has settled, its cost, its slots in use and its farthest point.
+    """
+    checked = centre_ops.measure(members, centres).selectExpr(
         "id",
         "fit",
         "slot",
@@ -178,19 +184,16 @@ def _checked(members: DataFrame, centres: Centres) -> DataFrame:
         f"if(distances[slot] - distance > {_NEGLIGIBLE}, nearest, NULL) AS better",
         "distances[slot] AS distance",
     )
-
-
-def _progress(checked: DataFrame, n_fits: int) -> list[Row]:
-    """Per fit: whether it has settled, its cost, the slots in use and its farthest point."""
-    moving = F.expr("sum(if(better IS NULL, 0, copies)) / sum(copies)")
-    off_centre = F.when(F.col("distance") > _NEGLIGIBLE, F.struct(F.round("distance", 9), "id"))
-    per_fit = checked.groupBy("fit").agg(
-        (moving <= SETTLED_SHARE).alias("is_settled"),
-        F.expr("sum(copies * distance) AS cost"),
-        F.collect_set("slot").alias("slots"),
-        F.max(off_centre)["id"].alias("farthest"),
+    off_centre = F.struct(F.floor(F.col("distance") / _NEGLIGIBLE), "id")
+    staged, progress = centre_ops.stage_fits(
+        checked,
+        len(centres.squared_lengths),
+        is_settled=F.expr("sum(if(better IS NULL, 0, copies)) / sum(copies)") <= SETTLED_SHARE,
+        cost=F.expr("sum(copies * distance)"),
+        slots=F.collect_set("slot"),
+        farthest=F.max(F.when(F.col("distance") > _NEGLIGIBLE, off_centre))["id"],
     )
-    return collect_bounded(per_fit, n_fits, "fits")
+    return staged.frame, progress
 
 
 def _next_slot(restarted: dict[int, tuple[str, int]]) -> Column:
