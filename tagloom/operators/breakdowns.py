@@ -10,7 +10,6 @@ from tagloom.functions.words import WordRules
 from tagloom.operators.metrics import video_totals
 from tagloom.operators.quantiles import exact_medians
 from tagloom.operators.videos import entries, explode_tags
-from tagloom.scaling.actions import spread
 from tagloom.scaling.ranking import top_per_group
 from tagloom.scaling.scratch import stage
 from tagloom.scaling.skew import lookup
@@ -64,8 +63,8 @@ def channel_profiles(videos: DataFrame) -> DataFrame:
 def keyword_tags(videos: DataFrame, responses: DataFrame) -> DataFrame:
     """Tag totals within each keyword whose search delivered any copy of a video."""
     found = entries(responses).select("keyword", "id").distinct()
-    details = videos.select("id", "tags", "duration", "viewCount")
-    members = lookup(spread(found, "keyword", "id"), details, ["id"])
+    details = stage(videos.select("id", "tags", "duration", "viewCount"))
+    members = lookup(found.repartition(details.n_tasks, "keyword", "id"), details, ["id"])
     return _with_share_of_group(_cells(members, "keyword"), "keyword").select(
         "keyword", "tag", "n_videos", "share", "total_duration", "avg_duration", "viewCount"
     )

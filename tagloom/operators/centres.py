@@ -18,7 +18,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tagloom.scaling.actions import collect_bounded, spread
+from tagloom.scaling.actions import collect_bounded
 from tagloom.scaling.scratch import Staged, cached, stage
 from tagloom.scaling.skew import lookup
 
@@ -126,7 +126,7 @@ def as_points(vectors: DataFrame) -> DataFrame:
 
 def held(points: DataFrame) -> AbstractContextManager[DataFrame]:
     """Keep points partitioned by id during a loop. With broadcast centres, they never move."""
-    return cached(spread(stage(points).frame, "id"))
+    return cached(stage(points).spread("id"))
 
 
 def measure(points: DataFrame, centres: Centres) -> DataFrame:

@@ -15,9 +15,9 @@ from tagloom.operators import kmeans, naming, tokens
 from tagloom.operators.centres import Centres, per_slot
 from tagloom.operators.kmeans import KMeansOptions
 from tagloom.operators.metrics import tag_totals
-from tagloom.scaling.actions import collect_bounded, spread
+from tagloom.scaling.actions import collect_bounded
 from tagloom.scaling.ranking import top_per_group
-from tagloom.scaling.scratch import cached, stage
+from tagloom.scaling.scratch import stage
 from tagloom.scaling.skew import lookup
 
 
@@ -60,16 +60,16 @@ def categorize_whole(videos: DataFrame, rules: WordRules, options: KMeansOptions
 
 def cluster_tags(videos: DataFrame, rules: WordRules, options: KMeansOptions) -> DataFrame:
     """Cluster the distinct tags by their wording, each tag being one document."""
-    tags = stage(tag_totals(videos.select("tags"))).frame
-    vectors = tokens.tfidf(spread(tags, "tag").selectExpr("tag AS id", "array(tag) AS tags"), rules)
+    tags = stage(tag_totals(videos.select("tags")))
+    vectors = tokens.tfidf(tags.spread("tag").selectExpr("tag AS id", "array(tag) AS tags"), rules)
     members, _ = kmeans.cluster_vectors(vectors, options).best()
-    return tags.join(members.withColumnRenamed("id", "tag"), "tag")
+    return tags.frame.join(members.withColumnRenamed("id", "tag"), "tag")
 
 
 def fit_stems(rows: DataFrame, ks: Sequence[int], options: KMeansOptions) -> kmeans.Fits:
     """Fit every k from every start. Rows with equal stems are one point with that many copies."""
     counts = rows.groupBy(_point_of_stem().alias("stem")).agg(F.count("*").alias("copies"))
-    points = stage(counts).frame.withColumn("weight", centre_ops.stem_weight())
+    points = stage(counts).spread("stem").withColumn("weight", centre_ops.stem_weight())
     points = points.selectExpr("stem AS id", "stem AS term", "weight", "true AS is_first", "copies")
     per_fit = [k for k in ks for _ in range(options.n_starts)]
     starts = _stem_starts(points, ks, options)
@@ -92,7 +92,7 @@ def silhouettes(vectors: DataFrame, centres: Centres) -> DataFrame:
     No two vectors are compared. A point's mean squared distance to the members of a cluster is its
     squared distance to their mean plus their own mean squared distance to it.
     """
-    with cached(spread(centre_ops.as_points(vectors), "id")) as points:
+    with centre_ops.held(centre_ops.as_points(vectors)) as points:
         slots = centre_ops.measure(points, centres).selectExpr("id", "nearest AS slot")
         members = points.join(stage(slots).frame.dropna(), "id")
         to_means = centre_ops.measure(members, centre_ops.means(members, centres.codes))
@@ -145,7 +145,7 @@ def _stem_starts(points: DataFrame, ks: Sequence[int], options: KMeansOptions) -
 
     chosen_here = F.lit(chosen).cast("array<array<string>>")[F.col("start")]
     place = F.array_position(chosen_here, F.col("id")).cast("int")
-    tries = spread(points, "id").withColumn("start", start).withColumn("place", place)
+    tries = points.withColumn("start", start).withColumn("place", place)
     return tries.select("*", F.posexplode(F.lit(list(ks))).alias("k_position", "k")).selectExpr(
         *points.columns,
         f"k_position * {options.n_starts} + start AS fit",

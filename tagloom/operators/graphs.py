@@ -52,7 +52,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     # The loop joins on numbers instead of names. Once staged, they are fixed.
     nodes = stage(degrees.withColumn("number", F.monotonically_increasing_id()))
     numbered = lookup_ends(edges, nodes, "node").selectExpr("number_a a", "number_b b", "weight")
-    links = both_ways(stage(numbered).frame)
+    links = stage(both_ways(numbered))
 
     even_share = 1 / max(nodes.n_rows, 1)
     received = F.sum(F.col("per_weight") * F.col("weight"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.scaling.actions import spread
+from tagloom.scaling.actions import shuffle_partitions
 from tagloom.scaling.scratch import Staged, stage
 from tagloom.scaling.skew import lookup, lookup_ends
 
@@ -98,7 +98,9 @@ def _pairs_across(blocks: DataFrame) -> DataFrame:
     columns = blocks.where("block < n_blocks - 1").selectExpr(
         "group", "explode(sequence(block + 1, n_blocks - 1)) AS row", "block AS column", "members"
     )
-    tiles = spread(rows, *tile).join(spread(columns, *tile), tile)
+    # A tile is few bytes but much work. A fixed number of tasks keeps Spark from merging them.
+    n_tasks = shuffle_partitions(blocks.sparkSession)
+    tiles = rows.repartition(n_tasks, *tile).join(columns.repartition(n_tasks, *tile), tile)
     return (
         tiles.select(F.explode("these").alias("this"), "members")
         .select("this", F.explode("members").alias("that"))

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.scaling.actions import spread
 from tagloom.scaling.ranking import top_per_group
 from tagloom.scaling.scratch import Staged, stage
 from tagloom.scaling.skew import lookup, lookup_ends, numbered
@@ -107,7 +106,8 @@ def _candidates(distinct: DataFrame, threshold: float, block_size: int) -> DataF
     heaviest_first = (-F.col("weight") * 2**40).cast("bigint") * 2**20
     position = heaviest_first + F.pmod(F.hash("shape"), 2**20)
     ranked = numbered(_index(distinct, threshold), ["term"], position, "rank", ties=["shape"])
-    hosts = stage(ranked).frame.withColumn("block", F.expr(f"(rank - 1) DIV {block_size}"))
+    index = stage(ranked)
+    hosts = index.frame.withColumn("block", F.expr(f"(rank - 1) DIV {block_size}"))
     visited = F.expr("explode(array_distinct(array(block, greatest(block - 1, 0), 0)))")
     guests = hosts.withColumn("block", visited)
     meetings = guests.alias("x").join(hosts.alias("y").hint("shuffle_hash"), ["term", "block"])
@@ -117,7 +117,7 @@ def _candidates(distinct: DataFrame, threshold: float, block_size: int) -> DataF
     bound = F.expr(f"x.weight * y.weight + least(x.rest * y.rest, {most_shared} * x.peak * y.peak)")
     promising = meetings.where("x.rank > y.rank").where(bound >= threshold - _SLACK)
     pairs = promising.selectExpr("least(x.shape, y.shape) AS a", "greatest(x.shape, y.shape) AS b")
-    return spread(pairs, "a", "b").distinct()
+    return pairs.repartition(index.n_tasks, "a", "b").distinct()
 
 
 def _cosines(pairs: DataFrame, distinct: Staged) -> DataFrame:

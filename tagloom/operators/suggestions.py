@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tagloom.functions.tags import MISSING_TAG, distinct_tags
 from tagloom.operators.classifier import is_held_out
 from tagloom.operators.tag_network import TagNetwork
-from tagloom.scaling.actions import spread
 from tagloom.scaling.ranking import top_per_group
 from tagloom.scaling.skew import lookup
 
@@ -44,7 +43,7 @@ def suggest(network: TagNetwork, n: int = N_SUGGESTIONS) -> DataFrame:
     rules = rules.unionByName(
         network.sizes.frame.selectExpr("member", "member AS tag"), allowMissingColumns=True
     )
-    carried = spread(network.lists, "group").selectExpr("group AS id", "explode(members) AS member")
+    carried = network.lists.spread("group").selectExpr("group AS id", "explode(members) AS member")
     votes = (
         lookup(carried, rules, ["member"], uses=carried)
         .groupBy("id", "tag")
@@ -66,7 +65,7 @@ def suggest_commonest(network: TagNetwork, n: int = N_SUGGESTIONS) -> DataFrame:
     commonest = allowed.orderBy(F.desc("count"), "member").limit(network.longest_list + n)
     in_order = commonest.selectExpr("sort_array(collect_list((-count, member))).member").scalar()
     new = F.array_except(F.slice(in_order, 1, F.array_size("members") + n), "members")
-    return network.lists.select(F.col("group").alias("id"), F.slice(new, 1, n).alias("suggested"))
+    return network.lists.frame.select("group", F.slice(new, 1, n)).toDF("id", "suggested")
 
 
 def recovery(hidden: DataFrame, suggested: DataFrame, baseline: DataFrame) -> DataFrame:

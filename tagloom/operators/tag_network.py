@@ -22,19 +22,19 @@ class TagNetwork:
     def __init__(self, videos: DataFrame):
         members = distinct_tags(F.col("tags")).alias("members")
         lists = videos.select(F.col("id").alias("group"), members)
-        staged = stage(lists, longest=F.max(F.array_size("members")))
-        self.lists = staged.frame
-        self.n_videos = staged.n_rows
-        self.longest_list = staged.measures["longest"] or 0
+        self.lists = stage(lists, longest=F.max(F.array_size("members")))
+        self.n_videos = self.lists.n_rows
+        self.longest_list = self.lists.measures["longest"] or 0
 
     @cached_property
     def sizes(self) -> Staged:
         """Each tag, as ``member``, with its ``count`` of videos."""
-        return stage(self.lists.selectExpr("explode(members) AS member").groupBy("member").count())
+        uses = self.lists.frame.selectExpr("explode(members) AS member")
+        return stage(uses.groupBy("member").count())
 
     def links(self) -> DataFrame:
         """``a, b, n_shared`` with ``a < b``."""
-        return pairs.repeated_pairs(self.lists, self.longest_list)
+        return pairs.repeated_pairs(self.lists.frame, self.longest_list)
 
     def measured_links(self) -> DataFrame:
         """The links with both tags' videos, ``n_a`` and ``n_b``, and their ``jaccard``."""
@@ -88,7 +88,7 @@ class TagNetwork:
         list that a few videos share.
         """
         threshold = max(min_videos, math.ceil(min_support * self.n_videos))
-        uses = self.lists.selectExpr(
+        uses = self.lists.frame.selectExpr(
             "group",
             "1L AS copies",
             "CAST(array() AS array<string>) AS prefix",

@@ -14,7 +14,6 @@ from tagloom.functions.stemming import porter_stem
 from tagloom.functions.tags import distinct_tags
 from tagloom.functions.words import WordRules, split_tag
 from tagloom.operators.videos import explode_tags
-from tagloom.scaling.actions import spread
 from tagloom.scaling.scratch import Staged, stage
 from tagloom.scaling.skew import lookup
 
@@ -59,15 +58,15 @@ def document_frequencies(lists: DataFrame) -> DataFrame:
 def tfidf(documents: DataFrame, rules: WordRules) -> DataFrame:
     """The unit TF-IDF vectors of the ``id, tags`` rows that yield terms. No term is left out."""
     lists = stage(term_lists(documents, rules).select("id", "terms"))
-    return unit_vectors(lists.frame, stage(document_frequencies(lists.frame)), lists.n_rows)
+    return unit_vectors(lists, stage(document_frequencies(lists.frame)), lists.n_rows)
 
 
-def unit_vectors(lists: DataFrame, frequencies: Staged, n_documents: int) -> DataFrame:
+def unit_vectors(lists: Staged, frequencies: Staged, n_documents: int) -> DataFrame:
     """``id, term, tf, df, weight, is_first``: one row per document and term, the first marked.
 
     The weight is tf times the smoothed inverse document frequency, scaled to a vector of length 1.
     """
-    uses = spread(lists, "id").select("id", F.explode("terms").alias("term"))
+    uses = lists.spread("id").select("id", F.explode("terms").alias("term"))
     counts = uses.groupBy("id", "term").agg(F.count("*").alias("tf"))
     product = F.col("tf") * (F.log((1 + n_documents) / (1 + F.col("df"))) + 1)
     # Summed in the order of the terms, so that equal documents get exactly equal vectors.

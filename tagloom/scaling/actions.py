@@ -14,6 +14,7 @@ from tagloom.errors import ParameterTooLarge
 
 T = TypeVar("T")
 
+BYTES_PER_TASK = 4 * 1024 * 1024
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -22,9 +23,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are few bytes but much work, which Spark would merge into few tasks."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+def tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    """A number of tasks that uses every core and grows with the data, up to a shuffle's."""
+    wanted = max(spark.sparkContext.defaultParallelism, n_bytes // BYTES_PER_TASK)
+    return min(wanted, shuffle_partitions(spark))
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

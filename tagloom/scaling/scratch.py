@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tagloom.errors import NoSharedFolder
 from tagloom.filesystem import OwnFolder
+from tagloom.scaling.actions import tasks_for
 
 _open_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -36,6 +37,15 @@ class Staged:
     n_bytes: int
     measures: dict[str, Any]
 
+    @property
+    def n_tasks(self) -> int:
+        """How many tasks should share work that grows with this table."""
+        return tasks_for(self.frame.sparkSession, self.n_bytes)
+
+    def spread(self, *keys: str) -> DataFrame:
+        """The rows partitioned for heavy work. Going by their bytes, Spark would use few tasks."""
+        return self.frame.repartition(self.n_tasks, *keys)
+
     def narrowed(self, pick: Callable[[DataFrame], DataFrame]) -> Staged:
         """Some of the table's rows or columns. The measured size remains an upper bound."""
         return replace(self, frame=pick(self.frame))

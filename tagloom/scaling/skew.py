@@ -79,18 +79,16 @@ def lookup_ends(pairs: DataFrame, table: Staged, key: str, how: str = "inner") -
 
 
 @contextmanager
-def repeated_lookup(
-    rows: DataFrame, on: Sequence[str]
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def repeated_lookup(rows: Staged, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that inner-joins the same rows to one table after another.
 
     The rows are salted and partitioned once, and then stay put while only the tables move.
     """
     on = list(on)
-    hot = hot_keys(rows.groupBy(*on).count())
+    hot = hot_keys(rows.frame.groupBy(*on).count())
     keys = on if hot is None else [*on, "salt"]
-    spread = rows if hot is None else _dealt(rows, hot, on)
-    with cached(spread.repartition(shuffle_partitions(rows.sparkSession), *keys)) as held:
+    salted = rows.frame if hot is None else _dealt(rows.frame, hot, on)
+    with cached(salted.repartition(rows.n_tasks, *keys)) as held:
 
         def join(table: DataFrame) -> DataFrame:
             table = table if hot is None else _copied(table, hot, on)

@@ -18,7 +18,6 @@ from tagloom.functions.words import WordRules
 from tagloom.operators import centres as centre_ops
 from tagloom.operators import naming, tokens
 from tagloom.operators.videos import entries
-from tagloom.scaling.actions import spread
 from tagloom.scaling.ranking import first_per_group, top_per_group
 from tagloom.scaling.scratch import Staged, stage
 from tagloom.sources.keyed_tables import KeyedTables
@@ -52,12 +51,13 @@ class Drift:
 
     def changes(self, batch: Staged, tables: KeyedTables) -> dict[str, DataFrame]:
         """Learn from one batch of copies."""
-        videos = stage(tokens.term_lists(spread(_new_or_retagged(batch, tables), "id"), self.rules))
+        changed = _new_or_retagged(batch, tables).repartition(batch.n_tasks, "id")
+        videos = stage(tokens.term_lists(changed, self.rules))
         with_marker = videos.frame.select(F.array_append("terms", _EVERY_VIDEO).alias("terms"))
         added = tokens.document_frequencies(with_marker)
         frequencies = stage(tables.incremented("frequencies", added), n_videos=F.max("df"))
         n_videos_so_far = frequencies.measures["n_videos"] or 0
-        vectors = stage(tokens.unit_vectors(videos.frame, frequencies, n_videos_so_far)).frame
+        vectors = stage(tokens.unit_vectors(videos, frequencies, n_videos_so_far)).frame
 
         before = self._centres(tables)
         nearest = stage(centre_ops.assign_vectors(vectors, centre_ops.from_rows(before))).frame

@@ -10,7 +10,6 @@ from tagloom.functions.words import WordRules
 from tagloom.operators import tokens
 from tagloom.operators.centres import Centres, assign_stems
 from tagloom.operators.videos import entries
-from tagloom.scaling.actions import spread
 from tagloom.scaling.scratch import Staged, stage
 from tagloom.sources.keyed_tables import KeyedTables
 from tagloom.streaming.runtime import CATCH_UP, Trigger, start_upserts
@@ -28,7 +27,8 @@ def start(
     """Keep, for each video and category, when its copies reached it and with how many stems."""
 
     def changes_for(batch: Staged, tables: KeyedTables) -> dict[str, DataFrame]:
-        copies = spread(batch.frame.groupBy("id", "tags").agg(*_span()), "id", "tags")
+        distinct_lists = batch.frame.groupBy("id", "tags").agg(*_span())
+        copies = distinct_lists.repartition(batch.n_tasks, "id", "tags")
         stems = tokens.stems(copies, rules, ["id", "first_seen", "last_seen"])
         stems = assign_stems(stems.groupBy("id", "stem").agg(*_span()), centres).drop("distance")
         return _merged(stems, batch, tables)
