@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.operators import merging, videos
-from tagloom.scaling.scratch import scratch_scope, stage
+from tagloom.operators import merging
+from tagloom.operators.videos import VIDEO_COLUMNS, dedupe
+from tagloom.scaling.scratch import Staged, scratch_scope, stage
 from tagloom.sources.keyed_tables import KeyedTables, deletions
 
 KEYS = {
@@ -27,9 +28,14 @@ class Catalogue:
         self.spark = spark
         self.tables = KeyedTables(spark, folder, KEYS)
         self._with_tag_totals = with_tag_totals or self.tables.exists("tag_sums")
+        if with_tag_totals and self.tables.exists("videos") and not self.tables.exists("tag_sums"):
+            self.tables.commit(self._tag_sums(added=self.videos()))
 
     def videos(self) -> DataFrame:
-        """The stored videos. ``outcome`` is kept for a row of the first load, else how it came."""
+        """The stored videos, each with its ``outcome`` since the first load.
+
+        That is ``kept`` or ``updated`` for a video of the first load, and ``inserted`` for others.
+        """
         return self.tables.read("videos")
 
     def tag_totals(self) -> DataFrame:
@@ -38,21 +44,15 @@ class Catalogue:
 
     def merge(self, responses: DataFrame, batch_id: int | None = None) -> None:
         """Insert the responses' new videos, and replace those of which they hold a better copy."""
+        incoming = dedupe(responses).select(*VIDEO_COLUMNS)
         with scratch_scope(self.spark):
-            incoming = stage(videos.dedupe(responses).select(*videos.VIDEO_COLUMNS))
             if self.tables.exists("videos"):
-                stored = self.tables.read("videos", matching=incoming.narrowed(_ids))
-                changed = stage(merging.winning_copies(incoming.frame, stored))
-                if changed.n_rows == 0 and self._with_tag_totals == self.tables.exists("tag_sums"):
-                    return
-                winners = changed.frame
-                replaced = winners.dropna(subset="replaced").select("replaced.*")
-                was_loaded = F.col("replaced.outcome") != "inserted"
-                outcome = F.when(was_loaded, "updated").otherwise("inserted")
+                changes = self._merged(stage(incoming))
             else:
-                winners, replaced, outcome = incoming.frame, incoming.frame.limit(0), F.lit("kept")
-            changes = {"videos": winners.select(*videos.VIDEO_COLUMNS, outcome.alias("outcome"))}
-            self.tables.commit({**changes, **self._tag_sums(winners, replaced)}, batch_id)
+                loaded = stage(incoming).frame.withColumn("outcome", F.lit("kept"))
+                changes = {"videos": loaded, **self._tag_sums(added=loaded)}
+            if changes:
+                self.tables.commit(changes, batch_id)
 
     def add_categories(self, categories: DataFrame) -> None:
         """Store those of the distinct ``id, category`` pairs whose video is in the catalogue."""
@@ -64,23 +64,32 @@ class Catalogue:
             reports = stage(removed.select("id", "reported_gone_at"))
             gone = stage(self.tables.read("videos", matching=reports)).frame
             changes = {
-                "videos": deletions(_ids(gone)),
+                "videos": deletions(gone.select("id")),
                 "deleted_videos": reports.frame.join(gone, "id", "left_semi"),
-                **self._tag_sums(gone.limit(0), gone),
+                **self._tag_sums(taken_back=gone),
             }
             if self.tables.exists("video_categories"):
                 memberships = self.tables.read("video_categories", matching=reports)
                 changes["video_categories"] = deletions(memberships)
             self.tables.commit(changes)
 
-    def _tag_sums(self, added: DataFrame, taken_back: DataFrame) -> dict[str, DataFrame]:
+    def _merged(self, incoming: Staged) -> dict[str, DataFrame]:
+        stored = self.tables.read("videos", matching=incoming)
+        winners = stage(merging.winning_copies(incoming.frame, stored))
+        if winners.n_rows == 0:
+            return {}
+        replaced = winners.frame.dropna(subset="replaced").select("replaced.*")
+        was_loaded = F.col("replaced.outcome") != "inserted"
+        outcome = F.when(was_loaded, "updated").otherwise("inserted")
+        return {
+            "videos": winners.frame.select(*VIDEO_COLUMNS, outcome.alias("outcome")),
+            **self._tag_sums(winners.frame, replaced),
+        }
+
+    def _tag_sums(
+        self, added: DataFrame | None = None, taken_back: DataFrame | None = None
+    ) -> dict[str, DataFrame]:
         if not self._with_tag_totals:
             return {}
-        if self.tables.exists("videos") and not self.tables.exists("tag_sums"):
-            added = added.unionByName(self.videos(), allowMissingColumns=True)
         changes = merging.tag_changes(added, taken_back)
         return {"tag_sums": self.tables.incremented("tag_sums", changes)}
-
-
-def _ids(rows: DataFrame) -> DataFrame:
-    return rows.select("id")

@@ -106,7 +106,7 @@ def means(members: DataFrame, codes: Sequence[int], n_fits: int = 1) -> Centres:
     averaged = sums.frame.withColumn("sizes", _of_fit(sizes)).selectExpr(
         "fit", "term", *(f"zeroifnull(c{s} / sizes[{s}]) AS c{s}" for s in slots)
     )
-    return Centres(replace(sums, frame=averaged), lengths, codes)
+    return Centres(replace(sums.select(*averaged.columns), frame=averaged), lengths, codes)
 
 
 def stage_fits(rows: DataFrame, n_fits: int, **measures: Column) -> tuple[Staged, list[Row]]:

@@ -51,8 +51,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     degrees = both_ways(edges).groupBy("node").agg(F.count("*").alias("n_neighbours"), strength)
     # The loop joins on numbers instead of names. Once staged, they are fixed.
     nodes = stage(degrees.withColumn("number", F.monotonically_increasing_id()))
-    numbered = lookup_ends(edges, nodes, "node").selectExpr("number_a a", "number_b b", "weight")
-    links = stage(both_ways(numbered))
+    numbered = lookup_ends(edges, nodes.select("node", "number"), "node")
+    links = stage(both_ways(numbered.selectExpr("number_a AS a", "number_b AS b", "weight")))
 
     even_share = 1 / max(nodes.n_rows, 1)
     received = F.sum(F.col("per_weight") * F.col("weight"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +24,14 @@ def winning_copies(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.where(F.isnull("replaced") | is_better)
 
 
-def tag_changes(added: DataFrame, taken_back: DataFrame) -> DataFrame:
+def tag_changes(added: DataFrame | None, taken_back: DataFrame | None) -> DataFrame:
     """Per tag, how its running sums change when some videos start counting and others stop."""
-    plus, minus = (
+    sides = [
         videos.select(F.lit(sign).alias("sign"), "tags", *MEASURES)
         for sign, videos in ((1, added), (-1, taken_back))
-    )
-    signed = explode_tags(plus.unionByName(minus))
+        if videos is not None
+    ]
+    signed = explode_tags(reduce(DataFrame.unionByName, sides))
     return signed.groupBy("tag").agg(
         F.expr("sum(sign) AS n_videos"),
         F.expr("sum(if(duration IS NULL, 0, sign)) AS n_timed"),

@@ -37,7 +37,7 @@ def nearest_neighbours(
     shaped = stage(_packed(vectors)).frame
     # However many videos share a vector, any n + 1 of them can serve as everyone's neighbours.
     examples = stage(top_per_group(shaped, ["shape"], ["id"], n + 1))
-    distinct = examples.narrowed(lambda rows: rows.where("place = 1").select("shape", "features"))
+    distinct = examples.where("place = 1")
 
     similar = _cosines(_candidates(distinct.frame, threshold, block_size), distinct)
     partners = (
@@ -45,7 +45,7 @@ def nearest_neighbours(
         .selectExpr("stack(2, a, b, b, a) AS (shape, other)", "similarity")
         .unionByName(distinct.frame.selectExpr("shape", "shape AS other", "1D AS similarity"))
     )
-    named = examples.narrowed(lambda rows: rows.selectExpr("shape AS other", "id AS similar_id"))
+    named = examples.select("shape", "id").renamed(shape="other", id="similar_id")
     best_first = [F.desc("similarity"), "similar_id"]
     best = top_per_group(lookup(partners, named, ["other"]), ["shape"], best_first, n + 1)
     shortlists = best.groupBy("shape").agg(
@@ -60,17 +60,19 @@ def nearest_neighbours(
 
 
 def _packed(vectors: DataFrame) -> DataFrame:
-    """One row per vector: its ``shape``, a 128-bit hash, and the ``features`` that others share.
+    """One row per vector: its ``shape``, a 128-bit hash, and lists of ``term, df, weight``.
 
-    Terms become 64-bit hashes, which only ever have to tell the few terms of two vectors apart.
+    The lists leave out terms that no other vector has. Terms become 64-bit hashes, which only ever
+    have to tell the few terms of two vectors apart.
     """
     entry = F.struct(F.xxhash64("term").alias("term"), "df", "weight")
     listed = vectors.groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return listed.selectExpr(
+    shaped = listed.selectExpr(
         "id",
         "unhex(concat(hex(xxhash64(1, entries)), hex(xxhash64(2, entries)))) AS shape",
-        "filter(entries, entry -> entry.df > 1) AS features",
+        "filter(entries, entry -> entry.df > 1) AS shared",
     )
+    return shaped.select("id", "shape", "shared.term", "shared.df", "shared.weight")
 
 
 def _index(distinct: DataFrame, threshold: float) -> DataFrame:
@@ -83,7 +85,7 @@ def _index(distinct: DataFrame, threshold: float) -> DataFrame:
         "OVER (PARTITION BY shape ORDER BY df DESC, term"
         " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     )
-    terms = distinct.select("shape", F.inline("features"))
+    terms = distinct.select("shape", F.inline(F.arrays_zip("term", "df", "weight")))
     summarized = terms.withColumn("bit", F.pmod(F.hash("term"), 64 * len(_MASKS))).selectExpr(
         "shape",
         "term",
@@ -121,8 +123,7 @@ def _candidates(distinct: DataFrame, threshold: float, block_size: int) -> DataF
 
 
 def _cosines(pairs: DataFrame, distinct: Staged) -> DataFrame:
-    lists = distinct.narrowed(lambda rows: rows.select("shape", "features.term", "features.weight"))
-    shared = lookup_ends(pairs, lists, "shape").withColumn(
+    shared = lookup_ends(pairs, distinct.select("shape", "term", "weight"), "shape").withColumn(
         "term", F.explode(F.array_intersect("term_a", "term_b"))
     )
     product = " * ".join(f"weight_{end}[array_position(term_{end}, term) - 1]" for end in "ab")

@@ -26,7 +26,7 @@ from tagloom.streaming import (
     top_tags,
     videos,
 )
-from tagloom.streaming.runtime import replay
+from tagloom.streaming.backfill import replay
 
 
 def stream_clean_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ import atexit
 import functools
 import shutil
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
@@ -34,9 +34,14 @@ class Staged:
 
     frame: DataFrame
     n_rows: int
-    n_bytes: int
+    column_bytes: Mapping[str, int]
     measures: dict[str, Any]
 
+    @property
+    def n_bytes(self) -> int:
+        """Roughly what the table takes in memory."""
+        return sum(self.column_bytes.values())
+
     @property
     def n_tasks(self) -> int:
         """How many tasks should share work that grows with this table."""
@@ -46,13 +51,23 @@ class Staged:
         """The rows partitioned for heavy work. Going by their bytes, Spark would use few tasks."""
         return self.frame.repartition(self.n_tasks, *keys)
 
-    def narrowed(self, pick: Callable[[DataFrame], DataFrame]) -> Staged:
-        """Some of the table's rows or columns. The measured size remains an upper bound."""
-        return replace(self, frame=pick(self.frame))
+    def where(self, condition: str) -> Staged:
+        """Some of the rows. The measured size remains an upper bound."""
+        return replace(self, frame=self.frame.where(condition))
+
+    def distinct(self) -> Staged:
+        """The distinct rows. The measured size remains an upper bound."""
+        return replace(self, frame=self.frame.distinct())
+
+    def select(self, *names: str) -> Staged:
+        """Some of the columns."""
+        sizes = {name: self.column_bytes[name] for name in names}
+        return replace(self, frame=self.frame.select(*names), column_bytes=sizes)
 
     def renamed(self, **new_names: str) -> Staged:
         """The same table with other column names."""
-        return replace(self, frame=self.frame.withColumnsRenamed(new_names))
+        sizes = {new_names.get(name, name): size for name, size in self.column_bytes.items()}
+        return replace(self, frame=self.frame.withColumnsRenamed(new_names), column_bytes=sizes)
 
 
 def stage(frame: DataFrame, read_with: SparkSession | None = None, **measures: Column) -> Staged:
@@ -64,17 +79,18 @@ def stage(frame: DataFrame, read_with: SparkSession | None = None, **measures: C
     spark = read_with or frame.sparkSession
     scope = _open_scope.get()
     path = OwnFolder(spark, scope.path if scope else shared_folder(spark), "table").path
-    row_bytes = " + ".join(_bytes_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
+    sizes = (f"zeroifnull(sum({_bytes_sql(f'`{f.name}`', f.dataType)}))" for f in frame.schema)
     observation = Observation()
     frame.observe(
         observation,
         F.expr("count(*) AS n_rows"),
-        F.expr(f"zeroifnull(sum({row_bytes})) AS n_bytes"),
+        F.expr(f"array({', '.join(sizes)}) AS column_bytes"),
         *(measure.alias(name) for name, measure in measures.items()),
     ).write.parquet(path)
     measured = dict(observation.get)
     written = spark.read.schema(frame.schema).parquet(path)
-    return Staged(written, measured.pop("n_rows"), measured.pop("n_bytes"), measured)
+    column_bytes = dict(zip(frame.columns, measured.pop("column_bytes")))
+    return Staged(written, measured.pop("n_rows"), column_bytes, measured)
 
 
 @contextmanager

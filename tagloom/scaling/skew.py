@@ -129,27 +129,7 @@ def sliced(rows: DataFrame, keys: Sequence[str], position: Column) -> tuple[Data
     if hot is None:
         uncut = F.lit(None).cast("bigint")
         return rows.withColumns({"slice_start": uncut, "slice_end": uncut}), False
-
-    most_slices = 2**_SLICE_BITS
-    fractions = F.expr(f"array({', '.join(f'{n / most_slices}D' for n in range(1, most_slices))})")
-    stride = F.ceil(most_slices / F.col("n_shares"))
-    chosen = F.filter("quantiles", lambda _, index: (index + 1) % stride == 0)
-    # Staged, because a sketch may come out differently when it is computed again.
-    cuts = stage(
-        rows.join(F.broadcast(hot), keys)
-        .groupBy(*keys, "n_shares")
-        .agg(F.percentile_approx(position, fractions).alias("quantiles"))
-        .select(*keys, F.array_distinct(chosen).alias("cuts"))
-    )
-    # A binary search for the number of cuts up to the row.
-    located = rows.join(F.broadcast(cuts.frame), keys, "left").withColumn("n_passed", F.lit(0))
-    passed = F.col("n_passed")
-    for step in (2**bit for bit in reversed(range(_SLICE_BITS))):
-        further = F.when(F.get("cuts", passed + step - 1) <= position, passed + step)
-        located = located.withColumn("n_passed", further.otherwise(passed))
-    bounds = {"slice_start": F.get("cuts", passed - 1), "slice_end": F.get("cuts", passed)}
-    located = located.withColumn("n_passed", once(passed)).withColumns(bounds)
-    return located.drop("cuts", "n_passed"), True
+    return _located(rows, _cuts(rows, hot, keys, position), keys, position), True
 
 
 def numbered(
@@ -178,6 +158,30 @@ def numbered(
     )
 
 
+def _cuts(rows: DataFrame, hot: DataFrame, keys: list[str], position: Column) -> DataFrame:
+    """Per hot key, the ascending positions, its ``cuts``, that part its rows into equal shares."""
+    most_slices = 2**_SLICE_BITS
+    fractions = ", ".join(f"{n / most_slices}D" for n in range(1, most_slices))
+    quantiles = F.percentile_approx(position, F.expr(f"array({fractions})"))
+    stride = F.ceil(most_slices / F.col("n_shares"))
+    chosen = F.array_distinct(F.filter("quantiles", lambda _, index: (index + 1) % stride == 0))
+    sketched = rows.join(F.broadcast(hot), keys).groupBy(*keys, "n_shares")
+    cuts = sketched.agg(quantiles.alias("quantiles")).select(*keys, chosen.alias("cuts"))
+    # Staged, because a sketch may come out differently when it is computed again.
+    return stage(cuts).frame
+
+
+def _located(rows: DataFrame, cuts: DataFrame, keys: list[str], position: Column) -> DataFrame:
+    """Add the cuts on either side of each row, found by binary search."""
+    located = rows.join(F.broadcast(cuts), keys, "left").withColumn("n_passed", F.lit(0))
+    passed = F.col("n_passed")
+    for step in (2**bit for bit in reversed(range(_SLICE_BITS))):
+        further = F.when(F.get("cuts", passed + step - 1) <= position, passed + step)
+        located = located.withColumn("n_passed", further.otherwise(passed))
+    bounds = {"slice_start": F.get("cuts", passed - 1), "slice_end": F.get("cuts", passed)}
+    return located.withColumn("n_passed", once(passed)).withColumns(bounds).drop("cuts", "n_passed")
+
+
 def _dealt(rows: DataFrame, hot: DataFrame, on: list[str]) -> DataFrame:
     # The salt is a hash of the row and not a random number, so a retried task deals out the same.
     salt = F.pmod(F.xxhash64(*rows.columns), F.col("n_shares"))

@@ -6,21 +6,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# These only tune speed and memory. No result depends on them, so any session will do.
-RECOMMENDED_SETTINGS = {
+# Nothing here changes a result, so the library also works in any other session.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and streams run the same stages again and again. Let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+# These give way to what the cluster or spark-submit sets.
+DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Tag lists are few bytes but much work, so small shuffles should still use every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Loops and streams run the same stages again and again. Let them share their compiled code.
-    "spark.sql.codegen.cache.maxEntries": "4000",
-    "spark.sql.codegen.useIdInClassName": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -31,4 +32,8 @@ def build_session(
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

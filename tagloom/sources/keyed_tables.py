@@ -1,8 +1,8 @@
 """Parquet tables that take upserts and deletes by key.
 
-A batch writes only the rows that it changes, as a new ``version=N`` folder of each table, so its
-cost follows the batch and not the history. One marker file then makes the batch visible in all
-tables at once. A job that stops before that leaves the earlier tables as they were.
+A batch writes only the rows that it changes, as a new ``version=N`` folder of each table. One
+marker file then makes the batch visible in all tables at once. A job that stops before that leaves
+the earlier tables as they were.
 """
 
 from __future__ import annotations
@@ -79,11 +79,11 @@ class KeyedTables:
         rows = self._all_versions(name)
         if matching is not None:
             shared = [key for key in self._keys[name] if key in matching.frame.columns]
+            wanted = matching.select(*shared)
             if len(shared) == len(self._keys[name]):
-                rows = rows.join(broadcast_if_small(matching).select(*shared), shared, "left_semi")
+                rows = rows.join(broadcast_if_small(wanted), shared, "left_semi")
             else:
-                wanted = matching.narrowed(lambda keys: keys.select(*shared).distinct())
-                rows = lookup(rows, wanted, shared, "left_semi", uses=rows)
+                rows = lookup(rows, wanted.distinct(), shared, "left_semi", uses=rows)
         if len(self._versions(name)) > 1:
             rows = self._newest(name, rows)
         return rows.where("deleted IS NULL").drop("deleted", "version")
@@ -92,8 +92,9 @@ class KeyedTables:
         """Changes that add the increments, one row per key, to a table of sums."""
         if not self.exists(name):
             return increments
-        staged, keys = stage(increments), self._keys[name]
-        sums = (F.expr(f"sum({c}) AS {c}") for c in increments.columns if c not in keys)
+        keys = self._keys[name]
+        staged = stage(increments)
+        sums = (F.sum(column).alias(column) for column in increments.columns if column not in keys)
         return staged.frame.unionByName(self.read(name, staged)).groupBy(*keys).agg(*sums)
 
     def commit(self, changes: Mapping[str, DataFrame], batch_id: int | None = None) -> None:

@@ -50,7 +50,7 @@ def _changes(batch: Staged, tables: KeyedTables) -> dict[str, DataFrame]:
     new = stage(batch.frame.distinct(), first=F.min("at"), last=F.max("at"))
     known = new.frame
     if tables.exists("events"):
-        earlier = tables.read("events", matching=new.narrowed(lambda rows: rows.select(*_HIT)))
+        earlier = tables.read("events", matching=new.select(*_HIT))
         within_reach = F.col("at").between(
             new.measures["first"] - MAX_WAIT_MICROS, new.measures["last"] + MAX_WAIT_MICROS
         )

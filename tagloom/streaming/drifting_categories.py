@@ -140,7 +140,7 @@ def _new_or_retagged(copies: Staged, tables: KeyedTables) -> DataFrame:
     )
     if not tables.exists("videos"):
         return videos
-    known = tables.read("videos", copies.narrowed(lambda rows: rows.select("id").distinct()))
+    known = tables.read("videos", matching=copies.select("id").distinct())
     nothing_new = "new.tags_hash = known.tags_hash OR new.fetched_at <= known.fetched_at"
     return videos.alias("new").join(
         known.alias("known"), F.expr(f"new.id = known.id AND ({nothing_new})"), "left_anti"

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tagloom.functions.ranges import ranges_between
-from tagloom.scaling.actions import concurrently, shuffle_partitions, tasks_for
 from tagloom.scaling.scratch import Staged, scratch_scope, stage
-from tagloom.sources.datasets import append_table
 from tagloom.sources.keyed_tables import KeyedTables
 
 # Arguments of ``DataStreamWriter.trigger``. The default works off what has arrived, then stops.
@@ -22,15 +18,12 @@ Trigger = Mapping[str, Any]
 CATCH_UP: Trigger = {"availableNow": True}
 
 MAX_BYTES_PER_BATCH = 64 * 1024**3
-REPLAY_WAVES = 3
-
-_STATE_BYTES_PER_ROW = 500
 
 
 def arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that appear in a folder, oldest first."""
+    """A stream of the Parquet files that appear at any depth below a folder, oldest first."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    return reader.parquet(inbox)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -71,40 +64,3 @@ def start_upserts(
                 tables.commit(changes_for(staged, tables), batch_id)
 
     return start_batches(stream, folder, handle, trigger)
-
-
-def replay(
-    start: Callable[..., StreamingQuery],
-    folder: str,
-    *landed: DataFrame,
-    n_waves: int = REPLAY_WAVES,
-) -> None:
-    """Backfill a streaming job from landed tables, in the order of their ``landed_at``.
-
-    The rows arrive in waves that cover equal spans of time. For each wave the job is started from
-    its checkpoint, as ``start(*streams, folder)``, and runs until it has caught up.
-    """
-    inboxes = {f"{folder}/inbox/{number}": table for number, table in enumerate(landed)}
-    arrived = F.unix_micros("landed_at")
-    extent = landed[0].agg(F.zeroifnull(F.min(arrived)), F.zeroifnull(F.max(arrived)), F.count("*"))
-    first, last, n_rows = extent.first()
-    spark = _sized_for(landed[0].sparkSession, n_rows)
-    cuts = [first + (last - first) * wave // n_waves for wave in range(1, n_waves)]
-    instants = [F.timestamp_micros(F.lit(cut)) for cut in cuts]
-    for in_wave in ranges_between(F.col("landed_at"), instants):
-        waves = {inbox: rows.where(in_wave) for inbox, rows in inboxes.items()}
-        concurrently(spark, [partial(append_table, wave, inbox) for inbox, wave in waves.items()])
-        streams = [arrivals(spark, inbox, rows.schema) for inbox, rows in inboxes.items()]
-        start(*streams, folder).awaitTermination()
-
-
-def _sized_for(spark: SparkSession, n_rows: int) -> SparkSession:
-    """The session, or a copy with fewer partitions: Spark never merges those that hold state."""
-    n_partitions = tasks_for(spark, n_rows * _STATE_BYTES_PER_ROW)
-    if n_partitions == shuffle_partitions(spark):
-        return spark
-    sized = spark.newSession()
-    for name, value in spark.conf.getAll.items() - sized.conf.getAll.items():
-        sized.conf.set(name, value)
-    sized.conf.set("spark.sql.shuffle.partitions", n_partitions)
-    return sized

@@ -1,11 +1,14 @@
 """Fitted clusters obey k-means, and the measures of clusters agree with brute force."""
 
+import inspect
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from tagloom.functions.words import WordRules
-from tagloom.operators import centres, clustering, kmeans, naming
+from tagloom.operators import centres, clustering, kmeans, naming, tokens
 from tagloom.operators.kmeans import KMeansOptions
 from tagloom.plans import clusters, inputs
 from tagloom.sources.tables import load_word_rules
@@ -14,6 +17,7 @@ from tests.brute_force import assert_settled, names_for, squared_distances, stat
 from tests.building import frame, responses_for, tuples, write_tables
 
 ASSIGNMENT = "id string, stem string, word string, category_code int"
+VIDEOS = "id string, tags array<string>"
 POINTS = "id string, term string, weight double, is_first boolean, copies int"
 
 
@@ -27,9 +31,38 @@ def presets_and_points(data_dir):
     return presets.align(tfidf_matrix(data_dir), axis=1, fill_value=0.0)
 
 
-def test_stem_categories(spark, small_dir, out):
-    rows = clusters.categorize_videos(spark, small_dir, out).toPandas()
-    expected = stated(small_dir, "video_stems")
+@pytest.fixture(scope="module")
+def fits(spark, large_spark, small_dir, odd_dir, tmp_path_factory):
+    """The slow plans, run side by side. Gives a plan's rows, its input and its output folder."""
+    folders = {"supplied": small_dir, "odd": odd_dir}
+    cases = [
+        (spark, clusters.cluster_whole_videos, "supplied"),
+        (spark, clusters.cluster_whole_videos, "odd"),
+        (large_spark, clusters.cluster_tags, "odd"),
+        (spark, clusters.refine_centres, "odd"),
+        (spark, clusters.categorize_videos, "supplied"),
+        (large_spark, clusters.categorize_videos, "odd"),
+        (large_spark, clusters.cluster_silhouette, "odd"),
+        (spark, clusters.elbow_costs, "supplied"),
+        (spark, clusters.elbow_costs, "odd"),
+        (spark, clusters.kmeans_clusters, "odd"),
+    ]
+    root = tmp_path_factory.mktemp("fits")
+
+    def compute(session, plan, tables):
+        out = str(root / tables / plan.__name__)
+        stored_in = {"out": out} if "out" in inspect.signature(plan).parameters else {}
+        return plan(session, folders[tables], **stored_in).toPandas(), folders[tables], out
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        running = {case[1:]: pool.submit(compute, *case) for case in cases}
+        yield lambda plan, tables="odd": running[plan, tables].result()
+
+
+@pytest.mark.parametrize("tables", ["supplied", "odd"])
+def test_stem_categories(spark, fits, tables):
+    rows, data_dir, out = fits(clusters.categorize_videos, tables)
+    expected = stated(data_dir, "video_stems")
     assert sorted(rows[expected.columns].values.tolist()) == sorted(expected.values.tolist())
     assert_settled(one_hot(rows.stem), rows.category_code, k=4)
     names = names_for(rows)
@@ -46,24 +79,26 @@ def test_stem_categories(spark, small_dir, out):
 
 @pytest.mark.parametrize("tags, n_codes", [(["r c"], 1), (["web r"], 2), (["web data ml r c"], 4)])
 def test_as_many_codes_as_different_vectors(spark, tags, n_codes):
-    videos = frame(spark, [("v", tags)], "id string, tags array<string>")
+    videos = frame(spark, [("v", tags)], VIDEOS)
     members = clustering.categorize_stems(videos, WordRules(), KMeansOptions()).members.collect()
     assert len({row.category_code for row in members}) == n_codes
     assert len({row.category_code for row in members if len(row.stem) == 1}) == 1
 
 
-def test_fitted_centres_are_the_means_of_their_stems(spark, small_dir):
-    fitted = clusters.kmeans_clusters(spark, small_dir, KMeansOptions(k=3)).toPandas()
-    stems = stated(small_dir, "video_stems").stem
+def test_fitted_centres_are_the_means_of_their_stems(fits):
+    fitted, data_dir, _ = fits(clusters.kmeans_clusters)
+    stems = stated(data_dir, "video_stems").stem
     codes = stems.map(fitted.set_index("term").category_code).fillna(0).astype(int)
-    assert_settled(one_hot(stems), codes, k=3)
+    assert_settled(one_hot(stems), codes, k=4)
     shares = fitted.term.map(stems.value_counts()) / fitted.category_code.map(codes.value_counts())
     assert fitted.weight.values == pytest.approx(shares.values)
 
 
-def test_elbow_costs_fall_within_their_bounds(spark, small_dir):
-    ks, sizes, costs = zip(*clusters.elbow_costs(spark, small_dir).collect())
-    stems = stated(small_dir, "video_stems").stem
+@pytest.mark.parametrize("tables", ["supplied", "odd"])
+def test_elbow_costs_fall_within_their_bounds(fits, tables):
+    rows, data_dir, _ = fits(clusters.elbow_costs, tables)
+    ks, sizes, costs = zip(*rows.itertuples(index=False))
+    stems = stated(data_dir, "video_stems").stem
     counts = stems[stems.str.len() > 1].value_counts().values
     assert ks == tuple(range(1, 11)) and set(sizes) == {len(stems)}
     assert costs[0] == pytest.approx(counts.sum() - (counts**2).sum() / len(stems))
@@ -71,24 +106,31 @@ def test_elbow_costs_fall_within_their_bounds(spark, small_dir):
     assert all(cost >= counts[k:].sum() for k, cost in zip(ks, costs))
 
 
-def test_whole_video_categories(spark, small_dir, out):
-    found = clusters.cluster_whole_videos(spark, small_dir, out).toPandas().set_index("id")
-    points = tfidf_matrix(small_dir)
+@pytest.mark.parametrize("tables", ["supplied", "odd"])
+def test_whole_video_categories(fits, tables):
+    rows, data_dir, _ = fits(clusters.cluster_whole_videos, tables)
+    found, points = rows.set_index("id"), tfidf_matrix(data_dir)
     assert sorted(found.index) == sorted(points.index)
     own = assert_settled(points.loc[found.index], found.category_code, k=4)
     assert found.distance.values == pytest.approx(own, abs=1e-9)
     assert own.sum() <= 0.97 * squared_distances(points, [points.mean()]).sum()
-    rows = stated(small_dir, "video_stems").join(found, on="id", how="inner")
-    assert set(zip(found.category_code, found.category)) == set(names_for(rows).items())
+    stems = stated(data_dir, "video_stems").join(found, on="id", how="inner")
+    assert set(zip(found.category_code, found.category)) == set(names_for(stems).items())
+
 
+def test_the_same_seed_gives_the_same_clusters_in_any_layout(spark, fits, small_dir):
     reshuffled = inputs.videos(spark, small_dir).repartition(3)
     rules = load_word_rules(spark, small_dir)
-    again = clustering.categorize_whole(reshuffled, rules, KMeansOptions())
-    assert dict(again.members.select("id", "category_code").collect()) == dict(found.category_code)
+    again = clustering.categorize_whole(reshuffled, rules, KMeansOptions()).members
+    first, _, _ = fits(clusters.cluster_whole_videos, "supplied")
+    assert set(again.select("id", "category_code").collect()) == set(
+        zip(first.id, first.category_code)
+    )
 
 
-def test_tag_clusters(large_spark, odd_dir):
-    found = clusters.cluster_tags(large_spark, odd_dir).toPandas().set_index("tag")
+def test_tag_clusters(fits):
+    rows, odd_dir, _ = fits(clusters.cluster_tags)
+    found = rows.set_index("tag")
     sizes = stated(odd_dir, "tag_totals").set_index("tag").n_videos
     terms = stated(odd_dir, "tag_terms").loc[lambda rows: rows.tag.isin(sizes.index)]
     tf = pd.crosstab(terms.tag, terms.term)
@@ -99,6 +141,15 @@ def test_tag_clusters(large_spark, odd_dir):
     assert found.distance.values == pytest.approx(own, abs=1e-9)
 
 
+@pytest.mark.parametrize("tag_lists", [[["web"]], [["web"], ["Web", "webs"], ["data"], None]])
+def test_fewer_different_vectors_than_clusters(spark, tag_lists):
+    videos = frame(spark, [(str(tags), tags) for tags in tag_lists], VIDEOS)
+    vectors = tokens.tfidf(videos, WordRules())
+    members = kmeans.cluster_vectors(vectors, KMeansOptions(n_starts=1)).members.collect()
+    assert len({row.slot for row in members}) == max(len(tag_lists) - 1, 1)
+    assert [row.distance for row in members] == pytest.approx([0] * len(tag_lists))
+
+
 def test_an_empty_cluster_restarts_and_equal_points_follow(spark):
     rows = [(f"{term}{copy}", term, 1.0, True, 1) for term in "abc" for copy in range(2)]
     points = frame(spark, rows, POINTS)
@@ -109,15 +160,15 @@ def test_an_empty_cluster_restarts_and_equal_points_follow(spark):
     assert fits.costs == [0]
 
 
-def test_refined_centres_agree_with_brute_force(spark, odd_dir, out):
+def test_refined_centres_agree_with_brute_force(fits):
+    rows, odd_dir, out = fits(clusters.refine_centres)
     current, points = presets_and_points(odd_dir)
     first_codes, _ = brute_force.nearest(points, current)
     for _ in range(10):
         current.update(points.groupby(brute_force.nearest(points, current)[0]).mean())
     codes, distances = brute_force.nearest(points, current)
 
-    found = clusters.refine_centres(spark, odd_dir, out).toPandas()
-    found = found.set_index("id").loc[points.index]
+    found = rows.set_index("id").loc[points.index]
     assert (list(found.first_code), list(found.category_code)) == (list(first_codes), list(codes))
     assert found.distance.values == pytest.approx(distances, abs=1e-9)
     stored = pd.read_parquet(f"{out}/centres").set_index(["category_code", "term"]).weight
@@ -125,11 +176,12 @@ def test_refined_centres_agree_with_brute_force(spark, odd_dir, out):
     assert stored[11, "nowhere"] == 9
 
 
-def test_silhouettes_agree_with_all_pairs(large_spark, odd_dir):
+def test_silhouettes_agree_with_all_pairs(fits):
+    rows, odd_dir, _ = fits(clusters.cluster_silhouette)
     presets, points = presets_and_points(odd_dir)
     codes, _ = brute_force.nearest(points, presets)
     between = squared_distances(points, points)
-    found = clusters.cluster_silhouette(large_spark, odd_dir).collect()
+    found = list(rows.itertuples(index=False))
     assert {row.category_code for row in found} == set(codes)
     for row in found:
         own = codes == row.category_code

@@ -130,25 +130,25 @@ def test_tag_totals_follow_replacements_and_deletions(spark, out):
     assert (deleted.id, deleted.reported_gone_at.timestamp()) == ("b", at(1).timestamp())
 
 
-def test_the_workflow_goes_on_from_the_stage_that_stopped(spark, small_dir, out, monkeypatch):
+def test_the_workflow_goes_on_from_the_stage_that_stopped(spark, odd_dir, out, monkeypatch):
     workflow = Workflow(spark, out)
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(lake, "categorize", stop)
-        run_all_stages(spark, small_dir, out)
+        run_all_stages(spark, odd_dir, out)
     assert workflow.finished() == ["raw"]
     with pytest.raises(InputNotReady):
         workflow.publish()
 
     landed = files_in(workflow.raw)
-    found = run_all_stages(spark, small_dir, out).toArrow()
+    found = run_all_stages(spark, odd_dir, out).toArrow()
     assert files_in(workflow.raw) == landed
     assert {path.name for path in Path(workflow.reports).iterdir()} == set(reporting.ALL_REPORTS)
 
-    connection = connect(small_dir)
+    connection = connect(odd_dir)
     connection.execute(f"CREATE TABLE landed AS {sql.statement('land_raw_data')}")
     connection.execute(
         "CREATE OR REPLACE VIEW video_responses AS"
-        f" FROM '{small_dir}/video_responses.parquet' SEMI JOIN landed USING (response_id)"
+        f" FROM '{odd_dir}/video_responses.parquet' SEMI JOIN landed USING (response_id)"
     )
     per_tag = """-- uses: stream_tag_metrics, export_report
         SELECT *, ARRAY(SELECT metric FROM export_report r

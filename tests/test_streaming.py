@@ -10,7 +10,7 @@ from tagloom.functions.counters import COUNTERS
 from tagloom.functions.words import WordRules
 from tagloom.jobs.catalogue import Catalogue
 from tagloom.jobs.cleaning import ChunkedDataset
-from tagloom.plans import inputs, sql
+from tagloom.plans import inputs, sql, streams
 from tagloom.scaling.actions import concurrently
 from tagloom.sources import datasets
 from tagloom.sources.tables import load, load_word_rules
@@ -22,7 +22,8 @@ from tagloom.streaming import (
     top_tags,
     videos,
 )
-from tagloom.streaming.runtime import arrivals, replay
+from tagloom.streaming.backfill import replay
+from tagloom.streaming.runtime import arrivals
 from tests.building import at, frame, page, response, table, tuples, video
 from tests.comparing import assert_same_rows, connect
 
@@ -82,6 +83,13 @@ def test_a_batch_that_was_stored_just_before_a_crash_counts_once(spark, odd_dir,
         assert_same_rows(rows, connect(odd_dir), sql.statement(name))
 
 
+def test_a_backfill_that_runs_again_adds_nothing(spark, odd_dir, out):
+    for _ in range(2):
+        rows = streams.stream_clean_files(spark, odd_dir, out)
+    assert_same_rows(rows.toArrow(), connect(odd_dir), sql.statement("stream_clean_files"))
+    assert ChunkedDataset(spark, out).n_chunks == 3
+
+
 def test_too_late_responses_are_set_aside_and_a_later_repeat_counts_once(spark, out):
     rows = [
         response(1, video("a"), landed_at=at(hours=48)),
