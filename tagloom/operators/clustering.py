@@ -60,10 +60,11 @@ def categorize_whole(videos: DataFrame, rules: WordRules, options: KMeansOptions
 
 def cluster_tags(videos: DataFrame, rules: WordRules, options: KMeansOptions) -> DataFrame:
     """Cluster the distinct tags by their wording, each tag being one document."""
-    tags = stage(tag_totals(videos.select("tags")))
-    vectors = tokens.tfidf(tags.spread("tag").selectExpr("tag AS id", "array(tag) AS tags"), rules)
+    # An id is repeated for every term, so a long tag would make a poor one.
+    tags = stage(tag_totals(videos.select("tags")).withColumn("id", F.md5("tag")))
+    vectors = tokens.tfidf(tags.spread("id").selectExpr("id", "array(tag) AS tags"), rules)
     members, _ = kmeans.cluster_vectors(vectors, options).best()
-    return tags.frame.join(members.withColumnRenamed("id", "tag"), "tag")
+    return tags.frame.join(members, "id").drop("id")
 
 
 def fit_stems(rows: DataFrame, ks: Sequence[int], options: KMeansOptions) -> kmeans.Fits:

@@ -1,7 +1,7 @@
 """How many groups each two members share: tags on videos, keywords over the videos they find.
 
-Pairs are formed only within blocks of bounded size and are summed up before the shuffle. A group
-too large for one block is tiled, and its tiles go to different tasks.
+Pairs are formed only within blocks of bounded size, once for all equal blocks, and are summed up
+before the shuffle. A group too large for one block is tiled, and its tiles go to different tasks.
 """
 
 from __future__ import annotations
@@ -16,28 +16,29 @@ from tagloom.scaling.skew import lookup, lookup_ends
 BLOCK_SIZE = 256
 
 
-def shared_groups(memberships: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def shared_groups(memberships: Staged, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``a, b, n_shared`` with ``a < b``, from distinct ``group, member`` rows.
 
     Every pair that is formed is part of the result.
     """
-    sizes = memberships.groupBy("group").count().where(F.col("count") > block_size)
-    large = stage(sizes)
+    members = F.collect_list("member").alias("members")
+    large = stage(memberships.frame.groupBy("group").count().where(F.col("count") > block_size))
     if large.n_rows == 0:
-        lists = memberships.groupBy("group").agg(F.collect_list("member").alias("members"))
-        return _counted(pairs_within(lists))
+        lists = memberships.frame.groupBy("group").agg(members)
+        return _summed(_pairs_in_blocks(lists, memberships.n_tasks))
 
     n_blocks = F.coalesce(F.ceil(F.col("count") / block_size), F.lit(1))
     block = F.pmod(F.xxhash64("member"), n_blocks)
     blocks = stage(
-        lookup(memberships, large, ["group"], "left", uses="count")
+        lookup(memberships.frame, large, ["group"], "left", uses="count")
         .groupBy("group", n_blocks.alias("n_blocks"), block.alias("block"))
-        .agg(F.collect_list("member").alias("members"))
-    ).frame
-    return _counted(pairs_within(blocks).select("a", "b").unionByName(_pairs_across(blocks)))
+        .agg(members)
+    )
+    inside = _pairs_in_blocks(blocks.frame, blocks.n_tasks)
+    return _summed(inside.unionByName(_pairs_across_blocks(blocks.frame)))
 
 
-def repeated_pairs(lists: DataFrame, longest: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def repeated_pairs(lists: Staged, longest: int, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``a, b, n_shared`` with ``a < b``, for members that share at least two lists.
 
     ``lists`` has a ``group`` and its distinct ``members``, at most ``longest`` of them. A long
@@ -45,20 +46,15 @@ def repeated_pairs(lists: DataFrame, longest: int, block_size: int = BLOCK_SIZE)
     needs a short list to reach two, so it is found there and then looked up in the long one.
     """
     is_long = F.array_size("members") > block_size
-    counts = _counted(pairs_within(lists.where(~is_long)))
+    counts = _summed(_pairs_in_blocks(lists.frame.where(~is_long), lists.n_tasks))
     if longest > block_size:
-        listed = lists.where(is_long).select("group", F.explode("members").alias("member"))
+        listed = lists.frame.where(is_long).select("group", F.explode("members").alias("member"))
         homes = listed.groupBy("member").agg(
             F.count("*").alias("n_lists"), F.min("group").alias("home")
         )
-        listed = stage(lookup(listed, homes, ["member"], uses="n_lists")).frame
-        recurring = listed.where("n_lists > 1").select("group", "member")
-        counts = (
-            _plus_only_long_list(counts, listed)
-            .unionByName(shared_groups(recurring, block_size))
-            .groupBy("a", "b")
-            .agg(F.sum("n_shared").alias("n_shared"))
-        )
+        listed = stage(lookup(listed, homes, ["member"], uses="n_lists"))
+        recurring = shared_groups(listed.where("n_lists > 1").select("group", "member"), block_size)
+        counts = _summed(_plus_only_long_list(counts, listed).unionByName(recurring))
     return counts.where("n_shared >= 2")
 
 
@@ -68,17 +64,16 @@ def with_jaccard(pairs: DataFrame, sizes: Staged) -> DataFrame:
     return sized.withColumn("jaccard", F.expr("n_shared / (n_a + n_b - n_shared)"))
 
 
-def pairs_within(blocks: DataFrame) -> DataFrame:
-    """Replace each row's list of distinct ``members`` by its pairs ``a < b``."""
-    ordered = blocks.withColumn("members", F.sort_array("members"))
-    seconds = ordered.select("*", F.posexplode_outer("members").alias("position", "b"))
+def explode_pairs(blocks: DataFrame) -> DataFrame:
+    """Replace each row's sorted list of distinct ``members`` by its pairs ``a < b``."""
+    seconds = blocks.select("*", F.posexplode_outer("members").alias("position", "b"))
     firsts = F.explode(F.slice("members", 1, F.col("position")))
     return seconds.withColumn("a", firsts).drop("members", "position")
 
 
-def _plus_only_long_list(counts: DataFrame, listed: DataFrame) -> DataFrame:
+def _plus_only_long_list(counts: DataFrame, listed: Staged) -> DataFrame:
     """Add 1 where one member is on a single long list and the other is on that list too."""
-    lone = stage(listed.where("n_lists = 1").select("member", "home"))
+    lone = listed.where("n_lists = 1").select("member", "home")
     probes = lookup_ends(counts, lone, "member", "left").selectExpr(
         "a",
         "b",
@@ -86,27 +81,37 @@ def _plus_only_long_list(counts: DataFrame, listed: DataFrame) -> DataFrame:
         "coalesce(home_a, home_b) AS group",
         "if(home_a IS NULL, a, b) AS member",
     )
-    found = lookup(probes, listed.drop("home"), ["group", "member"], "left")
+    found = lookup(probes, listed, ["group", "member"], "left")
     return found.selectExpr("a", "b", "n_shared + if(n_lists IS NULL, 0, 1) AS n_shared")
 
 
-def _pairs_across(blocks: DataFrame) -> DataFrame:
-    tile = ["group", "row", "column"]
+def _pairs_in_blocks(blocks: DataFrame, n_tasks: int) -> DataFrame:
+    distinct = _merged(blocks.select(F.sort_array("members").alias("members")), n_tasks)
+    return explode_pairs(distinct)
+
+
+def _pairs_across_blocks(blocks: DataFrame) -> DataFrame:
+    blocks = blocks.withColumn("members", F.sort_array("members"))
     rows = blocks.where("block > 0").selectExpr(
         "group", "block AS row", "explode(sequence(0, block - 1)) AS column", "members AS these"
     )
     columns = blocks.where("block < n_blocks - 1").selectExpr(
         "group", "explode(sequence(block + 1, n_blocks - 1)) AS row", "block AS column", "members"
     )
-    # A tile is few bytes but much work. A fixed number of tasks keeps Spark from merging them.
-    n_tasks = shuffle_partitions(blocks.sparkSession)
-    tiles = rows.repartition(n_tasks, *tile).join(columns.repartition(n_tasks, *tile), tile)
+    tiles = rows.join(columns, ["group", "row", "column"]).select("these", "members")
     return (
-        tiles.select(F.explode("these").alias("this"), "members")
-        .select("this", F.explode("members").alias("that"))
-        .select(F.least("this", "that").alias("a"), F.greatest("this", "that").alias("b"))
+        _merged(tiles, shuffle_partitions(blocks.sparkSession))
+        .selectExpr("explode(these) AS this", "members", "n_shared")
+        .selectExpr("this", "explode(members) AS that", "n_shared")
+        .selectExpr("least(this, that) AS a", "greatest(this, that) AS b", "n_shared")
     )
 
 
-def _counted(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("n_shared"))
+def _merged(blocks: DataFrame, n_tasks: int) -> DataFrame:
+    """Equal rows as one with their number, ``n_shared``, dealt out evenly for the work ahead."""
+    distinct = blocks.groupBy(*blocks.columns).agg(F.count("*").alias("n_shared"))
+    return distinct.repartition(n_tasks, F.xxhash64(*blocks.columns))
+
+
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("a", "b").agg(F.sum("n_shared").alias("n_shared"))

@@ -91,8 +91,8 @@ def keyword_overlap(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Every two keywords whose searches share a video, with the size of the overlap."""
     listed = hits(pages).select("run_id", "video_id").dropna().distinct()
     found = lookup(listed, runs.select("run_id", "keyword"), ["run_id"])
-    found = stage(found.selectExpr("video_id AS group", "keyword AS member").distinct()).frame
-    sizes = stage(found.groupBy("member").count())
+    found = stage(found.selectExpr("video_id AS group", "keyword AS member").distinct())
+    sizes = stage(found.frame.groupBy("member").count())
     overlaps = pairs.with_jaccard(pairs.shared_groups(found), sizes)
     return overlaps.selectExpr(
         "a AS keyword_a", "b AS keyword_b", "n_a", "n_b", "n_shared", "jaccard"

@@ -34,7 +34,7 @@ class TagNetwork:
 
     def links(self) -> DataFrame:
         """``a, b, n_shared`` with ``a < b``."""
-        return pairs.repeated_pairs(self.lists.frame, self.longest_list)
+        return pairs.repeated_pairs(self.lists, self.longest_list)
 
     def measured_links(self) -> DataFrame:
         """The links with both tags' videos, ``n_a`` and ``n_b``, and their ``jaccard``."""
@@ -84,8 +84,9 @@ class TagNetwork:
         """The sets of 2 to ``max_size`` tags that enough videos carry, with exact counts.
 
         Sets grow one tag at a time, and only by tags that were themselves frequent after the same
-        ``prefix``. MLlib's FP-growth has no size limit, and would list every subset of a long tag
-        list that a few videos share.
+        ``prefix``. That bounds the lists that are expanded: no more than 1 / ``min_support`` tags
+        can be frequent for each tag on the average video. MLlib's FP-growth has no size limit, and
+        would list every subset of a long tag list that a few videos share.
         """
         threshold = max(min_videos, math.ceil(min_support * self.n_videos))
         uses = self.lists.frame.selectExpr(
@@ -99,7 +100,7 @@ class TagNetwork:
         for size in range(2, max_size + 1):
             lists = _lists_by_prefix(uses, frequent)
             lists = stage(lists).frame if size < max_size else lists
-            uses = pairs.pairs_within(lists).selectExpr(
+            uses = pairs.explode_pairs(lists).selectExpr(
                 "group", "copies", "array_append(prefix, a) AS prefix", "b AS tag"
             )
             frequent = _frequent(uses, threshold)

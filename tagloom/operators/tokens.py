@@ -13,16 +13,16 @@ from pyspark.sql import functions as F
 from tagloom.functions.stemming import porter_stem
 from tagloom.functions.tags import distinct_tags
 from tagloom.functions.words import WordRules, split_tag
-from tagloom.operators.videos import explode_tags
 from tagloom.scaling.scratch import Staged, stage
 from tagloom.scaling.skew import lookup
 
 
 def tag_pieces(videos: DataFrame) -> DataFrame:
-    """``id, tag, piece_no, piece``: each distinct tag split at spaces, before any cleaning."""
-    pieces = F.posexplode(split_tag(F.col("tag"))).alias("position", "piece")
-    split = explode_tags(videos).select("id", "tag", pieces)
-    return split.selectExpr("id", "tag", "position + 1 AS piece_no", "piece")
+    """``id, tag_no, piece_no, piece``: the sorted distinct tags split at spaces, uncleaned."""
+    tags = F.posexplode(F.sort_array(distinct_tags(F.col("tags")))).alias("tag_at", "tag")
+    pieces = F.posexplode(split_tag(F.col("tag"))).alias("piece_at", "piece")
+    split = videos.select("id", tags).select("id", "tag_at", pieces)
+    return split.selectExpr("id", "tag_at + 1 AS tag_no", "piece_at + 1 AS piece_no", "piece")
 
 
 def word_uses(videos: DataFrame, rules: WordRules) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tagloom.operators import graphs, page_chains, pairs
 from tagloom.operators.quantiles import exact_medians
 from tagloom.scaling import skew
+from tagloom.scaling.scratch import stage
 from tagloom.sources.tables import load
 from tests.building import frame, page, run, table, tuples
 
@@ -74,9 +75,10 @@ def test_long_lists_count_in_full(large_spark):
     rng = random.Random(0)
     members = [f"m{n:02}" for n in range(60)]
     lists = [rng.sample(members, size) for size in [*[1, 3, 5] * 40, 20, 25, 30]]
+    lists += [members[:8], members[7::-1]]
     counts = Counter(pair for listed in lists for pair in combinations(sorted(listed), 2))
     rows = frame(large_spark, enumerate(lists), "group int, members array<string>")
-    found = pairs.repeated_pairs(rows, longest=30, block_size=5)
+    found = pairs.repeated_pairs(stage(rows), longest=30, block_size=5)
     assert tuples(found) == sorted((*pair, n) for pair, n in counts.items() if n >= 2)
 
 
