@@ -158,10 +158,10 @@ def mllib_clusters(
 
 def _hashed(points: DataFrame) -> DataFrame:
     index = F.pmod(F.hash("term"), F.lit(HASHED_DIMENSIONS)).alias("index")
-    cells = points.groupBy("id", index).sum("weight")
-    listed = cells.groupBy("id").agg(
-        F.expr("sort_array(collect_list(struct(index, `sum(weight)` AS value))) AS cells")
-    )
+    # Whole thousandths are precise enough for a start, and much quicker to write and parse.
+    cells = points.groupBy("id", index).agg(F.expr("int(1000 * sum(weight)) AS value"))
+    in_order = F.sort_array(F.collect_list(F.struct("index", "value")))
+    listed = cells.groupBy("id").agg(in_order.alias("cells"))
     sparse = (
         f"struct(0 AS type, {HASHED_DIMENSIONS} AS size,"
         " cells.index AS indices, cells.value AS values)"

@@ -65,12 +65,13 @@ def _packed(vectors: DataFrame) -> DataFrame:
     The lists leave out terms that no other vector has. Terms become 64-bit hashes, which only ever
     have to tell the few terms of two vectors apart.
     """
-    entry = F.struct(F.xxhash64("term").alias("term"), "df", "weight")
+    entry = F.struct(F.xxhash64("term").alias("term"), "tf", "df", "weight")
     listed = vectors.groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    shaped = listed.selectExpr(
+    halves = (F.hex(F.xxhash64(F.lit(half), "entries.term", "entries.tf")) for half in (1, 2))
+    shaped = listed.select(
         "id",
-        "unhex(concat(hex(xxhash64(1, entries)), hex(xxhash64(2, entries)))) AS shape",
-        "filter(entries, entry -> entry.df > 1) AS shared",
+        F.unhex(F.concat(*halves)).alias("shape"),
+        F.filter("entries", lambda entry: entry["df"] > 1).alias("shared"),
     )
     return shaped.select("id", "shape", "shared.term", "shared.df", "shared.weight")
 

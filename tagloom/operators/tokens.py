@@ -44,9 +44,9 @@ def stems(videos: DataFrame, rules: WordRules, carried: Sequence[str] = ("id",))
 
 
 def term_lists(documents: DataFrame, rules: WordRules) -> DataFrame:
-    """Add ``terms``: those of each distinct tag, repeats kept. Pairs never span two tags."""
+    """Add ``terms``: those of each distinct tag, sorted, repeats kept. No pair spans two tags."""
     per_tag = F.transform(distinct_tags(F.col("tags")), lambda tag: rules.terms(tag))
-    return documents.withColumn("terms", F.flatten(per_tag))
+    return documents.withColumn("terms", F.sort_array(F.flatten(per_tag)))
 
 
 def document_frequencies(lists: DataFrame) -> DataFrame:
@@ -66,19 +66,19 @@ def unit_vectors(lists: Staged, frequencies: Staged, n_documents: int) -> DataFr
 
     The weight is tf times the smoothed inverse document frequency, scaled to a vector of length 1.
     """
-    uses = lists.spread("id").select("id", F.explode("terms").alias("term"))
-    counts = uses.groupBy("id", "term").agg(F.count("*").alias("tf"))
+    counted = lookup(_term_counts(lists.spread("id")), frequencies, ["term"], uses="df")
     product = F.col("tf") * (F.log((1 + n_documents) / (1 + F.col("df"))) + 1)
-    # Summed in the order of the terms, so that equal documents get exactly equal vectors.
-    by_term = Window.partitionBy("id").orderBy("term")
-    whole = by_term.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return lookup(counts, frequencies, ["term"], uses="df").select(
-        "id",
-        "term",
-        "tf",
-        "df",
-        (product / F.sqrt(F.sum(product * product).over(whole))).alias("weight"),
-        (F.row_number().over(by_term) == 1).alias("is_first"),
+    length = F.sqrt(F.sum(product * product).over(Window.partitionBy("id")))
+    return counted.select("id", "term", "tf", "df", (product / length).alias("weight"), "is_first")
+
+
+def _term_counts(lists: DataFrame) -> DataFrame:
+    """Equal terms are neighbours in a sorted list, so a count is the length of their run."""
+    ends = "filter(transform(terms, (t, at) -> at), at -> NOT terms[at] <=> get(terms, at + 1))"
+    runs = lists.withColumn("ends", F.expr(ends))
+    runs = runs.select("*", F.posexplode_outer("ends").alias("n", "at"))
+    return runs.where("at IS NOT NULL").selectExpr(
+        "id", "terms[at] AS term", "at - coalesce(get(ends, n - 1), -1L) AS tf", "n = 0 AS is_first"
     )
 
 
