@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ from tagloom.operators.tag_network import TagNetwork
 from tagloom.scaling.scratch import scratch_scope, stage
 from tagloom.sources import datasets
 
+log = logging.getLogger(__name__)
+
 
 def learn_categories(
     videos: DataFrame, categories: DataFrame, rules: WordRules, folder: str
@@ -33,7 +37,7 @@ def learn_categories(
             classifier.predict(videos.drop("tags"), stems, model), f"{folder}/predictions"
         )
         accuracy = classifier.accuracy(predictions.where("split = 'test'"), categories, model)
-        datasets.replace_table(accuracy, f"{folder}/accuracy")
+        _report(accuracy, f"{folder}/accuracy")
     return predictions
 
 
@@ -68,8 +72,10 @@ def suggest_and_score(videos: DataFrame, folder: str) -> DataFrame:
         network = TagNetwork(visible)
         suggested = datasets.replace_table(suggestions.suggest(network), f"{folder}/suggestions")
         baseline = suggestions.suggest_commonest(network)
-        datasets.replace_table(
-            suggestions.recovery(visible, suggested, baseline), f"{folder}/recovery"
-        )
+        _report(suggestions.recovery(visible, suggested, baseline), f"{folder}/recovery")
     places = suggested.select("id", F.posexplode("suggested").alias("position", "tag"))
     return places.selectExpr("id", "position + 1 AS place", "tag")
+
+
+def _report(scores: DataFrame, path: str) -> None:
+    log.info("%s: %s", path, datasets.replace_table(scores, path).first().asDict())

@@ -7,6 +7,7 @@ written, or built from data since replaced, is never used.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -20,6 +21,8 @@ from tagloom.operators.kmeans import KMeansOptions
 
 STAGES = ("raw", "preprocess", "metrics")
 
+log = logging.getLogger(__name__)
+
 
 class Workflow:
     """The stages, with their output in the folders ``raw``, ``lake`` and ``reports``."""
@@ -45,10 +48,9 @@ class Workflow:
     ) -> None:
         """Run all stages. After a stop, go on from the first unfinished one, unless ``fresh``."""
         finished = self.finished()
-        skipped = [] if fresh or len(finished) == len(STAGES) else finished
-        if "raw" not in skipped:
+        if fresh or "raw" not in finished or STAGES[-1] in finished:
             self.land(pages, responses)
-        if "preprocess" not in skipped:
+        if "preprocess" not in self.finished():
             self.preprocess(rules, options)
         self.publish()
 
@@ -95,5 +97,6 @@ class Workflow:
         still_valid = [name for name in finished if name in earlier]
         if still_valid != finished:
             filesystem.write_marker(self.spark, self._marker, {"finished": still_valid})
+        log.info("starting the %s stage", stage)
         yield
         filesystem.write_marker(self.spark, self._marker, {"finished": [*still_valid, stage]})

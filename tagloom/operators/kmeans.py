@@ -7,6 +7,7 @@ joins and aggregations, then settle them, so that the result holds for the vecto
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -33,6 +34,8 @@ _MIN_PARTITIONS = 8
 _ITERATIONS_PER_SPLIT = 8
 _NEGLIGIBLE = 1e-9
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class KMeansOptions:
@@ -102,6 +105,8 @@ def settle(points: DataFrame, starts: DataFrame, ks: Sequence[int], max_iteratio
             break
         slots = checked.select("id", "fit", _next_slot(restarted).alias("slot"))
         members = points.join(slots.hint("shuffle_hash"), "id")
+    else:
+        log.warning("k-means has not settled after %d iterations", max_iterations)
     costs = {row.fit: row.cost for row in progress}
     return Fits(checked, centres, [costs.get(fit, 0.0) for fit in range(len(ks))])
 

@@ -106,9 +106,13 @@ def cluster_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return naming.top_words(assign_clusters(spark, data_dir))
 
 
-def cluster_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A name of its own for each of those clusters, taken from its top words."""
-    return naming.labels(stage(assign_clusters(spark, data_dir).drop("distance")).frame)
+def cluster_labels(
+    spark: SparkSession, data_dir: str, assignment: DataFrame | None = None
+) -> DataFrame:
+    """A name of its own for each of those clusters, or for those of a fitted ``assignment``."""
+    if assignment is None:
+        assignment = assign_clusters(spark, data_dir)
+    return naming.labels(stage(assignment.select("id", "stem", "word", "category_code")).frame)
 
 
 def nearest_category_per_video(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,9 +105,16 @@ def export_report(
     return _stacked(read_report(spark, report))
 
 
-def category_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish the six category metrics as one report, and return its tables stacked."""
-    return export_report(spark, data_dir, out, list(CATEGORY_METRICS), reporting.CATEGORY_REPORT)
+def category_report(
+    spark: SparkSession, data_dir: str, out: str | None = None, categories: DataFrame | None = None
+) -> DataFrame:
+    """Publish the six category metrics as one report, and return its tables stacked.
+
+    ``categories`` are distinct ``id, category`` pairs, fitted or by default the editors'.
+    """
+    names = list(CATEGORY_METRICS)
+    report = _publish(spark, data_dir, out, names, reporting.CATEGORY_REPORT, categories)
+    return _stacked(read_report(spark, report))
 
 
 def run_all_stages(
@@ -141,6 +148,7 @@ def _publish(
     out: str | None,
     metric_names: Sequence[str],
     report_name: str | None = None,
+    categories: DataFrame | None = None,
 ) -> str:
     """Store what the metrics need of the videos, and publish them from there."""
     wanted = metrics.metrics_named(metric_names).values()
@@ -149,7 +157,9 @@ def _publish(
     responses = load(spark, data_dir, "video_responses")
     lake.replace_videos(responses, stored, reporting.video_columns(wanted))
     if any(metric.per_category for metric in wanted):
-        lake.replace_memberships(inputs.editor_categories(spark, data_dir), stored)
+        if categories is None:
+            categories = inputs.editor_categories(spark, data_dir)
+        lake.replace_memberships(categories, stored)
     return reporting.publish(spark, stored, f"{out}/reports", metric_names, report_name)
 
 

@@ -2,7 +2,7 @@
 
 This is mini-batch k-means with forgetting. A batch's new or retagged videos go to their nearest
 centres. Each centre then becomes the weighted mean of those videos and of its former self, whose
-weight halves with every ``half_life`` videos seen. Earlier videos are never read again.
+weight halves with every ``half_life`` videos seen. Earlier videos are never clustered again.
 """
 
 from __future__ import annotations

@@ -27,7 +27,7 @@ def arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first comes.
+    """Each distinct row of a stream once, in the batch in which it first comes. For update mode.
 
     Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of them
     never reaches one task. Spark fixes the current time per batch and keeps it across restarts.

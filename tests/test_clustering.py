@@ -10,7 +10,7 @@ import pytest
 from tagloom.functions.words import WordRules
 from tagloom.operators import centres, clustering, kmeans, naming, tokens
 from tagloom.operators.kmeans import KMeansOptions
-from tagloom.plans import clusters, inputs
+from tagloom.plans import clusters, inputs, streams
 from tagloom.sources.tables import load_word_rules
 from tests import brute_force
 from tests.brute_force import assert_settled, names_for, squared_distances, stated, tfidf_matrix
@@ -36,6 +36,7 @@ def fits(spark, large_spark, small_dir, odd_dir, tmp_path_factory):
     """The slow plans, run side by side. Gives a plan's rows, its input and its output folder."""
     folders = {"supplied": small_dir, "odd": odd_dir}
     cases = [
+        (spark, streams.stream_refit_categories, "odd"),
         (spark, clusters.cluster_whole_videos, "supplied"),
         (spark, clusters.cluster_whole_videos, "odd"),
         (large_spark, clusters.cluster_tags, "odd"),
@@ -176,6 +177,16 @@ def test_refined_centres_agree_with_brute_force(fits):
     assert stored[11, "nowhere"] == 9
 
 
+def test_drifting_centres_keep_their_codes_and_distinct_names(fits):
+    history, odd_dir, _ = fits(streams.stream_refit_categories)
+    words = set(stated(odd_dir, "tag_words").word)
+    assert sorted(set(history.batch_no)) == [1, 2, 3]
+    for _, batch in history.groupby("batch_no"):
+        assert sorted(batch.category_code) == [-2, 3, 7, 11]
+        assert batch.category.dropna().is_unique and set(batch.category.dropna()) <= words
+        assert ((batch["shift"] > 1e-9) == (batch.n_videos > 0)).all()
+
+
 def test_silhouettes_agree_with_all_pairs(fits):
     rows, odd_dir, _ = fits(clusters.cluster_silhouette)
     presets, points = presets_and_points(odd_dir)
