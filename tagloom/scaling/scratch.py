@@ -11,6 +11,7 @@ import atexit
 import functools
 import shutil
 import tempfile
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -25,6 +26,8 @@ from tagloom.errors import NoSharedFolder
 from tagloom.filesystem import OwnFolder
 from tagloom.scaling.actions import tasks_for
 
+_OBSERVATION_WAIT_SECONDS = 30
+
 _open_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -80,15 +83,15 @@ def stage(frame: DataFrame, read_with: SparkSession | None = None, **measures: C
     scope = _open_scope.get()
     path = OwnFolder(spark, scope.path if scope else shared_folder(spark), "table").path
     sizes = (f"zeroifnull(sum({_bytes_sql(f'`{f.name}`', f.dataType)}))" for f in frame.schema)
-    observation = Observation()
-    frame.observe(
-        observation,
+    aggregates = [
         F.expr("count(*) AS n_rows"),
         F.expr(f"array({', '.join(sizes)}) AS column_bytes"),
         *(measure.alias(name) for name, measure in measures.items()),
-    ).write.parquet(path)
-    measured = dict(observation.get)
+    ]
+    observation = Observation()
+    frame.observe(observation, *aggregates).write.parquet(path)
     written = spark.read.schema(frame.schema).parquet(path)
+    measured = _awaited(observation) or written.agg(*aggregates).first().asDict()
     column_bytes = dict(zip(frame.columns, measured.pop("column_bytes")))
     return Staged(written, measured.pop("n_rows"), column_bytes, measured)
 
@@ -130,6 +133,15 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder()
 
 
+def _awaited(observation: Observation) -> dict[str, Any]:
+    """The observed values, or none. They come by Spark's listener bus, which may drop events."""
+    values: dict[str, Any] = {}
+    waiting = threading.Thread(target=lambda: values.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(_OBSERVATION_WAIT_SECONDS)
+    return dict(values)
+
+
 @functools.cache
 def _local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="tagloom-")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tagloom.errors import InputNotReady, NotATable
-from tagloom.filesystem import child_names
+from tagloom.filesystem import child_names, exists
 from tagloom.scaling.actions import concurrently
 
 # Spark's default format would drop the microseconds.
@@ -72,6 +72,8 @@ def append_records(records: DataFrame, path: str) -> None:
 
 def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A JSON Lines dataset written by this library. A damaged line is an error."""
+    if not exists(spark, path):
+        raise InputNotReady(f"no records at {path}")
     return spark.read.schema(schema).options(mode="FAILFAST", **JSON_OPTIONS).json(path)
 
 

@@ -15,6 +15,8 @@ from tagloom.functions.evaluation import once
 from tagloom.sources import tables
 from tagloom.sources.schemas import SEARCH_PAYLOAD, VIDEO_PAYLOAD
 
+MAX_FILES_PER_BATCH = 100_000
+
 
 def load_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The ``search_files`` or ``video_files`` of an input folder.
@@ -31,13 +33,14 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     The id is a hash of the path. Spark lists no files of zero bytes and no hidden files.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_path"),
-        F.col("modificationTime").alias("landed_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-    )
+    return _as_files(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
+
+
+def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_folder`` as a stream of the files that land. Each must appear in one step."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    return _as_files(reader.load(folder, "binaryFile", schema, recursiveFileLookup=True))
 
 
 def parse_search_files(files: DataFrame) -> DataFrame:
@@ -75,6 +78,15 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
     return rejected.select("file_id", "file_path", F.col("status").alias("reason"))
 
 
+def _as_files(binary_files: DataFrame) -> DataFrame:
+    return binary_files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.col("path").alias("file_path"),
+        F.col("modificationTime").alias("landed_at"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+    )
+
+
 def _parse(files: DataFrame, name: str, shape: DataType) -> DataFrame:
     body = F.col("body")
     parsed = files.select("*", once(parse_document(body, shape)).alias(name))

@@ -170,6 +170,33 @@ def test_the_workflow_goes_on_from_the_stage_that_stopped(spark, odd_dir, out, m
         workflow.report(["videos_per_tag"])
 
 
+def test_which_stages_a_run_repeats(spark, out, monkeypatch):
+    ran = []
+    for module, name in [
+        (raw, "land"),
+        (lake, "build_from_responses"),
+        (lake, "build_from_files"),
+        (reporting, "publish_many"),
+    ]:
+        monkeypatch.setattr(module, name, lambda *args, name=name, **options: ran.append(name))
+    monkeypatch.setattr(raw, "read_details", lambda *args: None)
+    workflow = Workflow(spark, out)
+
+    def stages_of_run(fresh=False):
+        ran.clear()
+        workflow.run(None, None, WordRules(), KMeansOptions(), fresh)
+        return ran
+
+    every_stage = ["land", "build_from_responses", "publish_many"]
+    workflow.preprocess_files(None, WordRules(), KMeansOptions())
+    assert stages_of_run() == every_stage
+    assert stages_of_run() == every_stage
+    workflow.preprocess(WordRules(), KMeansOptions())
+    assert stages_of_run() == ["publish_many"]
+    workflow.land(None, None)
+    assert stages_of_run(fresh=True) == every_stage
+
+
 def test_a_stage_refuses_to_run_before_its_input_exists(spark, out):
     with pytest.raises(InputNotReady):
         Workflow(spark, out).preprocess(WordRules(), KMeansOptions())

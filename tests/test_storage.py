@@ -78,6 +78,16 @@ def test_a_scope_removes_only_what_was_staged_in_it(spark):
     assert (outside.n_rows, outside.measures) == (2, {"total": 5})
 
 
+def test_a_table_is_measured_afresh_if_the_observation_is_lost(spark, monkeypatch):
+    rows = frame(spark, [("abc", ["x", None]), (None, None)], "item string, tags array<string>")
+    observed = scratch.stage(rows, first=F.min("item"))
+    monkeypatch.setattr(scratch, "_awaited", lambda observation: {})
+    counted = scratch.stage(rows, first=F.min("item"))
+    assert (counted.n_rows, counted.measures) == (2, {"first": "abc"})
+    assert counted.column_bytes == observed.column_bytes
+    assert 0 < counted.select("item").n_bytes < counted.n_bytes
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(NoSharedFolder):

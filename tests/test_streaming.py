@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the order of arrival, and wherever they were stopped."""
 
+import json
 from functools import partial
 
 import pytest
@@ -13,6 +14,7 @@ from tagloom.jobs.cleaning import ChunkedDataset
 from tagloom.plans import inputs, sql, streams
 from tagloom.scaling.actions import concurrently
 from tagloom.sources import datasets
+from tagloom.sources.landed_files import watch_folder
 from tagloom.sources.tables import load, load_word_rules
 from tagloom.streaming import (
     answered_hits,
@@ -90,6 +92,18 @@ def test_a_backfill_that_runs_again_adds_nothing(spark, odd_dir, out):
     assert ChunkedDataset(spark, out).n_chunks == 3
 
 
+def test_files_are_cleaned_as_they_land_in_a_nested_folder(spark, tmp_path, out):
+    landing = tmp_path / "landing"
+    bodies = {"a/1.json": json.dumps([{"items": [video("a", ["web"])]}]), "b/c/2.json": "<html>"}
+    for name, body in bodies.items():
+        (landing / name).parent.mkdir(parents=True)
+        (landing / name).write_text(body)
+        videos.start_cleaning(watch_folder(spark, str(landing)), out).awaitTermination()
+    dataset = ChunkedDataset(spark, out)
+    assert tuples(dataset.read("rows").select("id", "tag")) == [("a", "web")]
+    assert tuples(dataset.read("quarantine").select("reason")) == [("malformed",)]
+
+
 def test_too_late_responses_are_set_aside_and_a_later_repeat_counts_once(spark, out):
     rows = [
         response(1, video("a"), landed_at=at(hours=48)),
