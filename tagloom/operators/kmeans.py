@@ -164,7 +164,7 @@ def mllib_clusters(
 def _hashed(points: DataFrame) -> DataFrame:
     index = F.pmod(F.hash("term"), F.lit(HASHED_DIMENSIONS)).alias("index")
     # Whole thousandths are precise enough for a start, and much quicker to write and parse.
-    cells = points.groupBy("id", index).agg(F.expr("int(1000 * sum(weight)) AS value"))
+    cells = points.groupBy("id", index).agg(F.expr("int(rint(1000 * sum(weight))) AS value"))
     in_order = F.sort_array(F.collect_list(F.struct("index", "value")))
     listed = cells.groupBy("id").agg(in_order.alias("cells"))
     sparse = (

@@ -64,7 +64,8 @@ class Metric:
     @property
     def video_columns(self) -> list[str]:
         """The columns of the stored videos that the metric needs."""
-        return ["id", "tags", *(name for name in self.values if name != "n_videos")]
+        measures = [name for name in self.values if name != "n_videos"]
+        return ["id", "tags", *measures] if self.per_category else ["tags", *measures]
 
     def rows(self, totals: DataFrame) -> DataFrame:
         """The metric's rows, in no order."""

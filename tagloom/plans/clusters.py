@@ -102,14 +102,14 @@ def cluster_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cluster_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four words that describe each of those clusters best."""
+    """The four words that best describe each preset centre's cluster."""
     return naming.top_words(assign_clusters(spark, data_dir))
 
 
 def cluster_labels(
     spark: SparkSession, data_dir: str, assignment: DataFrame | None = None
 ) -> DataFrame:
-    """A name of its own for each of those clusters, or for those of a fitted ``assignment``."""
+    """A name of its own for each preset cluster, or for those of a fitted ``assignment``."""
     if assignment is None:
         assignment = assign_clusters(spark, data_dir)
     return naming.labels(stage(assignment.select("id", "stem", "word", "category_code")).frame)

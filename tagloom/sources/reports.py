@@ -1,7 +1,7 @@
 """Reports: a folder with one sorted table per metric, and a manifest that lists them.
 
 The manifest says what the report consists of. It is withdrawn while tables are being written, so
-a reader never sees a mix of two publications.
+a reader never sees a mix of two publications, nor a table that only an earlier one had.
 """
 
 from __future__ import annotations

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,31 +25,30 @@ def replay(
 ) -> None:
     """Feed the tables to a job in the order of their ``landed_at``. After a stop, call it again.
 
-    The rows arrive in waves that cover equal spans of time. For each wave the job is started from
-    its checkpoint, as ``start(*streams, folder)``, and runs until it has caught up.
+    The rows arrive in waves of about equal size. For each wave the job is started from its
+    checkpoint, as ``start(*streams, folder)``, and runs until it has caught up.
     """
-    waves, n_rows = _waves(landed[0], n_waves)
-    spark = _sized_for(landed[0].sparkSession, n_rows)
+    marker = f"{folder}/inbox/_progress.json"
+    progress = filesystem.read_marker(landed[0].sparkSession, marker) or _plan(landed[0], n_waves)
+    spark = _sized_for(landed[0].sparkSession, progress["n_rows"])
     inboxes = {f"{folder}/inbox/{number}": rows for number, rows in enumerate(landed)}
-    marker = f"{folder}/inbox/_delivered.json"
-    n_delivered = (filesystem.read_marker(spark, marker) or {}).get("n_waves", 0)
-    for wave, in_wave in enumerate(waves, start=1):
-        if wave > n_delivered:
+    cuts = [F.timestamp_micros(F.lit(cut)) for cut in progress["cuts"]]
+    for wave, in_wave in enumerate(ranges_between(F.col("landed_at"), cuts), start=1):
+        if wave > progress["n_delivered"]:
             replace_tables({f"{to}/{wave}": rows.where(in_wave) for to, rows in inboxes.items()})
-            filesystem.write_marker(spark, marker, {"n_waves": wave})
-        if wave >= n_delivered:
+            progress["n_delivered"] = wave
+            filesystem.write_marker(spark, marker, progress)
+        if wave == progress["n_delivered"]:
             streams = [arrivals(spark, inbox, rows.schema) for inbox, rows in inboxes.items()]
             start(*streams, folder).awaitTermination()
 
 
-def _waves(rows: DataFrame, n_waves: int) -> tuple[list[Column], int]:
-    """A condition on ``landed_at`` for each wave, and the number of rows."""
-    arrived = F.unix_micros("landed_at")
-    extent = rows.agg(F.zeroifnull(F.min(arrived)), F.zeroifnull(F.max(arrived)), F.count("*"))
-    first, last, n_rows = extent.first()
-    cuts = [first + (last - first) * wave // n_waves for wave in range(1, n_waves)]
-    instants = [F.timestamp_micros(F.lit(cut)) for cut in cuts]
-    return ranges_between(F.col("landed_at"), instants), n_rows
+def _plan(rows: DataFrame, n_waves: int) -> dict[str, Any]:
+    """The instants at which the waves are cut. They are estimates, so a restart must reuse them."""
+    fractions = [wave / n_waves for wave in range(1, n_waves + 1)]
+    wave_ends = F.percentile_approx(F.unix_micros("landed_at"), fractions)
+    ends, n_rows = rows.agg(wave_ends, F.count("*")).first()
+    return {"cuts": (ends or [])[:-1], "n_rows": n_rows, "n_delivered": 0}
 
 
 def _sized_for(spark: SparkSession, n_rows: int) -> SparkSession:

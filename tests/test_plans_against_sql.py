@@ -4,6 +4,7 @@ import inspect
 from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 
@@ -36,6 +37,7 @@ SORTED = {
     "videos_per_category",
     "avg_video_duration_per_category",
 }
+QUERY_LIST = Path(__file__).parents[1] / "docs" / "queries.md"
 UNSCALABLE_NODES = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
@@ -86,3 +88,11 @@ def test_plan_has_no_cross_join_and_no_python(results, name, tables, capsys):
 def test_plan_gives_no_rows(results, name, tables):
     _, rows = results[name, tables].result()
     assert rows.num_rows == 0
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", PLANS)
+def test_plan_has_its_documented_columns(results, name, tables):
+    frame, _ = results[name, tables].result()
+    [entry] = [line for line in QUERY_LIST.read_text().splitlines() if f"| `{name}` |" in line]
+    assert entry.endswith(f"| {', '.join(frame.columns)} |")

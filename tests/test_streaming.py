@@ -24,7 +24,6 @@ from tagloom.streaming import (
     top_tags,
     videos,
 )
-from tagloom.streaming.backfill import replay
 from tagloom.streaming.runtime import arrivals
 from tests.building import at, frame, page, response, table, tuples, video
 from tests.comparing import assert_same_rows, connect
@@ -32,11 +31,11 @@ from tests.comparing import assert_same_rows, connect
 
 def deliver(start, folder, *batches):
     """Let one batch arrive on each of a job's streams, and run the job until it has caught up."""
-    streams = []
+    arriving = []
     for number, rows in enumerate(batches):
         datasets.append_table(rows, f"{folder}/inbox{number}")
-        streams.append(arrivals(rows.sparkSession, f"{folder}/inbox{number}", rows.schema))
-    start(*streams, folder).awaitTermination()
+        arriving.append(arrivals(rows.sparkSession, f"{folder}/inbox{number}", rows.schema))
+    start(*arriving, folder).awaitTermination()
 
 
 def read_tag_totals(spark, folder):
@@ -138,13 +137,13 @@ def test_centres_and_names_follow_drifting_tags(spark, out):
 
     before = wave(0, ["flash", "Flash", "web"], ["snakes"], None)
     after = wave(9, ["react", "React", "web"], ["snakes"])
-    again = [{**row, "landed_at": at(9)} for row in before]
     centres = frame(
         spark, [(5, "web", 0.5), (8, "snake", 0.9)], "category_code int, term string, weight double"
     )
     drift = drifting_categories.Drift(centres, WordRules(), half_life=5, inertia=1)
-    landed = table(spark, "video_responses", before + after + again)
-    replay(partial(drifting_categories.start, drift=drift), out, landed, n_waves=2)
+    for batch in (before, after + before):
+        rows = table(spark, "video_responses", batch)
+        deliver(partial(drifting_categories.start, drift=drift), out, rows)
 
     history = drifting_categories.read(spark, out)
     assert tuples(history.select("batch_no", "category_code", "category", "n_videos")) == [
