@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import atexit
 import functools
+import gc
 import shutil
 import tempfile
 import threading
@@ -20,7 +21,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tagloom.errors import NoSharedFolder
 from tagloom.filesystem import OwnFolder
@@ -39,6 +40,7 @@ class Staged:
     n_rows: int
     column_bytes: Mapping[str, int]
     measures: dict[str, Any]
+    folder: OwnFolder
 
     @property
     def n_bytes(self) -> int:
@@ -72,6 +74,10 @@ class Staged:
         sizes = {new_names.get(name, name): size for name, size in self.column_bytes.items()}
         return replace(self, frame=self.frame.withColumnsRenamed(new_names), column_bytes=sizes)
 
+    def remove(self) -> None:
+        """Free the table's files. Nothing may read it afterwards."""
+        self.folder.remove()
+
 
 def stage(frame: DataFrame, read_with: SparkSession | None = None, **measures: Column) -> Staged:
     """Compute a DataFrame once and keep it in the shared folder.
@@ -81,7 +87,7 @@ def stage(frame: DataFrame, read_with: SparkSession | None = None, **measures: C
     """
     spark = read_with or frame.sparkSession
     scope = _open_scope.get()
-    path = OwnFolder(spark, scope.path if scope else shared_folder(spark), "table").path
+    folder = OwnFolder(spark, scope.path if scope else shared_folder(spark), "table")
     sizes = (f"zeroifnull(sum({_bytes_sql(f'`{f.name}`', f.dataType)}))" for f in frame.schema)
     aggregates = [
         F.expr("count(*) AS n_rows"),
@@ -89,11 +95,11 @@ def stage(frame: DataFrame, read_with: SparkSession | None = None, **measures: C
         *(measure.alias(name) for name, measure in measures.items()),
     ]
     observation = Observation()
-    frame.observe(observation, *aggregates).write.parquet(path)
-    written = spark.read.schema(frame.schema).parquet(path)
+    frame.observe(observation, *aggregates).write.parquet(folder.path, compression="zstd")
+    written = spark.read.schema(frame.schema).parquet(folder.path)
     measured = _awaited(observation) or written.agg(*aggregates).first().asDict()
     column_bytes = dict(zip(frame.columns, measured.pop("column_bytes")))
-    return Staged(written, measured.pop("n_rows"), column_bytes, measured)
+    return Staged(written, measured.pop("n_rows"), column_bytes, measured, folder)
 
 
 @contextmanager
@@ -117,6 +123,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     folder.remove()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let executors drop the files of finished shuffles, which last until their plan is collected."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for output that the caller gave no place."""
     return OwnFolder(spark, shared_folder(spark), label).path
@@ -128,7 +140,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return f"{folder.rstrip('/')}/tagloom-{context.applicationId}"
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise NoSharedFolder("set spark.checkpoint.dir to a folder that all executors share")
     return _local_folder()
 
@@ -150,11 +162,13 @@ def _local_folder() -> str:
 
 
 def _bytes_sql(value: str, data_type: DataType) -> str:
-    if isinstance(data_type, StringType):
+    if isinstance(data_type, (StringType, BinaryType)):
         return f"16 + zeroifnull(octet_length({value}))"
     if isinstance(data_type, StructType):
         return " + ".join(_bytes_sql(f"{value}.`{f.name}`", f.dataType) for f in data_type)
     if isinstance(data_type, ArrayType):
         element = _bytes_sql("element", data_type.elementType)
+        if "element" not in element:
+            return f"16 + zeroifnull(array_size({value})) * CAST({element} AS BIGINT)"
         return f"16 + zeroifnull(aggregate({value}, 0L, (total, element) -> total + {element}))"
     return "8"
