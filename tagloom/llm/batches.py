@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,18 @@ _SUM_PIECE = 2**15
 _SUM_FAN_IN = 256
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    """The Arrow form of a schema in DDL."""
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
+def columns_of(rows: Iterable[tuple], schema: str) -> dict[str, list]:
+    """Rows as columns, named by a DDL schema that has ``", "`` only between its own fields."""
+    rows = list(rows)
+    names = (field.split()[0] for field in schema.split(", "))
+    return {name: [row[place] for row in rows] for place, name in enumerate(names)}
+
+
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size together with its code. A worker loads it only once."""
 
@@ -36,27 +48,30 @@ def share(spark: SparkSession, model: object) -> Broadcast:
 
 
 def text_chunks(
-    batches: Iterable[pa.RecordBatch], column: str = "text", max_bytes: int = CHUNK_BYTES
+    batches: Iterable[pa.RecordBatch], columns: Sequence[str] = ("text",)
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``max_bytes`` of text each."""
+    """Cut batches into runs of whole rows with about ``CHUNK_BYTES`` in the given columns."""
     for batch in batches:
-        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        chunk = (np.cumsum(sizes, dtype=np.int64) - sizes) // max_bytes
+        sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in columns)
+        chunk = (np.cumsum(sizes, dtype=np.int64) - sizes) // CHUNK_BYTES
         starts = np.flatnonzero(np.diff(chunk, prepend=-1)).tolist()
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 
 
 def map_texts(
-    rows: DataFrame, kernel: Callable[[pa.RecordBatch], dict], schema: str, column: str = "text"
+    rows: DataFrame,
+    kernel: Callable[[pa.RecordBatch], dict],
+    schema: str,
+    columns: Sequence[str] = ("text",),
 ) -> DataFrame:
     """Apply a kernel to chunks of rows. Columns of ``schema`` that it omits are the chunk's own."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, column):
-            columns = dict(zip(chunk.schema.names, chunk.columns)) | kernel(chunk)
-            yield pa.RecordBatch.from_pydict(columns, fields)
+        for chunk in text_chunks(batches, columns):
+            values = dict(zip(chunk.schema.names, chunk.columns)) | kernel(chunk)
+            yield pa.RecordBatch.from_pydict(values, fields)
 
     return rows.mapInArrow(run, schema)
 
@@ -111,7 +126,7 @@ def records_with_repeated_key(
     times sends one record to the key's bucket and deals the others out evenly, all marked as
     repeated. So no key is hot, however common it is.
     """
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    fields = arrow_schema(schema)
     dtypes = {field.name: np.dtype(str(field.type)) for field in fields} | {"repeated": np.bool_}
     key = fields.names[0]
     n_buckets = max(shuffle_partitions(docs.sparkSession), n_expected // RECORDS_PER_BUCKET)

@@ -27,6 +27,13 @@ class Words:
     starts: np.ndarray
     ends: np.ndarray
 
+    def char_span(self, row: int, first: int, end: int) -> tuple[int, int]:
+        """Where a range of one text's words starts and ends, in code points from 0."""
+        before, origin = self.hashes.offsets[row], self.utf8.offsets[row] + 1
+        begins_char = self.utf8.values[origin : self.ends[before + end - 1]] & 0xC0 != 0x80
+        skipped = begins_char[: self.starts[before + first] - origin]
+        return int(np.count_nonzero(skipped)), int(np.count_nonzero(begins_char))
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values, one to one."""

@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.llm import language_id, mixing, quality_classifier, quality_rules, reply_trees
+from tagloom.llm import (
+    decontamination,
+    jaccard_join,
+    language_id,
+    mixing,
+    passage_dedup,
+    quality_classifier,
+    quality_rules,
+    reply_trees,
+    site_templates,
+    token_files,
+)
+from tagloom.scaling.scratch import new_folder
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -15,6 +30,8 @@ TABLES = {
     "conversations": "conv_id long, turn long, role string, text string",
 }
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 1
 
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,6 +47,18 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of shingles, and its group of near duplicates."""
+    return jaccard_join.near_duplicate_groups(load(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, whether it holds items of the benchmark, and the evidence."""
+    docs = load(spark, folder, "documents")
+    leaks = decontamination.find_leaks(docs, load(spark, folder, "benchmark"))
+    return decontamination.report(docs, leaks)
+
+
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format plain conversations, and digest what can be read back from the result."""
     return reply_trees.digests(reply_trees.format_best(reply_trees.as_chains(turns))).drop("rank")
@@ -59,6 +88,30 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write all documents as token files, and list what those hold."""
+    return encoded_and_read_back(load(spark, folder, "documents"), out).drop("path")
+
+
+def encoded_and_read_back(
+    docs: DataFrame, out: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write token files, and read back each document's place, length, checksum and their ``path``.
+
+    They go to ``out``, or else to the shared folder. The tokenizer is by default the one in the
+    folder that the environment variable ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    out = out or new_folder(docs.sparkSession, "tokens")
+    token_files.write(docs, out, tokenizer.read_text(encoding="utf-8"), END_ID)
+    return token_files.read(docs.sparkSession, out, with_ids=False).withColumn("path", F.lit(out))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text."""
+    return site_templates.extract(load(spark, folder, "pages"))
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's predicted language. A fifth is ``held_out`` of the fit, to judge it by."""
     docs, held_out = load(spark, folder, "documents"), _in_fold(0, of=5)
@@ -66,6 +119,11 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that an earlier one has, and where those were."""
+    return passage_dedup.cut_repeats(load(spark, folder, "documents").select("doc_id", "text"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row's id falls in one of several fixed folds. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -20,6 +20,11 @@ class Ragged:
         """Cut flat values into sequences of the given lengths."""
         return cls(values, np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]))
 
+    @classmethod
+    def of_spans(cls, pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
+        """Copy spans out of a pool of values."""
+        return cls.of_lengths(pool.take(ranges(starts, lengths), axis=0), lengths)
+
     @classmethod
     def from_arrow(cls, lists: pa.Array | pa.ChunkedArray) -> Ragged:
         """The sequences of an Arrow list column. A null list is empty."""
@@ -59,8 +64,7 @@ class Ragged:
     def take(self, indices: np.ndarray) -> Ragged:
         """The sequences with the given numbers."""
         starts = self.offsets[indices]
-        lengths = self.offsets[indices + 1] - starts
-        return Ragged.of_lengths(self.values[ranges(starts, lengths)], lengths)
+        return Ragged.of_spans(self.values, starts, self.offsets[indices + 1] - starts)
 
     def where(self, keep: np.ndarray) -> Ragged:
         """Every sequence with only the values that a flat mask keeps."""

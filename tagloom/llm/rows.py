@@ -12,15 +12,17 @@ from tagloom.scaling.skew import lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_BYTES_PER_WORD = 6
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as tasks get it: valid UTF-8, and empty where it is null."""
     return F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name)
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts together."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def estimated_words(docs: DataFrame) -> int:
+    """Roughly how many words all texts have, to size partitions by."""
+    return (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
 
 
 def null_safe(name: str) -> Column:
