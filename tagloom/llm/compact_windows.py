@@ -33,17 +33,18 @@ class Match(NamedTuple):
 
 
 def compact_windows(shingles: Ragged, width: int, n_hashes: int) -> dict[str, np.ndarray]:
-    """Per window: its text's ``row``, its ``signature`` and ``pivot``, and the ``first`` and
-    ``last`` start of the passages of ``width`` shingles that it stands for."""
+    """Per window: its text's ``row``, its hash ``function``, ``signature`` and ``pivot``, and the
+    ``first`` and ``last`` start of the passages of ``width`` shingles that it stands for."""
     tie_breaks = shingles.positions.view(np.uint64) * np.uint64(_SCRAMBLE) & np.uint64(_LOW_HALF)
     found = []
-    for multiplier in mix(np.arange(1, n_hashes + 1, dtype=np.uint64)) | np.uint64(1):
+    multipliers = mix(np.arange(1, n_hashes + 1, dtype=np.uint64)) | np.uint64(1)
+    for function, multiplier in enumerate(multipliers):
         keys = shingles.values * multiplier & ~np.uint64(_LOW_HALF) | tie_breaks
         row, left, pivot, right = _cartesian_nodes(shingles.holding(keys), width)
         signature = mix(shingles.values[shingles.offsets[row] + pivot] + multiplier).view(np.int64)
         first, last = np.maximum(left, pivot - width + 1), np.minimum(pivot, right - width)
-        found.append(np.stack([row, signature, pivot, first, last]))
-    return dict(zip(("row", "signature", "pivot", "first", "last"), np.hstack(found)))
+        found.append(np.stack([row, np.full_like(row, function), signature, pivot, first, last]))
+    return dict(zip(("row", "function", "signature", "pivot", "first", "last"), np.hstack(found)))
 
 
 def verified_matches(

@@ -162,5 +162,8 @@ def _place(tag: str, attrs: dict, parent: _Element) -> tuple[int, str]:
         return zone, tag
     if "hidden" in attrs or _HIDDEN_STYLE.search(attrs.get("style") or ""):
         return zone, "hidden"
+    if tag == "article":
+        # Its classes often list the article's own topics, which may be any word.
+        return zone, "comment" if "comment" in names.split() else ""
     named = _FURNITURE_NAME.search(names)
     return zone, named[1] if named else ""

@@ -4,6 +4,10 @@ Every passage of every text gets a min-hash under several hash functions, stored
 windows. Each window is joined to the earliest one with its signature, so a passage that a million
 documents share makes a million collisions and not their square. Where the intervals of enough
 collisions overlap in both documents, the two texts are fetched and aligned.
+
+The earliest holder of a signature may have only a part of the passage. So the windows that this
+leaves unexplained are settled by comparing their passages word for word, and no run of
+``min_words`` words that an earlier document has is left whole.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tagloom.llm.batches import columns_of, map_texts, records_with_repeated_key
 from tagloom.llm.compact_windows import compact_windows, verified_matches
-from tagloom.llm.hashing import Words, ngrams, spaced_words
+from tagloom.llm.hashing import Words, mix, ngrams, spaced_words
 from tagloom.llm.ragged import Ragged
 from tagloom.llm.rows import attach, estimated_words, whole_text
 from tagloom.scaling.ranking import without_copies
@@ -27,7 +31,7 @@ from tagloom.scaling.scratch import Staged, release_shuffles, stage
 from tagloom.scaling.skew import lookup
 
 PASSAGES = (
-    "doc_id long, text_key long, start int, end int, n_words int,"
+    "doc_id long, text_key long, start int, end int, first_word int, n_words int,"
     " source_id long, source_start int, source_end int, similarity double"
 )
 
@@ -59,9 +63,11 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     windows = _shared_windows(texts, estimated_words(docs), settings)
     release_shuffles(docs.sparkSession)
     candidates = stage(_candidates(windows.frame, settings))
-    windows.remove()
     release_shuffles(docs.sparkSession)
-    return _verified(candidates.frame, texts, settings)
+    found = _verified(candidates, texts, settings)
+    overlooked = stage(_overlooked(windows.frame, found, texts, settings))
+    windows.remove()
+    return found.unionByName(_verified(overlooked, texts, settings)) if overlooked.n_rows else found
 
 
 def cut_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -95,28 +101,23 @@ def _shared_windows(texts: DataFrame, n_words: int, settings: PassageSettings) -
         _, shingles = _shingled(chunk["text"], settings)
         windows = compact_windows(shingles, settings.width, settings.n_hashes)
         by_text = np.argsort(windows["row"], kind="stable")
-        row, signature, pivot, first, last = (values[by_text] for values in windows.values())
+        row, function, signature, pivot, first, last = (v[by_text] for v in windows.values())
         return {
             "signature": signature,
             "doc_id": chunk["doc_id"].to_numpy()[row],
+            "function": function,
             "pivot": pivot,
             "to_first": pivot - first,
             "to_last": pivot - last,
         }
 
-    schema = "signature long, doc_id long, pivot int, to_first short, to_last short"
+    schema = "signature long, doc_id long, function byte, pivot int, to_first short, to_last short"
     n_expected = 2 * n_words * settings.n_hashes // settings.width
     return stage(records_with_repeated_key(texts, windows_of, schema, n_expected))
 
 
 def _candidates(windows: DataFrame, settings: PassageSettings) -> DataFrame:
     """``doc_id, source_id`` and their colliding pivots, where enough collisions overlap."""
-    earliest = windows.groupBy("signature").agg(
-        F.min(F.struct("doc_id", "pivot", "to_first", "to_last")).alias("source"),
-        F.max("doc_id").alias("last_id"),
-        F.count("*").alias("n"),
-    )
-    earliest = earliest.where("source.doc_id < last_id").drop("last_id")
     collision = F.expr(
         """struct(pivot, source.pivot AS source_pivot,
                   pivot - to_first AS first, pivot - to_last AS last,
@@ -124,8 +125,7 @@ def _candidates(windows: DataFrame, settings: PassageSettings) -> DataFrame:
                   source.pivot - source.to_last AS source_last)"""
     )
     pairs = (
-        lookup(windows, earliest, ["signature"], uses="n")
-        .where("source.doc_id < doc_id")
+        _with_earliest(windows, "signature", ["pivot", "to_first", "to_last"])
         .groupBy("doc_id", F.col("source.doc_id").alias("source_id"))
         .agg(F.collect_list(collision).alias("collisions"))
     )
@@ -145,19 +145,81 @@ def _candidates(windows: DataFrame, settings: PassageSettings) -> DataFrame:
     )
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, settings: PassageSettings) -> DataFrame:
+def _overlooked(
+    windows: DataFrame, found: DataFrame, texts: DataFrame, settings: PassageSettings
+) -> DataFrame:
+    """Candidates for the exact repeats whose pivot, under the first hash, is in no passage yet."""
+    cut = found.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("cut"))
+    is_cut = F.expr("exists(cut, c -> pivot >= c.first_word AND pivot < c.first_word + c.n_words)")
+    firsts = windows.where("function = 0")
+    marked = lookup(firsts, cut, ["doc_id"], "left", uses=firsts)
+    marked = marked.withColumn("is_open", ~is_cut.eqNullSafe(True)).drop("cut")
+    unsettled = marked.groupBy("signature").agg(
+        F.expr("max(if(is_open, doc_id, NULL)) > min(doc_id) AS in_doubt"), F.count("*").alias("n")
+    )
+    starts = F.expr("transform(sequence(pivot - to_first, pivot - to_last), at -> (at, is_open))")
+    doubtful = (
+        lookup(marked, unsettled.where("in_doubt"), ["signature"], uses="n")
+        .groupBy("doc_id")
+        .agg(F.flatten(F.collect_set(starts)).alias("starts"))
+        .selectExpr("doc_id", "starts.at", "starts.is_open")
+    )
+    hashed = map_texts(
+        lookup(texts, doubtful, ["doc_id"], uses=texts),
+        lambda chunk: {"passage": _passage_hashes(chunk, settings)},
+        "doc_id long, at array<int>, is_open array<boolean>, passage array<long>",
+    )
+    passages = stage(hashed).frame.select("doc_id", F.inline(F.arrays_zip("at", "is_open", "passage")))
+    passages = passages.where("passage IS NOT NULL")
+    return (
+        _with_earliest(passages, "passage", ["at"])
+        .where("is_open")
+        .groupBy("doc_id", F.col("source.doc_id").alias("source_id"))
+        .agg(F.collect_set(F.struct("at", F.col("source.at").alias("source_at"))).alias("equal"))
+        .selectExpr("doc_id", "source_id", "equal.at AS seeds", "equal.source_at AS source_seeds")
+    )
+
+
+def _with_earliest(rows: DataFrame, key: str, place: list[str]) -> DataFrame:
+    """The rows whose key an earlier document has, with its first ``doc_id`` and place as ``source``."""
+    earliest = rows.groupBy(key).agg(
+        F.min(F.struct("doc_id", *place)).alias("source"),
+        F.max("doc_id").alias("last_id"),
+        F.count("*").alias("n"),
+    )
+    earliest = earliest.where("source.doc_id < last_id").drop("last_id")
+    return lookup(rows, earliest, [key], uses="n").where("source.doc_id < doc_id")
+
+
+def _passage_hashes(chunk: pa.RecordBatch, settings: PassageSettings) -> pa.ListArray:
+    """Per text, the hash of the shortest passage from each start ``at``; null past its end."""
+    _, shingles = _shingled(chunk["text"], settings)
+    starts = Ragged.from_arrow(chunk["at"])
+    fits = starts.values + settings.width <= shingles.lengths[starts.owners]
+    places = (shingles.offsets[starts.owners] + starts.values)[fits]
+    hashes = np.zeros(len(fits), np.uint64)
+    for step in (*range(0, settings.width - 1, settings.shingle_words), settings.width - 1):
+        hashes[fits] = mix(hashes[fits] + shingles.values[places + step])
+    return starts.holding(pa.array(hashes.view(np.int64), mask=~fits)).to_arrow()
+
+
+def _verified(staged: Staged, texts: DataFrame, settings: PassageSettings) -> DataFrame:
+    candidates = staged.frame
     ids = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
     keyed = lookup(texts, ids, ["doc_id"], uses=texts).withColumn("text_key", F.xxhash64("text"))
     involved = stage(without_copies(keyed, ["doc_id", "text_key"]))
     sources = involved.select("doc_id", "text").renamed(doc_id="source_id", text="source_text")
     with_source = lookup(candidates, sources, ["source_id"], uses=candidates)
     pairs = with_source.join(involved.frame, "doc_id")
-    return map_texts(
+    passages = map_texts(
         pairs,
         lambda chunk: columns_of(_passages(chunk, settings), PASSAGES),
         PASSAGES,
         columns=("text", "source_text"),
     )
+    found = stage(passages).frame
+    involved.remove()
+    return found
 
 
 def _passages(pairs: pa.RecordBatch, settings: PassageSettings) -> Iterator[tuple]:
