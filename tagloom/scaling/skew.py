@@ -23,11 +23,15 @@ MIN_HOT_ROWS = ("spark.tagloom.minHotRows", 20_000)
 # Hashing sends some shares to the same task. Many small ones even that out.
 _SHARES_PER_TASK = 16
 _SLICE_BITS = 11
+# A hash table is several times the size of its rows, and a plan may hold several.
+_HEAP_PER_BROADCAST = 48
 
 
 def is_small(table: Staged) -> bool:
-    """Whether the table's measured size allows a broadcast."""
-    return table.n_bytes <= _setting(table.frame.sparkSession, BROADCAST_BYTES)
+    """Whether the table's measured size allows a broadcast, by the setting and by the heap."""
+    spark = table.frame.sparkSession
+    heap_bytes = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    return table.n_bytes <= min(_setting(spark, BROADCAST_BYTES), heap_bytes // _HEAP_PER_BROADCAST)
 
 
 def broadcast_if_small(table: Staged) -> DataFrame:
