@@ -237,7 +237,8 @@ def _passages(pairs: pa.RecordBatch, settings: PassageSettings) -> Iterator[tupl
             span = words.char_span(row, match.start, match.end + tail)
             source_span = source_words.char_span(row, match.source_start, match.source_end + tail)
             n_words = match.end + tail - match.start
-            yield doc_id, text_key, *span, n_words, source_id, *source_span, match.similarity
+            own = doc_id, text_key, *span, match.start, n_words
+            yield *own, source_id, *source_span, match.similarity
 
 
 def _shingled(texts: pa.Array, settings: PassageSettings) -> tuple[Words, Ragged]:
