@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import SparkSession
 
@@ -52,17 +52,68 @@ def write_marker(spark: SparkSession, path: str, content: dict[str, Any]) -> Non
     context.rename(draft, hadoop.Path(path), options)
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    system, target = _resolve(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
+def hidden_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files below a folder that Spark skips, as their name or a folder's starts with . or _."""
+    system, target = _resolve(spark, folder)
+    as_path, level = spark._jvm.org.apache.hadoop.fs.Path, target.toString()
+    while len(system.globStatus(as_path(f"{level}/*")) or ()):
+        for match in system.globStatus(as_path(f"{level}/[._]*")) or ():
+            files = system.listFiles(match.getPath(), True)
+            while files.hasNext():
+                yield files.next().getPath().toString()
+        level = f"{level}/[^._]*"
+
+
 class OwnFolder:
-    """A folder with a new, unique name. It is the only kind that this library ever removes."""
+    """A folder that this run made. It is the only kind that this library ever removes.
+
+    It has either a new, unique name, or one that was claimed while nothing was there yet.
+    ``is_spent`` says that the job that made it needs it no longer.
+    """
+
+    _claimed: ClassVar[dict[tuple[str, str], OwnFolder]] = {}
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self._spark = spark
+        self.spark = spark
         self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.is_spent = False
+
+    @classmethod
+    def claim(cls, spark: SparkSession, path: str) -> OwnFolder | None:
+        """Note that this run is about to make a folder. None if one from elsewhere is there."""
+        if (spark.sparkContext.applicationId, path) not in cls._claimed and exists(spark, path):
+            return None
+        return cls._record(spark, path)
+
+    @classmethod
+    def claimed_below(cls, spark: SparkSession, parent: str) -> list[OwnFolder]:
+        """The folders that this run has claimed, at any depth below another, and not removed."""
+        run, prefix = spark.sparkContext.applicationId, f"{parent.rstrip('/')}/"
+        claims = cls._claimed.copy().items()
+        return [own for (maker, path), own in claims if maker == run and path.startswith(prefix)]
+
+    def claim_child(self, name: str) -> OwnFolder:
+        """Note a folder that this run has just written inside this one."""
+        return self._record(self.spark, f"{self.path}/{name}")
 
     def remove(self) -> None:
         """Remove the folder and what was written into it."""
-        system, target = _resolve(self._spark, self.path)
+        system, target = _resolve(self.spark, self.path)
         system.delete(target, True)
+        self._claimed.pop((self.spark.sparkContext.applicationId, self.path), None)
+
+    @classmethod
+    def _record(cls, spark: SparkSession, path: str) -> OwnFolder:
+        own = cls(spark, path, "")
+        own.path = path
+        cls._claimed[spark.sparkContext.applicationId, path] = own
+        return own
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from tagloom.operators import merging
 from tagloom.operators.videos import VIDEO_COLUMNS, dedupe
 from tagloom.scaling.scratch import Staged, scratch_scope, stage
-from tagloom.sources.keyed_tables import KeyedTables, deletions
+from tagloom.sources.keyed_tables import Keyed, KeyedTables, deletions
 
-KEYS = {
-    "videos": ["id"],
-    "tag_sums": ["tag"],
-    "video_categories": ["id", "category"],
-    "deleted_videos": ["id"],
+LAYOUTS = {
+    "videos": Keyed(["id"]),
+    "tag_sums": Keyed(["tag"]),
+    "video_categories": Keyed(["id", "category"]),
+    "deleted_videos": Keyed(["id"]),
 }
 
 
@@ -26,7 +26,7 @@ class Catalogue:
 
     def __init__(self, spark: SparkSession, folder: str, with_tag_totals: bool = False):
         self.spark = spark
-        self.tables = KeyedTables(spark, folder, KEYS)
+        self.tables = KeyedTables(spark, folder, LAYOUTS)
         self._with_tag_totals = with_tag_totals or self.tables.exists("tag_sums")
         if with_tag_totals and self.tables.exists("videos") and not self.tables.exists("tag_sums"):
             self.tables.commit(self._tag_sums(added=self.videos()))
@@ -59,7 +59,10 @@ class Catalogue:
         self.tables.commit({"video_categories": categories.join(self.videos(), "id", "left_semi")})
 
     def delete(self, removed: DataFrame) -> None:
-        """Delete videos with their categories, and log each ``id, reported_gone_at``."""
+        """Delete videos with their categories, and log each ``id, reported_gone_at``.
+
+        Their parts are written anew, so that retiring the old ones erases them from storage.
+        """
         with scratch_scope(self.spark):
             reports = stage(removed.select("id", "reported_gone_at"))
             gone = stage(self.tables.read("videos", matching=reports)).frame
@@ -71,7 +74,7 @@ class Catalogue:
             if self.tables.exists("video_categories"):
                 memberships = self.tables.read("video_categories", matching=reports)
                 changes["video_categories"] = deletions(memberships)
-            self.tables.commit(changes)
+            self.tables.commit(changes, erase=True)
 
     def _merged(self, incoming: Staged) -> dict[str, DataFrame]:
         stored = self.tables.read("videos", matching=incoming)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tagloom.functions.counters import COUNTERS
+from tagloom.jobs import retention
 from tagloom.jobs.catalogue import Catalogue
 from tagloom.jobs.cleaning import ChunkedDataset
 from tagloom.plans import inputs
@@ -100,4 +101,5 @@ def _backfill(
 ) -> str:
     folder = out or new_folder(spark, "stream")
     replay(start, folder, *(load(spark, data_dir, table) for table in tables))
+    retention.retire(spark, folder)
     return folder

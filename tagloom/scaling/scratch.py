@@ -124,7 +124,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Let executors drop the files of finished shuffles, which last until their plan is collected."""
+    """Free the files of finished shuffles, which otherwise last until a garbage collection."""
     gc.collect()
     spark._jvm.System.gc()
 

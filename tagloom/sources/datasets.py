@@ -3,28 +3,27 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tagloom.errors import InputNotReady, NotATable
-from tagloom.filesystem import child_names, exists
+from tagloom.filesystem import OwnFolder, child_names, exists
 from tagloom.scaling.actions import concurrently
 
 # Spark's default format would drop the microseconds.
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_SUCCESS|_temporary|__magic|spark-staging)")
-_NAMES_INSPECTED = 1_000
 
 
-def replace_table(table: DataFrame, path: str) -> DataFrame:
+def replace_table(table: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a Parquet dataset in place of an earlier one, and return it as stored."""
-    require_replaceable(table.sparkSession, path)
-    table.write.mode("overwrite").parquet(path)
+    require_replaceable(table.sparkSession, path, [partition_by] if partition_by else [])
+    rows = table.hint("rebalance", partition_by) if partition_by else table
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", partition_by)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
@@ -77,8 +76,22 @@ def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).options(mode="FAILFAST", **JSON_OPTIONS).json(path)
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
+def require_replaceable(spark: SparkSession, path: str, partitions: Sequence[str] = ()) -> None:
     """Refuse to write over a folder that holds anything but an earlier Spark dataset."""
-    for name in islice(child_names(spark, path), _NAMES_INSPECTED):
-        if not _WRITTEN_BY_SPARK.match(name):
-            raise NotATable(f"will not replace {path}: {name} is not part of a dataset")
+    for name in _foreign_names(spark, path, partitions):
+        raise NotATable(f"will not replace {path}: {name} is not part of a dataset")
+
+
+def remove_own(folder: OwnFolder) -> None:
+    """Remove a dataset that this run wrote, unless someone has put other files into it since."""
+    if not any(_foreign_names(folder.spark, folder.path, ["part"])):
+        folder.remove()
+
+
+def _foreign_names(spark: SparkSession, path: str, partitions: Sequence[str]) -> Iterator[str]:
+    """All that Spark did not write, in a folder and its subfolders for the partition columns."""
+    for name in child_names(spark, path):
+        if "=" in name and name.partition("=")[0] in partitions:
+            yield from _foreign_names(spark, f"{path}/{name}", ())
+        elif not _WRITTEN_BY_SPARK.match(name):
+            yield name

@@ -1,29 +1,53 @@
 """Parquet tables that take upserts and deletes by key.
 
-A batch writes only the rows that it changes, as a new ``version=N`` folder of each table. One
-marker file then makes the batch visible in all tables at once. A job that stops before that leaves
-the earlier tables as they were.
+A table is cut into parts: by day where it has one, else by a hash of its first key. A batch reads
+only the parts that it touches, and writes only the rows that it changes, as new folders
+``version=N/part=P``. One marker file then makes the batch visible in all tables at once. A job
+that stops before that leaves the earlier tables as they were.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from tagloom import filesystem
 from tagloom.errors import InputNotReady
-from tagloom.scaling.actions import concurrently
+from tagloom.filesystem import OwnFolder
+from tagloom.functions.times import utc_date
+from tagloom.scaling.actions import collect_bounded, concurrently, shuffle_partitions
 from tagloom.scaling.ranking import first_per_group
 from tagloom.scaling.scratch import Staged, stage
 from tagloom.scaling.skew import broadcast_if_small, lookup
 from tagloom.sources.datasets import replace_table
 
 MAX_VERSIONS = 16
+MAX_PARTS = 1_000_000
+
+# Per part, the versions that make it up: first its base, then the changes since.
+Parts = Mapping[str, list[int]]
+
+
+@dataclass(frozen=True)
+class Keyed:
+    """A table's key columns, and the date or time column, fixed per key, that cuts it into days.
+
+    A table without key columns is replaced whole by each change.
+    """
+
+    keys: Sequence[str] = ()
+    by_day: str | None = None
+
+    @property
+    def part_column(self) -> str | None:
+        """The column from which a row's part follows."""
+        return self.by_day or next(iter(self.keys), None)
 
 
 def deletions(keys: DataFrame) -> DataFrame:
@@ -32,27 +56,28 @@ def deletions(keys: DataFrame) -> DataFrame:
 
 
 class KeyedTables:
-    """A folder of tables that change together. ``keys`` gives each table's key columns.
+    """A folder of tables that change together. There must be one writer at a time.
 
-    A table without key columns is replaced whole by each change. The others are written whole again
-    after ``max_versions`` batches, which keeps reading cheap. There must be one writer at a time.
+    A part is written whole again after ``max_versions`` batches have touched it, which keeps
+    reading cheap. The number of hash parts is fixed when the folder is made, by the cluster's size.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        keys: Mapping[str, Sequence[str]],
+        layouts: Mapping[str, Keyed],
         max_versions: int = MAX_VERSIONS,
     ):
         self.spark = spark
         self.folder = folder
-        self._keys = keys
+        self._layouts = layouts
         self._max_versions = max_versions
         self._marker = f"{folder}/_current.json"
         self._current = filesystem.read_marker(spark, self._marker) or {
             "version": 0,
             "batch_id": None,
+            "n_buckets": min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism),
             "tables": {},
         }
 
@@ -73,75 +98,163 @@ class KeyedTables:
     def read(self, name: str, matching: Staged | None = None) -> DataFrame:
         """The table as of now; later commits do not change the DataFrame.
 
-        ``matching`` keeps only rows that agree with one of its rows in the key columns it has.
-        They are picked before versions are merged, so the rest of the table is never shuffled.
+        ``matching`` keeps only rows that agree with one of its rows in the key columns it has. It
+        must have the table's part column, and no other parts are opened.
         """
-        rows = self._all_versions(name)
-        if matching is not None:
-            shared = [key for key in self._keys[name] if key in matching.frame.columns]
-            wanted = matching.select(*shared)
-            if len(shared) == len(self._keys[name]):
-                rows = rows.join(broadcast_if_small(wanted), shared, "left_semi")
-            else:
-                rows = lookup(rows, wanted.distinct(), shared, "left_semi", uses=rows)
-        if len(self._versions(name)) > 1:
-            rows = self._newest(name, rows)
+        parts = self._parts(name)
+        if matching is None:
+            return self._merged(name, parts).drop("deleted")
+
+        keys = self._layouts[name].keys
+        wanted = self._parts_of(name, matching.frame)
+        touched = {part: versions for part, versions in parts.items() if part in wanted}
+        rows = self._scan(name, touched)
+        shared = [key for key in keys if key in matching.frame.columns]
+        if len(shared) == len(keys):
+            rows = rows.join(broadcast_if_small(matching.select(*shared)), shared, "left_semi")
+        else:
+            rows = lookup(rows, matching.select(*shared).distinct(), shared, "left_semi", uses=rows)
+        if any(len(versions) > 1 for versions in touched.values()):
+            rows = first_per_group(rows, keys, [F.desc("version")])
         return rows.where("deleted IS NULL").drop("deleted", "version")
 
+    def unseen(self, name: str, rows: Staged) -> DataFrame:
+        """Those of the rows, distinct and with no null in their keys, that the table lacks."""
+        if not self.exists(name):
+            return rows.frame
+        keys = list(self._layouts[name].keys)
+        return stage(rows.frame.join(self.read(name, rows), keys, "left_anti")).frame
+
     def incremented(self, name: str, increments: DataFrame) -> DataFrame:
         """Changes that add the increments, one row per key, to a table of sums."""
         if not self.exists(name):
             return increments
-        keys = self._keys[name]
+        keys = self._layouts[name].keys
         staged = stage(increments)
         sums = (F.sum(column).alias(column) for column in increments.columns if column not in keys)
         return staged.frame.unionByName(self.read(name, staged)).groupBy(*keys).agg(*sums)
 
-    def commit(self, changes: Mapping[str, DataFrame], batch_id: int | None = None) -> None:
-        """Apply changes, at most one row per key, to all the named tables or to none."""
-        version = self.n_commits + 1
-        writes = [partial(self._write, name, rows, version) for name, rows in changes.items()]
+    def commit(
+        self, changes: Mapping[str, DataFrame], batch_id: int | None = None, erase: bool = False
+    ) -> None:
+        """Apply changes, at most one row per key, to all the named tables or to none.
+
+        With ``erase``, the touched parts are written whole, so that no file in use holds a
+        deleted row any longer.
+        """
+        writes = [partial(self._write, name, rows, erase) for name, rows in changes.items()]
         written = dict(zip(changes, concurrently(self.spark, writes)))
-        current = {
-            "version": version,
+        current = self._current | {
+            "version": self.n_commits + 1,
             "batch_id": self._current["batch_id"] if batch_id is None else batch_id,
-            "tables": {**self._current["tables"], **written},
+            "tables": self._current["tables"] | written,
         }
         filesystem.write_marker(self.spark, self._marker, current)
         self._current = current
+        for name in changes:
+            in_use = self._folders_in_use(name)
+            for own in OwnFolder.claimed_below(self.spark, f"{self.folder}/{name}"):
+                own.is_spent = own.path not in in_use
 
     def superseded_folders(self) -> list[str]:
-        """Versions that no new reader needs, for the owner's retention policy to remove."""
-        return [
-            f"{self.folder}/{name}/{child}"
+        """The stored parts that no new reader needs, whichever run wrote them."""
+        return sorted(
+            path
             for name in self._current["tables"]
-            for child in sorted(filesystem.child_names(self.spark, f"{self.folder}/{name}"))
-            if int(child.removeprefix("version=")) < self._versions(name)[0]
-        ]
+            for path in set(self._paths(name, self._on_disk(name))) - self._folders_in_use(name)
+        )
 
-    def _write(self, name: str, rows: DataFrame, version: int) -> dict[str, Any]:
+    def everything_stored(self, name: str) -> DataFrame:
+        """All of a table's rows that storage still holds, superseded or not, with their version."""
+        return self._scan(name, self._on_disk(name)).where("deleted IS NULL").drop("deleted")
+
+    def _write(self, name: str, rows: DataFrame, erase: bool) -> dict[str, Any]:
+        version = self.n_commits + 1
         if "deleted" not in rows.columns:
             rows = rows.withColumn("deleted", F.lit(None).cast("boolean"))
-        schema, earlier = rows.schema.jsonValue(), []
-        if self.exists(name) and self._keys[name]:
-            schema, earlier = self._current["tables"][name]["schema"], self._versions(name)
-        if len(earlier) >= self._max_versions:
-            changed = rows.withColumn("version", F.lit(version))
-            history = self._all_versions(name).unionByName(changed, allowMissingColumns=True)
-            rows, earlier = self._newest(name, history).where("deleted IS NULL").drop("version"), []
-        replace_table(rows, f"{self.folder}/{name}/version={version}")
-        return {"schema": schema, "versions": [*earlier, version]}
-
-    def _versions(self, name: str) -> list[int]:
+        schema, parts = rows.schema.jsonValue(), {}
+        if self.exists(name) and self._layouts[name].keys:
+            schema, parts = self._current["tables"][name]["schema"], dict(self._parts(name))
+
+        due = {part for part, versions in parts.items() if len(versions) >= self._max_versions}
+        due |= self._parts_of(name, rows) & parts.keys() if erase and parts else set()
+        if due:
+            is_due = self._part(name, rows).isin(*map(int, due))
+            whole = self._merged(name, {part: parts.pop(part) for part in due}, rows.where(is_due))
+            rows = whole.unionByName(rows.where(~is_due), allowMissingColumns=True)
+
+        path = f"{self.folder}/{name}/version={version}"
+        own = OwnFolder.claim(self.spark, path)
+        replace_table(rows.withColumn("part", self._part(name, rows)), path, partition_by="part")
+        for part in _numbers(filesystem.child_names(self.spark, path), "part="):
+            parts[part] = [*parts.get(part, []), version]
+            if own:
+                own.claim_child(f"part={part}")
+        return {"schema": schema, "parts": parts}
+
+    def _merged(self, name: str, parts: Parts, pending: DataFrame | None = None) -> DataFrame:
+        """The parts' current rows. Only changes are sorted; the bases just lose their keys."""
+        base = self._scan(name, {part: versions[:1] for part, versions in parts.items()})
+        if pending is not None or any(len(versions) > 1 for versions in parts.values()):
+            changes = self._scan(name, {part: versions[1:] for part, versions in parts.items()})
+            if pending is not None:
+                pending = pending.withColumn("version", F.lit(self.n_commits + 1))
+                changes = changes.unionByName(pending, allowMissingColumns=True)
+            keys = self._layouts[name].keys
+            changed = changes.select(*(F.col(key).alias(f"changed_{key}") for key in keys))
+            same_key = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in keys]
+            newest = first_per_group(changes, keys, [F.desc("version")])
+            base = base.join(changed, same_key, "left_anti").unionByName(newest)
+        return base.where("deleted IS NULL").drop("version")
+
+    def _scan(self, name: str, parts: Parts) -> DataFrame:
+        schema = StructType.fromJson(self._current["tables"][name]["schema"]).add("version", "long")
+        paths = self._paths(name, parts)
+        if not paths:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(0).select(*nulls)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.folder}/{name}")
+        return reader.parquet(*paths).drop("part")
+
+    def _part(self, name: str, rows: DataFrame) -> Column:
+        layout = self._layouts[name]
+        if layout.by_day:
+            is_date = isinstance(rows.schema[layout.by_day].dataType, DateType)
+            day = F.col(layout.by_day) if is_date else utc_date(F.col(layout.by_day))
+            return F.zeroifnull(F.unix_date(day))
+        if layout.keys:
+            key = F.col(layout.part_column).cast("string")
+            return F.pmod(F.xxhash64(key), F.lit(self._current["n_buckets"]))
+        return F.lit(0)
+
+    def _parts_of(self, name: str, rows: DataFrame) -> set[str]:
+        parts = rows.select(self._part(name, rows).cast("string")).distinct()
+        return {part for (part,) in collect_bounded(parts, MAX_PARTS, "parts")}
+
+    def _parts(self, name: str) -> Parts:
         if not self.exists(name):
             raise InputNotReady(f"no table {name} in {self.folder}")
-        return self._current["tables"][name]["versions"]
+        return self._current["tables"][name]["parts"]
+
+    def _on_disk(self, name: str) -> Parts:
+        root, parts = f"{self.folder}/{name}", {}
+        for version in _numbers(filesystem.child_names(self.spark, root), "version="):
+            names = filesystem.child_names(self.spark, f"{root}/version={version}")
+            for part in _numbers(names, "part="):
+                parts.setdefault(part, []).append(int(version))
+        return parts
+
+    def _paths(self, name: str, parts: Parts) -> list[str]:
+        return [
+            f"{self.folder}/{name}/version={version}/part={part}"
+            for part, versions in parts.items()
+            for version in versions
+        ]
+
+    def _folders_in_use(self, name: str) -> set[str]:
+        paths = self._paths(name, self._parts(name))
+        return {*paths, *(path.rpartition("/")[0] for path in paths)}
 
-    def _all_versions(self, name: str) -> DataFrame:
-        root = f"{self.folder}/{name}"
-        paths = [f"{root}/version={version}" for version in self._versions(name)]
-        schema = StructType.fromJson(self._current["tables"][name]["schema"]).add("version", "long")
-        return self.spark.read.schema(schema).option("basePath", root).parquet(*paths)
 
-    def _newest(self, name: str, rows: DataFrame) -> DataFrame:
-        return first_per_group(rows, self._keys[name], [F.desc("version")])
+def _numbers(names: Iterable[str], prefix: str) -> list[str]:
+    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]

@@ -31,13 +31,19 @@ def load_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id, file_path, landed_at, body`` for the files at any depth below a folder.
 
-    The id is a hash of the path. Spark lists no files of zero bytes and no hidden files.
+    The id is a hash of the path. Empty and hidden files have a row too, without a body.
     """
-    return _as_files(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
+    listed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return _as_files(listed).unionByName(_unread(listed, folder))
+
+
+def unread_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``read_folder`` that a scan or a stream of the folder does not deliver."""
+    return _unread(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_folder`` as a stream of the files that land. Each must appear in one step."""
+    """A stream of the files that land, but for ``unread_files``. Each must appear in one step."""
     schema = "path string, modificationTime timestamp, length long, content binary"
     reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
     return _as_files(reader.load(folder, "binaryFile", schema, recursiveFileLookup=True))
@@ -84,11 +90,38 @@ def _as_files(binary_files: DataFrame) -> DataFrame:
         F.col("path").alias("file_path"),
         F.col("modificationTime").alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        F.lit(False).alias("is_hidden"),
+    )
+
+
+def _unread(listed: DataFrame, folder: str) -> DataFrame:
+    """Reconcile a scan with the folder's listing. Such files count as landed when found."""
+    spark, jvm = listed.sparkSession, listed.sparkSession._jvm
+
+    def paths(names) -> DataFrame:
+        as_text = jvm.org.apache.spark.sql.Encoders.STRING()
+        return DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
+
+    # Spark holds its listing in the JVM already, and it becomes a table without leaving it.
+    listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listed._jdf.inputFiles())
+    decoded = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+    visible = paths(listing).select(decoded, F.lit(False))
+    hidden = paths(list(filesystem.hidden_files(spark, folder))).select("value", F.lit(True))
+    known = visible.union(hidden).toDF("path", "is_hidden")
+    known = known.withColumn("path", F.regexp_replace("path", r"^(\w+):///", "$1:/"))
+    return known.join(listed.select("path"), "path", "left_anti").selectExpr(
+        "xxhash64(path) AS file_id",
+        "path AS file_path",
+        "current_timestamp() AS landed_at",
+        "string(NULL) AS body",
+        "is_hidden",
     )
 
 
 def _parse(files: DataFrame, name: str, shape: DataType) -> DataFrame:
     body = F.col("body")
     parsed = files.select("*", once(parse_document(body, shape)).alias(name))
-    status = F.when(F.col(name).isNotNull(), "ok").otherwise(document_fault(body))
-    return parsed.withColumn("status", status)
+    status = F.when(F.col(name).isNotNull(), "ok")
+    if "is_hidden" in files.columns:
+        status = status.when(F.col("is_hidden"), "hidden")
+    return parsed.withColumn("status", status.otherwise(document_fault(body))).drop("is_hidden")

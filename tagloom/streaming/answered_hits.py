@@ -14,14 +14,14 @@ from tagloom.functions.times import MICROS_PER_HOUR
 from tagloom.operators import search
 from tagloom.scaling.scratch import Staged, stage
 from tagloom.scaling.skew import lookup
-from tagloom.sources.keyed_tables import KeyedTables, deletions
+from tagloom.sources.keyed_tables import Keyed, KeyedTables, deletions
 from tagloom.streaming.runtime import CATCH_UP, Trigger, start_upserts
 
 MAX_WAIT_MICROS = MICROS_PER_HOUR
 
 _HIT = ["page_id", "video_id"]
 # In both tables, a row without a response_id stands for the hit itself.
-KEYS = {"events": [*_HIT, "response_id", "at"], "hits": [*_HIT, "response_id"]}
+LAYOUTS = {"events": Keyed([*_HIT, "response_id", "at"]), "hits": Keyed([*_HIT, "response_id"])}
 
 
 def start(
@@ -38,12 +38,12 @@ def start(
         "zeroifnull(array_size(payload.items.id)) AS n_items",
     )
     events = hits.unionByName(answers, allowMissingColumns=True).where("video_id IS NOT NULL")
-    return start_upserts(events, folder, KEYS, _changes, trigger)
+    return start_upserts(events, folder, LAYOUTS, _changes, trigger)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The matched and the unanswered hits."""
-    return KeyedTables(spark, folder, KEYS).read("hits")
+    return KeyedTables(spark, folder, LAYOUTS).read("hits")
 
 
 def _changes(batch: Staged, tables: KeyedTables) -> dict[str, DataFrame]:

@@ -10,15 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagloom import filesystem
+from tagloom.filesystem import OwnFolder
 from tagloom.functions.ranges import ranges_between
-from tagloom.scaling.actions import shuffle_partitions, tasks_for
-from tagloom.sources.datasets import replace_tables
+from tagloom.sources.datasets import remove_own, replace_tables
 from tagloom.streaming.runtime import arrivals
 
 N_WAVES = 3
 
-_STATE_BYTES_PER_ROW = 500
-
 
 def replay(
     start: Callable[..., StreamingQuery], folder: str, *landed: DataFrame, n_waves: int = N_WAVES
@@ -26,38 +24,30 @@ def replay(
     """Feed the tables to a job in the order of their ``landed_at``. After a stop, call it again.
 
     The rows arrive in waves of about equal size. For each wave the job is started from its
-    checkpoint, as ``start(*streams, folder)``, and runs until it has caught up.
+    checkpoint, as ``start(*streams, folder)``, and runs until it has caught up. The wave's copy of
+    the rows is then removed.
     """
-    marker = f"{folder}/inbox/_progress.json"
-    progress = filesystem.read_marker(landed[0].sparkSession, marker) or _plan(landed[0], n_waves)
-    spark = _sized_for(landed[0].sparkSession, progress["n_rows"])
+    spark, marker = landed[0].sparkSession, f"{folder}/inbox/_progress.json"
+    progress = filesystem.read_marker(spark, marker) or _plan(landed[0], n_waves)
     inboxes = {f"{folder}/inbox/{number}": rows for number, rows in enumerate(landed)}
     cuts = [F.timestamp_micros(F.lit(cut)) for cut in progress["cuts"]]
     for wave, in_wave in enumerate(ranges_between(F.col("landed_at"), cuts), start=1):
         if wave > progress["n_delivered"]:
-            replace_tables({f"{to}/{wave}": rows.where(in_wave) for to, rows in inboxes.items()})
+            deliveries = {f"{to}/{wave}": rows.where(in_wave) for to, rows in inboxes.items()}
+            for path in deliveries:
+                OwnFolder.claim(spark, path)
+            replace_tables(deliveries)
             progress["n_delivered"] = wave
             filesystem.write_marker(spark, marker, progress)
         if wave == progress["n_delivered"]:
             streams = [arrivals(spark, inbox, rows.schema) for inbox, rows in inboxes.items()]
             start(*streams, folder).awaitTermination()
+            for consumed in OwnFolder.claimed_below(spark, f"{folder}/inbox"):
+                remove_own(consumed)
 
 
 def _plan(rows: DataFrame, n_waves: int) -> dict[str, Any]:
     """The instants at which the waves are cut. They are estimates, so a restart must reuse them."""
     fractions = [wave / n_waves for wave in range(1, n_waves + 1)]
     wave_ends = F.percentile_approx(F.unix_micros("landed_at"), fractions)
-    ends, n_rows = rows.agg(wave_ends, F.count("*")).first()
-    return {"cuts": (ends or [])[:-1], "n_rows": n_rows, "n_delivered": 0}
-
-
-def _sized_for(spark: SparkSession, n_rows: int) -> SparkSession:
-    """The session, or a copy with fewer partitions: Spark never merges those that hold state."""
-    n_partitions = tasks_for(spark, n_rows * _STATE_BYTES_PER_ROW)
-    if n_partitions == shuffle_partitions(spark):
-        return spark
-    sized = spark.newSession()
-    for name, value in spark.conf.getAll.items() - sized.conf.getAll.items():
-        sized.conf.set(name, value)
-    sized.conf.set("spark.sql.shuffle.partitions", n_partitions)
-    return sized
+    return {"cuts": (rows.agg(wave_ends).first()[0] or [])[:-1], "n_delivered": 0}

@@ -1,15 +1,17 @@
 """Category centres and names that follow the videos as they stream in.
 
 This is mini-batch k-means with forgetting. A batch's new or retagged videos go to their nearest
-centres. Each centre then becomes the weighted mean of those videos and of its former self, whose
-weight halves with every ``half_life`` videos seen. Earlier videos are never clustered again.
+centres. Each centre then becomes the weighted mean of those videos and of its former self.
+Weights halve with every ``half_life`` of fetching time that passes, so the memory is the same
+however many videos come. Earlier videos are never clustered again.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,21 +22,20 @@ from tagloom.operators import naming, tokens
 from tagloom.operators.videos import entries
 from tagloom.scaling.ranking import first_per_group, top_per_group
 from tagloom.scaling.scratch import Staged, stage
-from tagloom.sources.keyed_tables import KeyedTables
+from tagloom.sources.keyed_tables import Keyed, KeyedTables
 from tagloom.streaming.runtime import CATCH_UP, Trigger, start_upserts
 
-KEYS = {
-    "videos": ["id"],
-    "frequencies": ["term"],
-    "centres": [],
-    "history": ["batch_no", "category_code"],
+LAYOUTS = {
+    "videos": Keyed(["id"]),
+    "frequencies": Keyed(["term"]),
+    "centres": Keyed(),
+    "history": Keyed(["batch_no", "category_code"]),
 }
-# Smaller coordinates are forgotten, which keeps a centre from growing with the vocabulary.
-MIN_WEIGHT = 1e-4
 N_TOP_WORDS = 8
 
-# No term is empty, so that row of ``frequencies`` can count the videos.
+# No term is empty, so that row of ``frequencies`` can count the videos that have terms.
 _EVERY_VIDEO = ""
+_COPY = ("id", "fetched_at", "response_id", "tags_hash")
 
 
 @dataclass(frozen=True)
@@ -46,36 +47,51 @@ class Drift:
 
     initial_centres: DataFrame
     rules: WordRules
-    half_life: float = 10_000
+    half_life: timedelta = timedelta(days=7)
     inertia: float = 100
 
     def changes(self, batch: Staged, tables: KeyedTables) -> dict[str, DataFrame]:
         """Learn from one batch of copies."""
-        changed = _new_or_retagged(batch, tables).repartition(batch.n_tasks, "id")
-        videos = stage(tokens.term_lists(changed, self.rules))
-        with_marker = videos.frame.select(F.array_append("terms", _EVERY_VIDEO).alias("terms"))
-        added = tokens.document_frequencies(with_marker)
-        frequencies = stage(tables.incremented("frequencies", added), n_videos=F.max("df"))
+        newer = stage(_newer_copies(batch, tables), clock=F.max(F.unix_micros("fetched_at")))
+        is_retagged = F.expr("NOT tags_hash <=> known.tags_hash")
+        retagged = tokens.term_lists(newer.spread("id").where(is_retagged), self.rules)
+        videos = stage(retagged.withColumn("terms", F.expr("if(size(tags) > 0, terms, array())")))
+        counted = tables.incremented("frequencies", _frequency_changes(videos.frame))
+        frequencies = stage(counted, n_videos=F.max("df"))
         n_videos_so_far = frequencies.measures["n_videos"] or 0
         vectors = stage(tokens.unit_vectors(videos, frequencies, n_videos_so_far)).frame
 
         before = self._centres(tables)
-        nearest = stage(centre_ops.assign_vectors(vectors, centre_ops.from_rows(before))).frame
-        moved = stage(self._moved(before, vectors.join(nearest.dropna(), "id"), videos)).frame
-        after = moved.where(F.abs("weight") >= MIN_WEIGHT)
+        nearest = centre_ops.assign_vectors(vectors, centre_ops.from_rows(before))
+        assigned = stage(videos.frame.drop("tags", "known").join(nearest, "id", "left")).frame
+        clock = before.agg(F.greatest(F.max("clock"), F.lit(newer.measures["clock"]))).first()[0]
+        clock = F.lit(clock).cast("long")
+        worth = self._fading(F.unix_micros("fetched_at"), clock).alias("worth")
+        members = vectors.join(assigned.select("id", "category_code", worth).dropna(), "id")
+        faded = before.withColumn("mass", F.col("mass") * self._fading(F.col("clock"), clock))
+        moved = stage(self._moved(faded, members, videos)).frame
+
+        refetched = newer.frame.where(~is_retagged).select(
+            *_COPY, "known.terms", "known.category_code", "known.distance"
+        )
         return {
-            "videos": videos.frame.drop("tags", "terms").join(nearest, "id", "left"),
-            "frequencies": frequencies.frame,
-            "centres": after.select(*before.columns),
+            "videos": assigned.unionByName(refetched),
+            "frequencies": frequencies.frame.withColumn("deleted", F.when(F.col("df") == 0, True)),
+            "centres": moved.withColumn("clock", clock).select(*before.columns),
             "history": _summary(moved).select(F.lit(tables.n_commits + 1).alias("batch_no"), "*"),
         }
 
+    def _fading(self, since: Column, clock: Column) -> Column:
+        """The share of a weight that is left at ``clock``; all of it if its time is unknown."""
+        return F.pow(0.5, F.zeroifnull(clock - since) / (1e6 * self.half_life.total_seconds()))
+
     def _centres(self, tables: KeyedTables) -> DataFrame:
-        """The centres, with each one's ``mass`` in videos and each stem's readable ``word``."""
+        """The centres, with their ``mass`` in videos as of ``clock`` and each stem's ``word``."""
         if tables.exists("centres"):
             return tables.read("centres")
-        unseen = {"mass": F.lit(float(self.inertia)), "word": F.lit(None).cast("string")}
-        return self.initial_centres.withColumns(unseen)
+        return self.initial_centres.selectExpr(
+            "*", f"double({self.inertia}) AS mass", "bigint(NULL) AS clock", "string(NULL) AS word"
+        )
 
     def _moved(self, before: DataFrame, members: DataFrame, videos: Staged) -> DataFrame:
         """The new centres, with the ``step`` of each coordinate and the ``n_videos`` they took."""
@@ -86,14 +102,15 @@ class Drift:
             .groupBy("category_code", "term")
             .agg(
                 F.expr("zeroifnull(sum(weight)) AS former"),
-                F.expr("zeroifnull(sum(added)) AS added"),
+                F.expr("zeroifnull(sum(worth * added)) AS added"),
+                F.expr("sum(if(is_first, worth, 0)) AS added_mass"),
                 F.expr("count_if(is_first) AS n_first"),
                 F.expr("max(mass) AS former_mass"),
             )
         ).frame
-        memory = 0.5 ** (videos.n_rows / self.half_life)
         masses = cells.groupBy("category_code").agg(
-            F.greatest(F.max("former_mass") * memory, F.lit(1.0)).alias("kept"),
+            F.greatest(F.max("former_mass"), F.lit(1.0)).alias("kept"),
+            F.sum("added_mass").alias("gained"),
             F.sum("n_first").alias("n_videos"),
         )
         # One row per centre, whose number from_rows has checked.
@@ -101,7 +118,7 @@ class Drift:
         return weighed.join(self._words(before, videos.frame), "term", "left").selectExpr(
             "category_code",
             "term",
-            "kept + n_videos AS mass",
+            "kept + gained AS mass",
             "(kept * former + added) / mass AS weight",
             "weight - former AS step",
             "word",
@@ -121,32 +138,40 @@ def start(
 ) -> StreamingQuery:
     """Keep the ``centres``, the ``videos`` with their categories, and a ``history`` of names."""
     copies = entries(responses).select("id", "tags", "fetched_at", "response_id", "item_no")
-    return start_upserts(copies, folder, KEYS, drift.changes, trigger)
+    return start_upserts(copies, folder, LAYOUTS, drift.changes, trigger)
 
 
 def read(spark: SparkSession, folder: str, table: str = "history") -> DataFrame:
     """One of the stored tables."""
-    return KeyedTables(spark, folder, KEYS).read(table)
+    return KeyedTables(spark, folder, LAYOUTS).read(table)
 
 
-def _new_or_retagged(copies: Staged, tables: KeyedTables) -> DataFrame:
+def _newer_copies(copies: Staged, tables: KeyedTables) -> DataFrame:
+    """Each video's latest copy in the batch, if it is later than the ``known``, stored one."""
     latest_first = [F.desc("fetched_at"), F.desc("response_id"), "item_no"]
     real_tags = F.sort_array(F.array_remove(distinct_tags(F.col("tags")), MISSING_TAG))
     videos = (
         first_per_group(copies.frame, ["id"], latest_first)
-        .select("id", "fetched_at", real_tags.alias("tags"))
-        .where(F.array_size("tags") > 0)
+        .select("id", "fetched_at", "response_id", real_tags.alias("tags"))
         .withColumn("tags_hash", F.xxhash64("tags"))
     )
     if not tables.exists("videos"):
-        return videos
-    known = tables.read("videos", matching=copies.select("id").distinct())
-    nothing_new = "new.tags_hash = known.tags_hash OR new.fetched_at <= known.fetched_at"
-    return videos.alias("new").join(
-        known.alias("known"), F.expr(f"new.id = known.id AND ({nothing_new})"), "left_anti"
+        unknown = "struct<tags_hash:long,terms:array<string>,category_code:int,distance:double>"
+        return videos.withColumn("known", F.lit(None).cast(unknown))
+    stored = tables.read("videos", matching=copies.select("id").distinct())
+    return videos.join(stored.selectExpr("id", "struct(*) AS known"), "id", "left").where(
+        "known IS NULL OR (fetched_at, response_id) > (known.fetched_at, known.response_id)"
     )
 
 
+def _frequency_changes(videos: DataFrame) -> DataFrame:
+    """``term, df``: each video counts for its new terms, and no longer for those it had."""
+    signed = videos.selectExpr("stack(2, 1, terms, -1, known.terms) AS (sign, terms)")
+    counted = F.explode(F.array_append(F.array_distinct("terms"), _EVERY_VIDEO)).alias("term")
+    uses = signed.where("array_size(terms) > 0").select("sign", counted)
+    return uses.groupBy("term").agg(F.sum("sign").alias("df"))
+
+
 def _summary(moved: DataFrame) -> DataFrame:
     """Per centre: its name, its top words, the batch's videos in it, and how far it moved."""
     worded = moved.dropna(subset="word").withColumn("score", F.expr("bigint(weight * mass)"))

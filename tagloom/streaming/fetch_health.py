@@ -7,22 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagloom.functions.times import MICROS_PER_HOUR, micros_between, utc_hour_start
-from tagloom.scaling.scratch import Staged
-from tagloom.sources.keyed_tables import KeyedTables
-from tagloom.streaming.runtime import CATCH_UP, Trigger, first_sightings, start_upserts
+from tagloom.scaling.scratch import Staged, stage
+from tagloom.sources.keyed_tables import Keyed, KeyedTables
+from tagloom.streaming.runtime import CATCH_UP, Trigger, start_upserts
 
-KEYS = {"hourly_counts": ["hour_start", "keyword"], "too_late": ["response_id"]}
+LAYOUTS = {
+    "seen": Keyed(["response_id"], by_day="landed_at"),
+    "hourly_counts": Keyed(["hour_start", "keyword"], by_day="hour_start"),
+    "too_late": Keyed(["response_id"], by_day="landed_at"),
+}
 LATE_HOURS = 1
 TOO_LATE_HOURS = 48
 
 
 def start(responses: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
-    """Count responses that come in the order of ``landed_at``, and set the too late ones aside.
+    """Count each response once, in whatever order they come, and set the too late ones aside.
 
-    Lateness is a response's own lag, so it does not depend on where batches end. The watermark
-    only bounds the state: copies of a response share its ``landed_at``, and so come close together.
+    Lateness is a response's own lag, so it does not depend on where batches end. Copies of a
+    response share its ``landed_at``, so a batch is compared only with the ids of its landing days.
     """
-    outcomes = responses.withWatermark("landed_at", f"{TOO_LATE_HOURS} hours").selectExpr(
+    outcomes = responses.selectExpr(
         "response_id",
         "keyword",
         "requested_id",
@@ -31,19 +35,20 @@ def start(responses: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> Str
         "payload IS NULL AS failed",
         "payload IS NOT NULL AND zeroifnull(array_size(payload.items.id)) = 0 AS empty",
     )
-    return start_upserts(first_sightings(outcomes), folder, KEYS, _changes, trigger)
+    return start_upserts(outcomes, folder, LAYOUTS, _changes, trigger)
 
 
 def read(spark: SparkSession, folder: str, table: str = "hourly_counts") -> DataFrame:
     """The stored ``hourly_counts``, or the responses that were ``too_late`` to count."""
-    return KeyedTables(spark, folder, KEYS).read(table)
+    return KeyedTables(spark, folder, LAYOUTS).read(table)
 
 
 def _changes(batch: Staged, tables: KeyedTables) -> dict[str, DataFrame]:
+    new = tables.unseen("seen", stage(batch.frame.distinct()))
     lag = micros_between("fetched_at", "landed_at")
     is_too_late = lag > TOO_LATE_HOURS * MICROS_PER_HOUR
     counts = (
-        batch.frame.where(~is_too_late)
+        new.where(~is_too_late)
         .groupBy(utc_hour_start(F.col("fetched_at")).alias("hour_start"), "keyword")
         .agg(
             F.count("*").alias("n_responses"),
@@ -53,6 +58,7 @@ def _changes(batch: Staged, tables: KeyedTables) -> dict[str, DataFrame]:
         )
     )
     return {
+        "seen": new.select("response_id", "landed_at"),
         "hourly_counts": tables.incremented("hourly_counts", counts),
-        "too_late": batch.frame.where(is_too_late),
+        "too_late": new.where(is_too_late),
     }

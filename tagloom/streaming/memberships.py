@@ -11,10 +11,10 @@ from tagloom.operators import tokens
 from tagloom.operators.centres import Centres, assign_stems
 from tagloom.operators.videos import entries
 from tagloom.scaling.scratch import Staged, stage
-from tagloom.sources.keyed_tables import KeyedTables
+from tagloom.sources.keyed_tables import Keyed, KeyedTables
 from tagloom.streaming.runtime import CATCH_UP, Trigger, start_upserts
 
-KEYS = {"video_stems": ["id", "stem"], "memberships": ["id", "category_code"]}
+LAYOUTS = {"video_stems": Keyed(["id", "stem"]), "memberships": Keyed(["id", "category_code"])}
 
 
 def start(
@@ -36,12 +36,12 @@ def start(
     copies = entries(responses).selectExpr(
         "id", "tags", "fetched_at AS first_seen", "fetched_at AS last_seen"
     )
-    return start_upserts(copies, folder, KEYS, changes_for, trigger)
+    return start_upserts(copies, folder, LAYOUTS, changes_for, trigger)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The stored memberships."""
-    return KeyedTables(spark, folder, KEYS).read("memberships")
+    return KeyedTables(spark, folder, LAYOUTS).read("memberships")
 
 
 def _merged(stems: DataFrame, batch: Staged, tables: KeyedTables) -> dict[str, DataFrame]:

@@ -1,17 +1,20 @@
-"""Reading arrivals, and applying each batch to stored tables exactly once."""
+"""Reading arrivals, and applying each batch to stored tables exactly once.
+
+No job keeps state in the stream or uses a watermark. What a job must remember is in its stored
+tables, so rows may come in any order and batches may end anywhere.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tagloom.scaling.scratch import Staged, scratch_scope, stage
-from tagloom.sources.keyed_tables import KeyedTables
+from tagloom.sources.keyed_tables import Keyed, KeyedTables
 
 # Arguments of ``DataStreamWriter.trigger``. The default works off what has arrived, then stops.
 Trigger = Mapping[str, Any]
@@ -26,17 +29,6 @@ def arrivals(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch in which it first comes. For update mode.
-
-    Unlike ``dropDuplicates``, an aggregation merges copies before the shuffle, so a flood of them
-    never reaches one task. Spark fixes the current time per batch and keeps it across restarts.
-    """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
-    return stamped.groupBy(*stream.columns).agg(is_new).where("is_new").drop("is_new")
-
-
 def start_batches(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], trigger: Trigger
 ) -> StreamingQuery:
@@ -48,19 +40,19 @@ def start_batches(
 def start_upserts(
     stream: DataFrame,
     folder: str,
-    keys: Mapping[str, Sequence[str]],
+    layouts: Mapping[str, Keyed],
     changes_for: Callable[[Staged, KeyedTables], Mapping[str, DataFrame]],
     trigger: Trigger,
 ) -> StreamingQuery:
     """Commit the changes that follow from each batch to keyed tables, together with its number."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        tables = KeyedTables(stream.sparkSession, folder, layouts)
+        if tables.has_batch(batch_id):
+            return
         with scratch_scope(stream.sparkSession):
-            # Even a batch that comes again must be computed, because that rebuilds Spark's state.
             staged = stage(batch, read_with=stream.sparkSession)
-            tables = KeyedTables(stream.sparkSession, folder, keys)
-            is_idle = staged.n_rows == 0 and batch_id > 0
-            if not is_idle and not tables.has_batch(batch_id):
+            if staged.n_rows or batch_id == 0:
                 tables.commit(changes_for(staged, tables), batch_id)
 
     return start_batches(stream, folder, handle, trigger)

@@ -10,10 +10,14 @@ from tagloom.functions.times import utc_date
 from tagloom.operators.videos import entries, explode_tags
 from tagloom.scaling.ranking import top_per_group
 from tagloom.scaling.scratch import Staged, stage
-from tagloom.sources.keyed_tables import KeyedTables
-from tagloom.streaming.runtime import CATCH_UP, Trigger, first_sightings, start_upserts
+from tagloom.sources.keyed_tables import Keyed, KeyedTables
+from tagloom.streaming.runtime import CATCH_UP, Trigger, start_upserts
 
-KEYS = {"counts": ["fetch_date", "tag"], "rankings": ["fetch_date", "place"]}
+LAYOUTS = {
+    "sightings": Keyed(["fetch_date", "tag", "id"], by_day="fetch_date"),
+    "counts": Keyed(["fetch_date", "tag"], by_day="fetch_date"),
+    "rankings": Keyed(["fetch_date", "place"], by_day="fetch_date"),
+}
 
 
 def start(
@@ -26,21 +30,27 @@ def start(
     fetch_date = utc_date(F.col("fetched_at")).alias("fetch_date")
     sightings = explode_tags(entries(responses)).select(fetch_date, "tag", "id")
 
-    def changes_for(new: Staged, tables: KeyedTables) -> dict[str, DataFrame]:
-        added = new.frame.groupBy(*KEYS["counts"]).agg(F.count("*").alias("n_videos"))
-        contenders = changed = stage(tables.incremented("counts", added)).frame
+    def changes_for(batch: Staged, tables: KeyedTables) -> dict[str, DataFrame]:
+        new = tables.unseen("sightings", stage(batch.frame.distinct()))
+        added = new.groupBy("fetch_date", "tag").agg(F.count("*").alias("n_videos"))
+        changed = stage(tables.incremented("counts", added))
+        contenders = changed.frame
         if tables.exists("rankings"):
             contenders = (
-                changed.unionByName(tables.read("rankings").drop("place"))
-                .groupBy(*KEYS["counts"])
+                contenders.unionByName(tables.read("rankings", matching=changed).drop("place"))
+                .groupBy("fetch_date", "tag")
                 .agg(F.max("n_videos").alias("n_videos"))
             )
         leaders = top_per_group(contenders, ["fetch_date"], [F.desc("n_videos"), "tag"], n)
-        return {"counts": changed, "rankings": leaders.select(*KEYS["rankings"], "tag", "n_videos")}
+        return {
+            "sightings": new,
+            "counts": changed.frame,
+            "rankings": leaders.select("fetch_date", "place", "tag", "n_videos"),
+        }
 
-    return start_upserts(first_sightings(sightings), folder, KEYS, changes_for, trigger)
+    return start_upserts(sightings, folder, LAYOUTS, changes_for, trigger)
 
 
 def read(spark: SparkSession, folder: str) -> DataFrame:
     """The stored rankings."""
-    return KeyedTables(spark, folder, KEYS).read("rankings")
+    return KeyedTables(spark, folder, LAYOUTS).read("rankings")

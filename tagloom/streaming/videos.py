@@ -9,10 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tagloom.jobs.catalogue import Catalogue
 from tagloom.jobs.cleaning import ChunkedDataset
 from tagloom.operators.videos import entries, typed
-from tagloom.sources.keyed_tables import KeyedTables
+from tagloom.scaling.scratch import Staged
+from tagloom.sources.keyed_tables import Keyed, KeyedTables
+from tagloom.sources.landed_files import unread_files, watch_folder
 from tagloom.streaming.runtime import CATCH_UP, Trigger, start_batches, start_upserts
 
-_LATEST = {"latest_videos": ["id"]}
+_LATEST = {"latest_videos": Keyed(["id"])}
 
 
 def start_cleaning(files: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
@@ -26,6 +28,22 @@ def start_cleaning(files: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -
     return start_batches(files, folder, append, trigger)
 
 
+def start_cleaning_folder(
+    spark: SparkSession, landing: str, folder: str, trigger: Trigger = CATCH_UP
+) -> StreamingQuery:
+    """Clean the files that land below a folder. Each batch quarantines empty and hidden ones."""
+    dataset = ChunkedDataset(spark, folder)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if not dataset.has_batch(batch_id):
+            unread = unread_files(spark, landing)
+            if dataset.n_chunks:
+                unread = unread.join(dataset.read("quarantine"), "file_id", "left_anti")
+            dataset.append(batch.unionByName(unread), batch_id)
+
+    return start_batches(watch_folder(spark, landing), folder, append, trigger)
+
+
 def start_tag_totals(
     responses: DataFrame, folder: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
@@ -42,18 +60,23 @@ def start_tag_totals(
 def start_latest(responses: DataFrame, folder: str, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Keep each video's most recently fetched copy. A late older copy only moves ``first_seen``."""
     recency = F.struct("fetched_at", "response_id", -F.col("item_no"))
-    copy = F.struct("response_id", "fetched_at", "title", "tags", "viewCount")
-    latest = (
-        typed(entries(responses))
-        .groupBy("id")
-        .agg(F.max_by(copy, recency).alias("latest"), F.min("fetched_at").alias("first_seen"))
-        .select("id", "latest.*", "first_seen")
-    )
-    return start_upserts(
-        latest, folder, _LATEST, lambda batch, _: {"latest_videos": batch.frame}, trigger
-    )
+    copy = F.struct("response_id", "fetched_at", "title", "tags", "viewCount", "item_no")
+
+    def changes_for(batch: Staged, tables: KeyedTables) -> dict[str, DataFrame]:
+        rivals = batch.frame
+        if tables.exists("latest_videos"):
+            stored = tables.read("latest_videos", matching=batch.select("id").distinct())
+            rivals = rivals.unionByName(stored)
+        latest = rivals.groupBy("id").agg(
+            F.max_by(copy, recency).alias("copy"), F.min("first_seen").alias("first_seen")
+        )
+        return {"latest_videos": latest.select("id", "copy.*", "first_seen")}
+
+    copies = typed(entries(responses)).select("id", copy.alias("copy"))
+    copies = copies.selectExpr("id", "copy.*", "copy.fetched_at AS first_seen")
+    return start_upserts(copies, folder, _LATEST, changes_for, trigger)
 
 
 def read_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The table that ``start_latest`` keeps."""
-    return KeyedTables(spark, folder, _LATEST).read("latest_videos")
+    return KeyedTables(spark, folder, _LATEST).read("latest_videos").drop("item_no")

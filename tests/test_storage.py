@@ -1,5 +1,6 @@
 """Datasets, keyed tables and the shared folder."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,13 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagloom.errors import NoSharedFolder, NotATable, ParameterTooLarge
+from tagloom.jobs import retention
 from tagloom.scaling import scratch
 from tagloom.scaling.actions import collect_bounded
 from tagloom.sources import datasets
-from tagloom.sources.keyed_tables import KeyedTables, deletions
-from tests.building import frame, tuples
+from tagloom.sources.keyed_tables import Keyed, KeyedTables, deletions
+from tests.building import at, frame, tuples
 
-KEYS = {"stock": ["item"], "notes": []}
+KEYS = {"stock": Keyed(["item"]), "notes": Keyed(), "sales": Keyed(["sale"], by_day="at")}
 
 
 def stock(spark, *rows):
@@ -36,6 +38,16 @@ def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_a_foreign_file_is_noticed_among_thousands(spark, tmp_path):
+    for number in range(3000):
+        (tmp_path / f"part-{number}").touch()
+    for name in ("a.txt", "notes.txt", "z.txt"):
+        (tmp_path / name).touch()
+        with pytest.raises(NotATable, match=name):
+            datasets.require_replaceable(spark, str(tmp_path))
+        (tmp_path / name).unlink()
+
+
 def test_upserts_and_deletes_survive_compaction(spark, out):
     tables = KeyedTables(spark, out, KEYS, max_versions=2)
     tables.commit({"stock": stock(spark, ("a", 1), ("b", 1), ("c", 1))})
@@ -46,7 +58,52 @@ def test_upserts_and_deletes_survive_compaction(spark, out):
 
     assert tuples(KeyedTables(spark, out, KEYS).read("stock")) == [("a", 7), ("c", 1), ("d", 5)]
     assert tuples(at_first) == [("a", 1), ("b", 1), ("c", 1)]
-    assert tables.superseded_folders() == [f"{out}/stock/version={n}" for n in (1, 2)]
+    superseded = tables.superseded_folders()
+    assert {Path(path).parent.name for path in superseded} >= {"version=1"}
+    assert not [f for f in tables.read("stock").inputFiles() for path in superseded if path in f]
+
+
+def sales(spark, *rows):
+    return frame(spark, [(n, at(day), v) for n, day, v in rows], "sale long, at timestamp, v long")
+
+
+def parts_of(files):
+    return {"/".join(Path(file).parts[-3:-1]) for file in files}
+
+
+def test_a_small_batch_reads_and_rewrites_only_its_own_parts(spark, out):
+    tables = KeyedTables(spark, out, KEYS, max_versions=2)
+    tables.commit({"sales": sales(spark, *((n, n % 10, 0) for n in range(100)))})
+    for value in (1, 2):
+        batch = scratch.stage(sales(spark, (13, 3, value)))
+        stored = tables.read("sales", matching=batch)
+        assert tuples(stored.select("sale", "v")) == [(13, value - 1)]
+        opened = parts_of(file for file in stored.inputFiles() if out in file)
+        assert opened == {f"version={n + 1}/part=19786" for n in range(value)}
+        tables.commit({"sales": batch.frame})
+
+    assert parts_of(Path(out).glob("sales/version=3/*/*.parquet")) == {"version=3/part=19786"}
+    assert tables.superseded_folders() == [f"{out}/sales/version={n}/part=19786" for n in (1, 2)]
+    assert tables.read("sales").agg(F.count("*"), F.sum("v")).first() == (100, 2)
+
+
+def test_retiring_removes_only_superseded_parts_that_this_run_wrote(spark, out, tmp_path):
+    def erase_first_three(folder):
+        tables = KeyedTables(spark, folder, KEYS)
+        tables.commit({"sales": deletions(tables.read("sales").where("sale < 3"))}, erase=True)
+        before, after = retention.retire(spark, folder)["sales"]
+        assert tables.read("sales").count() == 17
+        return before > after, tables.everything_stored("sales").where("sale < 3").count()
+
+    KeyedTables(spark, out, KEYS).commit(
+        {"sales": sales(spark, *((n, n % 10, 0) for n in range(20)))}
+    )
+    # A copy stands for the work of an earlier run.
+    assert erase_first_three(str(shutil.copytree(out, tmp_path / "earlier"))) == (False, 3)
+    foreign = Path(out, "sales/version=1/part=19783/_notes.txt")
+    foreign.write_text("keep me")
+    assert erase_first_three(out) == (True, 1)
+    assert foreign.exists()
 
 
 def test_a_stopped_commit_changes_no_table(spark, out):

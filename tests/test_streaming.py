@@ -1,7 +1,10 @@
 """Streams give the same tables whatever the order of arrival, and wherever they were stopped."""
 
 import json
+from collections import Counter
+from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,16 +17,17 @@ from tagloom.jobs.cleaning import ChunkedDataset
 from tagloom.plans import inputs, sql, streams
 from tagloom.scaling.actions import concurrently
 from tagloom.sources import datasets
-from tagloom.sources.landed_files import watch_folder
 from tagloom.sources.tables import load, load_word_rules
 from tagloom.streaming import (
     answered_hits,
     drifting_categories,
     fetch_health,
     memberships,
+    runtime,
     top_tags,
     videos,
 )
+from tagloom.streaming.backfill import replay
 from tagloom.streaming.runtime import arrivals
 from tests.building import at, frame, page, response, table, tuples, video
 from tests.comparing import assert_same_rows, connect
@@ -43,20 +47,33 @@ def read_tag_totals(spark, folder):
     return carried.selectExpr("tag", "n_videos", "avg_duration AS duration", *COUNTERS)
 
 
-def test_a_batch_that_was_stored_just_before_a_crash_counts_once(spark, odd_dir, out, monkeypatch):
+@pytest.fixture(scope="module")
+def jobs(spark, odd_dir):
+    """For each exact stream: how it starts, how its result is read, and its inputs."""
     assign = partial(
         memberships.start,
         rules=load_word_rules(spark, odd_dir),
         centres=inputs.preset_centres(spark, odd_dir),
     )
-    jobs = {
-        "stream_clean_files": (videos.start_cleaning, lambda *at: ChunkedDataset(*at).read("rows")),
-        "stream_latest_videos": (videos.start_latest, videos.read_latest),
-        "stream_tag_metrics": (videos.start_tag_totals, read_tag_totals),
-        "stream_daily_top_tags": (top_tags.start, top_tags.read),
-        "stream_assign_categories": (assign, memberships.read),
-        "stream_fetch_health": (fetch_health.start, fetch_health.read),
+    files, pages, responses = (
+        load(spark, odd_dir, name) for name in ("video_files", "search_pages", "video_responses")
+    )
+    return {
+        "stream_clean_files": (videos.start_cleaning, read_cleaned, [files]),
+        "stream_latest_videos": (videos.start_latest, videos.read_latest, [responses]),
+        "stream_tag_metrics": (videos.start_tag_totals, read_tag_totals, [responses]),
+        "stream_daily_top_tags": (top_tags.start, top_tags.read, [responses]),
+        "stream_assign_categories": (assign, memberships.read, [responses]),
+        "stream_fetch_health": (fetch_health.start, fetch_health.read, [responses]),
+        "stream_hits_with_details": (answered_hits.start, answered_hits.read, [pages, responses]),
     }
+
+
+def read_cleaned(spark, folder):
+    return ChunkedDataset(spark, folder).read("rows")
+
+
+def test_a_batch_stored_just_before_a_crash_counts_once(spark, odd_dir, jobs, out, monkeypatch):
     write_marker, doomed = filesystem.write_marker, set()
 
     def write_then_crash(session, path, content):
@@ -64,24 +81,50 @@ def test_a_batch_that_was_stored_just_before_a_crash_counts_once(spark, odd_dir,
         if path.rpartition("/")[0] in doomed:
             raise RuntimeError("a crash, made up for the test")
 
-    def exercise(name, start, read):
+    def exercise(name, start, read, tables):
         folder = f"{out}/{name}"
-        rows = load(spark, odd_dir, "video_files" if "files" in name else "video_responses")
-        halves = [rows.where(f"landed_at {side} '2024-03-14'") for side in ("<", ">=")]
-        # Only the health counts rely on the order of landing. The others get the later half first.
-        first, second = halves if name == "stream_fetch_health" else reversed(halves)
-        deliver(start, folder, first)
+        deliver(start, folder, *(rows.where("landed_at >= '2024-03-14'") for rows in tables))
         doomed.add(folder)
         with pytest.raises(StreamingQueryException):
-            deliver(start, folder, second)
+            deliver(start, folder, *(rows.where("landed_at < '2024-03-14'") for rows in tables))
         doomed.remove(folder)
-        deliver(start, folder, rows.limit(0))
+        deliver(start, folder, *(rows.limit(0) for rows in tables))
         return read(spark, folder).toArrow()
 
+    drift = drifting_categories.Drift(load(spark, odd_dir, "preset_centres"), WordRules())
+    responses = load(spark, odd_dir, "video_responses")
+    refit = partial(drifting_categories.start, drift=drift), drifting_categories.read, [responses]
     monkeypatch.setattr(filesystem, "write_marker", write_then_crash)
+    runs = [partial(exercise, name, *job) for name, job in {"refit": refit, **jobs}.items()]
+    history, *results = concurrently(spark, runs)
+    assert set(history["batch_no"].to_pylist()) == {1, 2}
+    for name, rows in zip(jobs, results):
+        assert_same_rows(rows, connect(odd_dir), sql.statement(name))
+
+
+def test_shuffled_rows_in_many_batches_lose_nothing(spark, odd_dir, jobs, out, monkeypatch):
+    def exercise(name, start, read, tables):
+        deliver(start, f"{out}/{name}", *(rows.repartition(4) for rows in tables))
+        return read(spark, f"{out}/{name}").toArrow()
+
+    monkeypatch.setattr(runtime, "MAX_BYTES_PER_BATCH", 1)
     results = concurrently(spark, [partial(exercise, name, *job) for name, job in jobs.items()])
     for name, rows in zip(jobs, results):
         assert_same_rows(rows, connect(odd_dir), sql.statement(name))
+        assert Path(out, name, "_checkpoint/commits/3").exists()
+        assert not Path(out, name, "_checkpoint/state").exists()
+    assert_same_rows(
+        fetch_health.read(spark, f"{out}/stream_fetch_health", "too_late").toArrow().select([0]),
+        connect(odd_dir),
+        "SELECT DISTINCT response_id FROM video_responses"
+        " WHERE landed_at > fetched_at + INTERVAL 48 HOURS",
+    )
+
+
+def test_a_backfill_keeps_no_copy_of_its_input(spark, odd_dir, out):
+    replay(videos.start_cleaning, out, load(spark, odd_dir, "video_files"), n_waves=2)
+    assert ChunkedDataset(spark, out).n_chunks == 2
+    assert not list(Path(out, "inbox").rglob("*.parquet"))
 
 
 def test_a_backfill_that_runs_again_adds_nothing(spark, odd_dir, out):
@@ -94,13 +137,17 @@ def test_a_backfill_that_runs_again_adds_nothing(spark, odd_dir, out):
 def test_files_are_cleaned_as_they_land_in_a_nested_folder(spark, tmp_path, out):
     landing = tmp_path / "landing"
     bodies = {"a/1.json": json.dumps([{"items": [video("a", ["web"])]}]), "b/c/2.json": "<html>"}
+    landing.mkdir()
+    (landing / "empty.json").touch()
+    (landing / "_hidden.json").write_text("[]")
     for name, body in bodies.items():
         (landing / name).parent.mkdir(parents=True)
         (landing / name).write_text(body)
-        videos.start_cleaning(watch_folder(spark, str(landing)), out).awaitTermination()
+        videos.start_cleaning_folder(spark, str(landing), out).awaitTermination()
     dataset = ChunkedDataset(spark, out)
     assert tuples(dataset.read("rows").select("id", "tag")) == [("a", "web")]
-    assert tuples(dataset.read("quarantine").select("reason")) == [("malformed",)]
+    reasons = tuples(dataset.read("quarantine").select("reason"))
+    assert reasons == [("blank",), ("hidden",), ("malformed",)]
 
 
 def test_too_late_responses_are_set_aside_and_a_later_repeat_counts_once(spark, out):
@@ -140,7 +187,7 @@ def test_centres_and_names_follow_drifting_tags(spark, out):
     centres = frame(
         spark, [(5, "web", 0.5), (8, "snake", 0.9)], "category_code int, term string, weight double"
     )
-    drift = drifting_categories.Drift(centres, WordRules(), half_life=5, inertia=1)
+    drift = drifting_categories.Drift(centres, WordRules(), half_life=timedelta(days=2), inertia=1)
     for batch in (before, after + before):
         rows = table(spark, "video_responses", batch)
         deliver(partial(drifting_categories.start, drift=drift), out, rows)
@@ -154,4 +201,30 @@ def test_centres_and_names_follow_drifting_tags(spark, out):
     ]
     stored = drifting_categories.read(spark, out, "centres").where("term = 'snake'").first()
     assert stored.weight == pytest.approx(((0.9 + 10) / 11 + 10) / 11)
-    assert drifting_categories.read(spark, out, "videos").count() == 40
+    assert drifting_categories.read(spark, out, "videos").dropna().count() == 40
+
+
+def test_each_video_counts_only_with_its_latest_tags(spark, out):
+    centres = frame(
+        spark, [(5, "web", 1.0), (8, "snake", 1.0)], "category_code int, term string, weight double"
+    )
+    drift = drifting_categories.Drift(centres, WordRules(), timedelta(days=2), inertia=1e6)
+    fetches = {
+        1: {"steady": ["web"], "retagged": ["web", "flash"], "stripped": ["snake"]},
+        3: {"steady": ["web"], "retagged": ["snake"], "stripped": None},
+        2: {"steady": ["snake"], "stripped": ["web"]},
+    }
+    for day, tags in fetches.items():
+        rows = [response(day, *(video(*copy) for copy in tags.items()), fetched_at=at(day))]
+        deliver(
+            partial(drifting_categories.start, drift=drift),
+            out,
+            table(spark, "video_responses", rows),
+        )
+
+    stored = drifting_categories.read(spark, out, "videos").collect()
+    assert {v.id: v.category_code for v in stored} == {"steady": 5, "retagged": 8, "stripped": None}
+    counted = Counter(term for v in stored if v.terms for term in ["", *v.terms])
+    assert dict(drifting_categories.read(spark, out, "frequencies").collect()) == counted
+    faint = drifting_categories.read(spark, out, "centres").where("term = 'flash'").first()
+    assert 0 < faint.weight < 1e-6 and faint.mass == pytest.approx((1e6 + 2) / 2)
