@@ -51,7 +51,7 @@ def parse_document(body: Column, shape: DataType) -> Column:
             lambda leaf: F.to_json(leaf).rlike(_NOT_A_SCALAR),
         )
         has_nested_leaf = F.when(suspect, confirmed).eqNullSafe(True)
-        return F.when(_is_intact(envelope) & ~has_nested_leaf, document)
+        return F.when(_is_intact(envelope) & _stays_inside(body) & ~has_nested_leaf, document)
 
     return let(_envelope(quoted.otherwise(body), shape), checked)
 
@@ -60,7 +60,7 @@ def document_fault(body: Column) -> Column:
     """Why ``parse_document`` refused a body: blank, malformed, error or wrong_shape."""
     return (
         F.when(body.isNull() | body.rlike(_BLANK), "blank")
-        .when(~let(_envelope(body, StringType()), _is_intact), "malformed")
+        .when(~(let(_envelope(body, StringType()), _is_intact) & _stays_inside(body)), "malformed")
         .when(reports_error(body), "error")
         .otherwise("wrong_shape")
     )
@@ -83,6 +83,13 @@ def _is_intact(envelope: Column) -> Column:
     return (envelope["damage"].isNull() & envelope["sealed"] & holds_one_value).eqNullSafe(True)
 
 
+def _stays_inside(body: Column) -> Column:
+    """Whether the body adds no keys to an object around it. It cannot forge its own hash as one."""
+    seal = F.md5(body)
+    keys = F.json_object_keys(F.concat(F.lit('{"":['), body, F.lit('],"'), seal, F.lit('":0}')))
+    return keys.eqNullSafe(F.array(F.lit(""), seal))
+
+
 def _any_leaf(value: Column, shape: DataType, test: Callable[[Column], Column]) -> Column:
     if isinstance(shape, StructType):
         return reduce(operator.or_, (_any_leaf(value[f.name], f.dataType, test) for f in shape))

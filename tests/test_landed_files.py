@@ -19,6 +19,9 @@ VIDEO_BODIES = {
     "[], []": "malformed",
     "[]]": "malformed",
     '[]], "smuggled": [1': "malformed",
+    '[]],"values":[[{"items":[{"id":"ghost"}]}]': "malformed",
+    '[],null],"other":[1': "malformed",
+    '[],null],"sealed":true} rest': "malformed",
     "[{'items': []}]": "malformed",
     '[{"n": NaN}]': "malformed",
     '[{"n": 01.5}]': "malformed",
@@ -81,6 +84,9 @@ def test_a_nested_folder_is_read_like_the_table(spark, tmp_path, out):
         "video_files/a/b=1/escaped.json": json.dumps(document, indent=2),
         "video_files/a/cut off.json": json.dumps(document)[:-5],
         "video_files/a/blank.json": "\n",
+        "video_files/a/no byte+é%20.json": "",
+        "video_files/a/_b.json": json.dumps(document),
+        "video_files/.c/d/e.json": json.dumps(document),
         "search_files/x/page.json": '{"items": [{"id": {"videoId": "a"}}]}',
     }
     for name, body in bodies.items():
@@ -95,6 +101,9 @@ def test_a_nested_folder_is_read_like_the_table(spark, tmp_path, out):
     assert {row.file_path.split("/")[-1]: row.reason for row in quarantine} == {
         "cut off.json": "malformed",
         "blank.json": "blank",
+        "no byte+é%20.json": "blank",
+        "_b.json": "hidden",
+        "e.json": "hidden",
     }
     assert raw_data.scan_video_json(spark, folder).select("file_id").distinct().count() == 2
     assert tuples(raw_data.scan_search_json(spark, folder).select("video_id")) == [("a",)]
