@@ -38,7 +38,7 @@ def topic_profiles(videos: DataFrame) -> DataFrame:
     """Size, playing time, views and leading tag of each of the service's own topics."""
     topic = F.explode(F.array_distinct("topics")).alias("topic")
     members = videos.select(topic, "tags", "duration", "viewCount").dropna(subset="topic")
-    return group_profiles(members, "topic").drop("n_timed", "n_tags")
+    return group_profiles(members, "topic").drop("n_timed", "n_tags", "exact_duration")
 
 
 def channel_profiles(videos: DataFrame) -> DataFrame:

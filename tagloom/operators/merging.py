@@ -45,6 +45,7 @@ def totals_from_sums(sums: DataFrame) -> DataFrame:
         "tag",
         "n_videos",
         "if(n_timed > 0, try_cast(duration AS bigint), NULL) AS total_duration",
+        "if(n_timed > 0, duration, NULL) AS exact_duration",
         "try_divide(double(duration), n_timed) AS avg_duration",
         "n_timed",
         *(f"try_cast({name} AS bigint) AS {name}" for name in COUNTERS),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.errors import UnknownMetric
-from tagloom.functions.counters import COUNTERS, counter_total
+from tagloom.functions.counters import COUNTERS, counter_total, exact_sum
 from tagloom.operators.videos import explode_tags
 from tagloom.scaling.ranking import first_per_group
 
@@ -25,6 +25,7 @@ def video_totals(columns: Sequence[str]) -> list[Column]:
     if "duration" in columns:
         totals += [
             F.try_sum("duration").alias("total_duration"),
+            F.when(F.count("duration") > 0, exact_sum("duration")).alias("exact_duration"),
             F.avg("duration").alias("avg_duration"),
             F.count("duration").alias("n_timed"),
         ]
@@ -69,22 +70,28 @@ class Metric:
 
     def rows(self, totals: DataFrame) -> DataFrame:
         """The metric's rows, in no order."""
-        shown = totals.withColumnRenamed("tag", self.tag_column).select(
-            *self.keys, *(F.col(total).alias(name) for name, total in self.values.items())
-        )
-        if not self.winner_only:
-            return shown
-        if self.per_category:
-            return first_per_group(shown, ["category"], self._ranking())
-        return shown.orderBy(*self._ranking()).limit(1)
+        rows = totals.withColumnRenamed("tag", self.tag_column)
+        if self.winner_only:
+            best_first = self._ranking(_comparable(self.values[self.ranked_by]))
+            if self.per_category:
+                rows = first_per_group(rows, ["category"], best_first)
+            else:
+                rows = rows.orderBy(*best_first).limit(1)
+        return rows.select(*self.keys, *(F.col(total).alias(n) for n, total in self.values.items()))
 
     def order(self) -> list[Column | str]:
         """The order in which the rows are published."""
-        return self._ranking() if self.ranked_by and not self.winner_only else list(self.keys)
+        is_ranked = self.ranked_by and not self.winner_only
+        return self._ranking(self.ranked_by) if is_ranked else list(self.keys)
 
-    def _ranking(self) -> list[Column | str]:
+    def _ranking(self, column: str) -> list[Column | str]:
         direction = F.desc_nulls_last if self.highest_first else F.asc_nulls_last
-        return [direction(self.ranked_by), *self.keys]
+        return [direction(column), *self.keys]
+
+
+def _comparable(total: str) -> str:
+    """The column by which a total ranks. A playing time too large to show still takes its place."""
+    return "exact_duration" if total == "total_duration" else total
 
 
 _VIDEOS = Metric("tags", {"n_videos": "n_videos"})

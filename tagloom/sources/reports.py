@@ -6,6 +6,7 @@ a reader never sees a mix of two publications, nor a table that only an earlier
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -14,8 +15,9 @@ from pyspark.sql.types import StructType
 
 from tagloom import filesystem
 from tagloom.errors import InputNotReady
+from tagloom.filesystem import OwnFolder
 from tagloom.scaling.actions import concurrently
-from tagloom.sources.datasets import require_replaceable
+from tagloom.sources.datasets import remove_own, require_replaceable
 
 # CSV is for spreadsheets. An empty field is a null, and a quoted empty field the empty text.
 FORMAT_OPTIONS = {
@@ -33,13 +35,20 @@ FORMAT_OPTIONS = {
 _READ_OPTIONS = {"nullValue": "\uffff\uffff"}
 _MANIFEST = "_report.json"
 
+log = logging.getLogger(__name__)
+
 
 def write_report(tables: Mapping[str, DataFrame], path: str, file_format: str = "parquet") -> None:
-    """Publish the tables, each in its own row order, in place of an earlier report."""
+    """Publish the tables, each in its own row order, in place of an earlier report.
+
+    Tables that only the earlier report had are removed if this run wrote them. Those of another
+    run leave the report, and are named in a warning and under ``leftovers`` in its manifest.
+    """
     spark = next(iter(tables.values())).sparkSession
     options = FORMAT_OPTIONS[file_format]
     for name in tables:
         require_replaceable(spark, f"{path}/{name}")
+    current = [OwnFolder.claim(spark, f"{path}/{name}") for name in tables]
 
     def write(name: str) -> None:
         tables[name].write.save(f"{path}/{name}", file_format, "overwrite", **options)
@@ -48,8 +57,16 @@ def write_report(tables: Mapping[str, DataFrame], path: str, file_format: str =
     if filesystem.exists(spark, manifest):
         filesystem.write_marker(spark, manifest, {})
     concurrently(spark, [partial(write, name) for name in tables])
+    for earlier in OwnFolder.claimed_below(spark, path):
+        if earlier not in current:
+            remove_own(earlier)
+    present = (name for name in filesystem.child_names(spark, path) if name[0] not in "._")
+    leftovers = sorted(set(present) - set(tables))
+    if leftovers:
+        log.warning("%s also holds %s, which this report does not need", path, ", ".join(leftovers))
     schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
-    filesystem.write_marker(spark, manifest, {"format": file_format, "tables": schemas})
+    content = {"format": file_format, "tables": schemas, "leftovers": leftovers}
+    filesystem.write_marker(spark, manifest, content)
 
 
 def read_report(spark: SparkSession, path: str) -> dict[str, DataFrame]:

@@ -1,5 +1,6 @@
 """The thirteen metrics on six videos, with results worked out by hand."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,9 +8,11 @@ import pytest
 
 from tagloom.errors import InputNotReady, NotATable, UnknownMetric
 from tagloom.jobs import lake, raw, reporting
+from tagloom.operators import metrics
+from tagloom.plans import metrics as metric_plans
 from tagloom.sources import datasets
 from tagloom.sources.reports import read_report
-from tests.building import frame, page, response, responses_for, table, tuples, video
+from tests.building import frame, page, response, responses_for, table, tuples, video, write_tables
 
 RESPONSES = [
     response(1, video("v1", ["python", "Tutorial", "learn"], "PT1H2M3S", [100, 10, 1, 0, 5])),
@@ -110,6 +113,31 @@ def test_publishing_again_replaces_the_report(spark, stored, out):
     tables = read_report(spark, reporting.publish(spark, stored, out, ["videos_per_tag"], "weekly"))
     assert list(tables) == ["videos_per_tag"]
     assert tuples(tables["videos_per_tag"]) == EXPECTED["videos_per_tag"]
+    assert [path.name for path in Path(out, "weekly").glob("*/")] == ["videos_per_tag"]
+
+
+def test_a_table_of_an_earlier_run_leaves_the_report_but_is_not_removed(
+    spark, stored, report, out, caplog
+):
+    shutil.copytree(report, f"{out}/weekly")
+    again = reporting.publish(spark, stored, out, ["videos_per_tag"], "weekly")
+    assert list(read_report(spark, again)) == ["videos_per_tag"]
+    assert Path(again, "engagement_per_tag").exists() and "engagement_per_tag" in caplog.text
+
+
+def test_a_total_too_large_to_show_still_ranks(spark):
+    rows = [(["huge", "larger"], 9 * 10**18)] * 2 + [(["larger", "short"], 1), (["untimed"], None)]
+    totals = metrics.tag_totals(frame(spark, rows, "tags array<string>, duration long"))
+    assert tuples(metrics.METRICS["most_video_time_tag"].rows(totals)) == [("larger", None)]
+    assert tuples(metrics.METRICS["least_video_time_tag"].rows(totals)) == [("short", 1)]
+
+
+def test_the_category_report_takes_given_categories(spark, tmp_path):
+    data_dir = write_tables(tmp_path, video_responses=RESPONSES)
+    given = frame(spark, CATEGORIES, "id string, category string")
+    rows = metric_plans.category_report(spark, data_dir, categories=given)
+    counts = rows.where("metric = 'videos_per_category'").select("category", "tag", "n_videos")
+    assert tuples(counts) == sorted(EXPECTED["videos_per_category"], key=repr)
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
