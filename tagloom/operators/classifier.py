@@ -23,7 +23,7 @@ TEST_EVERY = 5
 @dataclass(frozen=True)
 class Model:
     """``categories`` has ``category, n_videos, prior, unseen``; ``evidence`` has ``stem, category,
-    gain``. A stem adds ``unseen`` to a category's score, plus its ``gain`` if it was seen there.
+    gain``. A known stem adds ``unseen`` to a category's score, plus any ``gain`` it has there.
     """
 
     categories: DataFrame
@@ -65,11 +65,23 @@ def train(stems: DataFrame, examples: DataFrame, smoothing: float = SMOOTHING) -
 
 
 def predict(videos: DataFrame, stems: DataFrame, model: Model) -> DataFrame:
-    """Add the likeliest ``category`` among those in which one of the video's stems was seen."""
+    """Add the likeliest ``category``; the commonest for a video without any known stem."""
     seen = lookup(stems, model.evidence, ["stem"], uses=stems)
-    gains = seen.groupBy("id", "category").sum("gain")
-    scored = lookup(gains, model.categories, ["category"]).join(stems.groupBy("id").count(), "id")
-    score = F.col("prior") + F.col("count") * F.col("unseen") + F.col("sum(gain)")
+    seen = stage(seen.select("id", "stem", "category", "gain")).frame
+    sizes = stage(seen.groupBy("id").agg(F.count_distinct("stem").alias("count"))).frame
+
+    # Where none of its stems was seen, a video's best category depends only on their number.
+    numbers = sizes.agg(F.collect_set("count")).scalar()
+    unaided = F.col("prior") + F.col("count") * F.col("unseen")
+    by_number = model.categories.withColumn("count", F.explode(numbers))
+    fallbacks = first_per_group(by_number, ["count"], [unaided.desc(), "category"])
+    no_gain = lookup(sizes, fallbacks, ["count"], uses=sizes).selectExpr(
+        "id", "category", "0L AS gain"
+    )
+
+    gains = seen.drop("stem").unionByName(no_gain).groupBy("id", "category").sum("gain")
+    scored = lookup(gains, model.categories, ["category"]).join(sizes, "id")
+    score = unaided + F.col("sum(gain)")
     best = first_per_group(scored, ["id"], [score.desc(), "category"]).select("id", "category")
     category = F.coalesce("category", F.lit(model.commonest_category()))
     return videos.join(best, "id", "left").withColumn("category", category)

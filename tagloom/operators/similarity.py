@@ -1,30 +1,34 @@
-"""Each vector's most similar others, in time linear in the number of vectors.
+"""Each vector's most similar others, exactly.
 
 1. Equal vectors are merged, and answered among themselves first.
 2. Terms are ordered from rare to common. Two vectors can reach the threshold only if, from their
    first shared term on, each still has that much length left (Bayardo, Ma and Srikant, "Scaling up
    all pairs similarity search", WWW 2007). Only such terms are indexed, which spares most common
    ones.
-3. A term's vectors are ranked by its weight and cut into blocks. Each meets its own block, the one
-   before and the first. This misses nothing for a term with up to three blocks. For a larger one
-   it keeps the best partners that the term alone can give, and may miss some that share more.
-4. A bound from two numbers and a bit mask discards most meetings. The rest get their true cosine.
+3. Every vector meets each of its terms' *leaders*, those in which the term weighs most. No other
+   partner can beat them by that term alone, and they set a floor that new neighbours must pass.
+4. So all other neighbours share two terms, and are indexed by pairs of terms. A vector visits only
+   the entries long enough to pass its floor, and a crowded pair's entries are dealt out in tiles.
+5. A bound from two numbers and a bit mask discards most meetings. The rest get their true cosine.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.scaling.ranking import top_per_group
 from tagloom.scaling.scratch import Staged, stage
-from tagloom.scaling.skew import lookup, lookup_ends, numbered
+from tagloom.scaling.skew import lookup, lookup_ends
 
 BLOCK_SIZE = 48
 
 _MASK_WORDS = range(4)
 _MASKS = [f"mask{word}" for word in _MASK_WORDS]
 _SLACK = 1e-9
+_LENGTH_LEVELS = 16
+# A term followed by more than this is not paired with each of them, but looks for partners alone.
+_MOST_PAIRED = 64
 
 
 def nearest_neighbours(
@@ -32,22 +36,35 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``id, similar_id, similarity, place``: up to ``n`` others with a cosine from ``threshold``.
 
-    ``vectors`` are unit TF-IDF vectors. Every similarity returned is exact.
+    ``vectors`` are unit TF-IDF vectors. ``block_size`` is the number of leaders and the size of a
+    tile. It shifts work between the steps, and changes no similarity.
     """
     shaped = stage(_packed(vectors)).frame
     # However many videos share a vector, any n + 1 of them can serve as everyone's neighbours.
     examples = stage(top_per_group(shaped, ["shape"], ["id"], n + 1))
     distinct = examples.where("place = 1")
 
-    similar = _cosines(_candidates(distinct.frame, threshold, block_size), distinct)
-    partners = (
-        similar.where(F.col("similarity") >= threshold)
-        .selectExpr("stack(2, a, b, b, a) AS (shape, other)", "similarity")
-        .unionByName(distinct.frame.selectExpr("shape", "shape AS other", "1D AS similarity"))
-    )
     named = examples.select("shape", "id").renamed(shape="other", id="similar_id")
-    best_first = [F.desc("similarity"), "similar_id"]
-    best = top_per_group(lookup(partners, named, ["other"]), ["shape"], best_first, n + 1)
+
+    def best_of(similar: DataFrame) -> DataFrame:
+        partners = similar.selectExpr("stack(2, a, b, b, a) AS (shape, other)", "similarity")
+        itself = distinct.frame.selectExpr("shape", "shape AS other", "1D AS similarity")
+        listed = lookup(partners.unionByName(itself), named, ["other"])
+        return top_per_group(listed, ["shape"], [F.desc("similarity"), "similar_id"], n + 1)
+
+    terms = stage(_summarized_terms(distinct.frame))
+    index = terms.frame.where(F.hypot("weight", "rest") >= threshold - _SLACK)
+    heaviest_first = [F.desc("weight"), "shape"]
+    leaders = stage(top_per_group(index, ["term"], heaviest_first, max(block_size, n + 1)))
+    similar = _cosines(_with_leaders(index, leaders, threshold), distinct, threshold)
+
+    last_best = best_of(similar).where(F.col("place") == n + 1)
+    floors = last_best.selectExpr("shape", "similarity AS floor")
+    entry = ["term", "shape"]
+    followers = lookup(index, leaders.select(*entry), entry, "left_anti", uses=index)
+    pairs = _among_followers(_paired(followers, terms.frame, floors, threshold), block_size)
+    new = _cosines(pairs.join(similar, ["a", "b"], "left_anti"), distinct, threshold)
+    best = best_of(similar.unionByName(new))
     shortlists = best.groupBy("shape").agg(
         F.sort_array(F.collect_list(F.struct("place", "similar_id", "similarity"))).alias("best")
     )
@@ -76,8 +93,8 @@ def _packed(vectors: DataFrame) -> DataFrame:
     return shaped.select("id", "shape", "shared.term", "shared.df", "shared.weight")
 
 
-def _index(distinct: DataFrame, threshold: float) -> DataFrame:
-    """The indexed terms of each vector, with a summary of the commoner terms that follow.
+def _summarized_terms(distinct: DataFrame) -> DataFrame:
+    """The terms of each vector, with a summary of the commoner terms that follow.
 
     ``rest`` is their length, ``peak`` their largest weight, the masks have a bit for each, and
     ``hidden`` counts those whose bit was taken already.
@@ -101,31 +118,92 @@ def _index(distinct: DataFrame, threshold: float) -> DataFrame:
         ),
     )
     hidden = F.col("n_following") - sum(F.bit_count(mask) for mask in _MASKS)
-    indexed = summarized.where(F.hypot("weight", "rest") >= threshold - _SLACK)
-    return indexed.withColumn("hidden", hidden).drop("n_following")
+    return summarized.withColumn("hidden", hidden)
+
+
+def _with_leaders(index: DataFrame, leaders: Staged, threshold: float) -> DataFrame:
+    guests = index.select("term", _side(F.lit(0.0)).alias("x"))
+    hosts = leaders.frame.select("term", _side(F.lit(0.0)).alias("y"))
+    meetings = lookup(guests, hosts, ["term"], uses=index)
+    return _promising(meetings, F.lit(threshold - _SLACK), leaders.n_tasks)
+
+
+def _paired(followers: DataFrame, terms: DataFrame, floors: DataFrame, threshold: float) -> Staged:
+    """Entries by pairs of terms: ``key, side``, the ``length`` left, and a visitor's ``floor``.
+
+    An entry too long to be paired is keyed by its term twice. It visits all that term's entries,
+    on their behalf as well, so its floor is just the threshold.
+    """
+    lowest = F.lit(threshold - _SLACK)
+    is_long = F.col("n_following") > _MOST_PAIRED
+    firsts = followers.where(~is_long).selectExpr(
+        "shape", "term AS first", "weight AS first_weight", "n_following AS n_after_first"
+    )
+    pairs = (
+        firsts.join(floors, "shape", "left")
+        .join(terms, "shape")
+        .where("n_following < n_after_first")
+        .select(
+            F.xxhash64("first", "term").alias("key"),
+            _side(F.col("first_weight")).alias("side"),
+            F.coalesce(F.col("floor") + _SLACK, lowest).alias("floor"),
+        )
+    )
+    singles = followers.where("n_following > 0").select(
+        F.xxhash64("term", "term"), _side(F.lit(0.0)), F.when(is_long, lowest)
+    )
+    length = F.hypot(F.hypot("side.first_weight", "side.weight"), "side.rest")
+    entries = pairs.union(singles).withColumn("length", length).where(F.col("length") >= lowest)
+    return stage(entries.withColumn("level", F.floor(F.col("length") * _LENGTH_LEVELS)))
+
+
+def _among_followers(entries: Staged, block_size: int) -> DataFrame:
+    levels = stage(
+        entries.frame.groupBy("key", "level").agg(
+            F.max("length").alias("longest"),
+            F.ceil(F.count("*") / block_size).alias("n_tiles"),
+            F.count("*").alias("n_entries"),
+        )
+    )
+    visitors = entries.frame.where("length >= floor").withColumnRenamed("level", "own_level")
+    guests = (
+        lookup(visitors, levels, ["key"], uses=visitors)
+        .where("length * longest >= floor AND (n_entries > 1 OR level != own_level)")
+        .selectExpr(
+            "key", "level", "explode(sequence(0, n_tiles - 1)) AS tile", "side AS x", "floor"
+        )
+    )
+    crowded = levels.frame.where("n_tiles > 1")
+    hosts = lookup(entries.frame, crowded, ["key", "level"], "left", uses="n_entries").selectExpr(
+        "key", "level", "zeroifnull(pmod(xxhash64(side.shape), n_tiles)) AS tile", "side AS y"
+    )
+    meetings = lookup(guests, hosts, ["key", "level", "tile"])
+    return _promising(meetings, F.col("floor"), entries.n_tasks)
 
 
-def _candidates(distinct: DataFrame, threshold: float, block_size: int) -> DataFrame:
-    heaviest_first = (-F.col("weight") * 2**40).cast("bigint") * 2**20
-    position = heaviest_first + F.pmod(F.hash("shape"), 2**20)
-    ranked = numbered(_index(distinct, threshold), ["term"], position, "rank", ties=["shape"])
-    index = stage(ranked)
-    hosts = index.frame.withColumn("block", F.expr(f"(rank - 1) DIV {block_size}"))
-    visited = F.expr("explode(array_distinct(array(block, greatest(block - 1, 0), 0)))")
-    guests = hosts.withColumn("block", visited)
-    meetings = guests.alias("x").join(hosts.alias("y").hint("shuffle_hash"), ["term", "block"])
+def _side(first_weight: Column) -> Column:
+    """What a meeting needs to know of one vector."""
+    summary = ("shape", "weight", "rest", "peak", "hidden", *_MASKS)
+    return F.struct(first_weight.alias("first_weight"), *summary)
 
+
+def _promising(meetings: DataFrame, floor: Column, n_tasks: int) -> DataFrame:
+    """The distinct pairs ``a < b`` among meetings of ``x`` and ``y`` that may reach the floor."""
     shared_bits = " + ".join(f"bit_count(x.{mask} & y.{mask})" for mask in _MASKS)
     most_shared = f"({shared_bits} + least(x.hidden, y.hidden))"
-    bound = F.expr(f"x.weight * y.weight + least(x.rest * y.rest, {most_shared} * x.peak * y.peak)")
-    promising = meetings.where("x.rank > y.rank").where(bound >= threshold - _SLACK)
+    bound = F.expr(
+        "x.first_weight * y.first_weight + x.weight * y.weight"
+        f" + least(x.rest * y.rest, {most_shared} * x.peak * y.peak)"
+    )
+    promising = meetings.where(bound >= floor).where("x.shape != y.shape")
     pairs = promising.selectExpr("least(x.shape, y.shape) AS a", "greatest(x.shape, y.shape) AS b")
-    return pairs.repartition(index.n_tasks, "a", "b").distinct()
+    return pairs.repartition(n_tasks, "a", "b").distinct()
 
 
-def _cosines(pairs: DataFrame, distinct: Staged) -> DataFrame:
+def _cosines(pairs: DataFrame, distinct: Staged, threshold: float) -> DataFrame:
     shared = lookup_ends(pairs, distinct.select("shape", "term", "weight"), "shape").withColumn(
         "term", F.explode(F.array_intersect("term_a", "term_b"))
     )
     product = " * ".join(f"weight_{end}[array_position(term_{end}, term) - 1]" for end in "ab")
-    return shared.groupBy("a", "b").agg(F.expr(f"least(sum({product}), 1D) AS similarity"))
+    cosines = shared.groupBy("a", "b").agg(F.expr(f"least(sum({product}), 1D) AS similarity"))
+    return stage(cosines.where(F.col("similarity") >= threshold)).frame

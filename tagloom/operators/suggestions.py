@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.tags import MISSING_TAG, distinct_tags
@@ -12,10 +12,8 @@ from tagloom.scaling.ranking import top_per_group
 from tagloom.scaling.skew import lookup
 
 N_SUGGESTIONS = 5
-# "a suggests b" is a rule if this share of a's videos carries b. A tag then has at most
-# 1 / MIN_CONFIDENCE rules for each tag on its average video, however common it is.
-MIN_CONFIDENCE = 0.1
-# Added to a's videos, so that two videos out of two are not taken for a certainty.
+# The confidence of the rule "a suggests b" is the share of a's videos that carry b.
+# This is added to a's videos, so that two videos out of two are not taken for a certainty.
 DOUBT = 3
 
 
@@ -29,27 +27,37 @@ def hide_one_tag(videos: DataFrame) -> DataFrame:
 
 
 def suggest(network: TagNetwork, n: int = N_SUGGESTIONS) -> DataFrame:
-    """``id, suggested``: tags that a video lacks, by the summed confidence of its tags' rules.
+    """``id, suggested``: tags that a video lacks, each by the surest rule that leads to it.
 
-    Where the rules give too few, the commonest tags fill up.
+    All rules count, however weak. But of one tag's rules, only the first n that lead to new tags
+    can be among a video's best, so it reads no further. Where they give too few, the commonest
+    tags fill up.
     """
     rules = (
         network.measured_links()
         .selectExpr("n_shared", "stack(2, a, n_a, b, b, n_b, a) AS (member, n_videos, tag)")
         .selectExpr("member", "tag", f"n_shared / (n_videos + {DOUBT}) AS confidence")
-        .where((F.col("confidence") >= MIN_CONFIDENCE) & (F.col("tag") != MISSING_TAG))
+        .where(F.col("tag") != MISSING_TAG)
     )
     # A tag's rule for itself has no confidence, which marks the tags that a video has already.
     rules = rules.unionByName(
         network.sizes.frame.selectExpr("member", "member AS tag"), allowMissingColumns=True
     )
-    carried = network.lists.spread("group").selectExpr("group AS id", "explode(members) AS member")
+    surest_first, most = [F.desc_nulls_first("confidence"), "tag"], network.longest_list + n
+    reaches = F.sequence(_reach(F.greatest("place", F.lit(n))), _reach(F.lit(most)))
+    ranked = top_per_group(rules, ["member"], surest_first, most).withColumn(
+        "reach", F.explode(reaches)
+    )
+    carried = network.lists.spread("group").select(
+        F.col("group").alias("id"),
+        _reach(F.array_size("members") + n).alias("reach"),
+        F.explode("members").alias("member"),
+    )
     votes = (
-        lookup(carried, rules, ["member"], uses=carried)
+        lookup(carried, ranked, ["member", "reach"], uses=carried)
         .groupBy("id", "tag")
         .agg(
-            F.expr("sum(bigint(confidence * 1e9)) AS score"),
-            F.expr("bool_and(confidence IS NOT NULL) AS is_new"),
+            F.expr("max(confidence) AS score"), F.expr("bool_and(confidence IS NOT NULL) AS is_new")
         )
     )
     best = top_per_group(votes.where("is_new"), ["id"], [F.desc("score"), "tag"], n)
@@ -77,3 +85,8 @@ def recovery(hidden: DataFrame, suggested: DataFrame, baseline: DataFrame) -> Da
         "avg(int(array_contains(suggested, hidden_tag))) AS recovery_rate",
         "avg(int(array_contains(commonest, hidden_tag))) AS baseline_rate",
     )
+
+
+def _reach(n_rules: Column) -> Column:
+    """A number of rules as the next power of two, so that videos can join on how many they need."""
+    return F.ceil(F.log2(n_rules))

@@ -9,8 +9,9 @@ import pytest
 
 from tagloom.functions.words import WordRules
 from tagloom.jobs import models
-from tagloom.operators import embeddings, similarity, sketches
+from tagloom.operators import classifier, embeddings, similarity, sketches, suggestions, tokens
 from tagloom.operators.kmeans import KMeansOptions
+from tagloom.operators.tag_network import TagNetwork
 from tagloom.plans import breakdowns, discovery, inputs
 from tests.brute_force import stated, tfidf_matrix
 from tests.building import at, frame, response, tuples, video, write_tables
@@ -87,13 +88,48 @@ def found_share(neighbours, data_dir):
     return found.similarity.sum() / best[best >= 0.5].sum()
 
 
-def test_similar_videos_are_exact_while_no_term_is_crowded(large_spark, odd_dir):
+def test_similar_videos_are_exact_on_odd_tables(large_spark, odd_dir):
     assert found_share(discovery.similar_videos(large_spark, odd_dir), odd_dir) == pytest.approx(1)
 
 
-def test_similar_videos_stay_good_when_terms_are_crowded(spark, medium_dir):
+def test_similar_videos_are_exact_with_few_leaders_and_many_long_lists(
+    spark, medium_dir, monkeypatch
+):
+    monkeypatch.setattr(similarity, "_MOST_PAIRED", 10)
     neighbours = similarity.nearest_neighbours(inputs.vectors(spark, medium_dir), block_size=2)
-    assert found_share(neighbours, medium_dir) >= 0.9
+    assert found_share(neighbours, medium_dir) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("n_videos", [5_000, 20_000])
+def test_similar_videos_are_exact_when_every_term_is_crowded(spark, n_videos):
+    words = [f"q{a}{b}x" for a in "bcdfghjklmnpqrt" for b in "bcdfghjklm"]
+    drawn = np.random.default_rng(0).random((n_videos, len(words))).argsort()[:, :6]
+    videos = frame(
+        spark, [(str(n), [words[w] for w in row]) for n, row in enumerate(drawn)], VIDEOS
+    )
+    found = similarity.nearest_neighbours(tokens.tfidf(videos, WordRules())).toPandas()
+
+    points = np.eye(len(words))[drawn].sum(axis=1)
+    points *= np.log((1 + n_videos) / (1 + points.sum(axis=0))) + 1
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    best = np.vstack([np.sort(some @ points.T)[:, -6:-1].copy() for some in np.split(points, 50)])
+    assert len(found) == (best >= 0.5).sum()
+    assert found.similarity.sum() == pytest.approx(best[best >= 0.5].sum())
+
+
+def test_a_category_can_win_without_having_seen_the_stems(spark):
+    examples = [(f"v{n}", "common") for n in range(100)] + [("rare", "rare")]
+    stems = frame(spark, [("v0", "a"), ("rare", "b"), ("new", "b")], "id string, stem string")
+    model = classifier.train(stems, frame(spark, examples, "id string, category string"))
+    predicted = classifier.predict(frame(spark, [("new",)], "id string"), stems, model)
+    assert tuples(predicted) == [("new", "common")]
+
+
+def test_even_a_weak_rule_comes_before_the_commonest_tags(spark):
+    lists = [["broad"]] * 100 + [["broad", "niche"]] * 2 + [["popular"]] * 50
+    videos = frame(spark, [(f"v{n}", tags) for n, tags in enumerate(lists)], VIDEOS)
+    suggested = dict(suggestions.suggest(TagNetwork(videos)).collect())
+    assert suggested["v0"] == ["niche", "popular"]
 
 
 def test_classifier_beats_the_commonest_label(spark, medium_dir, out):
