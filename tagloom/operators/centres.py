@@ -11,16 +11,17 @@ set is its ``slot``; both count from 0.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tagloom.scaling.actions import collect_bounded
 from tagloom.scaling.scratch import Staged, cached, stage
-from tagloom.scaling.skew import lookup
+from tagloom.scaling.skew import is_small, lookup, repeated_lookup
 
 MAX_CENTRES = 1_000
 # Squared distances closer than this are a tie, which goes to the lowest slot.
@@ -134,10 +135,28 @@ def measure(points: DataFrame, centres: Centres) -> DataFrame:
 
     Also adds the ``nearest`` slot and its ``distance``, which are null if there is no centre.
     """
-    carried = [name for name in points.columns if name not in _ENTRY]
-    partial = per_slot("sum(weight * (weight - 2 * zeroifnull(c{slot})))", centres.slots)
     matched = lookup(points, centres.table, ["fit", "term"], "left", uses=points)
-    return _with_nearest(matched.groupBy(*carried).agg(partial.alias("partial")), centres)
+    return _per_point(matched, points, centres)
+
+
+@contextmanager
+def measuring(points: DataFrame) -> Iterator[Callable[[Centres], DataFrame]]:
+    """Yield ``measure`` for the same points against one set of centres after another.
+
+    If centres outgrow a broadcast, hot terms are found and the points laid out by term only once.
+    """
+    with ExitStack() as layouts:
+
+        @cache
+        def join_by_term() -> Callable[[DataFrame], DataFrame]:
+            return layouts.enter_context(repeated_lookup(stage(points), ["fit", "term"], "left"))
+
+        def measure_from(centres: Centres) -> DataFrame:
+            if is_small(centres.table):
+                return measure(points, centres)
+            return _per_point(join_by_term()(centres.table.frame), points, centres)
+
+        yield measure_from
 
 
 def assign_vectors(vectors: DataFrame, centres: Centres) -> DataFrame:
@@ -167,6 +186,12 @@ def per_slot(template: str, slots: range) -> Column:
     return F.expr(f"array({', '.join(template.format(slot=slot) for slot in slots)})")
 
 
+def _per_point(matched: DataFrame, points: DataFrame, centres: Centres) -> DataFrame:
+    carried = [name for name in points.columns if name not in _ENTRY]
+    partial = per_slot("sum(weight * (weight - 2 * zeroifnull(c{slot})))", centres.slots)
+    return _with_nearest(matched.groupBy(*carried).agg(partial.alias("partial")), centres)
+
+
 def _with_nearest(rows: DataFrame, centres: Centres) -> DataFrame:
     """Complete ``partial``, which is |x|² - 2 x·c for each slot, with |c|²."""
     ties = "".join(f" WHEN distances[{s}] <= least + {TIE} THEN {s}" for s in centres.slots)

@@ -54,13 +54,14 @@ def tag_groups(
     """
     vectors = tag_vectors(videos, rules).withColumnRenamed("tag", "id")
     tags = stage(vectors, n_placed=F.count("vector"))
-    slots = kmeans.mllib_clusters(
+    fits, costs = kmeans.mllib_fits(
         tags.frame.dropna(subset="vector"),
         tags.measures["n_placed"],
         lambda rows: rows.select("id", array_to_vector(F.col("vector")).alias("vector")),
         KMeans(maxIter=options.max_iterations),
         options,
     )
+    slots = fits.where(F.col("fit") == kmeans.cheapest(costs)).drop("fit")
     grouped = tags.frame.join(slots, "id", "left").selectExpr(
         "id AS tag", "n_videos", "slot AS category_code"
     )

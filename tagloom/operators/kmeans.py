@@ -1,8 +1,8 @@
 """K-means on sparse points whose vocabulary has no cap.
 
 MLlib keeps dense centres in one process, so it needs a bounded number of dimensions. It is used to
-find good starts in a hashed space of fixed size. Lloyd's iterations over the true terms, done as
-joins and aggregations, then settle them, so that the result holds for the vectors as given.
+propose starts in a hashed space of fixed size. Lloyd's iterations over the true terms, done as
+joins and aggregations, then settle every start, and the one with the least true cost wins.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tagloom.operators import centres as centre_ops
 from tagloom.operators.centres import Centres
 from tagloom.scaling.actions import concurrently
-from tagloom.scaling.scratch import cached, stage
+from tagloom.scaling.scratch import Staged, cached, stage
 from tagloom.sources.schemas import record
 
 HASHED_DIMENSIONS = 2**14
@@ -78,9 +78,10 @@ def cluster_vectors(vectors: DataFrame, options: KMeansOptions) -> Fits:
         # Sparse vectors are nearly all equally far apart, so a centre that starts on one of them
         # tends to stay there. Halving the data again and again starts from means instead.
         bisecting = BisectingKMeans(maxIter=_ITERATIONS_PER_SPLIT)
-        slots = mllib_clusters(held, held.where("is_first").count(), _hashed, bisecting, options)
-        start = held.join(slots.selectExpr("id", "0 AS fit", "slot").hint("shuffle_hash"), "id")
-        return settle(held, start, [options.k], options.max_iterations)
+        n_points = held.where("is_first").count()
+        slots, _ = mllib_fits(held, n_points, _hashed, bisecting, options)
+        starts = held.join(slots.hint("shuffle_hash"), "id")
+        return settle(held, starts, [options.k] * options.n_starts, options.max_iterations)
 
 
 def settle(points: DataFrame, starts: DataFrame, ks: Sequence[int], max_iterations: int) -> Fits:
@@ -88,27 +89,37 @@ def settle(points: DataFrame, starts: DataFrame, ks: Sequence[int], max_iteratio
 
     ``starts`` holds the points once per ``fit``, each with its first ``slot``, and ``ks`` is the
     number of clusters of each fit. A cluster that ends up empty restarts from the point farthest
-    from its mean, so all k occur if there are k different points.
+    from its mean, so all k occur if there are k different points. Each iteration frees the tables
+    of the one before.
     """
-    members, restarted = starts, {}
-    for _ in range(max_iterations):
-        centres = centre_ops.means(members, range(max(ks)), len(ks))
-        checked, progress = _checked(members, centres)
-        # Copies of a restarted point follow it one iteration later, however few they are.
-        settled = [row for row in progress if row.is_settled and row.fit not in restarted]
-        restarted = {
-            row.fit: (row.farthest, min(set(range(ks[row.fit])) - set(row.slots)))
-            for row in settled
-            if len(row.slots) < ks[row.fit] and row.farthest is not None
-        }
-        if len(settled) == len(progress) and not restarted:
-            break
-        slots = checked.select("id", "fit", _next_slot(restarted).alias("slot"))
-        members = points.join(slots.hint("shuffle_hash"), "id")
-    else:
-        log.warning("k-means has not settled after %d iterations", max_iterations)
+    slots = starts.where("is_first").select("id", "fit", "slot")
+    tries = points.withColumn("fit", F.explode(F.lit(list(range(len(ks))))))
+    members, restarted, spent = starts, {}, ()
+    with centre_ops.measuring(tries) as measure:
+        for _ in range(max_iterations):
+            centres = centre_ops.means(members, range(max(ks)), len(ks))
+            measured = measure(centres).join(slots.hint("shuffle_hash"), ["id", "fit"])
+            checked, progress = _checked(measured, len(ks))
+            for table in spent:
+                table.remove()
+            spent = centres.table, checked
+
+            # Copies of a restarted point follow it one iteration later, however few they are.
+            settled = [row for row in progress if row.is_settled and row.fit not in restarted]
+            restarted = {
+                row.fit: (row.farthest, min(set(range(ks[row.fit])) - set(row.slots)))
+                for row in settled
+                if len(row.slots) < ks[row.fit] and row.farthest is not None
+            }
+            if len(settled) == len(progress) and not restarted:
+                break
+            resting = [row.fit for row in settled if row.fit not in restarted]
+            slots = checked.frame.select("id", "fit", _next_slot(resting, restarted).alias("slot"))
+            members = points.join(slots.hint("shuffle_hash"), "id")
+        else:
+            log.warning("k-means has not settled after %d iterations", max_iterations)
     costs = {row.fit: row.cost for row in progress}
-    return Fits(checked, centres, [costs.get(fit, 0.0) for fit in range(len(ks))])
+    return Fits(checked.frame, centres, [costs.get(fit, 0.0) for fit in range(len(ks))])
 
 
 def refine(vectors: DataFrame, stored: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
@@ -118,32 +129,36 @@ def refine(vectors: DataFrame, stored: DataFrame, iterations: int) -> tuple[Data
     final centres in stored form.
     """
     centres = first_centres = centre_ops.from_rows(stored)
-    with centre_ops.held(centre_ops.as_points(vectors)) as held:
+    points = centre_ops.as_points(vectors)
+    with centre_ops.held(points) as held, centre_ops.measuring(held) as measure:
         for _ in range(iterations):
-            slots = centre_ops.measure(held, centres).selectExpr("id", "nearest AS slot")
+            slots = measure(centres).selectExpr("id", "nearest AS slot")
             moved = centre_ops.means(held.join(slots.hint("shuffle_hash"), "id"), centres.codes)
             if not moved.present():
                 break
-            centres = _keeping_deserted(moved, centres)
+            spent, centres = centres, _keeping_deserted(moved, centres)
+            if spent is not first_centres:
+                spent.table.remove()
         first = centre_ops.assign_vectors(held, first_centres).toDF("id", "first_code", "before")
         members = stage(first.drop("before").join(centre_ops.assign_vectors(held, centres), "id"))
     return members.frame.dropna(subset="category_code"), centres.rows()
 
 
-def mllib_clusters(
+def mllib_fits(
     points: DataFrame,
     n_points: int,
     as_vectors: Callable[[DataFrame], DataFrame],
     estimator: KMeans | BisectingKMeans,
     options: KMeansOptions,
-) -> DataFrame:
-    """``id, slot`` from the cheapest of several MLlib fits.
+) -> tuple[DataFrame, list[float]]:
+    """``id, fit, slot`` from an MLlib fit per start, and each fit's cost in MLlib's space.
 
     ``as_vectors`` turns the points into ``id, vector`` of a fixed dimension, without moving them
     between partitions.
     """
     if n_points == 0 or options.k == 1:
-        return points.selectExpr("id", "0 AS slot").distinct()
+        zeros = F.posexplode(F.lit([0] * options.n_starts)).alias("fit", "slot")
+        return points.select("id").distinct().select("id", zeros), [0.0] * options.n_starts
     # MLlib samples by position, so the layout must follow from the data alone.
     n_partitions = max(_MIN_PARTITIONS, math.ceil(n_points / _POINTS_PER_PARTITION))
     vectors = as_vectors(points.repartition(n_partitions, "id")).sortWithinPartitions("id")
@@ -157,8 +172,12 @@ def mllib_clusters(
     with cached(vectors):
         fits = [partial(fit_start, start) for start in range(options.n_starts)]
         models = concurrently(vectors.sparkSession, fits)
-        best = models[cheapest([model.summary.trainingCost for model in models])]
-        return stage(best.transform(vectors).select("id", "slot")).frame
+        predicted = vectors
+        for fit, model in enumerate(models):
+            predicted = model.transform(predicted).withColumnRenamed("slot", f"slot{fit}")
+        slots = F.posexplode(F.array(*predicted.columns[-len(models) :])).alias("fit", "slot")
+        costs = [model.summary.trainingCost for model in models]
+        return stage(predicted.select("id", slots)).frame, costs
 
 
 def _hashed(points: DataFrame) -> DataFrame:
@@ -176,12 +195,12 @@ def _hashed(points: DataFrame) -> DataFrame:
     return listed.select("id", holder["vector"].alias("vector"))
 
 
-def _checked(members: DataFrame, centres: Centres) -> tuple[DataFrame, list[Row]]:
+def _checked(measured: DataFrame, n_fits: int) -> tuple[Staged, list[Row]]:
     """Each point's ``distance`` to its own mean, and the ``better`` slot if another is nearer.
 
     Also gives, per fit, whether it has settled, its cost, its slots in use and its farthest point.
     """
-    checked = centre_ops.measure(members, centres).selectExpr(
+    checked = measured.selectExpr(
         "id",
         "fit",
         "slot",
@@ -190,19 +209,18 @@ def _checked(members: DataFrame, centres: Centres) -> tuple[DataFrame, list[Row]
         "distances[slot] AS distance",
     )
     off_centre = F.struct(F.floor(F.col("distance") / _NEGLIGIBLE), "id")
-    staged, progress = centre_ops.stage_fits(
+    return centre_ops.stage_fits(
         checked,
-        len(centres.squared_lengths),
+        n_fits,
         is_settled=F.expr("sum(if(better IS NULL, 0, copies)) / sum(copies)") <= SETTLED_SHARE,
         cost=F.expr("sum(copies * distance)"),
         slots=F.collect_set("slot"),
         farthest=F.max(F.when(F.col("distance") > _NEGLIGIBLE, off_centre))["id"],
     )
-    return staged.frame, progress
 
 
-def _next_slot(restarted: dict[int, tuple[str, int]]) -> Column:
-    slot = F.coalesce("better", "slot")
+def _next_slot(resting: list[int], restarted: dict[int, tuple[str, int]]) -> Column:
+    slot = F.coalesce(F.when(~F.col("fit").isin(resting), F.col("better")), "slot")
     for fit, (point, empty_slot) in restarted.items():
         slot = F.when((F.col("fit") == fit) & (F.col("id") == point), empty_slot).otherwise(slot)
     return slot

@@ -83,8 +83,10 @@ def lookup_ends(pairs: DataFrame, table: Staged, key: str, how: str = "inner") -
 
 
 @contextmanager
-def repeated_lookup(rows: Staged, on: Sequence[str]) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that inner-joins the same rows to one table after another.
+def repeated_lookup(
+    rows: Staged, on: Sequence[str], how: str = "inner"
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that joins the same rows to one table after another.
 
     The rows are salted and partitioned once, and then stay put while only the tables move.
     """
@@ -96,7 +98,7 @@ def repeated_lookup(rows: Staged, on: Sequence[str]) -> Iterator[Callable[[DataF
 
         def join(table: DataFrame) -> DataFrame:
             table = table if hot is None else _copied(table, hot, on)
-            return held.join(table.hint("shuffle_hash"), keys).drop("salt")
+            return held.join(table.hint("shuffle_hash"), keys, how).drop("salt")
 
         yield join
 

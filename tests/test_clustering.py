@@ -2,6 +2,7 @@
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from tagloom.functions.words import WordRules
 from tagloom.operators import centres, clustering, kmeans, naming, tokens
 from tagloom.operators.kmeans import KMeansOptions
 from tagloom.plans import clusters, inputs, streams
+from tagloom.scaling import scratch, skew
 from tagloom.sources.tables import load_word_rules
 from tests import brute_force
 from tests.brute_force import assert_settled, names_for, squared_distances, stated, tfidf_matrix
@@ -233,3 +235,27 @@ def test_a_cluster_whose_candidates_are_taken_stays_nameless(spark):
         (0, 5, None, None),
         (9, 6, "z", 1),
     ]
+
+
+def test_every_start_is_settled_with_few_tables_and_one_count_of_hot_terms(
+    large_spark, odd_dir, monkeypatch
+):
+    vectors = scratch.stage(inputs.vectors(large_spark, odd_dir)).frame
+    counted, hot_keys = [], skew.hot_keys
+    monkeypatch.setattr(skew, "hot_keys", lambda counts: counted.append(1) or hot_keys(counts))
+    with scratch.scratch_scope(large_spark):
+        fits = kmeans.cluster_vectors(vectors, KMeansOptions())
+        members, points = fits.members.toPandas(), tfidf_matrix(odd_dir)
+        # The points twice, the starts, and the last round's centres and members.
+        assert len(list(Path(fits.centres.table.folder.path).parent.glob("table-*"))) <= 6
+        best = fits.best()[0].toPandas().distance.sum()
+    slots = members.pivot(index="id", columns="fit", values="slot").loc[points.index]
+    costs = [assert_settled(points, slots[fit], 4).sum() for fit in range(3)]
+    assert fits.costs == pytest.approx(costs) and best == pytest.approx(min(costs))
+    assert len(counted) == 1
+
+
+def test_labels_can_be_given_to_a_fitted_assignment(spark, empty_dir):
+    rows = [("a", "snake", "snakes", 7), ("b", "snake", "snakes", 7), ("c", "web", "web", 9)]
+    labels = clusters.cluster_labels(spark, empty_dir, assignment=frame(spark, rows, ASSIGNMENT))
+    assert tuples(labels.select("category_code", "category")) == [(7, "snakes"), (9, "web")]
