@@ -71,6 +71,26 @@ def explode_pairs(blocks: DataFrame) -> DataFrame:
     return seconds.withColumn("a", firsts).drop("members", "position")
 
 
+def tiled_pairs(lists: Staged, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """``explode_pairs`` for lists of any length. A long one's tiles go to different tasks."""
+    carried = [name for name in lists.frame.columns if name != "members"]
+    starts = f"sequence(1, greatest(size(members), 1), {block_size})"
+    tiles = (
+        lists.frame.selectExpr("*", f"explode({starts}) AS second")
+        .selectExpr("*", f"explode(sequence(1, second, {block_size})) AS first")
+        .selectExpr(
+            *carried,
+            "first = second AS is_diagonal",
+            f"slice(members, first, {block_size}) AS firsts",
+            f"slice(members, second, {block_size}) AS seconds",
+        )
+        .repartition(shuffle_partitions(lists.frame.sparkSession), *carried, "firsts", "seconds")
+    )
+    seconds = tiles.select("*", F.posexplode_outer("seconds").alias("position", "b"))
+    firsts = "explode(if(is_diagonal, slice(firsts, 1, position), firsts)) AS a"
+    return seconds.selectExpr(*carried, firsts, "b")
+
+
 def _plus_only_long_list(counts: DataFrame, listed: Staged) -> DataFrame:
     """Add 1 where one member is on a single long list and the other is on that list too."""
     lone = listed.where("n_lists = 1").select("member", "home")

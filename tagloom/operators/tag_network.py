@@ -97,10 +97,8 @@ class TagNetwork:
         )
         frequent = _frequent(uses, threshold)
         levels = []
-        for size in range(2, max_size + 1):
-            lists = _lists_by_prefix(uses, frequent)
-            lists = stage(lists).frame if size < max_size else lists
-            uses = pairs.explode_pairs(lists).selectExpr(
+        for _ in range(max_size - 1):
+            uses = pairs.tiled_pairs(stage(_lists_by_prefix(uses, frequent))).selectExpr(
                 "group", "copies", "array_append(prefix, a) AS prefix", "b AS tag"
             )
             frequent = _frequent(uses, threshold)

@@ -102,3 +102,16 @@ def test_pointer_doubling_agrees_with_walking(spark, odd_dir):
     assert (99, 41, 1040, [], "loop") in walked
     assert {row[-1] for row in walked} == {None, "complete", "limit", "loop", "broken"}
     assert tuples(page_chains.follow(runs, pages, short_search=1)) == walked
+
+
+def test_one_long_list_is_expanded_by_several_tasks(spark):
+    lists = stage(
+        frame(spark, [(1, list(range(100))), (2, [3, 4])], "group int, members array<int>")
+    )
+    rows = pairs.tiled_pairs(lists, block_size=16).withColumn(
+        "task", F.spark_partition_id()
+    ).collect()
+    assert sorted(row[:3] for row in rows) == [
+        *((1, *p) for p in combinations(range(100), 2)), (2, 3, 4)
+    ]
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 2
