@@ -6,6 +6,8 @@ finds it, so it has many entries, its *copies*, of which one is kept.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,11 +73,14 @@ def dedupe_file_entries(copies: DataFrame) -> DataFrame:
     return first_per_group(copies.dropna(subset="id"), ["id"], order)
 
 
-def dedupe(responses: DataFrame) -> DataFrame:
-    """One flat, typed row per video: most views, then the highest response, then listed first."""
+def dedupe(responses: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """One flat, typed row per video: most views, then the highest response, then listed first.
+
+    With further columns ``within``, there is one row per video and value of those.
+    """
     order = [parse_counter(F.col("viewCount")).desc_nulls_last(), F.desc("response_id"), "item_no"]
-    copies = entries(responses.select("response_id", "payload"))
-    return typed(first_per_group(copies, ["id"], order)).drop("item_no")
+    copies = entries(responses.select(*within, "response_id", "payload"))
+    return typed(first_per_group(copies, [*within, "id"], order)).drop("item_no")
 
 
 def explode_tags(videos: DataFrame) -> DataFrame:

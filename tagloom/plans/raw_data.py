@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.jobs import cleaning, raw
+from tagloom import filesystem
+from tagloom.jobs import cleaning, raw, retention
 from tagloom.jobs.workflow import Workflow
-from tagloom.operators import quality, search, videos
+from tagloom.operators import open_fields, quality, search, videos
 from tagloom.plans import inputs
-from tagloom.scaling.scratch import new_folder
+from tagloom.scaling.scratch import new_folder, scratch_scope
 from tagloom.sources import datasets, landed_files
 from tagloom.sources.landed_files import load_files
 from tagloom.sources.tables import load
 
+LOAD_ENDS = (datetime(2024, 3, 10, tzinfo=UTC), datetime(2024, 3, 20, tzinfo=UTC))
+
 
 def scan_search_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits on each landed search file, in order. A file that is no page gives no rows."""
@@ -75,3 +80,36 @@ def clean_videos(spark: SparkSession, data_dir: str, out: str | None = None) ->
     out = out or new_folder(spark, "cleaned")
     cleaning.clean_files(load_files(spark, data_dir, "video_files"), out)
     return datasets.read_table(spark, f"{out}/rows", cleaning.ROW_COLUMNS)
+
+
+def flatten_all_fields(
+    spark: SparkSession, data_dir: str, out: str | None = None, fields: Sequence[str] | None = None
+) -> DataFrame:
+    """Store the landed videos with a column for every field found, and list the stored values."""
+    out = out or new_folder(spark, "fields")
+    with scratch_scope(spark):
+        values = open_fields.field_values(load_files(spark, data_dir, "video_files"))
+        datasets.replace_table(open_fields.as_columns(values), out)
+    return open_fields.as_rows(open_fields.chosen(datasets.read_table(spark, out), fields))
+
+
+def retire_old_data(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    load_ends: Sequence[datetime] = LOAD_ENDS,
+) -> DataFrame:
+    """Load raw files into a lake step by step, delete what each step consumed, list what is left.
+
+    Each dataset's bytes before and after a load's retiring are kept in ``_space.json``.
+    """
+    out = out or new_folder(spark, "intake")
+    intake, space = retention.Intake(spark, out), {}
+    if not intake.tables.exists("items"):
+        intake.store(load(spark, data_dir, "search_files"), load(spark, data_dir, "video_files"))
+    landed_by = [F.lit(False), *(F.col("landed_at") < F.lit(end) for end in load_ends)]
+    for number, (earlier, so_far) in enumerate(pairwise(landed_by), start=1):
+        intake.load(number, so_far & ~earlier)
+        space[f"load {number}"] = intake.retire()
+    filesystem.write_marker(spark, f"{out}/_space.json", space)
+    return intake.ledger()

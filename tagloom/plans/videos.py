@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions.durations import duration_parts
-from tagloom.jobs import lake
+from tagloom.jobs import daily_lake, lake, retention
 from tagloom.jobs.catalogue import Catalogue
 from tagloom.operators import categories, history, videos
 from tagloom.plans import inputs
@@ -72,6 +72,20 @@ def refresh_lake(
     return lake.read_videos(spark, out, shown)
 
 
+def backfill_daily_lake(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    cutoff: datetime = inputs.SECOND_LOAD_FROM,
+) -> DataFrame:
+    """Store a first load day by day, then rebuild only the days that the second one touches."""
+    out = out or new_folder(spark, "daily")
+    first, second = inputs.two_loads(spark, data_dir, "video_responses", cutoff)
+    daily_lake.load(first, out)
+    daily_lake.backfill(first, second, out)
+    return daily_lake.read(spark, out)
+
+
 def upsert_videos(
     spark: SparkSession,
     data_dir: str,
@@ -116,6 +130,7 @@ def delete_removed_videos(spark: SparkSession, data_dir: str, out: str | None =
     catalogue.add_categories(inputs.editor_categories(spark, data_dir))
     reports = stage(history.gone_reports(responses)).frame
     catalogue.delete(reports.where("is_removed"))
+    retention.retire(spark, catalogue.tables.folder)
 
     remaining = categories.with_category_count(
         catalogue.videos(), catalogue.tables.read("video_categories")

@@ -9,12 +9,12 @@ import pytest
 from tagloom import cli, filesystem
 from tagloom.errors import InputNotReady
 from tagloom.functions.words import WordRules
-from tagloom.jobs import cleaning, lake, raw, reporting
+from tagloom.jobs import cleaning, daily_lake, lake, raw, reporting, retention
 from tagloom.jobs.catalogue import Catalogue
 from tagloom.jobs.workflow import Workflow
 from tagloom.operators import history, metrics
 from tagloom.operators.kmeans import KMeansOptions
-from tagloom.plans import clusters, sql
+from tagloom.plans import clusters, raw_data, searches, sql
 from tagloom.plans.metrics import run_all_stages
 from tagloom.scaling import scratch
 from tagloom.sources.reports import read_report
@@ -217,3 +217,55 @@ def test_stages_from_the_command_line(spark, tmp_path, out, capsys):
     cli.main(["classify", "--out", out, "--format", "csv"])
     tables = read_report(spark, capsys.readouterr().out.split()[-1])
     assert tuples(tables["videos_per_category"]) == [("python", "python", 1), ("python", "rust", 1)]
+
+
+def test_a_backfill_replaces_only_the_days_it_touches(spark, out):
+    def fetches(*rows):
+        rows = [response(n, *copies, fetched_at=at(day, hours=23)) for n, day, *copies in rows]
+        return table(spark, "video_responses", rows)
+
+    earlier = fetches((1, 0, video("a")), (2, 1, video("a")), (3, 1, video("b")), (4, 2))
+    arrived = fetches((5, 0), (6, 1, video("a")), (7, 2, video("c")))
+    daily_lake.load(earlier, out)
+    first_day = set(Path(out, "fetch_date=2024-03-01").iterdir())
+    for _ in range(2):
+        assert daily_lake.backfill(earlier, arrived, out) == [at(1).date(), at(2).date()]
+    assert set(Path(out, "fetch_date=2024-03-01").iterdir()) == first_day
+
+    for path in first_day:
+        path.write_text("corrupted for the test, so that reading it would fail")
+    later_days = daily_lake.read(spark, out, first=at(1).date())
+    assert tuples(later_days.select("id", "response_id", "partition_state")) == [
+        ("a", 6, "rebuilt"),
+        ("b", 3, "rebuilt"),
+        ("c", 7, "added"),
+    ]
+
+
+def test_retiring_frees_space_once_and_only_after_a_complete_load(spark, odd_dir, out, monkeypatch):
+    intake = retention.Intake(spark, out)
+    intake.store(load(spark, odd_dir, "search_files"), load(spark, odd_dir, "video_files"))
+    with monkeypatch.context() as patched, pytest.raises(Stop):
+        patched.setattr(filesystem, "write_marker", stop)
+        raw_data.retire_old_data(spark, odd_dir, out)
+    assert all(before == after for before, after in intake.retire().values())
+
+    ledger = raw_data.retire_old_data(spark, odd_dir, out).toArrow()
+    assert_same_rows(ledger, connect(odd_dir), sql.statement("retire_old_data"))
+    freed = json.loads(Path(out, "_space.json").read_text())["load 2"]
+    assert all(freed[name][1] < freed[name][0] for name in ("video", "cleaned", "lake"))
+    assert all(before == after for before, after in retention.Intake(spark, out).retire().values())
+
+
+def test_a_search_takes_any_keyword_and_stops_at_its_limit(spark, tmp_path):
+    copies = [video(f"v{n:03}", ["Python"], title="RUST" * (n % 250 == 0)) for n in range(510)]
+    data_dir = write_tables(tmp_path, video_responses=[response(1, *reversed(copies))])
+
+    def found(*arguments):
+        return sorted(
+            row.id for row in searches.keyword_search(spark, data_dir, *arguments).collect()
+        )
+
+    assert found() == [f"v{n:03}" for n in range(500)]
+    assert found("rust") == ["v000", "v250", "v500"]
+    assert found("rust", 2) == ["v000", "v250"]
