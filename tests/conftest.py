@@ -18,20 +18,29 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        # Keep the plan of every action, in its short form, for the tests that inspect them.
+        "spark.sql.ui.retainedExecutions": "4000",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("tagloom-tests", "local[*]", settings)
     yield session
     session.stop()
 
 
+def supplied(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,7 @@
 """Every deterministic plan gives what its plain SQL gives, and every plan copes with no rows."""
 
 import inspect
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from importlib.resources import files
 from operator import itemgetter
 from pathlib import Path
@@ -21,6 +21,7 @@ from tagloom.plans import (
     words,
 )
 from tests.comparing import assert_same_rows, connect
+from tests.plans import plans_by_description
 
 MODULES = (raw_data, videos, searches, metrics, breakdowns, words, clusters, discovery, streams)
 PLANS = {
@@ -56,6 +57,7 @@ def results(request, settings):
     """Starts the plans of all selected tests. One plan on tiny tables leaves most cores idle."""
 
     def compute(name, tables):
+        settings[tables][0].sparkContext.setJobDescription(f"{name} on {tables}")
         frame = PLANS[name](*settings[tables])
         return frame, frame.toArrow()
 
@@ -74,13 +76,18 @@ def test_plan_agrees_with_its_sql(results, settings, name, tables):
     assert_same_rows(rows, connect(data_dir), sql.statement(name), ordered=name in SORTED)
 
 
-@pytest.mark.parametrize("tables", ["supplied"])
+@pytest.fixture(scope="module")
+def executed(spark, results):
+    """For each plan, the physical plans of all it ran, staged and written tables included."""
+    wait(results.values())
+    return plans_by_description(spark)
+
+
+@pytest.mark.parametrize("tables", ["supplied", "odd"])
 @pytest.mark.parametrize("name", STATED)
-def test_plan_has_no_cross_join_and_no_python(results, name, tables, capsys):
-    frame, _ = results[name, tables].result()
-    frame.explain()
-    physical_plan = capsys.readouterr().out
-    assert not [node for node in UNSCALABLE_NODES if node in physical_plan]
+def test_plan_has_no_cross_join_and_no_python(executed, name, tables):
+    physical_plans = "".join(executed[f"{name} on {tables}"])
+    assert not [node for node in UNSCALABLE_NODES if node in physical_plans]
 
 
 @pytest.mark.parametrize("tables", ["empty"])
