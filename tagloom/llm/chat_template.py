@@ -9,6 +9,7 @@ character reference, and so is any ``&`` that could be mistaken for the start of
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -75,5 +76,5 @@ def read_spans(formatted: Column, spans: Column) -> Column:
     return F.array_join(texts, "")
 
 
-def _any_of(strings) -> str:
+def _any_of(strings: Iterable[str]) -> str:
     return "|".join(map(re.escape, strings))

@@ -13,7 +13,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm import latent_space
@@ -24,7 +24,9 @@ from tagloom.llm.ragged import Ragged
 from tagloom.llm.rows import attach, whole_text
 from tagloom.scaling.scratch import stage
 
-LEAKS = "doc_id long, text_key long, item_id long, cosine double, lcs_share double, answered boolean"
+LEAKS = (
+    "doc_id long, text_key long, item_id long, cosine double, lcs_share double, answered boolean"
+)
 
 _CLOSING_WORDS = 3
 _ANSWER_REACH = 64
@@ -70,8 +72,8 @@ class ItemIndex:
             start, end = max(start - len(wanted), 0), end + len(wanted)
             lcs_share = lcs_length(wanted.tolist(), words[row][start:end].tolist()) / len(wanted)
             if lcs_share >= self._settings.min_lcs_share_with_answer:
-                answer = self._answers[item] if len(self._answers[item]) else wanted[-_CLOSING_WORDS:]
-                answered = answer.tobytes() in words[row][start : end + _ANSWER_REACH].tobytes()
+                answer = self._answers[item].tobytes() or wanted[-_CLOSING_WORDS:].tobytes()
+                answered = answer in words[row][start : end + _ANSWER_REACH].tobytes()
                 if answered or lcs_share >= self._settings.min_lcs_share:
                     best[row, item] = max(best.get((row, item), ()), (lcs_share, answered, cosine))
         for (row, item), (lcs_share, answered, cosine) in best.items():
@@ -109,10 +111,13 @@ def find_leaks(
     Case and punctuation are ignored. An item's answer is its ``answer`` column, or else what
     follows ``Answer:`` in its text, or else its three closing words. Null texts hold nothing, and
     items under ``min_item_words`` prove nothing. Null and repeated ids are reported as they are;
-    ``text_key`` tells their texts apart. Without a ``space``, one is fitted on the documents.
+    ``text_key`` tells their texts apart. Other columns are ignored, and an empty table on either
+    side gives no rows. Without a ``space``, one is fitted on the documents.
     """
     space = space or latent_space.fit(docs)
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), whole_text())
+    texts = docs.select(
+        F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), whole_text()
+    )
 
     def scan_for(items: pa.Table) -> DataFrame:
         index = share(docs.sparkSession, ItemIndex(items, space, settings))
@@ -184,5 +189,5 @@ def _item_blocks(benchmark: DataFrame, settings: LeakSettings) -> Iterator[pa.Ta
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
 
 
-def _row_key(text_key):
+def _row_key(text_key: Column | str) -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), text_key).alias("row_key")

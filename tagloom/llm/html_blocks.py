@@ -34,7 +34,9 @@ _FURNITURE_NAME = re.compile(
     r"|cookies?|footer|header|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo"
     r"|related|share|sidebar|social|sponsored|subscribe|widget)(?![a-z])"
 )
-_MAIN_NAME = re.compile(r"(?<!\S)(article|content|main|(article|entry|post)[-_](body|content))(?!\S)")
+_MAIN_NAME = re.compile(
+    r"(?<!\S)(article|content|main|(article|entry|post)[-_](body|content))(?!\S)"
+)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 ANYWHERE, IN_MAIN, IN_ARTICLE = range(3)
@@ -135,7 +137,8 @@ class _BlockReader(HTMLParser):
 
     def _end_block(self) -> None:
         text, element = " ".join("".join(self._pieces).split()), self._open[-1].block
-        is_menu = element.zone != IN_ARTICLE and element.tag != "h1" and self._n_linked > len(text) / 2
+        mostly_links = self._n_linked > len(text) / 2
+        is_menu = mostly_links and element.zone != IN_ARTICLE and element.tag != "h1"
         if text and not is_menu:
             element.content.append(text)
             self.found.append((text, element))

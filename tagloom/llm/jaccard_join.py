@@ -50,13 +50,18 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
 
     A-Z is lower-cased, and words are runs of anything but ASCII white space. A text with fewer
     words than a shingle has one shingle; one that is null or has no word has none and links with
-    nothing. Rows that share an id are one document. A row without id has no component.
+    nothing. Rows that share an id are one document. A row without id has no component. Other
+    columns are ignored, and an empty table gives no rows.
     """
     sets = _shingle_sets(docs, settings)
     edges = _copies(sets).unionByName(_links(sets, settings, merge=True).select("a", "b"))
     members = stage(components(edges)).frame
-    smallest = members.groupBy("component").agg(F.min("node").alias("first"), F.count("*").alias("n"))
-    firsts = lookup(members, smallest, ["component"], uses="n").selectExpr("node AS doc_id", "first")
+    smallest = members.groupBy("component").agg(
+        F.min("node").alias("first"), F.count("*").alias("n")
+    )
+    firsts = lookup(members, smallest, ["component"], uses="n").selectExpr(
+        "node AS doc_id", "first"
+    )
     rows = sets.frame.select("doc_id", "n_shingles")
     return lookup(rows, firsts, ["doc_id"], "left", uses=rows).selectExpr(
         "doc_id", "n_shingles", "coalesce(first, doc_id) AS component_id"
@@ -150,9 +155,13 @@ def _copies(sets: Staged) -> DataFrame:
 
 
 def _links(sets: Staged, settings: JoinSettings, merge: bool) -> DataFrame:
-    """``a, b, jaccard`` between distinct sets: all, or with ``merge`` enough to connect the same."""
-    searched = first_per_group(_linkable(sets).where("size(shingles) > 0"), ["fingerprint"], ["doc_id"])
-    distinct = stage(searched.drop("fingerprint").withColumn("set_id", F.monotonically_increasing_id()))
+    """``a, b, jaccard`` between distinct sets. With ``merge``, just edges that connect alike."""
+    searched = first_per_group(
+        _linkable(sets).where("size(shingles) > 0"), ["fingerprint"], ["doc_id"]
+    )
+    distinct = stage(
+        searched.drop("fingerprint").withColumn("set_id", F.monotonically_increasing_id())
+    )
     members = _cell_members(distinct, settings)
 
     # In a split cell each set joins two chunks, so the chunks of a crowd connect with each other.
@@ -191,7 +200,9 @@ def _cell_members(sets: Staged, settings: JoinSettings) -> Staged:
     )
     release_shuffles(spark)
 
-    lists = prefixes.frame.groupBy("shingle").agg(F.min("set_id").alias("cell"), F.count("*").alias("n"))
+    lists = prefixes.frame.groupBy("shingle").agg(
+        F.min("set_id").alias("cell"), F.count("*").alias("n")
+    )
     listed = lookup(prefixes.frame, lists.where("n > 1"), ["shingle"], uses="n")
     members = stage(listed.select("cell", "set_id", "doc_id", "load").distinct()).frame
     prefixes.remove()

@@ -120,7 +120,8 @@ def fit(
     entered = F.filter(numbers, lambda number: F.array_contains(entrants[number], F.col("stratum")))
     entries = vectors.withColumn("contest", F.explode(entered))
     machines = dict.fromkeys(contests, np.zeros(2**FEATURE_BITS + 1, np.float32))
-    for row in entries.groupBy("contest").applyInArrow(descend, "contest long, weights binary").collect():
+    fitted = entries.groupBy("contest").applyInArrow(descend, "contest long, weights binary")
+    for row in fitted.collect():
         machines[contests[row.contest]] = np.frombuffer(row.weights, np.float32)
     return LanguageModel(grouped, machines)
 
@@ -128,8 +129,9 @@ def fit(
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row with ``lang_pred`` and ``score`` (0 to 1), in place of columns so named.
 
-    Both depend on the text alone. One that is null or has no letter is ``und`` with score 0, as
-    is every text under a model that learned nothing. Ties go to the first code in the alphabet.
+    Both depend on the whole text alone, so repeated rows agree. One that is null or has no letter
+    is ``und`` with score 0, as is every text under a model that learned nothing. Ties go to the
+    first code in the alphabet. An empty table gives no rows.
     """
     shared = share(docs.sparkSession, model)
 
@@ -150,7 +152,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def text_vectors(texts: pa.Array) -> Vectors:
-    """Square roots of the counts of hashed words and byte n-grams, in lower case, at unit length."""
+    """Square roots of the counts of lower-case words and byte n-grams, at unit length."""
     words = plain_words(texts)
     grams = [_byte_grams(words.utf8, n) for n in BYTE_ORDERS]
     features, counts = side_by_side([slots(words.hashes, FEATURE_BITS), *grams]).distinct()
@@ -179,7 +181,8 @@ def _by_family(languages: list[str], families: Mapping[str, tuple[str, ...]]) ->
     grouped: dict[str, list[str]] = {}
     for language in languages:
         code = re.split("[-_]", language)[0].lower()
-        grouped.setdefault(family_of.get(language) or family_of.get(code, code), []).append(language)
+        family = family_of.get(language) or family_of.get(code, code)
+        grouped.setdefault(family, []).append(language)
     return [tuple(members) for members in grouped.values()]
 
 

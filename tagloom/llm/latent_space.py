@@ -44,7 +44,7 @@ class LatentSpace:
         vectors = np.empty((len(columns), 1, self.basis.shape[1]), np.float32)
         for start in range(0, len(columns), _ROWS_AT_ONCE // 4):
             rows = slice(start, start + _ROWS_AT_ONCE // 4)
-            np.matmul(weights[rows, None], self.basis.take(columns[rows], axis=0), out=vectors[rows])
+            vectors[rows] = weights[rows, None] @ self.basis.take(columns[rows], axis=0)
         return Ragged.of_lengths(vectors[:, 0], n_blocks)
 
 

@@ -71,7 +71,8 @@ def plan(
     most half a document.
 
     Null is a source like any other and a null text has no words. Repeated rows each count, and
-    are taken equally often. The same seed gives the same mix under any partitioning.
+    are taken equally often. The same seed gives the same mix under any partitioning. Other
+    columns are ignored, and an empty table gives an empty mix.
     """
     sizes = stage(
         docs.select(

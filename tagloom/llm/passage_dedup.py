@@ -74,7 +74,7 @@ def cut_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings())
     """Every row with its repeated passages cut from ``text``; their first occurrences stay.
 
     Adds ``n_passages``, ``removed_chars`` and the list ``passages``, in place of columns so named.
-    A text without such a passage, null included, is unchanged.
+    A text without such a passage, null included, is unchanged. An empty table gives no rows.
     """
     keys = {"doc_id": F.col("doc_id"), "text_key": F.xxhash64(whole_text())}
     found = repeated_passages(docs, settings)
@@ -149,7 +149,9 @@ def _overlooked(
     windows: DataFrame, found: DataFrame, texts: DataFrame, settings: PassageSettings
 ) -> DataFrame:
     """Candidates for the exact repeats whose pivot, under the first hash, is in no passage yet."""
-    cut = found.groupBy("doc_id").agg(F.collect_list(F.struct("first_word", "n_words")).alias("cut"))
+    cut = found.groupBy("doc_id").agg(
+        F.collect_list(F.struct("first_word", "n_words")).alias("cut")
+    )
     is_cut = F.expr("exists(cut, c -> pivot >= c.first_word AND pivot < c.first_word + c.n_words)")
     firsts = windows.where("function = 0")
     marked = lookup(firsts, cut, ["doc_id"], "left", uses=firsts)
@@ -169,7 +171,9 @@ def _overlooked(
         lambda chunk: {"passage": _passage_hashes(chunk, settings)},
         "doc_id long, at array<int>, is_open array<boolean>, passage array<long>",
     )
-    passages = stage(hashed).frame.select("doc_id", F.inline(F.arrays_zip("at", "is_open", "passage")))
+    passages = stage(hashed).frame.select(
+        "doc_id", F.inline(F.arrays_zip("at", "is_open", "passage"))
+    )
     passages = passages.where("passage IS NOT NULL")
     return (
         _with_earliest(passages, "passage", ["at"])
@@ -181,7 +185,7 @@ def _overlooked(
 
 
 def _with_earliest(rows: DataFrame, key: str, place: list[str]) -> DataFrame:
-    """The rows whose key an earlier document has, with its first ``doc_id`` and place as ``source``."""
+    """The rows whose key an earlier document has, with its first occurrence as ``source``."""
     earliest = rows.groupBy(key).agg(
         F.min(F.struct("doc_id", *place)).alias("source"),
         F.max("doc_id").alias("last_id"),

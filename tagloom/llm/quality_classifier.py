@@ -78,14 +78,16 @@ def fit(
         "label int, text_key long, features array<int>",
     )
     fitted = vectors.groupBy().applyInArrow(descend, "weights binary").collect()
-    untrained = np.zeros(len(ratios) + 1, np.float32)
-    return QualityModel(ratios, np.frombuffer(fitted[0].weights, np.float32) if fitted else untrained)
+    if not fitted:
+        return QualityModel(ratios, np.zeros(len(ratios) + 1, np.float32))
+    return QualityModel(ratios, np.frombuffer(fitted[0].weights, np.float32))
 
 
 def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Every row with ``score`` and ``predicted`` (0 or 1), in place of columns so named.
 
-    Both depend on the text alone. A null text is scored as an empty one.
+    Both depend on the whole text alone, so repeated rows agree. A null text is scored as an empty
+    one, a score of exactly 0.5 predicts 1, and an empty table gives no rows.
     """
     scored = docs.withColumn("score", _score(docs, model))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -100,7 +102,8 @@ def indicators(texts: pa.Array) -> Ragged:
     """The distinct hashed n-grams of each text."""
     words = spaced_words(texts)
     shapes = _shapes(words)
-    grams = [ngrams(words.hashes, n) for n in WORD_ORDERS] + [ngrams(shapes, n) for n in SHAPE_ORDERS]
+    grams = [ngrams(words.hashes, n) for n in WORD_ORDERS]
+    grams += [ngrams(shapes, n) for n in SHAPE_ORDERS]
     return side_by_side([slots(gram, FEATURE_BITS) for gram in grams]).distinct()[0]
 
 
@@ -128,7 +131,8 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
 def _shapes(words: Words) -> Ragged:
     """Per word: the classes of its first, middle and last byte, and if it repeats the last word."""
     data, hashes = words.utf8.values, words.hashes
-    shapes = ((hashes.values == np.roll(hashes.values, 1)) & (hashes.positions > 0)).astype(np.uint64)
+    stutters = (hashes.values == np.roll(hashes.values, 1)) & (hashes.positions > 0)
+    shapes = stutters.astype(np.uint64)
     for place in (words.starts, (words.starts + words.ends) // 2, words.ends - 1):
         shapes = shapes << 8 | _BYTE_CLASS[data[place]]
     return hashes.holding(mix(shapes))

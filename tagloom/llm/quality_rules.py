@@ -64,7 +64,7 @@ def mask_of(names: Iterable[str], rules: Sequence[Rule] = RULES) -> int:
 
 @dataclass(frozen=True)
 class Policy:
-    """Keeps a document that fails no ``fatal`` rule and at most ``tolerated`` of the ``warnings``."""
+    """Keeps a document that fails no ``fatal`` rule and at most ``tolerated`` ``warnings``."""
 
     version: str
     fatal: int
@@ -94,8 +94,9 @@ def write_ledger(
     """Store and return ``doc_id``, the measurements and ``failures`` for every row.
 
     Words are runs of anything but ASCII white space, and a line counts if it has a word. A null
-    text measures 0 throughout. Repeated rows and null ids each get their row, and other columns
-    are ignored. ``path`` must be new; without it the ledger goes to the shared folder.
+    text measures 0 throughout. A measurement exactly at a threshold passes. Repeated rows and null
+    ids each get their row, other columns are ignored, and an empty table gives an empty ledger.
+    ``path`` must be new; without it the ledger goes to the shared folder.
     """
     if len(rules) > 63:
         raise ValueError("a ledger holds at most 63 rules")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.filesystem import child_names, stored_bytes
 from tagloom.llm import (
     decontamination,
     jaccard_join,
@@ -33,10 +35,20 @@ SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
+
+log = logging.getLogger(__name__)
+
 
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table, read with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    rows = spark.read.schema(TABLES[name]).parquet(path)
+    # A lone small file is one task to read, which would leave the other cores idle.
+    is_lone_file = next(child_names(spark, path), None) == f"{name}.parquet"
+    if is_lone_file and stored_bytes(spark, path) <= _ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,13 +102,13 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_index(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write all documents as token files, and list what those hold."""
-    return encoded_and_read_back(load(spark, folder, "documents"), out).drop("path")
+    return encoded_and_read_back(load(spark, folder, "documents"), out)
 
 
 def encoded_and_read_back(
     docs: DataFrame, out: str | None = None, tokenizer_file: str | None = None
 ) -> DataFrame:
-    """Write token files, and read back each document's place, length, checksum and their ``path``.
+    """Write token files, and read back each document's place, length and checksum.
 
     They go to ``out``, or else to the shared folder. The tokenizer is by default the one in the
     folder that the environment variable ``TOKENIZER_DIR`` names.
@@ -104,7 +116,8 @@ def encoded_and_read_back(
     tokenizer = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     out = out or new_folder(docs.sparkSession, "tokens")
     token_files.write(docs, out, tokenizer.read_text(encoding="utf-8"), END_ID)
-    return token_files.read(docs.sparkSession, out, with_ids=False).withColumn("path", F.lit(out))
+    log.info("token files written to %s", out)
+    return token_files.read(docs.sparkSession, out, with_ids=False)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

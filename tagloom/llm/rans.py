@@ -75,7 +75,7 @@ class Coder:
                 n_words += len(full)
                 states[full] = words[-1] >> 32
                 quotient, remainder = np.divmod(states, frequency)
-                np.add(quotient << PRECISION_BITS, remainder + starts[at : at + n_lanes], out=states)
+                states[:] = (quotient << PRECISION_BITS) + remainder + starts[at : at + n_lanes]
             saved.append((len(segment), n_words, ids_crc32(segment), all_states.astype("<u8")))
         checkpoints = [
             Checkpoint(n_ids, n_words - n_to_end, crc32, states.tobytes())

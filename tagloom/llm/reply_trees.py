@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.llm.chat_template import BEGIN, closing, escape, opening, read_spans, read_turns
@@ -49,6 +49,8 @@ def format_best(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
     A message whose parent is null or missing is a root. Messages without an id, and those on or
     below a cycle, are on no path. Of rows with one id, the best scored counts, then the first by
     its other columns. A null role or text is empty, and null is a ``conv_id`` like any other.
+    Further columns are ignored, and an empty table gives no rows. A tree may be of any size, but a
+    chosen path becomes one text and so must fit in a row.
     """
     rows = messages.where("message_id IS NOT NULL").select(
         null_safe("conv_id").alias("tree"),
@@ -61,11 +63,12 @@ def format_best(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
     nodes = stage(first_per_group(rows, ["tree", "node"], order))
     steps = _paths(nodes)
 
+    # A decimal sum is the same in any order, so that equal branches do tie.
+    mean_score = F.avg(F.col("score").try_cast("decimal(28,9)"))
     branches = (
         lookup(steps, nodes.select("tree", "node", "score"), ["tree", "node"], uses=steps)
         .groupBy("tree", "leaf_id")
-        # A decimal sum is the same in any order, so that equal branches do tie.
-        .agg(F.avg(F.col("score").try_cast("decimal(28,9)")).alias("score"), F.count("*").alias("n"))
+        .agg(mean_score.alias("score"), F.count("*").alias("n"))
     )
     best_first = [F.desc("score"), F.desc("n"), "leaf_id"]
     chosen = top_per_group(branches, ["tree"], best_first, n_branches or nodes.n_rows, "rank")
@@ -87,7 +90,9 @@ def digests(formatted: DataFrame) -> DataFrame:
         read_spans(F.col("formatted"), F.col("loss_spans")).alias("learned"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     return read.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
@@ -115,7 +120,7 @@ def _paths(nodes: Staged) -> DataFrame:
     while n_jumps:
         # Jumps ride along with the steps, told apart by their null height.
         starts = reduce(DataFrame.unionByName, found, jumps.frame.withColumn("height", F.lit(None)))
-        ahead = jumps.select("tree", "origin", "node").renamed(node="ancestor").renamed(origin="node")
+        ahead = jumps.select("tree", "origin", "node").renamed(node="ancestor", origin="node")
         moved = lookup(starts, ahead, keys, uses=starts).selectExpr(
             "tree", "origin", "ancestor AS node", f"height + {stride} AS height"
         )
@@ -163,5 +168,5 @@ def _formatted(turns: DataFrame) -> DataFrame:
     )
 
 
-def _role_and_text() -> list:
+def _role_and_text() -> list[Column]:
     return [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]

@@ -35,5 +35,6 @@ def attach(rows: DataFrame, keys: Mapping[str, Column], table: Staged, how: str)
 
     The rows' own columns come back inside the struct ``row``, so their names clash with nothing.
     """
-    keyed = rows.select(*(key.alias(name) for name, key in keys.items()), F.struct("*").alias("row"))
+    named = (key.alias(name) for name, key in keys.items())
+    keyed = rows.select(*named, F.struct("*").alias("row"))
     return lookup(keyed, table, list(keys), how, uses=keyed.select(*keys))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.llm.batches import map_texts
@@ -46,6 +46,7 @@ def extract(
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by an empty line. Null html gives an empty text. Copies of a page each get their row but
     count once, so they never make its article a template. A page without a host has no template.
+    Pages of any length are read whole. Other columns are ignored; an empty table gives no rows.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit("")).alias("host")
     parsed = stage(
@@ -84,9 +85,10 @@ def _templates(parsed: DataFrame, around: Recurrence, within: Recurrence) -> Dat
     repeated = uses.agg(F.count("*").alias("n_uses")).where(F.col("n_uses") >= fewest)
     sizes = layouts.groupBy("host").agg(F.count("*").alias("n_pages"))
 
-    def needed(rule: Recurrence):
-        return F.greatest(F.lit(rule.min_pages), F.col("n_pages") * rule.min_share)
+    def meets(rule: Recurrence) -> Column:
+        n_uses = F.col("n_uses")
+        return (n_uses >= rule.min_pages) & (n_uses >= F.col("n_pages") * rule.min_share)
 
-    recurs = F.col("n_uses") >= F.when(F.col("in_article"), needed(within)).otherwise(needed(around))
+    recurs = F.when(F.col("in_article"), meets(within)).otherwise(meets(around))
     templates = lookup(repeated, sizes, ["host"]).where(recurs)
     return templates.groupBy("host").agg(F.collect_list("subtree").alias("template"))

@@ -27,7 +27,8 @@ from tagloom.scaling.scratch import release_shuffles, stage
 
 BLOCK_IDS = 2**19
 _DOCUMENTS = "shard int, start long, doc_ids array<long>, doc_lengths array<long>"
-_CODED = "payload binary, checkpoints array<struct<n_ids:int,first_word:int,crc32:long,states:binary>>"
+_CHECKPOINT = "struct<n_ids:int,first_word:int,crc32:long,states:binary>"
+_CODED = f"payload binary, checkpoints array<{_CHECKPOINT}>"
 BLOCKS = f"{_DOCUMENTS}, {_CODED}"
 
 
@@ -75,12 +76,13 @@ def write(
 def read(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
     """Per document: ``doc_id, start, n_tokens, ids_crc32`` and, unless declined, the ``ids``.
 
-    All four are worked out from the decoded ids. A damaged block fails the job.
+    Everything comes from the files, the checksum from the decoded ids. Damage fails the job.
     """
     table = spark.read.parquet(f"{path}/frequencies").limit(2**PRECISION_BITS).toArrow()
     frequencies = np.bincount(table["id"].to_numpy(), table["frequency"].to_numpy())
     coder = share(spark, Coder(frequencies.astype(np.int64)))
-    schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    schema += ", ids array<int>" if with_ids else ""
     fields = arrow_schema(schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

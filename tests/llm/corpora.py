@@ -11,7 +11,7 @@ from tagloom.llm.batches import arrow_schema, columns_of
 DOCS = "doc_id long, text string"
 ODD_TEXTS = [None, "", " \t\n", "x", "12 34 !!", "héllo 世界 🙂 x y", "a\x00b " * 3, "z" * 70_000]
 # Names that the operators use inside, given to extra columns of their input.
-CLASHING = "row salt count n score size draw key_n text_key row_key stays rest template tree".split()
+CLASHING = "row salt count n score size draw text_key row_key stays rest template tree".split()
 
 
 def words_of(text):
@@ -50,7 +50,9 @@ def table(spark, rows, schema=DOCS):
 
 
 def with_clashing_columns(frame):
-    return frame.withColumns({name: F.lit("extra") for name in CLASHING if name not in frame.columns})
+    return frame.withColumns(
+        {name: F.lit("extra") for name in CLASHING if name not in frame.columns}
+    )
 
 
 def ordered(rows):

@@ -68,11 +68,15 @@ def corpus():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=14), st.integers(30, 100))
+@given(
+    st.lists(st.sets(st.integers(0, 11), min_size=1), min_size=1, max_size=14), st.integers(30, 100)
+)
 def test_the_search_equals_comparing_all_pairs(sets, percent):
     flat = Ragged.of_lengths(np.array([x for s in sets for x in s]), [len(s) for s in sets])
     everyone, numbers = np.ones(len(sets), bool), np.arange(len(sets))
-    links = [pair for pair in combinations(numbers, 2) if is_similar(*(sets[n] for n in pair), percent)]
+    links = [
+        pair for pair in combinations(numbers, 2) if is_similar(*(sets[n] for n in pair), percent)
+    ]
 
     found = similar_pairs(flat, everyone, numbers, percent, merge=False)
     assert sorted((min(a, b), max(a, b), n) for a, b, n in found) == [

@@ -24,7 +24,9 @@ def test_close_relatives_are_told_apart_within_their_family(spark):
     writers = {lang: Writer(n, syllables) for n, (lang, syllables) in enumerate(SYLLABLES.items())}
     rows = [(n, writers[lang].text(40), lang) for n, lang in enumerate([*SYLLABLES] * 30)]
     odd = [(None, text, None) for text in ODD_TEXTS]
-    model = language_id.fit(with_clashing_columns(table(spark, rows[:100] + rows[:3] + odd, SCHEMA)))
+    model = language_id.fit(
+        with_clashing_columns(table(spark, rows[:100] + rows[:3] + odd, SCHEMA))
+    )
     assert model.families == [("da", "nb", "sv"), ("es",), ("xx",)]
     assert len(model.machines) == 3 + 3
 

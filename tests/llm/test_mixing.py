@@ -25,7 +25,9 @@ def corpus():
     writer = Writer()
     counts = {"B": 3, "a": 900, "b": 40, "c": 75, "é": 200, "": 10, None: 25}
     sources = [source for source, n in counts.items() for _ in range(n)]
-    rows = [(n, writer.text(writer.random.randrange(40)), source) for n, source in enumerate(sources)]
+    rows = [
+        (n, writer.text(writer.random.randrange(40)), source) for n, source in enumerate(sources)
+    ]
     return [*rows, rows[50], *((None, text, "b") for text in ODD_TEXTS), (-1, None, "wordless")]
 
 
@@ -56,6 +58,8 @@ def test_the_mix_depends_on_the_seed_and_not_on_the_partitioning(spark, large_sp
     assert mixed.columns == docs.columns
     taken = Counter(row.doc_id for row in mixed.collect())
     for seed in (0, 1):
-        planned = mixing.plan(table(spark, corpus, SCHEMA), weight, seed=seed).allocation().collect()
+        planned = mixing.plan(
+            table(spark, corpus, SCHEMA), weight, seed=seed
+        ).allocation().collect()
         copies = Counter(row.doc_id for row in planned for _ in range(row.copies))
         assert (copies == taken) == (seed == 0)

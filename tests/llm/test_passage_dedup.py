@@ -71,7 +71,9 @@ def test_later_occurrences_are_cut_and_nothing_else(either_spark):
         **{(100 + n, f"{n}a {passage} {n}b"): f"{n}a  {n}b" for n in range(60)},
     }
     given_rows = [*rows, next(iter(rows))]
-    cut = passage_dedup.cut_repeats(with_clashing_columns(table(either_spark, given_rows))).collect()
+    cut = passage_dedup.cut_repeats(
+        with_clashing_columns(table(either_spark, given_rows))
+    ).collect()
     assert ordered((row.doc_id, row.text) for row in cut) == ordered(
         (doc_id, rows[doc_id, text] or text) for doc_id, text in given_rows
     )
@@ -84,7 +86,9 @@ def test_later_occurrences_are_cut_and_nothing_else(either_spark):
 def test_a_repeat_is_found_when_each_of_its_parts_came_first_elsewhere(spark):
     words = Writer().text(56).split()
     parts = [(n, f"{Writer(n + 1).text(50)} {' '.join(words[n : n + 5])}") for n in range(52)]
-    parts += [(60 + n, f"{' '.join(words[n : n + 49])} {Writer(n + 60).text(50)}") for n in range(8)]
+    parts += [
+        (60 + n, f"{' '.join(words[n : n + 49])} {Writer(n + 60).text(50)}") for n in range(8)
+    ]
     rows = [*parts, (100, " ".join(words)), (101, " ".join(words))]
     cut = dict(passage_dedup.cut_repeats(table(spark, rows)).select("doc_id", "text").collect())
     assert cut[101] == ""

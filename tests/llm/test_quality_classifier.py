@@ -45,8 +45,12 @@ def test_odd_rows_get_a_score_from_their_whole_text_alone(either_spark):
     writer = Writer()
     texts = [writer.text(80) if n % 3 else writer.text(80).replace(" ", "$$$ ") for n in range(90)]
     spoiled_at_the_end = writer.text(2000) + " " + writer.text(60_000).replace(" ", "$$$ ")
-    rows = [*enumerate([*texts, *ODD_TEXTS]), (None, texts[1]), (1, texts[1]), (500, spoiled_at_the_end)]
-    labels = [(n, int(n % 3 > 0)) for n in range(60)] + [(1, 1), (2, 0), (None, 1), (70, None), (71, 5)]
+    rows = [
+        *enumerate([*texts, *ODD_TEXTS]), (None, texts[1]), (1, texts[1]), (500, spoiled_at_the_end)
+    ]
+    labels = [(n, int(n % 3 > 0)) for n in range(60)] + [
+        (1, 1), (2, 0), (None, 1), (70, None), (71, 5)
+    ]
     docs = with_clashing_columns(table(either_spark, rows))
     model = quality_classifier.fit(docs, table(either_spark, labels, LABELS))
 

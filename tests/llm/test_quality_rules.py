@@ -41,7 +41,9 @@ def failing():
 @pytest.fixture(scope="module")
 def rows(failing):
     two_warnings = failing["bullets"].replace("\n", "...\n")
-    texts = [*failing.values(), Writer().text(50), two_warnings, "a a a a b\n\n \na\na\na ", *ODD_TEXTS]
+    texts = [
+        *failing.values(), Writer().text(50), two_warnings, "a a a a b\n\n \na\na\na ", *ODD_TEXTS
+    ]
     return [*enumerate(texts), (None, "a b c a b c"), (3, texts[3])]
 
 
@@ -81,5 +83,7 @@ def test_ablations_equal_judging_again_without_each_rule(ledger):
             dropped = [doc for doc in docs if not keeps(policy, doc.failures)]
             back = [doc.n_words for doc in dropped if keeps(policy, doc.failures & ~bit)]
             counts = len(others), len(docs) - len(dropped), len(back), sum(back)
-            expected.append((policy.version, rule.name, *counts, reduce(and_, others), reduce(or_, others)))
+            expected.append(
+                (policy.version, rule.name, *counts, reduce(and_, others), reduce(or_, others))
+            )
     assert ordered(quality_rules.ablations(ledger).collect()) == ordered(expected)

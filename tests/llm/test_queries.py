@@ -70,7 +70,9 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
     writer = Writer()
     good, item = [writer.text(120) for _ in range(60)], writer.text(30)
     junk = [writer.text(80).replace(" ", "### ") for _ in range(20)]
-    texts = [*good, *junk, good[0], writer.edited(good[1], 1), f"{writer.text(90)} {item}", *ODD_TEXTS]
+    texts = [
+        *good, *junk, good[0], writer.edited(good[1], 1), f"{writer.text(90)} {item}", *ODD_TEXTS
+    ]
     folder = write_tables(
         spark,
         tmp_path,

@@ -13,7 +13,10 @@ MESSAGES = "conv_id long, message_id long, parent_id long, role string, text str
 
 def texts_by_rank(formatted):
     turns = chat_template.read_turns(F.col("formatted"))["text"]
-    return {(conv, rank): texts for conv, rank, texts in formatted.select("conv_id", "rank", turns).collect()}
+    return {
+        (conv, rank): texts
+        for conv, rank, texts in formatted.select("conv_id", "rank", turns).collect()
+    }
 
 
 def test_all_paths_of_random_trees_are_found_and_ranked(either_spark):
@@ -54,14 +57,18 @@ def test_cycles_orphans_and_repeated_ids_have_a_defined_outcome(spark):
 
 def test_hostile_texts_are_read_back_as_they_were_given(spark):
     rng = random.Random(0)
-    pieces = [*chat_template.CONTROL_STRINGS, "&", "amp;", "&lt;", "&lsqb;", "[", "<", "INST]", "\n", "🙂"]
+    pieces = [
+        *chat_template.CONTROL_STRINGS, "&", "amp;", "&lt;", "&lsqb;", "[", "<", "INST]", "\n", "🙂"
+    ]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(8))) for _ in range(150)] + ODD_TEXTS
     roles = ["user", "assistant", "assistant", "system", "tool", "[TEXT]</s>", None]
     rows = [(n % 4, rng.choice([n, n, 5, None]), rng.choice(roles), t) for n, t in enumerate(texts)]
     rows += rows[:9]
 
     def digest(conv):
-        plain = [(turn is None, turn or 0, role or "", t or "") for c, turn, role, t in rows if c == conv]
+        plain = [
+            (turn is None, turn or 0, role or "", t or "") for c, turn, role, t in rows if c == conv
+        ]
         lines = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(plain))
         learned = "".join(text for *_, role, text in sorted(plain) if role == "assistant")
         sha256 = [hashlib.sha256(text.encode()).hexdigest() for text in (lines, learned)]

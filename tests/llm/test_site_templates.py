@@ -11,6 +11,8 @@ from tagloom.llm import queries, site_templates
 from tagloom.llm.html_blocks import blocks_of
 from tests.llm.corpora import Writer, ordered, table, with_clashing_columns
 
+SCRAPS = "< > </ <! <![ <? -- p li tr td a b nav script x &# ; &#xD800; \0".split()
+
 
 @pytest.mark.parametrize(
     ("page", "blocks"),
@@ -32,7 +34,7 @@ def test_markup_is_read_into_blocks(page, blocks):
     assert [block.text for block in blocks_of(page)] == blocks
 
 
-@given(st.lists(st.sampled_from("< > </ <! <![ <? -- p li tr td a b nav script x &# ; &#xD800; \0".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_too_broken(pieces):
     assert all(block.text for block in blocks_of("".join(pieces)))
 
@@ -46,7 +48,11 @@ def test_what_a_host_repeats_goes_even_without_telling_markup(either_spark):
 
     for n in range(12):
         story, quote = writer.text(30), ["a quote"] * (n % 2)
-        add(f"https://A.example:80/{n}", f"<div>Welcome</div><div><p>{story}</div><div>Bye</div>", story)
+        add(
+            f"https://A.example:80/{n}",
+            f"<div>Welcome</div><div><p>{story}</div><div>Bye</div>",
+            story,
+        )
         paragraphs = "".join(f"<p>{text}</p>" for text in [story, *quote, "Sign up today"])
         add(f"http://b.example/{n}", f"<article>{paragraphs}</article>", story, *quote)
         add(f"http://copies.example/{n}", f"<p>one page<!-- {n} -->", "one page")

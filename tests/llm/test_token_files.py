@@ -50,7 +50,9 @@ def test_damage_is_noticed():
             coder.decode(damaged, checkpoint)
 
 
-AWKWARD = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\xa0", "'s", "́", "ΟΣ", "İ", "a.", "Z,", "<|endoftext|>"])
+AWKWARD = st.sampled_from(
+    [" ", "\n", "\x0b", "\x1c", "\xa0", "'s", "\u0301", "ΟΣ", "İ", "a.", "Z,", "<|endoftext|>"]
+)
 
 
 @settings(deadline=None, max_examples=300)
@@ -81,7 +83,9 @@ def test_files_give_back_every_document_in_order(spark, out):
     expected, start = [], 0
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0], row[1] or "")):
         ids = [*plain_ids(tokenizer, text), 1]
-        expected.append((doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)), ids))
+        expected.append(
+            (doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)), ids)
+        )
         start += len(ids)
     assert list(map(tuple, token_files.read(spark, out).orderBy("start").collect())) == expected
     assert len(list(Path(out, "blocks").glob("shard=*"))) > 1
