@@ -36,9 +36,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.plan(docs, mixing.cyclic_weights(SOURCE_WEIGHTS)).apply(docs)
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_files(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, out: str | None = None
+) -> DataFrame:
     """Write the token files, and return where each document is in them."""
-    return encoded_and_read_back(docs)
+    return encoded_and_read_back(docs, out)
 
 
 STAGES = [
@@ -50,11 +52,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is stored, and read by the next."""
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each one's result is stored, and read by the next.
+
+    The token files go to the new folder ``out``, or else to the shared folder.
+    """
     docs, previous = load(spark, sf_dir, "documents"), None
     for _, step in STAGES:
-        written = stage(step(spark, docs, sf_dir))
+        options = {"out": out} if step is write_token_files else {}
+        written = stage(step(spark, docs, sf_dir, **options))
         if previous:
             previous.remove()
         docs, previous = written.frame, written
