@@ -94,7 +94,8 @@ def test_plan_has_no_cross_join_and_no_python(executed, name, tables):
 @pytest.mark.parametrize("name", PLANS)
 def test_plan_gives_no_rows(results, name, tables):
     _, rows = results[name, tables].result()
-    assert rows.num_rows == 0
+    # Even an empty load stores a chunk and a lake version, and there are two loads.
+    assert rows.num_rows == (4 if name == "retire_old_data" else 0)
 
 
 @pytest.mark.parametrize("tables", ["empty"])
