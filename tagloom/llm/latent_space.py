@@ -49,12 +49,17 @@ class LatentSpace:
 
 
 def fit(
-    docs: DataFrame, rank: int = 128, n_columns: int = 2048, power_iterations: int = 0, seed: int = 0
+    docs: DataFrame,
+    rank: int = 128,
+    n_columns: int = 2048,
+    power_iterations: int = 0,
+    seed: int = 0,
 ) -> LatentSpace:
     """Fit on every passage of every ``text``, in two scans and one more per power iteration.
 
     Without power iterations the basis leans towards the main topics but still spans rare terms,
-    which suits the search for particular passages. A small corpus gives a lower rank, down to 0.
+    which suits the search for particular passages. If the corpus is too small to fill the rank,
+    random directions make up the rest.
     """
     texts = docs.select(whole_text())
     counts = summed(texts, _count_passages, (2**TERM_BITS + 1,))
@@ -72,9 +77,24 @@ def fit(
     energies, directions = np.linalg.eigh(probes.T @ sketch)
     real = energies > 1e-5 * energies[-1]
     projected = sketch @ directions[:, real] / np.sqrt(energies[real])
-    basis, singular_values, _ = np.linalg.svd(projected, full_matrices=False)
-    basis = np.ascontiguousarray(basis[:, :rank], np.float32)
-    return LatentSpace(term_weights, basis, singular_values[:rank])
+    singular_vectors, singular_values, _ = np.linalg.svd(projected, full_matrices=False)
+    return LatentSpace(
+        term_weights,
+        _fold_in(singular_vectors[:, :rank], singular_values[:rank], probes[:, :rank]),
+        singular_values[:rank],
+    )
+
+
+def _fold_in(vectors: np.ndarray, singular_values: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    """VΣ⁻¹ with rows of length 1.
+
+    Without Σ⁻¹ a few directions, such as the languages, would make all their passages look alike.
+    Equal row lengths leave a term's importance to its inverse document frequency alone.
+    """
+    basis = spare / np.linalg.norm(spare, axis=0)
+    basis[:, : len(singular_values)] = vectors * singular_values.min(initial=1e30) / singular_values
+    basis /= np.maximum(np.linalg.norm(basis, axis=1, keepdims=True), 1e-30)
+    return np.ascontiguousarray(basis, np.float32)
 
 
 def _count_passages(batches: Iterator[pa.RecordBatch], counts: np.ndarray) -> None:

@@ -82,3 +82,21 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(either_spark):
     assert ordered(kept.select("doc_id", "text").collect()) == ordered(clean)
     flagged = decontamination.report(docs, leaks).where("contaminated").select("doc_id", "n_items")
     assert ordered(flagged.collect()) == ordered((doc_id, 1) for doc_id, _ in leaking)
+
+
+def test_a_corpus_of_two_passages_is_searched_like_any_other(spark):
+    writer = Writer()
+    items = [(n, writer.text(20), None) for n in range(4)]
+    docs = table(spark, [(0, " and ".join(text for _, text, _ in items[:3])), (1, writer.text(50))])
+    leaks = decontamination.find_leaks(docs, table(spark, items, ITEMS).drop("answer"))
+    assert ordered(leaks.select("doc_id", "item_id").collect()) == [(0, 0), (0, 1), (0, 2)]
+
+
+def test_unrelated_passages_of_one_language_are_not_near_each_other(spark, medium_dir):
+    docs = queries.load(spark, medium_dir, "documents")
+    texts = docs.where("lang = 'de' AND n_chars > 1500").selectExpr("substr(text, 1000, 200)")
+    words = plain_words(texts.distinct().toArrow()[0].combine_chunks()).hashes
+    vectors = latent_space.fit(docs).block_vectors(words).sums()
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = (vectors @ vectors.T)[np.triu_indices(len(vectors), 1)]
+    assert np.mean(cosines >= LeakSettings.min_cosine) < 0.01
