@@ -29,11 +29,16 @@ SIBLINGS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "
 SIBLINGS |= {"th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
 # Words by which sites commonly name their furniture, and their main column, in a class or id.
+FURNITURE_NAMES = (
+    "ad ads advert adverts advertisement aside banner breadcrumb breadcrumbs comment comments"
+    " consent cookie cookies copyright discussion footer header masthead menu modal nav navbar"
+    " navigation newsletter notice pagination popup promo recommended related replies reply share"
+    " sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+)
 _FURNITURE_NAME = re.compile(
-    r"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)(ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent"
-    r"|cookies?|footer|header|masthead|menu|nav|navbar|navigation|newsletter|notice|popup|promo"
-    r"|related|share|sidebar|social|sponsored|subscribe|widget)(?![a-z])"
+    rf"(?<![a-z])(?<!has-)(?<!with-)(?<!no-)({'|'.join(FURNITURE_NAMES)})(?![a-z])"
 )
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _MAIN_NAME = re.compile(
     r"(?<!\S)(article|content|main|(article|entry|post)[-_](body|content))(?!\S)"
 )
@@ -148,14 +153,14 @@ class _BlockReader(HTMLParser):
 def _place(tag: str, attrs: dict, parent: _Element) -> tuple[int, str]:
     """An element's zone, and the reason why it is furniture, if it is."""
     role, zone, furniture = attrs.get("role"), parent.zone, parent.furniture
-    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower() if attrs else ""
+    names = _CAMEL_HUMP.sub("-", f"{attrs.get('class') or ''} {attrs.get('id') or ''}").lower()
     if tag == "article" or attrs.get("itemprop") == "articleBody":
         zone = IN_ARTICLE
     elif tag == "main" or role == "main" or _MAIN_NAME.search(names):
         zone = max(zone, IN_MAIN)
 
-    # Some sites wrap the whole page in a form, and an article's own header holds its title.
-    if furniture == "form" and tag in ("article", "main"):
+    # What wraps the main column is no furniture, and an article's own header holds its title.
+    if (tag == "main" and furniture != "template") or (tag == "article" and furniture == "form"):
         furniture = ""
     elif furniture == "header" and zone == IN_ARTICLE and tag in HEADINGS:
         furniture = ""
