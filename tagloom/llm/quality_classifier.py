@@ -21,7 +21,8 @@ from tagloom.llm.hashing import Words, mix, ngrams, slots, spaced_words
 from tagloom.llm.ragged import Ragged, side_by_side
 from tagloom.llm.rows import whole_text
 from tagloom.llm.svm import SampleBound, Vectors, bounded_sample, confidence, fit_hinge
-from tagloom.scaling.skew import lookup
+from tagloom.scaling.scratch import stage
+from tagloom.scaling.skew import is_small, lookup
 
 FEATURE_BITS = 20
 WORD_ORDERS = (1, 2)
@@ -59,8 +60,10 @@ def fit(
     votes = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
     verdicts = votes.agg(F.avg("quality").alias("share")).where("share != 0.5")
     texts = docs.select("doc_id", whole_text())
-    verdicts = verdicts.selectExpr("doc_id", "int(share > 0.5) AS label")
-    examples = lookup(texts, verdicts, ["doc_id"], uses=texts)
+    known = stage(verdicts.selectExpr("doc_id", "int(share > 0.5) AS label"))
+    examples = lookup(texts, known, ["doc_id"], uses=texts)
+    # The examples are read three times, which must not shuffle the corpus three times.
+    examples = examples if is_small(known) else stage(examples).frame
 
     ratios = log_count_ratios(summed(examples, _count_by_class, (2, 2**FEATURE_BITS)))
 

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 from tagloom.llm import mixing
-from tests.llm.corpora import ODD_TEXTS, Writer, ordered, table, with_clashing_columns, words_of
+from tests.llm.corpora import ODD_TEXTS, Writer, table, with_clashing_columns, words_of
 
 SCHEMA = "doc_id long, text string, source string"
 
