@@ -15,12 +15,8 @@ from pyspark.sql.types import StructType
 
 from tagloom.scaling.actions import shuffle_partitions
 
-Columns = dict[str, np.ndarray]
-
 CHUNK_BYTES = 512 * 1024
-RECORDS_PER_BUCKET = 500_000
 
-_RECORDS_PER_FLUSH = 1_000_000
 _SUM_PIECE = 2**15
 _SUM_FAN_IN = 256
 
@@ -114,68 +110,3 @@ def summed(
     for row in pieces.repartition("start").mapInArrow(merge, schema).collect():
         total.ravel()[row.start : row.start + _SUM_PIECE] = np.frombuffer(row.piece)
     return total
-
-
-def records_with_repeated_key(
-    docs: DataFrame, kernel: Callable[[pa.RecordBatch], Columns], schema: str, n_expected: int
-) -> DataFrame:
-    """Of the numeric records that a kernel draws from ``doc_id, text``, those whose key recurs.
-
-    The key is the first column, a bigint hash. Most keys of a corpus occur once, so records cross
-    the shuffle packed in arrays, and only the rest become rows. A task that meets a key several
-    times sends one record to the key's bucket and deals the others out evenly, all marked as
-    repeated. So no key is hot, however common it is.
-    """
-    fields = arrow_schema(schema)
-    dtypes = {field.name: np.dtype(str(field.type)) for field in fields} | {"repeated": np.bool_}
-    key = fields.names[0]
-    n_buckets = max(shuffle_partitions(docs.sparkSession), n_expected // RECORDS_PER_BUCKET)
-
-    def packed(pending: list[Columns]) -> pa.RecordBatch:
-        columns = {name: np.concatenate([part[name] for part in pending]) for name in fields.names}
-        follows, columns["repeated"] = _repeats(columns[key])
-        bucket = np.where(follows, np.arange(len(follows)) >> 6, columns[key]) % n_buckets
-        order = np.argsort(bucket, kind="stable")
-        buckets, starts = np.unique(bucket[order], return_index=True)
-        packets = {
-            name: [part.tobytes() for part in np.split(values.astype(dtypes[name])[order], starts)]
-            for name, values in columns.items()
-        }
-        blobs = {name: pa.array(parts[1:], pa.binary()) for name, parts in packets.items()}
-        return pa.record_batch({"bucket": buckets, **blobs})
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: list[Columns] = []
-        for chunk in text_chunks(batches):
-            pending.append(kernel(chunk))
-            if sum(len(part[key]) for part in pending) >= _RECORDS_PER_FLUSH:
-                yield packed(pending)
-                pending = []
-        if pending:
-            yield packed(pending)
-
-    def receive(packets: pa.Table) -> pa.Table:
-        columns = {
-            name: np.frombuffer(b"".join(packets[name].to_pylist()), dtype)
-            for name, dtype in dtypes.items()
-        }
-        keep = columns.pop("repeated") | _repeats(columns[key])[1]
-        return pa.table({name: values[keep] for name, values in columns.items()})
-
-    # A record's route depends on its neighbours. Sorting makes a retried task route alike.
-    packets = docs.sortWithinPartitions("doc_id", "text").mapInArrow(
-        send, ", ".join(["bucket long", *(f"{name} binary" for name in dtypes)])
-    )
-    return packets.groupBy("bucket").applyInArrow(receive, schema)
-
-
-def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Two masks over the keys that occur more than once: all but one of each, and all."""
-    order = np.argsort(keys)
-    ordered = keys[order]
-    same = np.flatnonzero(ordered[1:] == ordered[:-1])
-    follows = np.zeros(len(keys), bool)
-    follows[order[same + 1]] = True
-    repeated = follows.copy()
-    repeated[order[same]] = True
-    return follows, repeated

@@ -21,10 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.batches import map_texts, records_with_repeated_key
+from tagloom.llm.batches import map_texts
 from tagloom.llm.divide_skip import similar_pairs
 from tagloom.llm.hashing import ngrams, spaced_words
 from tagloom.llm.ragged import Ragged
+from tagloom.llm.recurrence import records_with_repeated_key
 from tagloom.llm.rows import attach, estimated_words, whole_text
 from tagloom.operators.graphs import components
 from tagloom.scaling.ranking import first_per_group

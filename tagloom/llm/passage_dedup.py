@@ -21,10 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.batches import columns_of, map_texts, records_with_repeated_key
+from tagloom.llm.batches import columns_of, map_texts
 from tagloom.llm.compact_windows import compact_windows, verified_matches
 from tagloom.llm.hashing import Words, mix, ngrams, spaced_words
 from tagloom.llm.ragged import Ragged
+from tagloom.llm.recurrence import records_with_repeated_key
 from tagloom.llm.rows import attach, estimated_words, whole_text
 from tagloom.scaling.ranking import without_copies
 from tagloom.scaling.scratch import Staged, release_shuffles, stage

@@ -2,11 +2,13 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tagloom.llm.batches import records_with_repeated_key, summed
+from tagloom.llm import recurrence
+from tagloom.llm.batches import summed
 from tagloom.llm.hashing import ngrams, plain_words, spaced_words
 from tests.llm.corpora import table, words_of
 
@@ -38,7 +40,9 @@ def test_arrays_are_summed_in_two_levels_on_a_large_cluster(spark):
     assert set(summed(session.range(0, 210_000, numPartitions=5), add, (70_000,))) == {3}
 
 
-def test_records_of_a_common_key_are_all_kept_and_spread_over_tasks(spark):
+@pytest.mark.parametrize("fan_out", [8192, 4], ids=["one hop", "two hops"])
+def test_records_of_a_common_key_are_all_kept_and_spread_over_tasks(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(recurrence, "MAX_FAN_OUT", fan_out)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     keys = [7 if n % 3 == 0 else n * n % 9001 for n in range(6000)]
@@ -47,7 +51,7 @@ def test_records_of_a_common_key_are_all_kept_and_spread_over_tasks(spark):
         return {"key": chunk["text"].cast("int64").to_numpy(), "doc_id": chunk["doc_id"].to_numpy()}
 
     docs = table(session, [(n, str(key)) for n, key in enumerate(keys)])
-    found = records_with_repeated_key(docs, kernel, "key long, doc_id long", len(keys))
+    found = recurrence.records_with_repeated_key(docs, kernel, "key long, doc_id long", len(keys))
     rows = found.withColumn("task", F.spark_partition_id()).collect()
     counts = Counter(keys)
     assert sorted(row.doc_id for row in rows) == [n for n, k in enumerate(keys) if counts[k] > 1]
