@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.evaluation import let
 from tagloom.llm.batches import columns_of, map_texts
 from tagloom.llm.compact_windows import compact_windows, verified_matches
 from tagloom.llm.hashing import Words, mix, ngrams, spaced_words
@@ -74,24 +75,33 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
 def cut_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
     """Every row with its repeated passages cut from ``text``; their first occurrences stay.
 
-    Adds ``n_passages``, ``removed_chars`` and the list ``passages``, in place of columns so named.
-    A text without such a passage, null included, is unchanged. An empty table gives no rows.
+    Adds ``n_passages``, ``removed_chars``, the list ``passages``, and ``shares_passage``, which is
+    also true of a passage's source; all in place of columns so named. A text without such a
+    passage, null included, is unchanged. An empty table gives no rows.
     """
-    keys = {"doc_id": F.col("doc_id"), "text_key": F.xxhash64(whole_text())}
     found = repeated_passages(docs, settings)
-    passage = F.struct(*(name for name in found.columns if name not in keys))
-    listed = stage(found.groupBy(*keys).agg(F.sort_array(F.collect_set(passage)).alias("passages")))
-
-    text, passages = F.col("row.text"), F.coalesce("passages", F.array())
-    rest = F.when(F.size(passages) > 0, _outside(text, passages)).otherwise(text)
+    cuts = found.select("doc_id", F.struct(*found.columns[1:]).alias("cut"))
+    involved = cuts.union(found.select("source_id", F.lit(None)))
+    listed = stage(involved.groupBy("doc_id").agg(F.sort_array(F.collect_set("cut")).alias("cuts")))
+
+    def of_text(text_key: Column) -> Column:
+        own = F.filter(F.coalesce("cuts", F.array()), lambda cut: cut["text_key"] == text_key)
+        return F.transform(own, lambda cut: cut.dropFields("text_key"))
+
+    text, passages = F.col("row.text"), F.col("passages")
+    rows = (
+        attach(docs, {"doc_id": F.col("doc_id")}, listed, "left")
+        .withColumn("passages", let(F.xxhash64(F.make_valid_utf8(text)), of_text))
+        .withColumn("rest", F.when(F.size(passages) > 0, _outside(text, passages)).otherwise(text))
+    )
     row = (
         F.col("row")
         .withField("text", F.col("rest"))
+        .withField("shares_passage", F.col("cuts").isNotNull())
         .withField("n_passages", F.size(passages))
         .withField("removed_chars", F.zeroifnull(F.length(text) - F.length("rest")))
         .withField("passages", passages)
     )
-    rows = attach(docs, keys, listed, "left").withColumn("rest", rest)
     return rows.select(row.alias("row")).select("row.*")
 
 
@@ -142,7 +152,10 @@ def _candidates(windows: DataFrame, settings: PassageSettings) -> DataFrame:
         return F.size(overlapping) >= settings.min_collisions
 
     return pairs.where(F.exists("collisions", is_supported)).selectExpr(
-        "doc_id", "source_id", "collisions.pivot AS seeds", "collisions.source_pivot AS source_seeds"
+        "doc_id",
+        "source_id",
+        "collisions.pivot AS seeds",
+        "collisions.source_pivot AS source_seeds",
     )
 
 

@@ -80,6 +80,9 @@ def test_later_occurrences_are_cut_and_nothing_else(either_spark):
     (near,) = next(row.passages for row in cut if row.doc_id == 1)
     assert given_rows[0][1][near.source_start : near.source_end] == essay
     assert (near.source_id, near.n_words, near.similarity) == (0, 199, 186 / 205)
+    assert {row.doc_id for row in cut if row.shares_passage} == {
+        0, 1, 3, 4, 5, 7, 8, *range(100, 160)
+    }
     assert Counter(row.salt for row in cut) == {"extra": len(given_rows)}
 
 
