@@ -54,10 +54,17 @@ def utf8_bytes(texts: pa.Array) -> Ragged:
     return Ragged(np.frombuffer(data, np.uint8, offsets[-1]), offsets)
 
 
-def spaced_words(texts: pa.Array) -> Words:
-    """The runs of anything but ASCII white space, exactly as written."""
+def spaced_words(texts: pa.Array, detach_marks: bool = False) -> Words:
+    """The runs of anything but ASCII white space, exactly as written.
+
+    With ``detach_marks``, one of ``!"#$%&'()*+,-.`` after an ASCII letter starts a new word.
+    """
     utf8 = utf8_bytes(texts)
-    return _words(utf8, (utf8.values != 0x20) & ((utf8.values < 0x09) | (utf8.values > 0x0D)))
+    data, cuts = utf8.values, None
+    if detach_marks:
+        is_letter, is_mark = (data | 0x20) - ord("a") < 26, data - ord("!") <= ord(".") - ord("!")
+        cuts = np.flatnonzero(is_letter[:-1] & is_mark[1:]) + 1
+    return _words(utf8, (data != 0x20) & ((data < 0x09) | (data > 0x0D)), cuts)
 
 
 def plain_words(texts: pa.Array) -> Words:
@@ -74,7 +81,7 @@ def plain_words(texts: pa.Array) -> Words:
 
 
 def ngrams(tokens: Ragged, n: int, keep_short: bool = False) -> Ragged:
-    """Hash every ``n`` consecutive tokens. With ``keep_short``, fewer than ``n`` make one n-gram."""
+    """Hash every ``n`` consecutive tokens. With ``keep_short``, fewer make one n-gram."""
     lengths = tokens.lengths
     starts = tokens.offsets[:-1] + (n - 1) * np.arange(len(tokens))
     padded = np.zeros(len(tokens.values) + (n - 1) * (len(tokens) + 1), np.uint64)
@@ -92,8 +99,10 @@ def slots(hashes: Ragged, n_bits: int) -> Ragged:
     return hashes.holding((hashes.values >> (64 - n_bits)).astype(np.int32))
 
 
-def _words(utf8: Ragged, in_word: np.ndarray) -> Words:
+def _words(utf8: Ragged, in_word: np.ndarray, cuts: np.ndarray | None = None) -> Words:
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1
+    if cuts is not None:
+        edges = np.sort(np.concatenate([edges, np.repeat(cuts, 2)]), kind="stable")
     starts, ends = edges[0::2].copy(), edges[1::2].copy()
     hashes = _hash_spans(utf8.values, starts, ends - starts)
     return Words(Ragged(hashes, np.searchsorted(starts, utf8.offsets)), utf8, starts, ends)

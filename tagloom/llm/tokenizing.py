@@ -1,4 +1,4 @@
-"""Token ids of whole texts from the ``tokenizers`` library, each distinct word encoded only once."""
+"""Token ids of whole texts from the ``tokenizers`` library, each distinct word encoded once."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tagloom.llm.hashing import Words, slots, spaced_words
@@ -15,14 +16,15 @@ from tagloom.llm.ragged import Ragged
 _CACHE_BITS = 22
 _CACHED_IDS = 2**24
 _WORDS_PER_CALL = 512
-_SPACING_PROBE = " A b  it's\tc\n\nd .\r\n1 2 \x0b\x0c- e ́f "
+_PROBE = " A b  it's\tc\n\nd .\r\n1 2 \x0b\x0c- e \u0301f g.h, i-j k!! (l) m#$%&*+ n\"o"
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated.
 
-    If the tokenizer drops white space, a text's ids are those of its words in turn. They are then
-    kept by the word's hash in a cache of fixed size, which lasts as long as the worker does.
+    If the tokenizer drops white space and parts letters from punctuation, a text's ids are those of
+    its words in turn. They are then kept by the word's hash in a cache of fixed size, which lasts
+    as long as the worker does.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -39,14 +41,27 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """Each text's ids."""
-        if self._drops_white_space:
-            return self._encode_by_word(spaced_words(texts))
+        if self._goes_word_by_word:
+            return self._encode_by_word(spaced_words(texts, detach_marks=True))
         encoded = [self._ids(text) for text in texts.to_pylist()]
         return Ragged.of_lengths(np.fromiter(chain(*encoded), np.uint32), list(map(len, encoded)))
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        return self._ids(_SPACING_PROBE) == list(chain(*map(self._ids, _SPACING_PROBE.split())))
+    def _goes_word_by_word(self) -> bool:
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added])
+        words = _strings(spaced_words(pa.array([probe]), detach_marks=True), slice(None))
+        return self._ids(probe) == list(chain(*map(self._ids, words.to_pylist())))
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        """Per id, whether the vocabulary marks it as the end of a word."""
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        marked = [
+            number for token, number in vocabulary.items() if suffix and token.endswith(suffix)
+        ]
+        return np.isin(np.arange(max(vocabulary.values()) + 1), marked)
 
     @cached_property
     def _cache(self) -> tuple[np.ndarray, np.ndarray]:
@@ -63,7 +78,9 @@ class TextEncoder:
         found = entries.take(places)
         missed = np.flatnonzero(found["hash"] != hashes)
         _, firsts, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
-        new = self._encode_words(words, missed[firsts])
+        strings = _strings(words, missed[firsts])
+        letters_first = np.argsort(~pc.utf8_is_alpha(strings).to_numpy(zero_copy_only=False))
+        new, which = self._encode_words(strings.take(letters_first)), letters_first.argsort()[which]
         found["hash"][missed] = hashes[missed]
         found["start"][missed] = self._n_cached + new.offsets[which]
         found["length"][missed] = new.lengths[which]
@@ -78,14 +95,30 @@ class TextEncoder:
         ids = Ragged.of_spans(pool, found["start"], found["length"])
         return Ragged(ids.values, ids.offsets[words.hashes.offsets])
 
-    def _encode_words(self, words: Words, chosen: np.ndarray) -> Ragged:
-        data = words.utf8.values.tobytes()
-        spans = zip(words.starts[chosen].tolist(), words.ends[chosen].tolist())
-        strings = [data[start:end].decode() for start, end in spans]
-        ids, lengths = [], [np.zeros(0, np.int64)]
-        for first in range(0, len(strings), _WORDS_PER_CALL):
-            some = strings[first : first + _WORDS_PER_CALL]
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoding.ids
-            lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return Ragged.of_lengths(np.array(ids, np.uint32), np.concatenate(lengths))
+    def _encode_words(self, words: pa.Array) -> Ragged:
+        parts = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))]
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL].to_pylist()
+            parts.append(self._encode_together(some) or self._encode_apart(some))
+        return Ragged.of_lengths(*map(np.concatenate, zip(*parts)))
+
+    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
+        """The ids and their number per word, in half the time, if marked ends tell words apart."""
+        if not all(map(str.isalpha, words)):
+            return None
+        (encoding,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+        ids = np.array(encoding.ids, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else None
+
+    def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return np.array(encoding.ids, np.uint32), lengths
+
+
+def _strings(words: Words, chosen: np.ndarray | slice) -> pa.Array:
+    starts = words.starts[chosen]
+    utf8 = Ragged.of_spans(words.utf8.values, starts, words.ends[chosen] - starts)
+    buffers = pa.py_buffer(utf8.offsets), pa.py_buffer(utf8.values)
+    return pa.LargeStringArray.from_buffers(len(utf8), *buffers)
