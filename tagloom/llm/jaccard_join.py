@@ -3,7 +3,8 @@
 1. A document with too many shingles that no other has can link with nothing, and is set aside.
 2. Equal sets are represented by the one with the smallest id.
 3. With shingles ordered rarest first, similar sets share one of their first few. The sets on such
-   a shingle's list meet in a *cell*; lists with the same first member share one.
+   a shingle's list meet in a *cell*; lists with the same first member share one. The smaller of
+   two similar sets has that shingle earlier still, which makes it an *anchor* of the cell.
 4. In each cell, a T-occurrence search finds the sets that reach the required overlap. A cell too
    large for one task is searched in chunks, and then across chunks for what is still apart.
 
@@ -168,19 +169,23 @@ def _links(sets: Staged, settings: JoinSettings, merge: bool) -> DataFrame:
     # In a split cell each set joins two chunks, so the chunks of a crowd connect with each other.
     n_places = F.when(F.col("n_chunks") > 1, 2 * F.col("n_chunks")).otherwise(1)
     chunks = F.array_distinct(F.array(_deal(n_places, 1), _deal(n_places, 2)))
-    within = members.frame.withColumns(
-        {"tile": F.explode(chunks), "group": F.col("doc_id"), "is_query": F.lit(True)}
+    chunked = members.frame.withColumns(
+        {"tile": F.explode(chunks), "group": F.col("doc_id"), "is_query": F.col("is_anchor")}
     )
-    found = _search(within, distinct, settings, merge)
+    found = _search(chunked, distinct, settings, merge)
     if (members.measures["most_chunks"] or 0) > 1:
-        across = _tiles_across(members.where("n_chunks > 1"), found if merge else None, settings)
-        found = found.unionByName(_search(across, distinct, settings, merge))
+        release_shuffles(found.sparkSession)
+        groups = stage(components(found)) if merge else None
+        across = _tiles_across(members.where("n_chunks > 1"), groups, settings)
+        within = groups.frame.toDF("a", "b") if groups else found
+        found = _search(across, distinct, settings, merge)
+        found = found.unionByName(within, allowMissingColumns=True)
     distinct.remove()
     return found
 
 
 def _cell_members(sets: Staged, settings: JoinSettings) -> Staged:
-    """``cell, set_id, doc_id, load`` and the cell's ``n_chunks``."""
+    """``cell, set_id, doc_id, load, is_anchor`` and the cell's ``n_chunks``."""
     spark = sets.frame.sparkSession
     release_shuffles(spark)
     postings = sets.frame.select("set_id", F.explode("shingles").alias("shingle"))
@@ -189,40 +194,48 @@ def _cell_members(sets: Staged, settings: JoinSettings) -> Staged:
     tails = lookup(postings, common, ["shingle"], uses="n").groupBy("set_id")
     tail = F.coalesce("tail", F.array())
     ordered = F.concat(F.array_except("shingles", tail), tail)
-    n_first = F.expr(f"int(n_shingles * {100 - settings.min_percent} DIV 100 + 1)")
+    n_spare = f"n_shingles * {100 - settings.min_percent}"
+    n_first = F.expr(f"int({n_spare} DIV 100 + 1)")
+    is_anchor = F.expr(f"place <= {n_spare} DIV {100 + settings.min_percent} AS is_anchor")
     load = F.greatest("n_shingles", F.lit(settings.cell_shingles // settings.cell_sets))
     prefixes = stage(
-        sets.frame.join(tails.agg(rarest_first.alias("tail")), "set_id", "left").select(
-            "set_id",
-            "doc_id",
-            load.alias("load"),
-            F.explode(F.slice(ordered, 1, n_first)).alias("shingle"),
-        )
+        sets.frame.join(tails.agg(rarest_first.alias("tail")), "set_id", "left")
+        .select("*", F.posexplode(F.slice(ordered, 1, n_first)).alias("place", "shingle"))
+        .select("set_id", "doc_id", load.alias("load"), "shingle", is_anchor)
     )
     release_shuffles(spark)
 
-    lists = prefixes.frame.groupBy("shingle").agg(
-        F.min("set_id").alias("cell"), F.count("*").alias("n")
+    anchored = F.bool_or("is_anchor").alias("is_anchor")
+    lists = (
+        prefixes.frame.groupBy("shingle")
+        .agg(F.min("set_id").alias("cell"), F.count("*").alias("n"), anchored)
+        .where("n > 1 AND is_anchor")
     )
-    listed = lookup(prefixes.frame, lists.where("n > 1"), ["shingle"], uses="n")
-    members = stage(listed.select("cell", "set_id", "doc_id", "load").distinct()).frame
+    listed = lookup(prefixes.frame, lists.drop("is_anchor"), ["shingle"], uses="n")
+    members = stage(listed.groupBy("cell", "set_id", "doc_id", "load").agg(anchored)).frame
     prefixes.remove()
     sizes = members.groupBy("cell").agg(_n_chunks(settings).alias("n_chunks"))
     return stage(lookup(members, sizes, ["cell"], uses=members), most_chunks=F.max("n_chunks"))
 
 
-def _tiles_across(members: Staged, known: DataFrame | None, settings: JoinSettings) -> DataFrame:
-    """Tiles in which the sets outside a cell's largest known group meet all sets of the cell."""
+def _tiles_across(members: Staged, groups: Staged | None, settings: JoinSettings) -> DataFrame:
+    """Tiles in which a cell's queries meet all its sets.
+
+    A missing link has an anchor at one end, and at one end a set outside the cell's largest group.
+    So either kind can serve as the queries, and the smaller does.
+    """
     rows = members.frame.withColumn("group", F.col("doc_id"))
-    if known is not None:
-        groups = components(known).withColumnRenamed("node", "doc_id")
-        rows = lookup(rows, groups, ["doc_id"], "left", uses=rows)
+    if groups:
+        rows = lookup(rows, groups.renamed(node="doc_id"), ["doc_id"], "left", uses=rows)
         rows = rows.withColumn("group", F.coalesce("component", "doc_id")).drop("component")
 
-    loads = rows.groupBy("cell", "group").agg(F.sum("load").alias("load"))
-    n_outside = F.ceil((F.sum("load") - F.max("load")) / settings.cell_shingles)
+    loads = rows.groupBy("cell", "group").agg(
+        F.sum("load").alias("load"), F.expr("sum(if(is_anchor, load, 0)) AS anchor_load")
+    )
+    outside, anchors = F.sum("load") - F.max("load"), F.sum("anchor_load")
     open_cells = loads.groupBy("cell").agg(
-        F.max_by("group", "load").alias("largest"), n_outside.alias("n_query_chunks")
+        F.when(outside < anchors, F.max_by("group", "load")).alias("largest"),
+        F.ceil(F.least(outside, anchors) / settings.cell_shingles).alias("n_query_chunks"),
     )
     rows = lookup(rows, open_cells.where("n_query_chunks > 0"), ["cell"], uses=members.frame)
 
@@ -230,7 +243,8 @@ def _tiles_across(members: Staged, known: DataFrame | None, settings: JoinSettin
     first_of_row = _deal(n_query_chunks, 1) * n_chunks
     tile_row = F.sequence(first_of_row, first_of_row + n_chunks - 1)
     tile_column = F.sequence(_deal(n_chunks, 2), n_query_chunks * n_chunks - 1, n_chunks)
-    queries = rows.where("group != largest").withColumn("tile", F.explode(tile_row))
+    is_query = "coalesce(group != largest, is_anchor)"
+    queries = rows.where(is_query).withColumn("tile", F.explode(tile_row))
     targets = rows.withColumn("tile", F.explode(tile_column))
     return queries.withColumn("is_query", F.lit(True)).unionByName(
         targets.withColumn("is_query", F.lit(False))
