@@ -23,7 +23,10 @@ class Ragged:
     @classmethod
     def of_spans(cls, pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Ragged:
         """Copy spans out of a pool of values."""
-        return cls.of_lengths(pool.take(ranges(starts, lengths), axis=0), lengths)
+        offsets = cls.of_lengths(pool, lengths).offsets
+        places = np.repeat(starts - offsets[:-1], lengths)
+        places += np.arange(offsets[-1])
+        return cls(pool.take(places, axis=0), offsets)
 
     @classmethod
     def from_arrow(cls, lists: pa.Array | pa.ChunkedArray) -> Ragged:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 from itertools import chain
 
@@ -34,6 +35,8 @@ class TextEncoder:
     @cached_property
     def tokenizer(self) -> Tokenizer:
         """The tokenizer, built where it is first used."""
+        # A task has one core, so handing work to a thread pool would only cost time.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -50,7 +53,7 @@ class TextEncoder:
     def _goes_word_by_word(self) -> bool:
         added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         probe = " ".join([_PROBE, *added])
-        words = _strings(spaced_words(pa.array([probe]), detach_marks=True), slice(None))
+        words = _spelled(spaced_words(pa.array([probe]), detach_marks=True), slice(None))
         return self._ids(probe) == list(chain(*map(self._ids, words.to_pylist())))
 
     @cached_property
@@ -65,60 +68,62 @@ class TextEncoder:
 
     @cached_property
     def _cache(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per slot a word's hash and the range of its ids; and the pool that holds those ids."""
-        entry = np.dtype([("hash", np.uint64), ("start", np.int32), ("length", np.int32)])
-        return np.zeros(2**_CACHE_BITS, entry), np.empty(_CACHED_IDS, np.uint32)
+        """Per slot, a word's hash and the span of its ids; and the pool that holds those ids."""
+        id_type = np.min_scalar_type(len(self._ends_word))
+        return np.zeros((2**_CACHE_BITS, 2), np.int64), np.empty(_CACHED_IDS, id_type)
 
     def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_by_word(self, words: Words) -> Ragged:
         entries, pool = self._cache
-        hashes, places = words.hashes.values, slots(words.hashes, _CACHE_BITS).values
-        found = entries.take(places)
-        missed = np.flatnonzero(found["hash"] != hashes)
+        hashes, places = words.hashes.values.view(np.int64), slots(words.hashes, _CACHE_BITS).values
+        cached, spans = entries.take(places, axis=0).T
+        missed = np.flatnonzero(cached != hashes)
         _, firsts, which = np.unique(hashes[missed], return_index=True, return_inverse=True)
-        strings = _strings(words, missed[firsts])
-        letters_first = np.argsort(~pc.utf8_is_alpha(strings).to_numpy(zero_copy_only=False))
-        new, which = self._encode_words(strings.take(letters_first)), letters_first.argsort()[which]
-        found["hash"][missed] = hashes[missed]
-        found["start"][missed] = self._n_cached + new.offsets[which]
-        found["length"][missed] = new.lengths[which]
+        fresh = missed[firsts]
+        new = self._encode_words(_spelled(words, fresh))
+        spans[missed] = ((self._n_cached + new.offsets[:-1]) << 32 | new.lengths)[which]
 
         n_cached = self._n_cached + len(new.values)
         if n_cached <= len(pool):
-            pool[self._n_cached : n_cached] = new.values
-            entries[places[missed]], self._n_cached = found[missed], n_cached
+            pool[self._n_cached : n_cached], self._n_cached = new.values, n_cached
+            entries[places[fresh]] = np.stack([hashes[fresh], spans[fresh]], axis=1)
         else:
             pool = np.concatenate([pool[: self._n_cached], new.values])
-            entries["hash"], self._n_cached = 0, 0
-        ids = Ragged.of_spans(pool, found["start"], found["length"])
+            entries[:], self._n_cached = 0, 0
+        ids = Ragged.of_spans(pool, spans >> 32, spans & (2**32 - 1))
         return Ragged(ids.values, ids.offsets[words.hashes.offsets])
 
     def _encode_words(self, words: pa.Array) -> Ragged:
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain, others = words.filter(is_plain), words.filter(~is_plain)
         parts = [(np.zeros(0, np.uint32), np.zeros(0, np.int64))]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_pylist()
-            parts.append(self._encode_together(some) or self._encode_apart(some))
-        return Ragged.of_lengths(*map(np.concatenate, zip(*parts)))
-
-    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray] | None:
-        """The ids and their number per word, in half the time, if marked ends tell words apart."""
-        if not all(map(str.isalpha, words)):
-            return None
-        (encoding,) = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
+        for some, encode in ((plain, self._encode_together), (others, self._encode_apart)):
+            firsts = range(0, len(some), _WORDS_PER_CALL)
+            parts += (encode(some[first : first + _WORDS_PER_CALL]) for first in firsts)
+        encoded = Ragged.of_lengths(*map(np.concatenate, zip(*parts)))
+        return encoded.take(np.argsort(~is_plain, kind="stable").argsort())
+
+    def _encode_together(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and their number per word, in half the time if marked ends tell words apart."""
+        text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
+        ids = np.array(self._ids(text), np.uint32)
         ends = np.flatnonzero(self._ends_word[ids]) + 1
-        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else None
-
-    def _encode_apart(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoding = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        if len(ends) != len(words):
+            return self._encode_apart(words)
+        return ids, np.diff(ends, prepend=0)
+
+    def _encode_apart(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encoding = self.tokenizer.encode(
+            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
+        )
         lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         return np.array(encoding.ids, np.uint32), lengths
 
 
-def _strings(words: Words, chosen: np.ndarray | slice) -> pa.Array:
+def _spelled(words: Words, chosen: np.ndarray | slice) -> pa.Array:
     starts = words.starts[chosen]
     utf8 = Ragged.of_spans(words.utf8.values, starts, words.ends[chosen] - starts)
-    buffers = pa.py_buffer(utf8.offsets), pa.py_buffer(utf8.values)
-    return pa.LargeStringArray.from_buffers(len(utf8), *buffers)
+    buffers = pa.py_buffer(utf8.offsets.astype(np.int32)), pa.py_buffer(utf8.values)
+    return pa.StringArray.from_buffers(len(utf8), *buffers)
