@@ -30,6 +30,7 @@ TIE = 1e-12
 PerSlot = list[list[float | None]]
 
 _ENTRY = ("term", "weight", "is_first")
+_FITS_MEASURED_IN_PASSING = 4
 
 
 @dataclass(frozen=True)
@@ -96,8 +97,8 @@ def means(members: DataFrame, codes: Sequence[int], n_fits: int = 1) -> Centres:
     sums, summaries = stage_fits(
         per_term,
         n_fits,
-        sizes=per_slot("nullif(sum(n{slot}), 0)", slots),
-        squares=per_slot("sum(c{slot} * c{slot})", slots),
+        sizes=_listed("nullif(sum(if({{own}}, n{slot}, 0)), 0)", slots),
+        squares=_listed("sum(if({{own}}, c{slot} * c{slot}, 0))", slots),
     )
     sizes: PerSlot = [[None] * len(codes) for _ in range(n_fits)]
     lengths: PerSlot = [[None] * len(codes) for _ in range(n_fits)]
@@ -110,14 +111,23 @@ def means(members: DataFrame, codes: Sequence[int], n_fits: int = 1) -> Centres:
     return Centres(replace(sums.select(*averaged.columns), frame=averaged), lengths, codes)
 
 
-def stage_fits(rows: DataFrame, n_fits: int, **measures: Column) -> tuple[Staged, list[Row]]:
-    """Stage the rows, and take the measures for each ``fit`` that has any."""
-    if n_fits == 1:
-        staged = stage(rows, **measures)
-        return staged, [Row(fit=0, **staged.measures)] if staged.n_rows else []
+def stage_fits(rows: DataFrame, n_fits: int, **measures: str) -> tuple[Staged, list[Row]]:
+    """Stage the rows, and take the measures for each ``fit`` that has any.
+
+    A measure is an SQL aggregate in which ``{own}`` stands for whether a row is of the fit. A few
+    fits are measured while the rows are written; many are quicker grouped afterwards.
+    """
+
+    def summary(fit: str, own: str) -> Column:
+        named = (F.expr(sql.format(own=own)).alias(name) for name, sql in measures.items())
+        return F.when(F.expr(f"bool_or({own})"), F.struct(F.expr(fit).alias("fit"), *named))
+
+    if n_fits <= _FITS_MEASURED_IN_PASSING:
+        staged = stage(rows, **{f"fit{n}": summary(str(n), f"fit = {n}") for n in range(n_fits)})
+        return staged, [row for row in staged.measures.values() if row]
     staged = stage(rows)
-    per_fit = staged.frame.groupBy("fit").agg(*(m.alias(name) for name, m in measures.items()))
-    return staged, collect_bounded(per_fit, n_fits, "fits")
+    per_fit = staged.frame.groupBy("fit").agg(summary("fit", "true"))
+    return staged, [row for _, row in collect_bounded(per_fit, n_fits, "fits")]
 
 
 def as_points(vectors: DataFrame) -> DataFrame:
@@ -183,7 +193,11 @@ def stem_weight() -> Column:
 
 def per_slot(template: str, slots: range) -> Column:
     """A list with one value per slot, from SQL in which ``{slot}`` stands for its number."""
-    return F.expr(f"array({', '.join(template.format(slot=slot) for slot in slots)})")
+    return F.expr(_listed(template, slots))
+
+
+def _listed(template: str, slots: range) -> str:
+    return f"array({', '.join(template.format(slot=slot) for slot in slots)})"
 
 
 def _per_point(matched: DataFrame, points: DataFrame, centres: Centres) -> DataFrame:

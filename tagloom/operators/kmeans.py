@@ -208,14 +208,15 @@ def _checked(measured: DataFrame, n_fits: int) -> tuple[Staged, list[Row]]:
         f"if(distances[slot] - distance > {_NEGLIGIBLE}, nearest, NULL) AS better",
         "distances[slot] AS distance",
     )
-    off_centre = F.struct(F.floor(F.col("distance") / _NEGLIGIBLE), "id")
+    off_centre = f"if(distance > {_NEGLIGIBLE}, struct(floor(distance / {_NEGLIGIBLE}), id), NULL)"
+    moving = "sum(if({own} AND better IS NOT NULL, copies, 0))"
     return centre_ops.stage_fits(
         checked,
         n_fits,
-        is_settled=F.expr("sum(if(better IS NULL, 0, copies)) / sum(copies)") <= SETTLED_SHARE,
-        cost=F.expr("sum(copies * distance)"),
-        slots=F.collect_set("slot"),
-        farthest=F.max(F.when(F.col("distance") > _NEGLIGIBLE, off_centre))["id"],
+        is_settled=f"{moving} <= {SETTLED_SHARE}D * sum(if({{own}}, copies, 0))",
+        cost="sum(if({own}, copies * distance, 0))",
+        slots="collect_set(if({own}, slot, NULL))",
+        farthest=f"max(if({{own}}, {off_centre}, NULL)).id",
     )
 
 
