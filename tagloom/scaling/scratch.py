@@ -14,11 +14,12 @@ import shutil
 import tempfile
 import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -28,6 +29,8 @@ from tagloom.filesystem import OwnFolder
 from tagloom.scaling.actions import tasks_for
 
 _OBSERVATION_WAIT_SECONDS = 30
+# Py4J tells the JVM only once a second which plans Python has let go of.
+_PY4J_RELEASE_SECONDS = 1.3
 
 _open_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -125,8 +128,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def release_shuffles(spark: SparkSession) -> None:
     """Free the files of finished shuffles, which otherwise last until a garbage collection."""
+    collect_in_jvm = spark._jvm.System.gc
+
+    def collect() -> None:
+        with suppress(Py4JError):
+            collect_in_jvm()
+
     gc.collect()
-    spark._jvm.System.gc()
+    later = threading.Timer(_PY4J_RELEASE_SECONDS, collect)
+    later.daemon = True
+    later.start()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
