@@ -14,6 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tagloom.llm.rows import substrings
+
 BEGIN = "<s>"
 # What opens and closes a turn of each known role.
 MARKS = {
@@ -72,8 +74,7 @@ def read_turns(formatted: Column) -> Column:
 
 def read_spans(formatted: Column, spans: Column) -> Column:
     """The unescaped text under spans of ``start`` (from 0) and ``length``, joined in order."""
-    texts = F.transform(spans, lambda s: unescape(formatted.substr(s["start"] + 1, s["length"])))
-    return F.array_join(texts, "")
+    return F.array_join(F.transform(substrings(formatted, spans), unescape), "")
 
 
 def _any_of(strings: Iterable[str]) -> str:

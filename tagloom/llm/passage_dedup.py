@@ -27,7 +27,7 @@ from tagloom.llm.compact_windows import compact_windows, verified_matches
 from tagloom.llm.hashing import Words, mix, ngrams, spaced_words
 from tagloom.llm.ragged import Ragged
 from tagloom.llm.recurrence import records_with_repeated_key
-from tagloom.llm.rows import attach, estimated_words, whole_text
+from tagloom.llm.rows import attach, estimated_words, substrings, whole_text
 from tagloom.scaling.ranking import without_copies
 from tagloom.scaling.scratch import Staged, release_shuffles, stage
 from tagloom.scaling.skew import lookup
@@ -267,13 +267,12 @@ def _shingled(texts: pa.Array, settings: PassageSettings) -> tuple[Words, Ragged
 def _outside(text: Column, spans: Column) -> Column:
     """The text without the spans, which are in order of their starts and may overlap."""
 
-    def skip(state: Column, span: Column) -> Column:
-        piece = text.substr(state["done"] + 1, span["start"] - state["done"])
-        done = F.greatest(state["done"], span["end"])
-        return F.struct(F.concat(state["kept"], piece).alias("kept"), done.alias("done"))
+    def with_end(ends: Column, span: Column) -> Column:
+        return F.array_append(ends, F.greatest(F.element_at(ends, -1), span["end"]))
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["kept"], F.substr(text, state["done"] + 1))
+    def gap(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), F.greatest(end - start, F.lit(0)).alias("length"))
 
-    nothing = F.struct(F.lit("").alias("kept"), F.lit(0).alias("done"))
-    return F.aggregate(spans, nothing, skip, finish)
+    gap_starts = F.aggregate(spans, F.array(F.lit(0)).cast("array<int>"), with_end)
+    gaps = F.zip_with(gap_starts, F.array_append(spans["start"], F.length(text)), gap)
+    return F.array_join(substrings(text, gaps), "")

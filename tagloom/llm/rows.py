@@ -7,12 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.evaluation import let
 from tagloom.scaling.scratch import Staged
 from tagloom.scaling.skew import lookup
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _BYTES_PER_WORD = 6
+_PAGE_CHARS = 2048
 
 
 def whole_text(name: str = "text") -> Column:
@@ -25,6 +27,22 @@ def estimated_words(docs: DataFrame) -> int:
     return (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
 
 
+def substrings(text: Column, spans: Column) -> Column:
+    """The text under each span of ``start`` (from 0) and ``length``, in code points.
+
+    Spark finds a position by reading a text from its start, so the text is cut into pages first.
+    """
+
+    def under(span: Column, pages: Column) -> Column:
+        first, skipped = F.floor(span["start"] / _PAGE_CHARS), span["start"] % _PAGE_CHARS
+        n_pages = F.ceil((skipped + span["length"]) / _PAGE_CHARS)
+        around = F.array_join(F.slice(pages, first.cast("int") + 1, n_pages.cast("int")), "")
+        return around.substr(skipped + 1, span["length"])
+
+    paged = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
+    return let(paged, lambda pages: F.transform(spans, lambda span: under(span, pages)))
+
+
 def null_safe(name: str) -> Column:
     """A join key under which null is a value like any other."""
     return F.struct(F.col(name).alias("value"))

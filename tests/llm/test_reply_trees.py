@@ -31,7 +31,7 @@ def test_all_paths_of_random_trees_are_found_and_ranked(either_spark):
         whole.sort(key=lambda p: (-sum(scores[n] for n in p) / len(p), -len(p), p[-1]))
         expected |= {(conv, rank): list(map(str, path)) for rank, path in enumerate(whole, start=1)}
     messages = table(either_spark, rows, MESSAGES)
-    assert texts_by_rank(reply_trees.format_best(messages, n_branches=None)) == expected
+    assert texts_by_rank(reply_trees.format_best(messages, n_branches=20)) == expected
 
 
 def test_cycles_orphans_and_repeated_ids_have_a_defined_outcome(spark):
@@ -77,3 +77,16 @@ def test_hostile_texts_are_read_back_as_they_were_given(spark):
     turns = with_clashing_columns(table(spark, rows, queries.TABLES["conversations"]))
     found = queries.conversation_digests(turns).drop("formatted_chars")
     assert ordered(found.collect()) == [digest(conv) for conv in range(4)]
+
+
+def test_one_conversation_may_hold_most_rows(spark):
+    turns = spark.range(30_000).selectExpr(
+        "if(id < 25000, 0, id) AS conv_id",
+        "id AS turn",
+        "if(id % 2 = 0, 'user', 'assistant') AS role",
+        "repeat(concat(id, 'é🙂'), 30) AS text",
+    )
+    found = queries.conversation_digests(turns).where("conv_id = 0").first()
+    learned = "".join(f"{turn}é🙂" * 30 for turn in range(1, 25_000, 2))
+    assert found.n_turns == 25_000
+    assert found.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
