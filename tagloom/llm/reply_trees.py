@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tagloom.llm.chat_template import BEGIN, closing, escape, opening, read_spans, read_turns
 from tagloom.llm.rows import null_safe
 from tagloom.scaling.ranking import first_per_group, top_per_group
-from tagloom.scaling.scratch import Staged, stage
-from tagloom.scaling.skew import lookup, numbered
+from tagloom.scaling.scratch import Staged, release_shuffles, stage
+from tagloom.scaling.skew import broadcast_if_small, lookup, numbered
 
 _LAST_TURN = 2**63 - 1
 
@@ -26,10 +26,10 @@ def as_chains(turns: DataFrame) -> DataFrame:
 
     Every row counts, repeated or not. Equal turns go by role and then text; null turns go last.
     """
-    rows = turns.select(null_safe("conv_id").alias("tree"), "turn", *_role_and_text())
+    rows = turns.select("conv_id", "turn", *_role_and_text())
     position = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
-    return numbered(rows, ["tree"], position, "message_id", ties=["role", "text"]).selectExpr(
-        "tree.value AS conv_id",
+    return numbered(rows, ["conv_id"], position, "message_id", ties=["role", "text"]).selectExpr(
+        "conv_id",
         "message_id",
         "nullif(message_id - 1, 0) AS parent_id",
         "role",
@@ -38,8 +38,8 @@ def as_chains(turns: DataFrame) -> DataFrame:
     )
 
 
-def format_best(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
-    """Format each conversation's ``n_branches`` best paths, or all of them for None.
+def format_best(messages: DataFrame, n_branches: int = 1) -> DataFrame:
+    """Format each conversation's ``n_branches`` best paths.
 
     ``messages`` has ``conv_id, message_id, parent_id, role, text, score``. The result has
     ``conv_id, leaf_id, rank, score, formatted`` and ``loss_spans``: the ``start`` and ``length``,
@@ -53,14 +53,16 @@ def format_best(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
     chosen path becomes one text and so must fit in a row.
     """
     rows = messages.where("message_id IS NOT NULL").select(
-        null_safe("conv_id").alias("tree"),
+        "conv_id",
         F.col("message_id").alias("node"),
         "parent_id",
         F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"),
         *_role_and_text(),
     )
     order = [F.desc("score"), "parent_id", "role", "text"]
-    nodes = stage(first_per_group(rows, ["tree", "node"], order))
+    distinct = first_per_group(rows, ["conv_id", "node"], order)
+    nodes = stage(distinct.withColumn("tree", null_safe("conv_id")).drop("conv_id"))
+    release_shuffles(messages.sparkSession)
     steps = _paths(nodes)
 
     # A decimal sum is the same in any order, so that equal branches do tie.
@@ -71,10 +73,11 @@ def format_best(messages: DataFrame, n_branches: int | None = 1) -> DataFrame:
         .agg(mean_score.alias("score"), F.count("*").alias("n"))
     )
     best_first = [F.desc("score"), F.desc("n"), "leaf_id"]
-    chosen = top_per_group(branches, ["tree"], best_first, n_branches or nodes.n_rows, "rank")
+    chosen = top_per_group(branches, ["tree"], best_first, n_branches, "rank")
     wanted = lookup(steps, chosen, ["tree", "leaf_id"], uses="n")
+    texts = nodes.frame.select("tree", "node", "role", "text")
     # A message is on at most n_branches of these paths, so this join has no hot key.
-    return _formatted(wanted.join(nodes.frame.drop("score"), ["tree", "node"]))
+    return _formatted(texts.join(broadcast_if_small(stage(wanted)), ["tree", "node"]))
 
 
 def digests(formatted: DataFrame) -> DataFrame:
