@@ -42,6 +42,7 @@ _CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _MAIN_NAME = re.compile(
     r"(?<!\S)(article|content|main|(article|entry|post)[-_](body|content))(?!\S)"
 )
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 ANYWHERE, IN_MAIN, IN_ARTICLE = range(3)
@@ -72,7 +73,8 @@ def blocks_of(html: str) -> list[Block]:
     block that is mostly links is a menu. Broken markup is read as far as it goes.
     """
     reader = _BlockReader()
-    reader.feed(html.replace("<![", "<!_["))
+    # The parser would raise on a number of thousands of digits, and on an unknown marked section.
+    reader.feed(_ENDLESS_NUMBER.sub("\ufffd", html).replace("<![", "<!_["))
     reader.close()
     innermost = max((element.zone for _, element in reader.found), default=ANYWHERE)
     return [

@@ -101,7 +101,7 @@ def water_fill(sources: DataFrame, n_words: float, max_epochs: float) -> DataFra
     """Add each source's ``target`` to rows of ``source, source_size, weight``.
 
     As the level of words per unit of weight rises, sources reach their caps in the order of cap
-    over weight. Running sums in that order give the level after each round of clamping and
+    over weight. Running sums in that order give the level after each step of clamping and
     resharing. It rises while a source overflows, so the highest is the first that is feasible.
     These windows see one short row per source, and never a document.
     """

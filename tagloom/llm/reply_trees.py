@@ -111,7 +111,7 @@ def _paths(nodes: Staged) -> DataFrame:
     """``tree, leaf_id, node, height`` for each message on each path from a leaf up to a root.
 
     ``jumps`` leads from a message to its ancestor ``stride`` levels up. Joining the known steps
-    and the jumps themselves to it doubles both, so a depth of d takes log d rounds.
+    and the jumps themselves to it doubles both, so a depth of d takes log d passes.
     """
     ids, keys = nodes.select("tree", "node"), ["tree", "node"]
     replies = nodes.frame.selectExpr("tree", "node AS origin", "parent_id AS node")
@@ -136,7 +136,7 @@ def _paths(nodes: Staged) -> DataFrame:
 
     steps = reduce(DataFrame.unionByName, found)
     if n_jumps:
-        # A tree loses jumps in every round. Those that never end run into a cycle.
+        # A tree loses jumps in every pass. Those that never end run into a cycle.
         endless = jumps.select("tree", "origin")
         steps = lookup(steps, endless, ["tree", "origin"], "left_anti", uses=steps)
     return steps.withColumnRenamed("origin", "leaf_id")

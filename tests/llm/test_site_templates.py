@@ -27,9 +27,10 @@ SCRAPS = "< > </ <! <![ <? -- p li tr td a b nav script x &# ; &#xD800; \0".spli
         ("<article class='post tag-social'>a <span hidden>b</span></article>", ["a"]),
         ("<ul><li><a>Home</a><li>see <a>this</a> page</ul><td>x<td>y", ["see this page", "x", "y"]),
         ("<div class=content-sidebar><main>a<p class=cookieBanner>b</main>c</div>", ["a"]),
+        (f"a<![b c]>&#{'9' * 5000};", ["a\ufffd"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_markup_is_read_into_blocks(page, blocks):
     assert [block.text for block in blocks_of(page)] == blocks
