@@ -246,7 +246,7 @@ def test_every_start_is_settled_with_few_tables_and_one_count_of_hot_terms(
     with scratch.scratch_scope(large_spark):
         fits = kmeans.cluster_vectors(vectors, KMeansOptions())
         members, points = fits.members.toPandas(), tfidf_matrix(odd_dir)
-        # The points twice, the starts, and the last round's centres and members.
+        # The points twice, the starts, and the last iteration's centres and members.
         assert len(list(Path(fits.centres.table.folder.path).parent.glob("table-*"))) <= 6
         best = fits.best()[0].toPandas().distance.sum()
     slots = members.pivot(index="id", columns="fit", values="slot").loc[points.index]
