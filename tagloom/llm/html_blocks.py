@@ -43,6 +43,7 @@ _MAIN_NAME = re.compile(
     r"(?<!\S)(article|content|main|(article|entry|post)[-_](body|content))(?!\S)"
 )
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
+_TAG_START = re.compile("<[A-Za-z/!?]")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 ANYWHERE, IN_MAIN, IN_ARTICLE = range(3)
@@ -73,8 +74,7 @@ def blocks_of(html: str) -> list[Block]:
     block that is mostly links is a menu. Broken markup is read as far as it goes.
     """
     reader = _BlockReader()
-    # The parser would raise on a number of thousands of digits, and on an unknown marked section.
-    reader.feed(_ENDLESS_NUMBER.sub("\ufffd", html).replace("<![", "<!_["))
+    reader.feed(_defused(html))
     reader.close()
     innermost = max((element.zone for _, element in reader.found), default=ANYWHERE)
     return [
@@ -84,6 +84,16 @@ def blocks_of(html: str) -> list[Block]:
     ]
 
 
+def _defused(html: str) -> str:
+    """The page without what would make the parser raise, or take quadratic time.
+
+    That is a number of thousands of digits, a marked section, and a last tag that never ends.
+    """
+    unfinished = _TAG_START.search(html, html.rfind(">") + 1)
+    whole = html[: unfinished.start()] if unfinished else html
+    return _ENDLESS_NUMBER.sub("\ufffd", whole).replace("<![", "<!_[")
+
+
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()

@@ -28,9 +28,10 @@ SCRAPS = "< > </ <! <![ <? -- p li tr td a b nav script x &# ; &#xD800; \0".spli
         ("<ul><li><a>Home</a><li>see <a>this</a> page</ul><td>x<td>y", ["see this page", "x", "y"]),
         ("<div class=content-sidebar><main>a<p class=cookieBanner>b</main>c</div>", ["a"]),
         (f"a<![b c]>&#{'9' * 5000};", ["a\ufffd"]),
+        ("<p>1 < 2 " + "<a " * 100_000, ["1 < 2"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
     ],
-    ids=range(12),
+    ids=range(13),
 )
 def test_markup_is_read_into_blocks(page, blocks):
     assert [block.text for block in blocks_of(page)] == blocks
@@ -48,7 +49,7 @@ def test_what_a_host_repeats_goes_even_without_telling_markup(either_spark):
         rows.append((len(rows), url, page))
         expected.append((len(expected), url, "\n\n".join(blocks), len("\n\n".join(blocks))))
 
-    for n in range(12):
+    for n in range(13):
         story, quote = writer.text(30), ["a quote"] * (n % 2)
         add(
             f"https://A.example:80/{n}",
