@@ -21,16 +21,17 @@ def components(edges: DataFrame) -> DataFrame:
     """``node, component`` for the ends of the edges ``a, b``. The component is one of its nodes.
 
     In each pass every node merges into whichever of itself and its neighbours hashes lowest. With
-    a new hash per pass the graph shrinks by a constant factor, however long its chains are
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+    each new hash the graph shrinks by a constant factor, however long its chains are (Bögeholz,
+    Brand and Todor, "In-database connected component analysis", ICDE 2020). A hash serves for two
+    passes: a hub takes the lowest name around it in the first, and all its spokes in the second.
     """
     remaining = stage(edges.select("a", "b"))
     members = both_ways(remaining.frame).selectExpr("node", "node AS component").distinct()
     n_passes = 0
     while remaining.n_rows:
-        n_passes += 1
+        seed, n_passes = n_passes // 2, n_passes + 1
         own, neighbours = (
-            F.struct(F.xxhash64(end, F.lit(n_passes)).alias("hash"), F.col(end).alias("node"))
+            F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node"))
             for end in ("node", "neighbour")
         )
         leader = F.min(F.least(own, neighbours))["node"].alias("leader")
