@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tagloom.scaling.actions import shuffle_partitions
 
 CHUNK_BYTES = 512 * 1024
+ARROW_BATCH = ("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 _SUM_PIECE = 2**15
 _SUM_FAN_IN = 256
@@ -43,6 +44,17 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(WithCode())
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows, in a session that hands Python a few megabytes at a time unless told otherwise.
+
+    Each batch exists in several copies outside the heap, and by default may have 64 MB of text.
+    """
+    setting, size = ARROW_BATCH
+    if rows.sparkSession.conf.get(setting, None) is None:
+        rows.sparkSession.conf.set(setting, size)
+    return rows
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], columns: Sequence[str] = ("text",)
 ) -> Iterator[pa.RecordBatch]:
@@ -69,7 +81,7 @@ def map_texts(
             values = dict(zip(chunk.schema.names, chunk.columns)) | kernel(chunk)
             yield pa.RecordBatch.from_pydict(values, fields)
 
-    return rows.mapInArrow(run, schema)
+    return in_small_batches(rows).mapInArrow(run, schema)
 
 
 def summed(
@@ -103,7 +115,7 @@ def summed(
                 sums[start] = sums.get(start, 0) + np.frombuffer(piece.as_buffer())
         yield from (as_row(0, start, piece) for start, piece in sums.items())
 
-    pieces = rows.mapInArrow(of_partition, schema)
+    pieces = in_small_batches(rows).mapInArrow(of_partition, schema)
     if n_shards > 1:
         pieces = pieces.repartition("shard", "start").mapInArrow(merge, schema)
     total = np.zeros(shape)

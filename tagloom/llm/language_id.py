@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.errors import ParameterTooLarge
-from tagloom.llm.batches import map_texts, share, text_chunks
+from tagloom.llm.batches import in_small_batches, map_texts, share, text_chunks
 from tagloom.llm.hashing import plain_words, slots
 from tagloom.llm.ragged import Ragged, side_by_side
 from tagloom.llm.rows import whole_text
@@ -143,7 +143,8 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.StructArray.from_arrays(columns, ["lang", "score"])
 
     guess = F.col("lang_pred")
-    return docs.withColumn("lang_pred", language(whole_text())).withColumns(
+    guessed = in_small_batches(docs).withColumn("lang_pred", language(whole_text()))
+    return guessed.withColumns(
         {
             "lang_pred": F.when(_has_letter(), guess["lang"]).otherwise(UNDETERMINED),
             "score": F.when(_has_letter(), guess["score"]).otherwise(0.0),

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.llm.batches import map_texts, share, summed, text_chunks
+from tagloom.llm.batches import in_small_batches, map_texts, share, summed, text_chunks
 from tagloom.llm.hashing import Words, mix, ngrams, slots, spaced_words
 from tagloom.llm.ragged import Ragged, side_by_side
 from tagloom.llm.rows import whole_text
@@ -92,13 +92,13 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
     Both depend on the whole text alone, so repeated rows agree. A null text is scored as an empty
     one, a score of exactly 0.5 predicts 1, and an empty table gives no rows.
     """
-    scored = docs.withColumn("score", _score(docs, model))
+    scored = in_small_batches(docs).withColumn("score", _score(docs, model))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, whose text scores ``min_score`` or more."""
-    return docs.where(_score(docs, model) >= min_score)
+    return in_small_batches(docs).where(_score(docs, model) >= min_score)
 
 
 def indicators(texts: pa.Array) -> Ragged:

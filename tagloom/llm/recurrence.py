@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tagloom.llm.batches import arrow_schema, text_chunks
+from tagloom.llm.batches import arrow_schema, in_small_batches, text_chunks
 from tagloom.llm.hashing import mix
 from tagloom.scaling.actions import shuffle_partitions
 
@@ -62,7 +62,7 @@ def records_with_repeated_key(
 
     packet = ", ".join(["bucket long", *(f"{name} binary" for name in dtypes)])
     # A record's role depends on its neighbours. Sorting makes a retried task decide alike.
-    packets = docs.sortWithinPartitions("doc_id", "text").mapInArrow(send, packet)
+    packets = in_small_batches(docs).sortWithinPartitions("doc_id", "text").mapInArrow(send, packet)
     if n_first_stops < n_buckets:
         stopped = packets.repartition(n_first_stops, "bucket").sortWithinPartitions("bucket")
         packets = stopped.mapInArrow(forward, packet)

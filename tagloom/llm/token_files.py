@@ -18,7 +18,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagloom.llm.batches import arrow_schema, columns_of, map_texts, share, summed, text_chunks
+from tagloom.llm.batches import (
+    arrow_schema,
+    columns_of,
+    in_small_batches,
+    map_texts,
+    share,
+    summed,
+    text_chunks,
+)
 from tagloom.llm.ragged import Ragged
 from tagloom.llm.rans import PRECISION_BITS, Checkpoint, Coder, frequencies_for, ids_crc32
 from tagloom.llm.rows import whole_text
@@ -100,7 +108,8 @@ def read(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
                 }
                 yield pa.RecordBatch.from_pydict(columns, fields)
 
-    return spark.read.schema(BLOCKS).parquet(f"{path}/blocks").mapInArrow(decode, schema)
+    blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
+    return in_small_batches(blocks).mapInArrow(decode, schema)
 
 
 def _plain_blocks(
@@ -132,7 +141,7 @@ def _plain_blocks(
         if texts:
             yield as_row(start, doc_ids, texts)
 
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text())
+    rows = in_small_batches(docs).select(F.col("doc_id").cast("long"), whole_text())
     # Bounds on the text's start keep the order, and split an id that many rows share.
     in_ranges = rows.repartitionByRange("doc_id", F.substring("text", 1, 64))
     return in_ranges.sortWithinPartitions("doc_id", "text").mapInArrow(encode, schema)
