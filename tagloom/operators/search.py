@@ -10,7 +10,7 @@ from tagloom.operators import pairs
 from tagloom.operators.videos import entries
 from tagloom.scaling.ranking import first_per_group, without_copies
 from tagloom.scaling.scratch import stage
-from tagloom.scaling.skew import lookup
+from tagloom.scaling.skew import hot_keys, lookup
 
 DEFAULT_MAX_RESULTS = 500
 
@@ -52,17 +52,25 @@ def hits_with_videos(pages: DataFrame, videos: DataFrame) -> DataFrame:
 
 
 def hits_with_responses(pages: DataFrame, responses: DataFrame) -> DataFrame:
-    """Every hit of distinct pages with the latest answer to that page's request for its video."""
-    answers = responses.withColumnRenamed("requested_id", "video_id").where(
-        "payload IS NOT NULL AND video_id IS NOT NULL"
-    )
-    request = ["page_id", "video_id"]
-    latest = first_per_group(answers, request, [F.desc("fetched_at"), F.desc("response_id")])
-    return (
-        hits(pages.select("page_id", "payload"))
-        .join(latest, request, "left")
-        .select("page_id", "hit_no", "video_id", "response_id", "payload")
+    """Every hit of distinct pages with the latest answer to that page's request for its video.
+
+    A page's hits come together and in order. Payloads are shuffled once, unless a page has more
+    answers than one task should get: then many tasks first thin them to one per hit.
+    """
+    request, latest_first = ["page_id", "video_id"], [F.desc("fetched_at"), F.desc("response_id")]
+    listed = hits(pages.select("page_id", "payload")).select(*request, "hit_no")
+    answers = responses.where("payload IS NOT NULL AND requested_id IS NOT NULL").selectExpr(
+        "page_id", "requested_id AS video_id", "fetched_at", "response_id", "payload"
     )
+    if hot_keys(responses.groupBy("page_id").count()) is not None:
+        answers = first_per_group(answers, request, latest_first).join(listed, request, "left_semi")
+
+    # A join would shuffle by both keys. In a window, the hits sort behind their answers.
+    by_page = listed.unionByName(answers, allowMissingColumns=True).repartition("page_id")
+    of_request = Window.partitionBy(*request).orderBy(*latest_first)
+    latest = (F.first(name).over(of_request).alias(name) for name in ("response_id", "payload"))
+    answered = by_page.select("page_id", "hit_no", "video_id", *latest).where("hit_no IS NOT NULL")
+    return answered.sortWithinPartitions("page_id", "hit_no")
 
 
 def missing_videos(pages: DataFrame, responses: DataFrame) -> DataFrame:
