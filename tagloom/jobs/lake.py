@@ -74,7 +74,7 @@ def store_categories(fitted: clustering.Categories, lake: str) -> None:
     """Store a fit's memberships, centres and labels."""
     datasets.replace_tables(
         {
-            f"{lake}/video_categories": fitted.of_videos(),
+            f"{lake}/video_categories": fitted.of_videos,
             f"{lake}/centres": fitted.centres,
             f"{lake}/labels": fitted.labels,
         }

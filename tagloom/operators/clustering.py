@@ -26,16 +26,14 @@ class Categories:
     """The outcome of a fit.
 
     ``members`` are the clustered rows with their ``category_code`` and ``category``. ``centres``
-    has ``category_code, term, weight``, and ``labels`` one row per code.
+    has ``category_code, term, weight``, and ``labels`` one row per code. ``of_videos`` has the
+    distinct ``id, category_code, category``.
     """
 
     members: DataFrame
     centres: DataFrame
     labels: DataFrame
-
-    def of_videos(self) -> DataFrame:
-        """The distinct ``id, category_code, category``."""
-        return self.members.select("id", "category_code", "category").distinct()
+    of_videos: DataFrame
 
 
 def categorize_stems(videos: DataFrame, rules: WordRules, options: KMeansOptions) -> Categories:
@@ -45,8 +43,10 @@ def categorize_stems(videos: DataFrame, rules: WordRules, options: KMeansOptions
     # Nearly all stems are rare and stay in cluster 0. Leaving them out keeps this table tiny.
     others = points.where("category_code != 0").selectExpr("id AS point", "category_code")
     assignment = lookup(rows.withColumn("point", _point_of_stem()), others, ["point"], "left")
-    assignment = assignment.fillna({"category_code": 0}).drop("point")
-    return _named(assignment, assignment, centres)
+    lists = stage(naming.by_video(assignment.fillna({"category_code": 0}))).frame
+    code = F.explode(F.array_distinct("rows.category_code")).alias("category_code")
+    members, of_videos = lists.select("id", F.inline("rows")), lists.select("id", code)
+    return _named(members, of_videos, naming.labels_of_lists(lists), centres)
 
 
 def categorize_whole(videos: DataFrame, rules: WordRules, options: KMeansOptions) -> Categories:
@@ -54,8 +54,8 @@ def categorize_whole(videos: DataFrame, rules: WordRules, options: KMeansOptions
     videos = stage(videos.select("id", "tags")).frame
     members, centres = kmeans.cluster_vectors(tokens.tfidf(videos, rules), options).best()
     coded = videos.join(members, "id")
-    assignment = stage(tokens.stems(coded, rules, ["id", "category_code"])).frame
-    return _named(members, assignment, centres)
+    labels = naming.labels(tokens.stems(coded, rules, ["id", "category_code"]))
+    return _named(members, members.select("id", "category_code"), labels, centres)
 
 
 def cluster_tags(videos: DataFrame, rules: WordRules, options: KMeansOptions) -> DataFrame:
@@ -117,10 +117,15 @@ def silhouettes(vectors: DataFrame, centres: Centres) -> DataFrame:
     )
 
 
-def _named(members: DataFrame, assignment: DataFrame, centres: DataFrame) -> Categories:
-    labels = stage(naming.labels(assignment))
-    named = lookup(members, labels, ["category_code"], "left").select(*members.columns, "category")
-    return Categories(named, centres, labels.frame)
+def _named(
+    members: DataFrame, of_videos: DataFrame, labels: DataFrame, centres: DataFrame
+) -> Categories:
+    names = stage(labels)
+
+    def with_name(rows: DataFrame) -> DataFrame:
+        return lookup(rows, names, ["category_code"], "left").select(*rows.columns, "category")
+
+    return Categories(with_name(members), centres, names.frame, with_name(of_videos))
 
 
 def _point_of_stem() -> Column:

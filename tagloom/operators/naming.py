@@ -1,7 +1,7 @@
 """Describing and naming clusters.
 
 An *assignment* has one row per video and stem: ``id, stem, word, category_code``. It may come from
-stored centres or from a fit.
+stored centres or from a fit. ``by_video`` turns it into *lists*, with one row per video.
 """
 
 from __future__ import annotations
@@ -10,15 +10,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.scaling.ranking import top_per_group
+from tagloom.scaling.scratch import stage
 
 N_CANDIDATES = 4
 
 _LABELS = "array<struct<category_code: int, turn: int, category: string, score: bigint>>"
 
 
+def by_video(assignment: DataFrame) -> DataFrame:
+    """``id, rows``: each video's ``stem, word, category_code`` rows as one list."""
+    rows = F.collect_list(F.struct("stem", "word", "category_code"))
+    return assignment.groupBy("id").agg(rows.alias("rows"))
+
+
 def cluster_sizes(assignment: DataFrame) -> DataFrame:
     """Per cluster: its videos, stems and rows, and ``n_only``, the videos that are in no other."""
-    shares = _video_shares(assignment).select(
+    shares = _video_shares(by_video(assignment)).select(
         "category_code",
         (F.array_size("own") == F.array_size("rows")).alias("is_only"),
         F.posexplode("own.stem").alias("position", "stem"),
@@ -32,31 +39,35 @@ def cluster_sizes(assignment: DataFrame) -> DataFrame:
     )
 
 
-def word_scores(assignment: DataFrame) -> DataFrame:
+def word_scores(lists: DataFrame) -> DataFrame:
     """``category_code, word, score``: over the videos with the word, their rows in the cluster."""
-    votes = _video_shares(assignment).selectExpr(
+    votes = _video_shares(lists).selectExpr(
         "category_code", "size(own) AS n_rows", "explode(rows.word) AS word"
     )
     return votes.groupBy("category_code", "word").agg(F.sum("n_rows").alias("score"))
 
 
-def top_words(assignment: DataFrame, n: int = N_CANDIDATES) -> DataFrame:
+def top_words(lists: DataFrame, n: int = N_CANDIDATES) -> DataFrame:
     """Each cluster's ``n`` best words, ties in alphabetical order."""
-    best = top_per_group(word_scores(assignment), ["category_code"], [F.desc("score"), "word"], n)
+    best = top_per_group(word_scores(lists), ["category_code"], [F.desc("score"), "word"], n)
     return best.select("category_code", "place", "word", "score")
 
 
 def labels(assignment: DataFrame, n: int = N_CANDIDATES) -> DataFrame:
     """``category_code, turn, category, score``: a name of its own for each cluster.
 
-    Clusters choose among their ``n`` best words, those with the most rows first. The assignment
-    is read twice.
+    Clusters choose among their ``n`` best words, those with the most rows first.
     """
-    by_stem = assignment.groupBy("category_code", "stem").count()
+    return labels_of_lists(stage(by_video(assignment)).frame, n)
+
+
+def labels_of_lists(lists: DataFrame, n: int = N_CANDIDATES) -> DataFrame:
+    """The ``labels`` of an assignment that is grouped already. The lists are read twice."""
+    by_stem = lists.select(F.inline("rows")).groupBy("category_code", "stem").count()
     turns = by_stem.groupBy("category_code").agg(
         F.struct(-F.sum("count"), F.min("stem")).alias("precedence")
     )
-    best = top_words(assignment, n).groupBy("category_code").agg(candidate_list())
+    best = top_words(lists, n).groupBy("category_code").agg(candidate_list())
     return choose_in_turn(turns.join(best, "category_code"))
 
 
@@ -88,12 +99,7 @@ def choose_in_turn(clusters: DataFrame) -> DataFrame:
     return clusters.agg(queue.alias("queue")).select(F.inline(chosen))
 
 
-def _video_shares(assignment: DataFrame) -> DataFrame:
+def _video_shares(lists: DataFrame) -> DataFrame:
     """One row per video and cluster: all the video's ``rows``, and its ``own`` in the cluster."""
-    rows = F.collect_list(F.struct("stem", "word", "category_code")).alias("rows")
-    return (
-        assignment.groupBy("id")
-        .agg(rows)
-        .withColumn("category_code", F.explode(F.array_distinct("rows.category_code")))
-        .withColumn("own", F.expr("filter(rows, row -> row.category_code = category_code)"))
-    )
+    coded = lists.withColumn("category_code", F.explode(F.array_distinct("rows.category_code")))
+    return coded.withColumn("own", F.expr("filter(rows, row -> row.category_code = category_code)"))

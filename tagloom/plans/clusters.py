@@ -12,7 +12,7 @@ from tagloom.operators import categories, centres, clustering, kmeans, naming
 from tagloom.operators.kmeans import KMeansOptions
 from tagloom.plans import inputs
 from tagloom.plans.words import video_stems
-from tagloom.scaling.scratch import new_folder, stage
+from tagloom.scaling.scratch import new_folder
 from tagloom.sources import datasets
 from tagloom.sources.landed_files import load_files
 from tagloom.sources.tables import load, load_word_rules
@@ -98,12 +98,12 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each word goes with each preset centre's cluster."""
-    return naming.word_scores(assign_clusters(spark, data_dir))
+    return naming.word_scores(naming.by_video(assign_clusters(spark, data_dir)))
 
 
 def cluster_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four words that best describe each preset centre's cluster."""
-    return naming.top_words(assign_clusters(spark, data_dir))
+    return naming.top_words(naming.by_video(assign_clusters(spark, data_dir)))
 
 
 def cluster_labels(
@@ -112,7 +112,7 @@ def cluster_labels(
     """A name of its own for each preset cluster, or for those of a fitted ``assignment``."""
     if assignment is None:
         assignment = assign_clusters(spark, data_dir)
-    return naming.labels(stage(assignment.select("id", "stem", "word", "category_code")).frame)
+    return naming.labels(assignment)
 
 
 def nearest_category_per_video(spark: SparkSession, data_dir: str) -> DataFrame:

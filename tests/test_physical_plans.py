@@ -4,8 +4,12 @@ import re
 
 import pytest
 
-from tagloom.operators import metrics, videos
+from tagloom.functions.words import WordRules
+from tagloom.operators import clustering, metrics, search, videos
+from tagloom.operators.kmeans import KMeansOptions
 from tagloom.plans import inputs, words
+from tests.building import at, page, response, table, tuples, video
+from tests.plans import recorded_plans
 
 
 @pytest.fixture
@@ -41,3 +45,31 @@ def test_stemming_adds_no_shuffle(spark, odd_dir, explained):
 def test_the_time_of_a_load_reaches_the_scan(spark, odd_dir, explained):
     early, _ = inputs.two_loads(spark, odd_dir, "video_responses", inputs.SECOND_LOAD_FROM)
     assert re.search(r"PushedFilters: .*LessThan\(landed_at", explained(videos.dedupe(early)))
+
+
+def test_payloads_are_shuffled_once_unless_a_page_is_crowded(spark, large_spark, explained):
+    pages = [page(1, ["a", None, "b", "a"]), page(2, ["a"])]
+    responses = [response(n, video("a"), fetched_at=at(n % 7)) for n in range(40)]
+    responses += [response(50, video("unlisted")), response(51, None)]
+    expected = [(1, 1, "a", 34), (1, 2, None, None), (1, 3, "b", None), (1, 4, "a", 34)]
+    plans = []
+    for session in (spark, large_spark):
+        found = search.hits_with_responses(
+            table(session, "search_pages", pages), table(session, "video_responses", responses)
+        )
+        assert tuples(found.drop("payload")) == [*expected, (2, 1, "a", None)]
+        plans.append(explained(found))
+    ordinary, crowded = plans
+    assert n_shuffles(ordinary) == 1
+    assert re.search(r"row_number\(\), 1, Partial\s+\(\d+\) Exchange", crowded)
+
+
+def test_a_fit_regroups_the_stems_by_video_once(spark, odd_dir):
+    tagged = spark.createDataFrame(inputs.videos(spark, odd_dir).select("id", "tags").toArrow())
+    with recorded_plans(spark) as plans:
+        fitted = clustering.categorize_stems(tagged, WordRules(set()), KMeansOptions())
+    assert sum("partial_collect_list(struct(stem" in plan for plan in plans) == 1
+    with recorded_plans(spark) as plans:
+        memberships = tuples(fitted.of_videos)
+    assert not any("hashpartitioning" in plan for plan in plans)
+    assert memberships == tuples(fitted.members.select(*fitted.of_videos.columns).distinct())
