@@ -3,6 +3,7 @@
 Sliding windows of every text are compared with the items by cosine in a latent semantic space.
 Around each candidate, the longest common subsequence of words says how much of the item is there
 in order. Most of it is a leak. So is a looser wording, if the item's answer comes with it.
+A long item is also searched for passage by passage, so that an excerpt of it is a leak too.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from tagloom.llm import latent_space
 from tagloom.llm.batches import columns_of, map_texts, share
 from tagloom.llm.hashing import plain_words
 from tagloom.llm.latent_space import BLOCK_WORDS, LatentSpace
-from tagloom.llm.ragged import Ragged
+from tagloom.llm.ragged import Ragged, ranges
 from tagloom.llm.rows import attach, whole_text
 from tagloom.scaling.scratch import stage
 
@@ -35,12 +36,16 @@ _COSINES_AT_ONCE = 2**18
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """Thresholds for candidates and leaks, and how much benchmark text one scan searches for."""
+    """Thresholds for candidates and leaks, and how much benchmark text one scan searches for.
+
+    A run of ``excerpt_words`` words of an item is a leak, however long the item is.
+    """
 
     min_cosine: float = 0.42
     min_lcs_share: float = 0.7
     min_lcs_share_with_answer: float = 0.5
     min_item_words: int = 5
+    excerpt_words: int = 50
     bytes_per_scan: int = 16 * 1024 * 1024
 
 
@@ -53,10 +58,12 @@ class ItemIndex:
         self._words = plain_words(items["text"].combine_chunks()).hashes
         self._answers = plain_words(items["answer"].combine_chunks()).hashes
 
-        lengths = self._words.lengths
-        vectors = space.block_vectors(self._words).sums()
+        owners, firsts, lengths = _probes(self._words.lengths, settings)
+        self._probes = np.stack([owners, firsts, lengths], axis=1)
+        probed = Ragged.of_spans(self._words.values, self._words.offsets[owners] + firsts, lengths)
+        vectors = space.block_vectors(probed).sums()
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-        # An item meets windows of 2 ** level blocks: about its own length, and rather less.
+        # A probe meets windows of 2 ** level blocks: about its own length, and rather less.
         levels = np.log2(np.maximum(1.2 * lengths / BLOCK_WORDS, 2)).astype(int)
         filled = np.minimum(lengths / (BLOCK_WORDS << levels), 1)
         floors = (settings.min_cosine * np.sqrt(filled)).astype(np.float32)
@@ -67,37 +74,39 @@ class ItemIndex:
     def leaks(self, texts: pa.Array) -> Iterator[tuple]:
         """``row, item_id, cosine, lcs_share, answered`` of each item's best match in each text."""
         words, best = plain_words(texts).hashes, {}
-        for row, item, start, end, cosine in self._candidates(words):
-            wanted = self._words[item]
-            start, end = max(start - len(wanted), 0), end + len(wanted)
-            lcs_share = lcs_length(wanted.tolist(), words[row][start:end].tolist()) / len(wanted)
-            if lcs_share >= self._settings.min_lcs_share_with_answer:
-                answer = self._answers[item].tobytes() or wanted[-_CLOSING_WORDS:].tobytes()
+        for row, probe, start, end, cosine in self._candidates(words):
+            item, first, length = self._probes[probe].tolist()
+            whole, start, end = self._words[item], max(start - length, 0), end + length
+            wanted = whole[first : first + length]
+            n_common = lcs_length(wanted.tolist(), words[row][start:end].tolist())
+            if n_common / length >= self._settings.min_lcs_share_with_answer:
+                answer = self._answers[item].tobytes() or whole[-_CLOSING_WORDS:].tobytes()
                 answered = answer in words[row][start : end + _ANSWER_REACH].tobytes()
-                if answered or lcs_share >= self._settings.min_lcs_share:
-                    best[row, item] = max(best.get((row, item), ()), (lcs_share, answered, cosine))
+                if answered or n_common / length >= self._settings.min_lcs_share:
+                    match = n_common / len(whole), answered, cosine
+                    best[row, item] = max(best.get((row, item), ()), match)
         for (row, item), (lcs_share, answered, cosine) in best.items():
             yield row, self._ids[item], cosine, lcs_share, answered
 
     def _candidates(self, words: Ragged) -> Iterator[tuple]:
-        """``row, item, start, end, cosine`` of the windows of words that are near an item."""
+        """``row, probe, start, end, cosine`` of the windows of words that are near a probe."""
         blocks = self._space.block_vectors(words)
         rows, places = blocks.owners, blocks.positions
         n_left, windows = blocks.lengths[rows] - places, blocks.values
-        for level, (items, item_vectors, floors) in enumerate(self._levels, start=1):
+        for level, (probes, vectors, floors) in enumerate(self._levels, start=1):
             windows = _doubled(windows, n_left, 2 ** (level - 1))
-            if not len(items):
+            if not len(probes):
                 continue
             starts = np.flatnonzero(places % max(2**level // 4, 1) == 0)
             norms = np.sqrt(np.vecdot(windows, windows)) + np.float32(1e-12)
-            for some in np.array_split(starts, len(starts) * len(items) // _COSINES_AT_ONCE + 1):
-                cosines = windows.take(some, axis=0) @ item_vectors
+            for some in np.array_split(starts, len(starts) * len(probes) // _COSINES_AT_ONCE + 1):
+                cosines = windows.take(some, axis=0) @ vectors
                 cosines /= norms[some, None]
                 for hit in np.flatnonzero(cosines >= floors).tolist():
-                    window, item = some[hit // len(items)], int(items[hit % len(items)])
+                    window, probe = some[hit // len(probes)], int(probes[hit % len(probes)])
                     start = int(places[window]) * BLOCK_WORDS
                     end = start + (BLOCK_WORDS << level)
-                    yield int(rows[window]), item, start, end, round(float(cosines.flat[hit]), 3)
+                    yield int(rows[window]), probe, start, end, round(float(cosines.flat[hit]), 3)
 
 
 def find_leaks(
@@ -112,7 +121,8 @@ def find_leaks(
     follows ``Answer:`` in its text, or else its three closing words. Null texts hold nothing, and
     items under ``min_item_words`` prove nothing. Null and repeated ids are reported as they are;
     ``text_key`` tells their texts apart. Other columns are ignored, and an empty table on either
-    side gives no rows. Without a ``space``, one is fitted on the documents.
+    side gives no rows. Without a ``space``, one is fitted on the documents. ``lcs_share`` is a
+    share of the whole item, also where only an excerpt was found.
     """
     space = space or latent_space.fit(docs)
     texts = docs.select(
@@ -167,6 +177,23 @@ def lcs_length(a: list, b: list) -> int:
     return len(a) - row.bit_count()
 
 
+def _probes(lengths: np.ndarray, settings: LeakSettings) -> tuple[np.ndarray, ...]:
+    """The item, first word and length of each probe: every whole item, and passages of long ones.
+
+    An item is long if an excerpt falls short of the share that makes a leak. Its passages overlap
+    by half, so that any excerpt covers three quarters of one.
+    """
+    width, stride = settings.excerpt_words, max(settings.excerpt_words // 2, 1)
+    is_long = lengths * settings.min_lcs_share > width
+    n_passages = np.where(is_long, -(-(lengths - width) // stride) + 1, 0)
+    items = np.arange(len(lengths))
+    owners = np.repeat(items, n_passages)
+    firsts = np.minimum(ranges(0, n_passages) * stride, lengths[owners] - width)
+    wholes = items, np.zeros_like(items), lengths
+    passages = owners, firsts, np.full(len(owners), width)
+    return tuple(map(np.concatenate, zip(wholes, passages)))
+
+
 def _doubled(windows: np.ndarray, n_left: np.ndarray, width: int) -> np.ndarray:
     """Sums over twice as many blocks from each block on, which stop at the end of its text."""
     doubled = np.empty_like(windows)
@@ -182,8 +209,9 @@ def _item_blocks(benchmark: DataFrame, settings: LeakSettings) -> Iterator[pa.Ta
     marked = F.regexp_extract("text", r"(?is)\banswer\s*:(.*)", 1)
     answer = F.coalesce(stated.cast("string"), marked).alias("answer")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text(), answer).distinct()
-    # An item's vector takes about as much room as 256 bytes of its words.
-    n_bytes = items.agg(F.sum(F.octet_length("text") + 256)).first()[0] or 0
+    # A probe's vector takes about as much room as 256 bytes of words, and a word has about six.
+    n_probes = 1 + F.floor(F.octet_length("text") / (3 * settings.excerpt_words))
+    n_bytes = items.agg(F.sum(F.octet_length("text") + 256 * n_probes)).first()[0] or 0
     n_blocks = n_bytes // settings.bytes_per_scan + 1
     for block in range(n_blocks):
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()

@@ -65,6 +65,25 @@ def test_copies_and_paraphrases_are_found_and_clean_texts_left_alone(spark):
     assert len(found & likely) >= 0.95 * len(likely)
 
 
+def test_an_excerpt_of_a_long_item_is_a_leak_but_a_phrase_is_not(spark):
+    writer = Writer()
+    words = writer.text(400).split()
+
+    def quoting(first, n_words):
+        before = writer.text(writer.random.randrange(100))
+        return f"{before} {' '.join(words[first : first + n_words])} {writer.text(80)}"
+
+    excerpts = [(first, quoting(first, 50)) for first in range(0, 351, 7)]
+    phrases = [(1000 + first, quoting(first, 15)) for first in range(0, 386, 5)]
+    clean = [(2000 + n, writer.text(300)) for n in range(200)]
+    docs = table(spark, [*excerpts, *phrases, *clean, (999, quoting(0, 400))])
+    leaks = decontamination.find_leaks(docs, table(spark, [(1, " ".join(words), None)], ITEMS))
+    shares = dict(leaks.select("doc_id", "lcs_share").collect())
+    assert shares.pop(999) == 1
+    assert sorted(shares) == [doc_id for doc_id, _ in excerpts]
+    assert max(shares.values()) <= 50 / 400
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(either_spark):
     writer = Writer()
     question = writer.text(30)
