@@ -31,7 +31,7 @@ from tagloom.llm.rows import attach, estimated_words, whole_text
 from tagloom.operators.graphs import components
 from tagloom.scaling.ranking import first_per_group
 from tagloom.scaling.scratch import Staged, release_shuffles, stage
-from tagloom.scaling.skew import lookup
+from tagloom.scaling.skew import lookup, lookup_ends
 
 # Shingles in no more sets than this are equally rare, and go by their hash.
 _RARE = 8
@@ -46,6 +46,12 @@ class JoinSettings:
     cell_shingles: int = 500_000
     cell_sets: int = 1_000
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.min_percent <= 100:
+            raise ValueError("min_percent must be from 1 to 100")
+        if min(self.shingle_words, self.cell_shingles, self.cell_sets) < 1:
+            raise ValueError("shingles and cells must have a positive size")
+
 
 def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """Per row: ``doc_id, n_shingles`` and ``component_id``, the smallest id that links reach.
@@ -56,17 +62,32 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     columns are ignored, and an empty table gives no rows.
     """
     sets = _shingle_sets(docs, settings)
-    edges = _copies(sets).unionByName(_links(sets, settings, merge=True).select("a", "b"))
-    members = stage(components(edges)).frame
-    smallest = members.groupBy("component").agg(
-        F.min("node").alias("first"), F.count("*").alias("n")
-    )
-    firsts = lookup(members, smallest, ["component"], uses="n").selectExpr(
-        "node AS doc_id", "first"
-    )
+    spanning = _links(_linkable(sets), settings, merge=True).select("a", "b")
     rows = sets.frame.select("doc_id", "n_shingles")
-    return lookup(rows, firsts, ["doc_id"], "left", uses=rows).selectExpr(
-        "doc_id", "n_shingles", "coalesce(first, doc_id) AS component_id"
+    return _with_components(rows, _copies(sets).unionByName(spanning))
+
+
+def groups_with_link_counts(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """``near_duplicate_groups`` with ``n_links``: how many other rows each row is similar to.
+
+    Copies are counted and never paired, but every link between different sets must be found, which
+    costs more than connecting them. Repeated rows link with each other; one without id, with none.
+    """
+    sets = _shingle_sets(docs, settings)
+    set_key = F.when(F.col("doc_id").isNotNull(), F.xxhash64("fingerprint")).alias("set_key")
+    holders = F.min("doc_id").alias("first"), F.count("*").alias("n")
+    classes = stage(_linkable(sets).groupBy(set_key).agg(*holders))
+    # An id may have several texts, so the search names each set by its key instead.
+    found = _links(_linkable(sets).withColumn("doc_id", set_key), settings, merge=False)
+    pairs = stage(lookup_ends(found.select("a", "b").distinct(), classes, "set_key")).frame
+
+    similar = pairs.selectExpr("stack(2, a, n_b, b, n_a) AS (set_key, n)")
+    equal = classes.frame.where("n > 1").selectExpr("set_key", "n - 1")
+    counts = similar.union(equal).groupBy("set_key").agg(F.sum("n").alias("n_links"))
+    rows = sets.frame.select("doc_id", "n_shingles", set_key)
+    grouped = _with_components(rows, _copies(sets).union(pairs.select("first_a", "first_b")))
+    return lookup(grouped, counts, ["set_key"], "left", uses=rows).selectExpr(
+        "doc_id", "n_shingles", "component_id", "zeroifnull(n_links) AS n_links"
     )
 
 
@@ -78,7 +99,7 @@ def links(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame
     """
     sets = _shingle_sets(docs, settings)
     copies = _copies(sets).withColumn("jaccard", F.lit(1.0))
-    return copies.unionByName(_links(sets, settings, merge=False)).distinct()
+    return copies.unionByName(_links(_linkable(sets), settings, merge=False)).distinct()
 
 
 def keep_one_per_group(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
@@ -156,11 +177,23 @@ def _copies(sets: Staged) -> DataFrame:
     return copies.where("a != b").select("a", "b")
 
 
-def _links(sets: Staged, settings: JoinSettings, merge: bool) -> DataFrame:
-    """``a, b, jaccard`` between distinct sets. With ``merge``, just edges that connect alike."""
-    searched = first_per_group(
-        _linkable(sets).where("size(shingles) > 0"), ["fingerprint"], ["doc_id"]
+def _with_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add ``component_id``: the smallest id that the edges ``a, b`` reach from ``doc_id``."""
+    members = stage(components(edges)).frame
+    smallest = members.groupBy("component").agg(
+        F.min("node").alias("first"), F.count("*").alias("n")
     )
+    firsts = lookup(members, smallest, ["component"], uses="n").selectExpr(
+        "node AS doc_id", "first"
+    )
+    return lookup(rows, firsts, ["doc_id"], "left", uses=rows).selectExpr(
+        *rows.columns, "coalesce(first, doc_id) AS component_id"
+    )
+
+
+def _links(sets: DataFrame, settings: JoinSettings, merge: bool) -> DataFrame:
+    """``a, b, jaccard`` between distinct sets. With ``merge``, just edges that connect alike."""
+    searched = first_per_group(sets.where("size(shingles) > 0"), ["fingerprint"], ["doc_id"])
     distinct = stage(
         searched.drop("fingerprint").withColumn("set_id", F.monotonically_increasing_id())
     )

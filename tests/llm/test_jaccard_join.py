@@ -102,6 +102,23 @@ def test_no_link_between_different_sets_is_lost(spark, corpus):
     ]
 
 
+def test_link_counts_equal_brute_force(spark, corpus):
+    sets = [shingles(text) if doc_id is not None else frozenset() for doc_id, text in corpus]
+    counts = [sum(is_similar(own, other) for other in sets) - bool(own) for own in sets]
+    found = jaccard_join.groups_with_link_counts(with_clashing_columns(table(spark, corpus)))
+    rows = found.collect()
+    assert ordered(row[:3] for row in rows) == expected_groups(corpus)
+    assert ordered((row.doc_id, row.n_links) for row in rows) == ordered(
+        (doc_id, count) for (doc_id, _), count in zip(corpus, counts)
+    )
+
+
+@pytest.mark.parametrize("wrong", [{"min_percent": 0.8}, {"min_percent": 101}, {"cell_sets": 0}])
+def test_settings_that_would_lose_links_are_refused(wrong):
+    with pytest.raises(ValueError):
+        JoinSettings(**wrong)
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark, corpus):
     rows = [*corpus, (1000, "told twice"), (1000, "told twice")]
     docs = with_clashing_columns(table(spark, rows))
