@@ -86,9 +86,7 @@ def read(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
 
     Everything comes from the files, the checksum from the decoded ids. Damage fails the job.
     """
-    table = spark.read.parquet(f"{path}/frequencies").limit(2**PRECISION_BITS).toArrow()
-    frequencies = np.bincount(table["id"].to_numpy(), table["frequency"].to_numpy())
-    coder = share(spark, Coder(frequencies.astype(np.int64)))
+    coder = share(spark, _stored_coder(spark, path))
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
     schema += ", ids array<int>" if with_ids else ""
     fields = arrow_schema(schema)
@@ -112,6 +110,42 @@ def read(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
     return in_small_batches(blocks).mapInArrow(decode, schema)
 
 
+def read_range(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
+    """The ids from position ``start`` to before ``end``, as rows of ``start, ids``.
+
+    Only the checkpoints that hold them are decoded, so training can resume anywhere. Positions
+    that the files do not have give no ids.
+    """
+    coder = share(spark, _stored_coder(spark, path))
+    schema = "start long, ids array<int>"
+
+    def pieces(chunk: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for block in chunk.to_pylist():
+            at = block["start"]
+            for point in (Checkpoint(**fields) for fields in block["checkpoints"]):
+                first, stop = max(start - at, 0), min(end - at, point.n_ids)
+                if first < stop:
+                    ids = coder.value.decode(block["payload"], point)
+                    yield at + first, ids[first:stop].astype(np.int32)
+                at += point.n_ids
+
+    block_end = F.expr("aggregate(checkpoints.n_ids, start, (total, n_ids) -> total + n_ids)")
+    blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
+    touched = blocks.where((F.col("start") < end) & (block_end > start))
+    return map_texts(
+        touched.select("start", "payload", "checkpoints"),
+        lambda chunk: columns_of(pieces(chunk), schema),
+        schema,
+        columns=("payload",),
+    )
+
+
+def _stored_coder(spark: SparkSession, path: str) -> Coder:
+    table = spark.read.parquet(f"{path}/frequencies").limit(2**PRECISION_BITS).toArrow()
+    frequencies = np.bincount(table["id"].to_numpy(), table["frequency"].to_numpy())
+    return Coder(frequencies.astype(np.int64))
+
+
 def _plain_blocks(
     docs: DataFrame, tokenizer_json: str, end_id: int, id_type: np.dtype, block_ids: int
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tagloom.llm import token_files, tokenizing
-from tagloom.llm.rans import Coder, CorruptBlock, frequencies_for
+from tagloom.llm.rans import MAX_LANES, SEGMENT_STEPS, Coder, CorruptBlock, frequencies_for
 from tagloom.llm.tokenizing import TextEncoder
 from tests.llm.corpora import ODD_TEXTS, Writer, table, with_clashing_columns
 
@@ -89,3 +89,18 @@ def test_files_give_back_every_document_in_order(spark, out):
         start += len(ids)
     assert list(map(tuple, token_files.read(spark, out).orderBy("start").collect())) == expected
     assert len(list(Path(out, "blocks").glob("shard=*"))) > 1
+
+
+def test_any_range_of_ids_is_read_from_its_own_checkpoints(spark, out):
+    writer, tokenizer = Writer(), Tokenizer.from_str(tokenizer_json())
+    texts = [writer.text(20), f"{writer.text(1000)} " * 300, None, writer.text(20)]
+    token_files.write(table(spark, enumerate(texts)), out, tokenizer_json(), end_id=1)
+    ids = [number for text in texts for number in (*plain_ids(tokenizer, text), 1)]
+
+    seam = ids.index(1) + 1 + MAX_LANES * SEGMENT_STEPS
+    for start, end, n_pieces in [(3, 9, 1), (seam - 5, seam + 5, 2), (len(ids), 2**40, 0)]:
+        pieces = sorted(token_files.read_range(spark, out, start, end).collect())
+        assert [number for piece in pieces for number in piece.ids] == ids[start:end]
+        assert [piece.start for piece in pieces] == [start, seam][:n_pieces]
+    pieces = sorted(token_files.read_range(spark, out, -1, 2**40).collect())
+    assert [number for piece in pieces for number in piece.ids] == ids
