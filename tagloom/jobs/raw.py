@@ -19,8 +19,9 @@ def land(pages: DataFrame, responses: DataFrame, raw: str) -> None:
     """
     answered = search.distinct_pages(pages.where("payload IS NOT NULL"))
     datasets.replace_records(answered, f"{raw}/search_pages")
-    details = search.hits_with_responses(read_pages(pages.sparkSession, raw), responses)
-    datasets.replace_records(details, f"{raw}/video_details")
+    with scratch_scope(pages.sparkSession):
+        details = search.hits_with_responses(read_pages(pages.sparkSession, raw), responses)
+        datasets.replace_records(details, f"{raw}/video_details")
 
 
 def is_landing(spark: SparkSession, folder: str) -> bool:
