@@ -113,6 +113,10 @@ def test_link_counts_equal_brute_force(spark, corpus):
     )
 
 
+def test_an_empty_table_has_no_link_counts(spark):
+    assert jaccard_join.groups_with_link_counts(table(spark, [])).collect() == []
+
+
 @pytest.mark.parametrize("wrong", [{"min_percent": 0.8}, {"min_percent": 101}, {"cell_sets": 0}])
 def test_settings_that_would_lose_links_are_refused(wrong):
     with pytest.raises(ValueError):
