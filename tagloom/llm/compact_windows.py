@@ -52,29 +52,36 @@ def verified_matches(
 ) -> Iterator[Match]:
     """The similar passages of at least ``width`` shingles around pairs of equal positions.
 
-    Each seed grows to a run of equal shingles. Runs that follow each other in both texts are
-    chained for as long as the aligned shingles make up enough of the two passages' union.
+    Each seed grows to a run of equal shingles, and on across mismatches to the runs on both sides.
+    Runs that follow each other in both texts are chained for as long as the aligned shingles make
+    up enough of the two passages' union. Passages overlap where only that covers another run.
     """
     runs = _equal_runs(text, source, seeds)
     if not runs:
         return
+    runs = _with_followers(text, source, runs, width // 2)
+    runs = _with_followers(text[::-1], source[::-1], _mirrored(text, source, runs), width // 2)
+    runs = _mirrored(text, source, runs)
     starts, ends, source_starts, source_ends = np.array(runs).T
     gaps = np.stack([starts[1:] - ends[:-1], source_starts[1:] - source_ends[:-1]])
     chain = np.concatenate([[0], np.cumsum(((gaps < 0) | (gaps > width // 2)).any(axis=0))])
     aligned = np.concatenate([[0], np.cumsum(ends - starts)])
-    first = 0
-    while first < len(runs):
-        lasts = np.arange(first, np.searchsorted(chain, chain[first], "right"))
+    n_covered, furthest, match = 0, 0, None
+    for first, chain_end in enumerate(np.searchsorted(chain, chain, "right").tolist()):
+        if chain_end <= n_covered:
+            continue
+        lasts = np.arange(max(first, n_covered, furthest), chain_end)
         lengths = np.stack([ends[lasts] - starts[first], source_ends[lasts] - source_starts[first]])
         common = aligned[lasts + 1] - aligned[first]
         similarity = common / (lengths.sum(axis=0) - common)
         passing = np.flatnonzero((similarity >= min_similarity) & (lengths.min(axis=0) >= width))
         if len(passing):
-            last = lasts[passing[-1]]
-            bounds = starts[first], ends[last], source_starts[first], source_ends[last]
-            yield Match(*map(int, bounds), float(similarity[passing[-1]]))
-            first = last
-        first += 1
+            furthest = lasts[passing[-1]]
+            bounds = starts[first], ends[furthest], source_starts[first], source_ends[furthest]
+            match = Match(*map(int, bounds), float(similarity[passing[-1]]))
+        if match and first >= n_covered:
+            yield match
+            n_covered, match = furthest + 1, None
 
 
 def _cartesian_nodes(keys: Ragged, width: int) -> np.ndarray:
@@ -110,6 +117,41 @@ def _equal_runs(text: np.ndarray, source: np.ndarray, seeds: np.ndarray) -> list
     return runs
 
 
+def _with_followers(
+    text: np.ndarray, source: np.ndarray, runs: list[tuple], reach: int
+) -> list[tuple]:
+    """The runs, and those that follow them in both texts over gaps of at most ``reach``."""
+    grown = runs[:1]
+    for known in [*runs[1:], (len(text), len(text) + 1, len(source), len(source) + 1)]:
+        while grown[-1][1] < known[0]:
+            _, end, _, source_end = grown[-1]
+            rest, source_rest = text[end:], source[source_end:]
+            gap, source_gap = known[0] - end, known[2] - source_end
+            if gap <= reach and 0 <= source_gap <= reach:
+                rest, source_rest = rest[:gap], source_rest[:source_gap]
+            skips, source_skips = (rest[: reach + 1, None] == source_rest[: reach + 1]).nonzero()
+            if not len(skips):
+                break
+            nearest = (skips + source_skips).argmin()
+            skip, source_skip = int(skips[nearest]), int(source_skips[nearest])
+            length = _n_equal(rest[skip:], source_rest[source_skip:])
+            at, source_at = end + skip, source_end + source_skip
+            if skip > gap or (skip == gap and at + length < known[1]):
+                break
+            grown.append((at, at + length, source_at, source_at + length))
+        if known[1] > grown[-1][1]:
+            grown.append(known)
+    return grown[:-1]
+
+
+def _mirrored(text: np.ndarray, source: np.ndarray, runs: list[tuple]) -> list[tuple]:
+    """The runs as they lie in the reversed texts."""
+    return [
+        (len(text) - end, len(text) - start, len(source) - source_end, len(source) - source_start)
+        for start, end, source_start, source_end in reversed(runs)
+    ]
+
+
 def _n_equal(a: np.ndarray, b: np.ndarray) -> int:
     """The length of the common start, found in time proportional to it."""
     limit, done = min(len(a), len(b)), 0
