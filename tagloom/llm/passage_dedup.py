@@ -8,11 +8,15 @@ collisions overlap in both documents, the two texts are fetched and aligned.
 The earliest holder of a signature may have only a part of the passage. So the windows that this
 leaves unexplained are settled by comparing their passages word for word, and no run of
 ``min_words`` words that an earlier document has is left whole.
+
+Near repeats that are still open then meet all the other holders. The shingles around their windows
+are counted, equal stretches of shared ones stand as one, and each open stretch is joined to the
+earlier ones by its rarest shingles: to the first few, and to ever more for as long as it is open.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,21 +26,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.evaluation import let
-from tagloom.llm.batches import columns_of, map_texts
+from tagloom.llm.batches import arrow_schema, columns_of, in_small_batches, map_texts
 from tagloom.llm.compact_windows import compact_windows, verified_matches
 from tagloom.llm.hashing import Words, mix, ngrams, spaced_words
 from tagloom.llm.ragged import Ragged
 from tagloom.llm.recurrence import records_with_repeated_key
 from tagloom.llm.rows import attach, estimated_words, substrings, whole_text
+from tagloom.llm.stretches import probes, stretches
 from tagloom.scaling.ranking import without_copies
 from tagloom.scaling.scratch import Staged, release_shuffles, stage
-from tagloom.scaling.skew import lookup
+from tagloom.scaling.skew import lookup, numbered
 
 PASSAGES = (
     "doc_id long, text_key long, start int, end int, first_word int, n_words int,"
     " source_id long, source_start int, source_end int, similarity double"
 )
 
+_STRETCHES = "doc_id long, stretch long, at array<int>, shingle array<long>"
+_PROBES = "doc_id long, at array<int>, shingle array<long>, n array<long>"
+_HOLDERS_GROWTH = 8
+_BYTES_PER_WORD = 6
+
 
 @dataclass(frozen=True)
 class PassageSettings:
@@ -68,8 +78,17 @@ def repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettin
     release_shuffles(docs.sparkSession)
     found = _verified(candidates, texts, settings)
     overlooked = stage(_overlooked(windows.frame, found, texts, settings))
+    if overlooked.n_rows:
+        found = found.unionByName(_verified(overlooked, texts, settings))
+    release_shuffles(docs.sparkSession)
+    regions = _doubtful_regions(windows.frame, found, settings)
+    doubtful = stage(lookup(texts, regions, ["doc_id"], uses=texts))
     windows.remove()
-    return found.unionByName(_verified(overlooked, texts, settings)) if overlooked.n_rows else found
+    release_shuffles(docs.sparkSession)
+    if doubtful.n_rows:
+        found = _with_other_holders(found, doubtful, settings)
+    doubtful.remove()
+    return found
 
 
 def cut_repeats(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -163,12 +182,9 @@ def _overlooked(
     windows: DataFrame, found: DataFrame, texts: DataFrame, settings: PassageSettings
 ) -> DataFrame:
     """Candidates for the exact repeats whose pivot, under the first hash, is in no passage yet."""
-    cut = found.groupBy("doc_id").agg(
-        F.collect_list(F.struct("first_word", "n_words")).alias("cut")
-    )
     is_cut = F.expr("exists(cut, c -> pivot >= c.first_word AND pivot < c.first_word + c.n_words)")
     firsts = windows.where("function = 0")
-    marked = lookup(firsts, cut, ["doc_id"], "left", uses=firsts)
+    marked = lookup(firsts, _cut_words(found), ["doc_id"], "left", uses=firsts)
     marked = marked.withColumn("is_open", ~is_cut.eqNullSafe(True)).drop("cut")
     unsettled = marked.groupBy("signature").agg(
         F.expr("max(if(is_open, doc_id, NULL)) > min(doc_id) AS in_doubt"), F.count("*").alias("n")
@@ -198,6 +214,207 @@ def _overlooked(
     )
 
 
+def _cut_words(found: DataFrame) -> DataFrame:
+    """Per document, the list ``cut`` of its passages' ranges of words."""
+    ranges = F.collect_list(F.struct("first_word", "n_words"))
+    return found.groupBy("doc_id").agg(ranges.alias("cut"))
+
+
+def _doubtful_regions(windows: DataFrame, found: DataFrame, settings: PassageSettings) -> Staged:
+    """Per document, the ranges of starts where enough windows collide with unexplained ones.
+
+    Two windows that alone have a signature have met already, so a range needs a more crowded one.
+    """
+    is_cut = F.expr(
+        f"""exists(cut, c -> pivot - to_first >= c.first_word
+                         AND pivot - to_last + {settings.min_words} <= c.first_word + c.n_words)"""
+    )
+    marked = lookup(windows, _cut_words(found), ["doc_id"], "left", uses=windows)
+    last_open = F.max(F.when(~is_cut.eqNullSafe(True), F.col("doc_id")))
+    unsettled = marked.groupBy("signature").agg(
+        last_open.alias("last_open"), F.min("doc_id").alias("earliest"), F.count("*").alias("n")
+    )
+    unsettled = unsettled.where("earliest < last_open").drop("earliest")
+    window = F.expr("(pivot - to_first AS first, pivot - to_last AS last, n > 2 AS is_crowded)")
+    held = (
+        lookup(windows, unsettled, ["signature"], uses="n")
+        .where("doc_id <= last_open")
+        .groupBy("doc_id")
+        .agg(F.collect_list(window).alias("held"))
+        .where(F.size("held") >= settings.min_collisions)
+        .selectExpr(
+            "doc_id",
+            "sort_array(held.first) AS first",
+            "sort_array(held.last) AS last",
+            "filter(held, w -> w.is_crowded) AS crowded",
+        )
+    )
+    # With both ends sorted, k windows overlap from the (i + k - 1)-th first to the i-th last.
+    overlaps = F.expr(
+        f"""filter(zip_with(slice(first, {settings.min_collisions}, size(first)), last,
+                            (first, last) -> (first, last)),
+                   r -> r.first <= r.last
+                    AND exists(crowded, w -> w.first <= r.last AND r.first <= w.last))"""
+    )
+
+    def merged(ranges: Column) -> Column:
+        def is_apart(n: Column) -> Column:
+            gap = F.get(ranges, n)["first"] - F.get(ranges, n - 1)["last"]
+            return F.coalesce(gap > 2 * settings.width, F.lit(True))
+
+        firsts = F.filter(ranges, lambda _, n: is_apart(n))
+        lasts = F.filter(ranges, lambda _, n: is_apart(n + 1))
+        return F.zip_with(firsts, lasts, lambda first, last: first.withField("last", last["last"]))
+
+    return stage(held.select("doc_id", let(overlaps, merged).alias("regions"))).where(
+        "size(regions) > 0"
+    )
+
+
+def _shared_stretches(doubtful: Staged, settings: PassageSettings) -> Staged:
+    """A row of ``_STRETCHES`` for each stretch around the regions. Equal ones have equal hashes."""
+    width = settings.width
+
+    def shingles_of(chunk: pa.RecordBatch) -> dict:
+        _, shingles = _shingled(chunk["text"], settings)
+        regions, rows = chunk["regions"].flatten(), np.arange(len(chunk))
+        rows = np.repeat(rows, chunk["regions"].value_lengths().to_numpy())
+        depth = np.zeros(len(shingles.values) + 1, np.int32)
+        for end, margin, step in (("first", -(width // 2), 1), ("last", width + width // 2, -1)):
+            at = np.clip(regions.field(end).to_numpy() + margin, 0, shingles.lengths[rows])
+            np.add.at(depth, shingles.offsets[rows] + at, step)
+        inside = np.flatnonzero(np.cumsum(depth))
+        return {
+            "shingle": shingles.values[inside].view(np.int64),
+            "doc_id": chunk["doc_id"].to_numpy()[shingles.owners[inside]],
+            "text_key": shingles.sums().view(np.int64)[shingles.owners[inside]],
+            "at": shingles.positions[inside],
+        }
+
+    def stretches_of(chunk: pa.RecordBatch) -> Iterator[tuple]:
+        places, shingles = (Ragged.from_arrow(chunk[name]) for name in ("at", "shingle"))
+        for row, doc_id in enumerate(chunk["doc_id"].to_pylist()):
+            ascending, order = np.unique(places[row], return_index=True)
+            for part in stretches(ascending, width, settings.min_similarity):
+                at, shingle = ascending[part], shingles[row][order[part]]
+                placed = mix((shingle + (at - at[0])).view(np.uint64))
+                yield doc_id, int(placed.view(np.int64).sum()), at, shingle
+
+    schema = "shingle long, doc_id long, text_key long, at int"
+    n_expected = doubtful.column_bytes["text"] // _BYTES_PER_WORD
+    shared = (
+        records_with_repeated_key(doubtful.frame, shingles_of, schema, n_expected)
+        .groupBy("doc_id", "text_key")
+        .agg(F.collect_list(F.struct("at", "shingle")).alias("shared"))
+        .where(F.size("shared") >= int(width * settings.min_similarity))
+        .select("doc_id", "shared.at", "shared.shingle")
+    )
+    return stage(_mapped(shared, stretches_of, _STRETCHES))
+
+
+def _with_other_holders(found: DataFrame, doubtful: Staged, settings: PassageSettings) -> DataFrame:
+    """The passages, and those that open stretches have in common with any earlier stretch."""
+    shared = _shared_stretches(doubtful, settings)
+    if not shared.n_rows:
+        return found
+    release_shuffles(found.sparkSession)
+    each_shingle = F.inline(F.arrays_zip("at", "shingle"))
+    distinct = (
+        shared.frame.groupBy("stretch")
+        .agg(F.min(F.struct("doc_id", "at", "shingle")).alias("first"))
+        .select("first.*")
+        .select(F.col("doc_id").alias("source_id"), each_shingle)
+        .groupBy("shingle", "source_id")
+        .agg(F.min("at").alias("source_at"))
+    )
+    holders = stage(numbered(distinct, ["shingle"], F.col("source_id"), "place"))
+    release_shuffles(found.sparkSession)
+    counts = holders.frame.groupBy("shingle").agg(
+        F.count("*").alias("n"), F.min("source_id").alias("earliest")
+    )
+    held = shared.frame.select("doc_id", "stretch", each_shingle)
+    repeating = stage(
+        lookup(held, counts, ["shingle"], uses=held)
+        .where("earliest < doc_id")
+        .groupBy("doc_id", "stretch")
+        .agg(F.sort_array(F.collect_set(F.struct("at", "shingle", "n"))).alias("held"))
+        .select("doc_id", "held.at", "held.shingle", "held.n")
+    )
+
+    n_met = _HOLDERS_GROWTH
+    while True:
+        release_shuffles(found.sparkSession)
+        cut = stage(_cut_words(found))
+        marked = lookup(repeating.frame, cut, ["doc_id"], "left", uses=repeating.frame)
+        probed = _mapped(marked, lambda chunk: _open_probes(chunk, settings), _PROBES)
+        probed = probed.select("doc_id", F.inline(F.arrays_zip("at", "shingle", "n")))
+        wanted = stage(probed, most_holders=F.max("n"))
+        if not wanted.n_rows:
+            break
+        seed = F.struct("at", "source_at")
+        candidates = stage(
+            lookup(wanted.frame, holders.where(f"place <= {n_met}"), ["shingle"], uses=wanted.frame)
+            .where("source_id < doc_id")
+            .groupBy("doc_id", "source_id")
+            .agg(F.collect_set(seed).alias("met"))
+            .selectExpr("doc_id", "source_id", "met.at AS seeds", "met.source_at AS source_seeds")
+        )
+        passages = _verified(candidates, doubtful.frame.drop("regions"), settings)
+        found = found.unionByName(stage(_cutting_more(passages, cut)).frame)
+        candidates.remove()
+        if wanted.measures["most_holders"] <= n_met:
+            break
+        n_met *= _HOLDERS_GROWTH
+    for table in (shared, holders, repeating):
+        table.remove()
+    return found
+
+
+def _open_probes(chunk: pa.RecordBatch, settings: PassageSettings) -> Iterator[tuple]:
+    """Per stretch, its row of ``_PROBES``. A shingle is open if none of its words is cut."""
+    lists = [Ragged.from_arrow(chunk[name]) for name in ("at", "shingle", "n")]
+    for row, (doc_id, cut) in enumerate(zip(chunk["doc_id"].to_pylist(), chunk["cut"].to_pylist())):
+        at, shingle, n_uses = (values[row] for values in lists)
+        is_open = np.ones(len(at), bool)
+        for first, n_words in map(dict.values, cut or ()):
+            is_open &= (at + settings.shingle_words <= first) | (at >= first + n_words)
+        chosen = probes(at, n_uses, is_open, settings.width, settings.min_similarity)
+        yield doc_id, at[chosen], shingle[chosen], n_uses[chosen]
+
+
+def _cutting_more(passages: DataFrame, cut: Staged) -> DataFrame:
+    """The passages that lie within no other, each with the earliest of its sources."""
+    is_cut = F.expr(
+        """exists(cut, c -> first_word >= c.first_word
+                        AND first_word + n_words <= c.first_word + c.n_words)"""
+    )
+    outermost = F.expr(
+        "filter(new, p -> NOT exists(new, q -> q != p AND q.start <= p.start AND p.end <= q.end))"
+    )
+    return (
+        lookup(passages, cut, ["doc_id"], "left", uses=passages)
+        .where(~is_cut.eqNullSafe(True))
+        .groupBy("doc_id", "text_key", "start", "end")
+        .agg(F.min(F.struct(*passages.columns)).alias("passage"))
+        .groupBy("doc_id", "text_key")
+        .agg(F.collect_list("passage").alias("new"))
+        .select(F.inline(outermost))
+    )
+
+
+def _mapped(
+    rows: DataFrame, kernel: Callable[[pa.RecordBatch], Iterator[tuple]], schema: str
+) -> DataFrame:
+    """The rows that a kernel makes of each batch."""
+    fields = arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict(columns_of(kernel(batch), schema), fields)
+
+    return in_small_batches(rows).mapInArrow(run, schema)
+
+
 def _with_earliest(rows: DataFrame, key: str, place: list[str]) -> DataFrame:
     """The rows whose key an earlier document has, with its first occurrence as ``source``."""
     earliest = rows.groupBy(key).agg(

@@ -97,6 +97,31 @@ def test_a_repeat_is_found_when_each_of_its_parts_came_first_elsewhere(spark):
     assert cut[101] == ""
 
 
+def test_near_repeats_equal_brute_force_when_parts_and_looser_variants_came_first(either_spark):
+    def changed(words, *places):
+        return [f"new{places[0]}" if at in places else word for at, word in enumerate(words)]
+
+    texts = []
+    for family in range(12):
+        words = Writer(family).text(80).split()
+        texts += [words[:42], words[38:]]
+        texts += [changed(words, n, n + 1, n + 20, n + 21, n + 40, n + 41) for n in range(14, 26)]
+        texts += [words, changed(words, 40)]
+    rows = list(enumerate(map(" ".join, texts)))
+    sets = [runs_of(text, 5) for _, text in rows]
+    similar = {
+        doc_id
+        for doc_id, own in enumerate(sets)
+        if any(len(own & other) >= 0.8 * len(own | other) for other in sets[:doc_id])
+    }
+    cut = passage_dedup.cut_repeats(table(either_spark, rows)).collect()
+    assert len(similar) == 12
+    assert {row.doc_id for row in cut if not row.text} == similar
+    for row in cut:
+        if row.doc_id in similar:
+            assert (row.doc_id - 1, 71 / 81) in [(p.source_id, p.similarity) for p in row.passages]
+
+
 def test_the_supplied_documents_lose_every_long_repeat_and_clean_ones_nothing(spark, medium_dir):
     docs = queries.load(spark, medium_dir, "documents").select("doc_id", "text").collect()
     result = queries.texts_without_repeats(spark, medium_dir).collect()
