@@ -3,6 +3,7 @@
 Sliding windows of every text are compared with the items by cosine in a latent semantic space.
 Around each candidate, the longest common subsequence of words says how much of the item is there
 in order. Most of it is a leak. So is a looser wording, if the item's answer comes with it.
+A loose wording may have any cosine, so every window near an item's answer is a candidate as well.
 A long item is also searched for passage by passage, so that an excerpt of it is a leak too.
 """
 
@@ -19,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tagloom.llm import latent_space
 from tagloom.llm.batches import columns_of, map_texts, share
-from tagloom.llm.hashing import plain_words
+from tagloom.llm.hashing import ngrams, plain_words, slots
 from tagloom.llm.latent_space import BLOCK_WORDS, LatentSpace
-from tagloom.llm.ragged import Ragged, ranges
+from tagloom.llm.ragged import Ragged, ranges, side_by_side
 from tagloom.llm.rows import attach, whole_text
 from tagloom.scaling.scratch import stage
 
@@ -32,6 +33,7 @@ LEAKS = (
 _CLOSING_WORDS = 3
 _ANSWER_REACH = 64
 _COSINES_AT_ONCE = 2**18
+_OPENING_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,8 @@ class ItemIndex:
         self._space, self._settings = space, settings
         self._ids = items["item_id"].to_pylist()
         self._words = plain_words(items["text"].combine_chunks()).hashes
-        self._answers = plain_words(items["answer"].combine_chunks()).hashes
+        stated = plain_words(items["answer"].combine_chunks()).hashes
+        self._answers = _stated_or_closing(stated, self._words)
 
         owners, firsts, lengths = _probes(self._words.lengths, settings)
         self._probes = np.stack([owners, firsts, lengths], axis=1)
@@ -65,12 +68,27 @@ class ItemIndex:
         vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
         # A probe meets windows of 2 ** level blocks: about its own length, and rather less.
         levels = np.log2(np.maximum(1.2 * lengths / BLOCK_WORDS, 2)).astype(int)
-        filled = np.minimum(lengths / (BLOCK_WORDS << levels), 1)
-        floors = (settings.min_cosine * np.sqrt(filled)).astype(np.float32)
+        # The cosine falls with the root of the ratio of their lengths, whichever is the shorter.
+        widths = BLOCK_WORDS << levels
+        ratios = np.minimum(lengths, widths) / np.maximum(lengths, widths)
+        floors = (settings.min_cosine * np.sqrt(ratios)).astype(np.float32)
         searched = lengths >= max(settings.min_item_words, 1)
         by_level = (searched & (levels == level) for level in range(1, levels.max(initial=0) + 1))
         self._levels = [(np.flatnonzero(at), vectors[at].T.copy(), floors[at]) for at in by_level]
 
+        # Per number of words, the probes by the hash of their answer's opening words.
+        self._openings: dict[int, dict[int, list[tuple]]] = {}
+        self._may_open = np.zeros(2**_OPENING_BITS, bool)
+        n_opening = np.minimum(self._answers.lengths[owners], _CLOSING_WORDS)
+        for n_words in np.unique(n_opening[searched]).tolist():
+            probes = np.flatnonzero(searched & (n_opening == n_words))
+            grams = ngrams(self._answers.take(owners[probes]), n_words)
+            openings = grams.where(grams.positions == 0)
+            self._may_open[slots(openings, _OPENING_BITS).values] = True
+            by_hash = self._openings[n_words] = {}
+            for opening, probe in zip(openings.values.tolist(), probes.tolist()):
+                by_hash.setdefault(opening, []).append((probe, int(levels[probe])))
+
     def leaks(self, texts: pa.Array) -> Iterator[tuple]:
         """``row, item_id, cosine, lcs_share, answered`` of each item's best match in each text."""
         words, best = plain_words(texts).hashes, {}
@@ -80,7 +98,7 @@ class ItemIndex:
             wanted = whole[first : first + length]
             n_common = lcs_length(wanted.tolist(), words[row][start:end].tolist())
             if n_common / length >= self._settings.min_lcs_share_with_answer:
-                answer = self._answers[item].tobytes() or whole[-_CLOSING_WORDS:].tobytes()
+                answer = self._answers[item].tobytes()
                 answered = answer in words[row][start : end + _ANSWER_REACH].tobytes()
                 if answered or n_common / length >= self._settings.min_lcs_share:
                     match = n_common / len(whole), answered, cosine
@@ -89,8 +107,8 @@ class ItemIndex:
             yield row, self._ids[item], cosine, lcs_share, answered
 
     def _candidates(self, words: Ragged) -> Iterator[tuple]:
-        """``row, probe, start, end, cosine`` of the windows of words that are near a probe."""
-        blocks = self._space.block_vectors(words)
+        """``row, probe, start, end, cosine`` of the windows that are near a probe or its answer."""
+        blocks, answered = self._space.block_vectors(words), self._answered_windows(words)
         rows, places = blocks.owners, blocks.positions
         n_left, windows = blocks.lengths[rows] - places, blocks.values
         for level, (probes, vectors, floors) in enumerate(self._levels, start=1):
@@ -107,6 +125,41 @@ class ItemIndex:
                     start = int(places[window]) * BLOCK_WORDS
                     end = start + (BLOCK_WORDS << level)
                     yield int(rows[window]), probe, start, end, round(float(cosines.flat[hit]), 3)
+            for row, probe, start in answered.get(level, ()):
+                window = blocks.offsets[row] + start // BLOCK_WORDS
+                cosine = windows[window] @ vectors[:, probes.searchsorted(probe)] / norms[window]
+                yield row, probe, start, start + (BLOCK_WORDS << level), round(float(cosine), 3)
+
+    def _answered_windows(self, words: Ragged) -> dict[int, set[tuple]]:
+        """Per level, ``row, probe, start`` of the windows within reach of the probe's answer.
+
+        They are left out only where all of them together hold too little of the probe.
+        """
+        found: dict[int, set[tuple]] = {}
+        for row, at, probe, level in self._answer_openings(words):
+            item, first, length = self._probes[probe].tolist()
+            text, answer = words[row], self._answers[item]
+            if text[at : at + len(answer)].tobytes() != answer.tobytes():
+                continue
+            width, stride = BLOCK_WORDS << level, BLOCK_WORDS * max(2**level // 4, 1)
+            lowest = max(at + len(answer) - _ANSWER_REACH - length - width, 0)
+            starts = range(lowest + -lowest % stride, min(at + length + 1, len(text)), stride)
+            around = text[max(starts[0] - length, 0) : starts[-1] + width + length]
+            wanted = self._words[item][first : first + length]
+            n_common = lcs_length(wanted.tolist(), around.tolist())
+            if n_common / length >= self._settings.min_lcs_share_with_answer:
+                found.setdefault(level, set()).update((row, probe, start) for start in starts)
+        return found
+
+    def _answer_openings(self, words: Ragged) -> Iterator[tuple]:
+        """``row, at, probe, level`` wherever a text has the opening words of a probe's answer."""
+        for n_words, by_hash in self._openings.items():
+            grams = ngrams(words, n_words)
+            hits = np.flatnonzero(self._may_open[slots(grams, _OPENING_BITS).values])
+            rows = np.searchsorted(grams.offsets, hits, "right") - 1
+            columns = rows, hits - grams.offsets[rows], grams.values[hits]
+            for row, at, opening in zip(*(column.tolist() for column in columns)):
+                yield from ((row, at, *probe) for probe in by_hash.get(opening, ()))
 
 
 def find_leaks(
@@ -177,6 +230,13 @@ def lcs_length(a: list, b: list) -> int:
     return len(a) - row.bit_count()
 
 
+def _stated_or_closing(stated: Ragged, words: Ragged) -> Ragged:
+    """Per item, the words of its stated answer, or else its closing words."""
+    n_closing = np.where(stated.lengths, 0, np.minimum(words.lengths, _CLOSING_WORDS))
+    closing = Ragged.of_spans(words.values, words.offsets[1:] - n_closing, n_closing)
+    return side_by_side([stated, closing])
+
+
 def _probes(lengths: np.ndarray, settings: LeakSettings) -> tuple[np.ndarray, ...]:
     """The item, first word and length of each probe: every whole item, and passages of long ones.
 

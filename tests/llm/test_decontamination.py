@@ -103,6 +103,26 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(either_spark):
     assert ordered(flagged.collect()) == ordered((doc_id, 1) for doc_id, _ in leaking)
 
 
+@pytest.mark.parametrize(("n_replaced", "answer"), [(13, "Forty-Two"), (13, None), (7, "unsaid")])
+def test_an_item_is_found_with_its_rarest_words_replaced(spark, n_replaced, answer):
+    writer = Writer()
+    items = [(n, writer.text(26), answer) for n in range(100)]
+
+    # The rewordings are made up for the test. The longest words are the rarest.
+    def reworded(text):
+        words = text.split()
+        for at in sorted(range(23), key=lambda at: -len(words[at]))[:n_replaced]:
+            words[at] = writer.word()
+        return f"{writer.text(writer.random.randrange(50))} {' '.join(words)} it is forty two"
+
+    leaking = [(n, reworded(text)) for n, text, _ in items]
+    clean = [(200 + n, writer.text(300)) for n in range(200)]
+    leaks = decontamination.find_leaks(table(spark, leaking + clean), table(spark, items, ITEMS))
+    found = {(row.doc_id, row.item_id) for row in leaks.collect()}
+    assert found <= {(n, n) for n in range(100)}
+    assert len(found) >= (95 if answer == "unsaid" else 100)
+
+
 def test_a_corpus_of_two_passages_is_searched_like_any_other(spark):
     writer = Writer()
     items = [(n, writer.text(20), None) for n in range(4)]
