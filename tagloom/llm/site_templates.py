@@ -27,13 +27,18 @@ _PARSED = (
 
 @dataclass(frozen=True)
 class Recurrence:
-    """On how many of a host's distinct pages, and what share of them, a template subtree occurs."""
+    """On how many of a host's distinct pages, and what share of them, a template subtree occurs.
+
+    From ``enough_pages`` on, if it is given, the share does not matter.
+    """
 
     min_pages: int
     min_share: float
+    enough_pages: int | None = None
 
 
-AROUND_ARTICLES = Recurrence(min_pages=3, min_share=0.5)
+# Each section or language of a large host may have a template of its own.
+AROUND_ARTICLES = Recurrence(min_pages=3, min_share=0.5, enough_pages=50)
 # Articles may quote the same passage, so within one only what nearly all have is template.
 WITHIN_ARTICLES = Recurrence(min_pages=8, min_share=0.9)
 
@@ -57,7 +62,8 @@ def extract(
             columns=("html",),
         )
     ).frame
-    known = lookup(parsed, _templates(parsed, around, within), ["host"], "left", uses=parsed)
+    parsed = parsed.withColumn("layout", F.xxhash64("host", "blocks.subtree"))
+    known = lookup(parsed, _templates(parsed, around, within), ["layout"], "left", uses=parsed)
     template = F.coalesce("template", F.array())
     own = F.filter("blocks", lambda block: ~F.array_contains(template, block["subtree"]))
     return known.withColumn("own", own["text"]).select(
@@ -70,25 +76,27 @@ def extract(
 
 
 def _templates(parsed: DataFrame, around: Recurrence, within: Recurrence) -> DataFrame:
-    """Per host, the list of its ``template`` subtrees.
+    """Per ``layout``, which the copies of a page share, the list of its ``template`` subtrees.
 
-    Each is on a fixed share of the pages, so the list is at most a few pages' worth of hashes.
+    A list has at most one page's hashes, however many templates the host has.
     """
     layouts = (
         parsed.where("host IS NOT NULL AND size(blocks.subtree) > 0")
-        .selectExpr("host", "blocks.subtree", "blocks.in_article")
+        .selectExpr("host", "layout", "blocks.subtree", "blocks.in_article")
         .distinct()
     )
     on_page = F.inline(F.array_distinct(F.arrays_zip("subtree", "in_article")))
-    uses = layouts.select("host", on_page).groupBy("host", "subtree", "in_article")
+    used = layouts.select("host", "layout", on_page)
+    uses = used.groupBy("host", "subtree", "in_article")
     fewest = min(around.min_pages, within.min_pages)
     repeated = uses.agg(F.count("*").alias("n_uses")).where(F.col("n_uses") >= fewest)
     sizes = layouts.groupBy("host").agg(F.count("*").alias("n_pages"))
 
     def meets(rule: Recurrence) -> Column:
-        n_uses = F.col("n_uses")
-        return (n_uses >= rule.min_pages) & (n_uses >= F.col("n_pages") * rule.min_share)
+        enough = F.least(F.col("n_pages") * rule.min_share, F.lit(rule.enough_pages))
+        return F.col("n_uses") >= F.greatest(enough, F.lit(rule.min_pages))
 
     recurs = F.when(F.col("in_article"), meets(within)).otherwise(meets(around))
-    templates = lookup(repeated, sizes, ["host"]).where(recurs)
-    return templates.groupBy("host").agg(F.collect_list("subtree").alias("template"))
+    templates = lookup(repeated, sizes, ["host"]).where(recurs).select("host", "subtree", "n_uses")
+    found = lookup(used, templates, ["host", "subtree"], uses="n_uses")
+    return found.groupBy("layout").agg(F.collect_list("subtree").alias("template"))

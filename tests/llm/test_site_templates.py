@@ -68,6 +68,22 @@ def test_what_a_host_repeats_goes_even_without_telling_markup(either_spark):
     assert ordered(found.collect()) == ordered([*expected, expected[0]])
 
 
+def test_each_section_of_a_large_host_loses_its_own_template(either_spark):
+    pages = {}
+    for n in range(180):
+        story, notice = f"story {n}", f"Welcome to section {n % 3}"
+        quote = f"quote {n % 18}"
+        pages[f"//a.example/{n}", f"<div>{notice}</div><p>{story}<p>{quote}"] = story, quote
+        pages[f"//b.example/{n}", f"<article><p>{notice}<p>{story}</article>"] = notice, story
+        pages[f"//a.example/copy/{n}", "<p>one page"] = ("one page",)
+        pages[f"//{n}.example/", f"<div>{notice}</div><p>{story}<p>{quote}"] = notice, story, quote
+    rows = [(n, *page) for n, page in enumerate(pages)]
+    found = site_templates.extract(table(either_spark, rows, queries.TABLES["pages"]))
+    assert ordered(found.select("url", "text").collect()) == ordered(
+        (url, "\n\n".join(blocks)) for (url, _), blocks in pages.items()
+    )
+
+
 def test_the_supplied_pages_give_just_their_articles(spark, medium_dir):
     def article(page):
         parts = re.split("<h1>|<p>", re.search("<article>(.*)</article>", page, re.S)[1])
