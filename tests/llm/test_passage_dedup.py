@@ -1,10 +1,12 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tagloom.llm import passage_dedup, queries
+from tagloom.llm import batches, passage_dedup, queries
 from tagloom.llm.compact_windows import compact_windows
 from tagloom.llm.hashing import mix
 from tagloom.llm.ragged import Ragged
@@ -128,3 +130,30 @@ def test_the_supplied_documents_lose_every_long_repeat_and_clean_ones_nothing(sp
     changed = {row.doc_id for row in result if row.n_passages}
     assert ids_repeating(docs, 50) <= changed <= ids_repeating(docs, 25)
     assert not ids_repeating([(row.doc_id, row.text) for row in result], 50)
+
+
+@pytest.mark.parametrize("kept_words, n_shingled", [(10_000, 6), (0, 30)])
+def test_a_text_in_many_pairs_is_shingled_once_if_it_is_kept(monkeypatch, kept_words, n_shingled):
+    passage = Writer().text(60)
+    texts = [f"{'é🙂' * (n + 1)} {passage}" for n in range(6)]
+    ids = [(doc_id, source_id) for doc_id in range(6) for source_id in range(doc_id)]
+    pairs = pa.RecordBatch.from_pylist(
+        [
+            {"doc_id": a, "text_key": a, "text": texts[a], "seeds": [9]}
+            | {"source_id": b, "source_key": b, "source_text": texts[b], "source_seeds": [9]}
+            for a, b in ids
+        ]
+    )
+    seen, shingled = [], passage_dedup._shingled
+    monkeypatch.setattr(passage_dedup, "_shingled", lambda t, s: seen.extend(t) or shingled(t, s))
+    monkeypatch.setattr(passage_dedup, "_KEPT_WORDS", kept_words)
+    monkeypatch.setattr(batches, "CHUNK_BYTES", 1)
+    settings = passage_dedup.PassageSettings()
+    found = [
+        row
+        for chunk, prepared in passage_dedup._with_prepared_texts([pairs], settings)
+        for row in passage_dedup._passages(chunk, prepared, settings)
+    ]
+    spans = [(text.index(passage), len(text)) for text in texts]
+    assert found == [(a, a, *spans[a], 1, 60, b, *spans[b], 1.0) for a, b in ids]
+    assert len(seen) == n_shingled
