@@ -5,30 +5,39 @@
    first shared term on, each still has that much length left (Bayardo, Ma and Srikant, "Scaling up
    all pairs similarity search", WWW 2007). Only such terms are indexed, which spares most common
    ones.
-3. Every vector meets each of its terms' *leaders*, those in which the term weighs most. No other
-   partner can beat them by that term alone, and they set a floor that new neighbours must pass.
-4. So all other neighbours share two terms, and are indexed by pairs of terms. A vector visits only
-   the entries long enough to pass its floor, and a crowded pair's entries are dealt out in tiles.
-5. A bound from two numbers and a bit mask discards most meetings. The rest get their true cosine.
+3. A term's list gets each vector's *tail*, its part from that term on. On the list of their first
+   shared term, two tails multiply to the true cosine, and on any other to less.
+4. Tails are multiplied in the task where they meet, and only the best few partners of each leave
+   it. So no candidate pair is ever shuffled or stored. A crowded list is dealt out in tiles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.scaling.actions import tasks_for
 from tagloom.scaling.ranking import top_per_group
-from tagloom.scaling.scratch import Staged, stage
-from tagloom.scaling.skew import lookup, lookup_ends
+from tagloom.scaling.scratch import Staged, release_shuffles, stage
+from tagloom.scaling.skew import lookup
 
-BLOCK_SIZE = 48
+BLOCK_SIZE = 32_768
 
-_MASK_WORDS = range(4)
-_MASKS = [f"mask{word}" for word in _MASK_WORDS]
 _SLACK = 1e-9
-_LENGTH_LEVELS = 16
-# A term followed by more than this is not paired with each of them, but looks for partners alone.
+# Cosines are rounded, so that the order in which a product was summed decides no tie.
+_DECIMALS = 12
+# Up to this many tails are all paired in one dense product. Longer lists are searched by length.
 _MOST_PAIRED = 64
+# On a longer list, a term is multiplied densely if at least one tail in so many has it.
+_DENSE_FROM = 24
+_PRODUCTS_AT_A_TIME = 2**18
+_BUCKET_BYTES = 16 * 1024 * 1024
+_BUCKETS_PER_TASK = 4
+_BYTES_PER_ENTRY = 16
 
 
 def nearest_neighbours(
@@ -36,53 +45,43 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``id, similar_id, similarity, place``: up to ``n`` others with a cosine from ``threshold``.
 
-    ``vectors`` are unit TF-IDF vectors. ``block_size`` is the number of leaders and the size of a
-    tile. It shifts work between the steps, and changes no similarity.
+    ``vectors`` are unit TF-IDF vectors. A tile holds two blocks of about ``block_size`` tails. That
+    size shifts work between tasks, and changes no similarity.
     """
     shaped = stage(_packed(vectors)).frame
+    release_shuffles(vectors.sparkSession)
     # However many videos share a vector, any n + 1 of them can serve as everyone's neighbours.
     examples = stage(top_per_group(shaped, ["shape"], ["id"], n + 1))
-    distinct = examples.where("place = 1")
-
-    named = examples.select("shape", "id").renamed(shape="other", id="similar_id")
-
-    def best_of(similar: DataFrame) -> DataFrame:
-        partners = similar.selectExpr("stack(2, a, b, b, a) AS (shape, other)", "similarity")
-        itself = distinct.frame.selectExpr("shape", "shape AS other", "1D AS similarity")
-        listed = lookup(partners.unionByName(itself), named, ["other"])
-        return top_per_group(listed, ["shape"], [F.desc("similarity"), "similar_id"], n + 1)
-
-    terms = stage(_summarized_terms(distinct.frame))
-    index = terms.frame.where(F.hypot("weight", "rest") >= threshold - _SLACK)
-    heaviest_first = [F.desc("weight"), "shape"]
-    leaders = stage(top_per_group(index, ["term"], heaviest_first, max(block_size, n + 1)))
-    similar = _cosines(_with_leaders(index, leaders, threshold), distinct, threshold)
-
-    last_best = best_of(similar).where(F.col("place") == n + 1)
-    floors = last_best.selectExpr("shape", "similarity AS floor")
-    entry = ["term", "shape"]
-    followers = lookup(index, leaders.select(*entry), entry, "left_anti", uses=index)
-    pairs = _among_followers(_paired(followers, terms.frame, floors, threshold), block_size)
-    new = _cosines(pairs.join(similar, ["a", "b"], "left_anti"), distinct, threshold)
-    best = best_of(similar.unionByName(new))
-    shortlists = best.groupBy("shape").agg(
+    distinct = _numbered(examples.frame.where("place = 1"), threshold)
+    numbers = distinct.select("shape", "number")
+    named = examples.frame.join(numbers.frame, "shape")
+    named = stage(named.selectExpr("number AS other", "id AS similar_id"))
+    examples.remove()
+
+    itself = numbers.frame.selectExpr("number", "number AS other", "1D AS similarity")
+    similar = stage(_best_partners(distinct, n, threshold, block_size).unionByName(itself)).frame
+    release_shuffles(vectors.sparkSession)
+    listed = lookup(similar, named, ["other"], uses=similar)
+    best = top_per_group(listed, ["number"], [F.desc("similarity"), "similar_id"], n + 1)
+    shortlists = best.groupBy("number").agg(
         F.sort_array(F.collect_list(F.struct("place", "similar_id", "similarity"))).alias("best")
     )
     others = F.slice(F.filter("best", lambda other: other["similar_id"] != F.col("id")), 1, n)
+    ids = shaped.select("id", "shape")
     return (
-        lookup(shaped.select("id", "shape"), shortlists, ["shape"])
+        lookup(ids, shortlists.join(numbers.frame, "number"), ["shape"], uses=ids)
         .select("id", F.posexplode(others).alias("position", "other"))
         .selectExpr("id", "other.similar_id", "other.similarity", "position + 1 AS place")
     )
 
 
 def _packed(vectors: DataFrame) -> DataFrame:
-    """One row per vector: its ``shape``, a 128-bit hash, and lists of ``term, df, weight``.
+    """One row per vector: its ``shape``, a 128-bit hash, and lists of ``term, weight``, rare first.
 
     The lists leave out terms that no other vector has. Terms become 64-bit hashes, which only ever
     have to tell the few terms of two vectors apart.
     """
-    entry = F.struct(F.xxhash64("term").alias("term"), "tf", "df", "weight")
+    entry = F.struct("df", F.xxhash64("term").alias("term"), "tf", "weight")
     listed = vectors.groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     halves = (F.hex(F.xxhash64(F.lit(half), "entries.term", "entries.tf")) for half in (1, 2))
     shaped = listed.select(
@@ -90,120 +89,142 @@ def _packed(vectors: DataFrame) -> DataFrame:
         F.unhex(F.concat(*halves)).alias("shape"),
         F.filter("entries", lambda entry: entry["df"] > 1).alias("shared"),
     )
-    return shaped.select("id", "shape", "shared.term", "shared.df", "shared.weight")
-
+    return shaped.select("id", "shape", "shared.term", "shared.weight")
 
-def _summarized_terms(distinct: DataFrame) -> DataFrame:
-    """The terms of each vector, with a summary of the commoner terms that follow.
 
-    ``rest`` is their length, ``peak`` their largest weight, the masks have a bit for each, and
-    ``hidden`` counts those whose bit was taken already.
-    """
-    commoner = (
-        "OVER (PARTITION BY shape ORDER BY df DESC, term"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+def _numbered(distinct: DataFrame, threshold: float) -> Staged:
+    """The vectors with a ``number`` that rises with their id, and their ``n_tails`` long enough."""
+    n_tails = f"""aggregate(reverse(weight), (0D AS sum, 0 AS n), (tail, w) -> (
+                      tail.sum + w * w AS sum,
+                      tail.n + int(sqrt(tail.sum + w * w) >= {threshold - _SLACK}D) AS n)).n"""
+    numbered = distinct.orderBy("id").selectExpr(
+        "* EXCEPT (id, place)", "monotonically_increasing_id() AS number", f"{n_tails} AS n_tails"
     )
-    terms = distinct.select("shape", F.inline(F.arrays_zip("term", "df", "weight")))
-    summarized = terms.withColumn("bit", F.pmod(F.hash("term"), 64 * len(_MASKS))).selectExpr(
-        "shape",
-        "term",
-        "weight",
-        f"zeroifnull(sqrt(sum(weight * weight) {commoner})) AS rest",
-        f"zeroifnull(max(weight) {commoner}) AS peak",
-        f"count(*) {commoner} AS n_following",
-        *(
-            f"zeroifnull(bit_or(if(bit DIV 64 = {word}, shiftleft(1L, bit), 0)) {commoner})"
-            f" AS mask{word}"
-            for word in _MASK_WORDS
-        ),
-    )
-    hidden = F.col("n_following") - sum(F.bit_count(mask) for mask in _MASKS)
-    return summarized.withColumn("hidden", hidden)
-
+    return stage(numbered, n_entries=F.expr("sum(n_tails * (size(term) - (n_tails - 1) / 2))"))
 
-def _with_leaders(index: DataFrame, leaders: Staged, threshold: float) -> DataFrame:
-    guests = index.select("term", _side(F.lit(0.0)).alias("x"))
-    hosts = leaders.frame.select("term", _side(F.lit(0.0)).alias("y"))
-    meetings = lookup(guests, hosts, ["term"], uses=index)
-    return _promising(meetings, F.lit(threshold - _SLACK), leaders.n_tasks)
 
-
-def _paired(followers: DataFrame, terms: DataFrame, floors: DataFrame, threshold: float) -> Staged:
-    """Entries by pairs of terms: ``key, side``, the ``length`` left, and a visitor's ``floor``.
-
-    An entry too long to be paired is keyed by its term twice. It visits all that term's entries,
-    on their behalf as well, so its floor is just the threshold.
-    """
-    lowest = F.lit(threshold - _SLACK)
-    is_long = F.col("n_following") > _MOST_PAIRED
-    firsts = followers.where(~is_long).selectExpr(
-        "shape", "term AS first", "weight AS first_weight", "n_following AS n_after_first"
-    )
-    pairs = (
-        firsts.join(floors, "shape", "left")
-        .join(terms, "shape")
-        .where("n_following < n_after_first")
-        .select(
-            F.xxhash64("first", "term").alias("key"),
-            _side(F.col("first_weight")).alias("side"),
-            F.coalesce(F.col("floor") + _SLACK, lowest).alias("floor"),
-        )
+def _best_partners(distinct: Staged, n: int, threshold: float, block_size: int) -> DataFrame:
+    """``number, other, similarity``: the ``n`` best partners of each distinct vector."""
+    indexed = distinct.frame.selectExpr("*", "posexplode(slice(term, 1, n_tails)) AS (at, key)")
+    crowded = stage(indexed.groupBy("key").count().where(F.col("count") > 2 * block_size))
+    tails = indexed.selectExpr(
+        "key",
+        "number",
+        *(f"slice({name}, at + 1, size({name})) AS {name}" for name in ("term", "weight")),
     )
-    singles = followers.where("n_following > 0").select(
-        F.xxhash64("term", "term"), _side(F.lit(0.0)), F.when(is_long, lowest)
+    # Every two blocks of a crowded list make a tile, so any two of its tails share one.
+    tiles = """transform(array_remove(sequence(0, n_blocks - 1), block),
+                         other -> least(block, other) * n_blocks + greatest(block, other))"""
+    n_buckets = int(distinct.measures["n_entries"] or 0) * _BYTES_PER_ENTRY // _BUCKET_BYTES
+    n_tasks = max(
+        tasks_for(tails.sparkSession, n_buckets * _BUCKET_BYTES), n_buckets // _BUCKETS_PER_TASK
     )
-    length = F.hypot(F.hypot("side.first_weight", "side.weight"), "side.rest")
-    entries = pairs.union(singles).withColumn("length", length).where(F.col("length") >= lowest)
-    return stage(entries.withColumn("level", F.floor(F.col("length") * _LENGTH_LEVELS)))
-
-
-def _among_followers(entries: Staged, block_size: int) -> DataFrame:
-    levels = stage(
-        entries.frame.groupBy("key", "level").agg(
-            F.max("length").alias("longest"),
-            F.ceil(F.count("*") / block_size).alias("n_tiles"),
-            F.count("*").alias("n_entries"),
-        )
+    dealt = (
+        lookup(tails, crowded, ["key"], "left", uses="count")
+        .withColumn("n_blocks", F.ceil(F.col("count") / block_size))
+        .withColumn("block", F.pmod(F.xxhash64("number"), F.col("n_blocks")))
+        .selectExpr(*tails.columns, f"explode(coalesce({tiles}, array(0L))) AS tile")
+        .withColumn("bucket", F.pmod(F.hash("key", "tile"), F.lit(n_tasks * _BUCKETS_PER_TASK)))
+        .repartitionById(n_tasks, "bucket")
     )
-    visitors = entries.frame.where("length >= floor").withColumnRenamed("level", "own_level")
-    guests = (
-        lookup(visitors, levels, ["key"], uses=visitors)
-        .where("length * longest >= floor AND (n_entries > 1 OR level != own_level)")
-        .selectExpr(
-            "key", "level", "explode(sequence(0, n_tiles - 1)) AS tile", "side AS x", "floor"
-        )
+    found = dealt.groupBy("bucket").applyInArrow(
+        lambda bucket: _searched(bucket, n, threshold), "number long, other long, similarity double"
     )
-    crowded = levels.frame.where("n_tiles > 1")
-    hosts = lookup(entries.frame, crowded, ["key", "level"], "left", uses="n_entries").selectExpr(
-        "key", "level", "zeroifnull(pmod(xxhash64(side.shape), n_tiles)) AS tile", "side AS y"
+    cosines = (
+        found.repartition(n_tasks, "number")
+        .groupBy("number", "other")
+        .agg(F.max("similarity").alias("similarity"))
     )
-    meetings = lookup(guests, hosts, ["key", "level", "tile"])
-    return _promising(meetings, F.col("floor"), entries.n_tasks)
-
-
-def _side(first_weight: Column) -> Column:
-    """What a meeting needs to know of one vector."""
-    summary = ("shape", "weight", "rest", "peak", "hidden", *_MASKS)
-    return F.struct(first_weight.alias("first_weight"), *summary)
-
-
-def _promising(meetings: DataFrame, floor: Column, n_tasks: int) -> DataFrame:
-    """The distinct pairs ``a < b`` among meetings of ``x`` and ``y`` that may reach the floor."""
-    shared_bits = " + ".join(f"bit_count(x.{mask} & y.{mask})" for mask in _MASKS)
-    most_shared = f"({shared_bits} + least(x.hidden, y.hidden))"
-    bound = F.expr(
-        "x.first_weight * y.first_weight + x.weight * y.weight"
-        f" + least(x.rest * y.rest, {most_shared} * x.peak * y.peak)"
-    )
-    promising = meetings.where(bound >= floor).where("x.shape != y.shape")
-    pairs = promising.selectExpr("least(x.shape, y.shape) AS a", "greatest(x.shape, y.shape) AS b")
-    return pairs.repartition(n_tasks, "a", "b").distinct()
-
-
-def _cosines(pairs: DataFrame, distinct: Staged, threshold: float) -> DataFrame:
-    shared = lookup_ends(pairs, distinct.select("shape", "term", "weight"), "shape").withColumn(
-        "term", F.explode(F.array_intersect("term_a", "term_b"))
-    )
-    product = " * ".join(f"weight_{end}[array_position(term_{end}, term) - 1]" for end in "ab")
-    cosines = shared.groupBy("a", "b").agg(F.expr(f"least(sum({product}), 1D) AS similarity"))
-    return stage(cosines.where(F.col("similarity") >= threshold)).frame
+    return top_per_group(cosines, ["number"], [F.desc("similarity"), "other"], n).drop("place")
+
+
+def _searched(bucket: pa.Table, n: int, threshold: float) -> pa.Table:
+    """The ``n`` best partners that each vector has in any of a bucket's tiles."""
+    bucket = bucket.sort_by([(name, "ascending") for name in ("key", "tile", "number")])
+    keys, tiles, numbers = (bucket[name].to_numpy() for name in ("key", "tile", "number"))
+    terms, weights = (bucket[name].combine_chunks() for name in ("term", "weight"))
+    offsets, rows = terms.offsets.to_numpy(), terms.value_parent_indices().to_numpy()
+    terms, weights = terms.flatten().to_numpy(), weights.flatten().to_numpy()
+    starts = (np.flatnonzero((keys[1:] != keys[:-1]) | (tiles[1:] != tiles[:-1])) + 1).tolist()
+
+    found = [(numbers[:0], numbers[:0], weights[:0])]
+    for start, end in zip([0, *starts], [*starts, len(bucket)]):
+        if end - start < 2:
+            continue
+        own, entries = numbers[start:end], slice(offsets[start], offsets[end])
+        tails = rows[entries] - start, terms[entries], weights[entries]
+        for guests, hosts, products in _products(*tails, threshold - _SLACK):
+            passes = products >= max(threshold - _SLACK, np.finfo(float).tiny)
+            n_passing = np.count_nonzero(passes)
+            is_crowded = n_passing > n * len(guests)
+            if is_crowded:
+                passes &= products >= np.partition(products, -n)[:, [-n]] - _SLACK
+            if n_passing:
+                guest, host = np.divmod(np.flatnonzero(passes), len(hosts))
+                pairs = own[guests[guest]], own[hosts[host]], products[guest, host]
+                found.append(_best(*pairs, n, threshold) if is_crowded else pairs)
+    best = _best(*map(np.concatenate, zip(*found)), n, threshold)
+    return pa.table(list(best), ["number", "other", "similarity"])
+
+
+def _products(
+    rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, floor: float
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some tails at a time, the tails long enough to reach the floor with them, and their products.
+
+    The tails come as entries by ascending row. A tail's product with itself is given as 0.
+    """
+    n_tails = rows[-1] + 1
+    if n_tails <= _MOST_PAIRED:
+        present = np.unique(terms)
+        dense = np.zeros((n_tails, len(present)))
+        dense[rows, present.searchsorted(terms)] = weights
+        products, everyone = dense @ dense.T, np.arange(n_tails)
+        products[everyone, everyone] = 0
+        yield everyone, everyone, products
+        return
+
+    _, columns, n_holders = np.unique(terms, return_inverse=True, return_counts=True)
+    is_shared, is_dense = n_holders > 1, n_holders > max(n_tails / _DENSE_FROM, 1)
+    lengths = np.sqrt(np.bincount(rows, weights * weights * is_shared[columns]))
+    longest_first = np.argsort(-lengths, kind="stable")
+    lengths, rows = lengths[longest_first], np.argsort(longest_first)[rows]
+
+    common = np.flatnonzero(is_dense[columns])
+    dense = np.zeros((n_tails, np.count_nonzero(is_dense)))
+    dense[rows[common], np.cumsum(is_dense)[columns[common]] - 1] = weights[common]
+
+    rare = np.flatnonzero((is_shared & ~is_dense)[columns])
+    rare = rare[np.argsort(rows[rare], kind="stable")]
+    rows, origins, weights = rows[rare], columns[rare] * n_tails, weights[rare]
+    by_term = np.argsort(origins + rows)
+    postings = (origins + rows)[by_term]
+
+    start = 0
+    while start < n_tails and (n_hosts := np.count_nonzero(lengths * lengths[start] >= floor)):
+        end = min(n_tails, start + _PRODUCTS_AT_A_TIME // n_hosts + 1)
+        products = dense[start:end] @ dense[:n_hosts].T
+        own = np.arange(*rows.searchsorted([start, end]))
+        firsts = postings.searchsorted(origins[own])
+        counts = postings.searchsorted(origins[own] + n_hosts) - firsts
+        mine, before = np.repeat(own, counts), counts.cumsum() - counts
+        theirs = by_term[np.repeat(firsts - before, counts) + np.arange(len(mine))]
+        cells = (rows[mine] - start) * n_hosts + rows[theirs]
+        np.add.at(products.ravel(), cells, weights[mine] * weights[theirs])
+        itself = np.arange(start, min(end, n_hosts))
+        products[itself - start, itself] = 0
+        yield longest_first[start:end], longest_first[:n_hosts], products
+        start = end
+
+
+def _best(
+    numbers: np.ndarray, others: np.ndarray, products: np.ndarray, n: int, threshold: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each vector's ``n`` best different partners that reach the threshold, the first in a tie."""
+    cosines = np.minimum(products.round(_DECIMALS), 1)
+    order = np.lexsort([-cosines, others, numbers])
+    is_first = (np.diff(numbers[order], prepend=-1) | np.diff(others[order], prepend=-1)) != 0
+    kept = order[is_first & (cosines[order] >= threshold)]
+    kept = kept[np.lexsort([-cosines[kept], numbers[kept]])]
+    kept = kept[np.arange(len(kept)) - numbers[kept].searchsorted(numbers[kept]) < n]
+    return numbers[kept], others[kept], cosines[kept]
