@@ -94,6 +94,12 @@ def means(members: DataFrame, codes: Sequence[int], n_fits: int = 1) -> Centres:
         *(F.expr(f"sum(if(slot = {s}, copies * weight, 0)) AS c{s}") for s in slots),
         *(F.expr(f"sum(if(slot = {s} AND is_first, copies, 0)) AS n{s}") for s in slots),
     )
+    return means_of_sums(per_term, codes, n_fits)
+
+
+def means_of_sums(per_term: DataFrame, codes: Sequence[int], n_fits: int) -> Centres:
+    """Means from ``fit, term``, the sums ``c0, c1, ...`` and parts of the sizes ``n0, n1, ...``."""
+    slots = range(len(codes))
     sums, summaries = stage_fits(
         per_term,
         n_fits,

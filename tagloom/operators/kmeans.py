@@ -1,8 +1,9 @@
 """K-means on sparse points whose vocabulary has no cap.
 
 MLlib keeps dense centres in one process, so it needs a bounded number of dimensions. It is used to
-propose starts in a hashed space of fixed size. Lloyd's iterations over the true terms, done as
-joins and aggregations, then settle every start, and the one with the least true cost wins.
+propose starts in a hashed space of fixed size. Lloyd's iterations over the true terms then settle
+every start, and the one with the least true cost wins. Vectors, which far outnumber their terms,
+are packed into blocks that never move. Points that are about as few as the terms are just joined.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.linalg import VectorUDT
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators import centres as centre_ops
 from tagloom.operators.centres import Centres
+from tagloom.operators.point_blocks import SLOTS, Measured, PointBlocks, in_blocks
 from tagloom.scaling.actions import concurrently
 from tagloom.scaling.scratch import Staged, cached, stage
 from tagloom.sources.schemas import record
@@ -34,6 +37,11 @@ _MIN_PARTITIONS = 8
 _ITERATIONS_PER_SPLIT = 8
 _NEGLIGIBLE = 1e-9
 
+_BLOCK_PROGRESS = (
+    f"{SLOTS}, moved array<int>, n_moving long, cost double, used array<int>,"
+    " farthest struct<level: long, id: string, part: int, place: int>"
+)
+
 log = logging.getLogger(__name__)
 
 
@@ -73,15 +81,17 @@ def cheapest(costs: Sequence[float]) -> int:
 
 def cluster_vectors(vectors: DataFrame, options: KMeansOptions) -> Fits:
     """Cluster sparse vectors, each counting once."""
-    points = centre_ops.as_points(vectors).drop("fit")
-    with centre_ops.held(points) as held:
-        # Sparse vectors are nearly all equally far apart, so a centre that starts on one of them
-        # tends to stay there. Halving the data again and again starts from means instead.
-        bisecting = BisectingKMeans(maxIter=_ITERATIONS_PER_SPLIT)
-        n_points = held.where("is_first").count()
-        slots, _ = mllib_fits(held, n_points, _hashed, bisecting, options)
-        starts = held.join(slots.hint("shuffle_hash"), "id")
-        return settle(held, starts, [options.k] * options.n_starts, options.max_iterations)
+    points = stage(
+        vectors.select("id", "term", "weight", "is_first"), n_points=F.count_if("is_first")
+    )
+    # Sparse vectors are nearly all equally far apart, so a centre that starts on one of them
+    # tends to stay there. Halving the data again and again starts from means instead.
+    bisecting = BisectingKMeans(maxIter=_ITERATIONS_PER_SPLIT)
+    slots, _ = mllib_fits(points.frame, points.measures["n_points"], _hashed, bisecting, options)
+    with in_blocks(points, options.k * options.n_starts) as blocks:
+        fits = _settle_blocks(blocks, blocks.slots_of(slots), options)
+    points.remove()
+    return fits
 
 
 def settle(points: DataFrame, starts: DataFrame, ks: Sequence[int], max_iterations: int) -> Fits:
@@ -104,16 +114,9 @@ def settle(points: DataFrame, starts: DataFrame, ks: Sequence[int], max_iteratio
                 table.remove()
             spent = centres.table, checked
 
-            # Copies of a restarted point follow it one iteration later, however few they are.
-            settled = [row for row in progress if row.is_settled and row.fit not in restarted]
-            restarted = {
-                row.fit: (row.farthest, min(set(range(ks[row.fit])) - set(row.slots)))
-                for row in settled
-                if len(row.slots) < ks[row.fit] and row.farthest is not None
-            }
-            if len(settled) == len(progress) and not restarted:
+            resting, restarted = _resting_and_restarted(progress, restarted, ks)
+            if len(resting) == len(progress):
                 break
-            resting = [row.fit for row in settled if row.fit not in restarted]
             slots = checked.frame.select("id", "fit", _next_slot(resting, restarted).alias("slot"))
             members = points.join(slots.hint("shuffle_hash"), "id")
         else:
@@ -195,6 +198,93 @@ def _hashed(points: DataFrame) -> DataFrame:
     return listed.select("id", holder["vector"].alias("vector"))
 
 
+def _settle_blocks(blocks: PointBlocks, starts: DataFrame, options: KMeansOptions) -> Fits:
+    """``settle`` for packed points. A fit that has come to rest takes no part in further passes."""
+    ks, codes = [options.k] * options.n_starts, range(options.k)
+    checked, resting, restarted = stage(starts), [], {}
+    slots = checked.frame
+    for _ in range(options.max_iterations):
+        centres = blocks.means(slots, codes, len(ks))
+        rows = blocks.measure(centres, _block_progress, _BLOCK_PROGRESS, slots)
+        if resting:
+            rows = rows.unionByName(checked.frame.where(F.col("fit").isin(resting)))
+        spent = centres.table, checked
+        checked, progress = centre_ops.stage_fits(
+            rows,
+            len(ks),
+            is_settled="sum(if({own}, n_moving, 0))"
+            f" <= {SETTLED_SHARE}D * sum(if({{own}}, size(slots), 0))",
+            cost="sum(if({own}, cost, 0))",
+            slots="array_distinct(flatten(collect_set(if({own}, used, NULL))))",
+            farthest="max(if({own}, farthest, NULL))",
+        )
+        for table in spent:
+            table.remove()
+
+        resting, restarted = _resting_and_restarted(progress, restarted, ks)
+        if len(resting) == len(progress):
+            break
+        moving = checked.frame.where(~F.col("fit").isin(resting))
+        slots = moving.select("part", "fit", _next_slots(restarted).alias("slots"))
+    else:
+        log.warning("k-means has not settled after %d iterations", options.max_iterations)
+
+    slots = checked.frame.select("part", "fit", "slots")
+    centres = blocks.means(slots, codes, len(ks))
+    schema = "id string, fit int, slot int, distance double"
+    members = stage(blocks.measure(centres, _block_members, schema, slots))
+    checked.remove()
+    costs = {row.fit: row.cost for row in progress}
+    return Fits(members.frame, centres, [costs.get(fit, 0.0) for fit in range(len(ks))])
+
+
+def _block_progress(block: Measured) -> dict:
+    """A row of ``_BLOCK_PROGRESS``. ``moved`` has each point's slot, or another if it is nearer."""
+    nearest, distances = block.nearest(), block.distances_to(block.slots)
+    moves = distances - block.distances_to(nearest) > _NEGLIGIBLE
+    levels = np.floor(distances / _NEGLIGIBLE)
+    place = int(np.flatnonzero(levels == levels.max())[-1])
+    farthest = int(levels[place]), block.ids[place].as_py(), block.part, place
+    row = {
+        "part": block.part,
+        "fit": block.fit,
+        "slots": block.slots,
+        "moved": np.where(moves, nearest, block.slots),
+        "n_moving": np.count_nonzero(moves),
+        "cost": distances.sum(),
+        "used": np.unique(block.slots),
+        "farthest": farthest if distances[place] > _NEGLIGIBLE else None,
+    }
+    return {name: [value] for name, value in row.items()}
+
+
+def _block_members(block: Measured) -> dict:
+    fits, distances = np.full_like(block.slots, block.fit), block.distances_to(block.slots)
+    return {"id": block.ids, "fit": fits, "slot": block.slots, "distance": distances}
+
+
+def _next_slots(restarted: dict[int, tuple[Row, int]]) -> Column:
+    slots = F.col("moved")
+    for fit, (point, empty_slot) in restarted.items():
+        placed = F.expr(f"transform(moved, (s, at) -> if(at = {point.place}, {empty_slot}, s))")
+        slots = F.when(F.expr(f"fit = {fit} AND part = {point.part}"), placed).otherwise(slots)
+    return slots
+
+
+def _resting_and_restarted(
+    progress: list[Row], restarted_before: dict, ks: Sequence[int]
+) -> tuple[list[int], dict]:
+    """The fits that are done; and for those that settled with an empty slot, a point to fill it."""
+    # Copies of a restarted point follow it one iteration later, however few they are.
+    settled = [row for row in progress if row.is_settled and row.fit not in restarted_before]
+    restarted = {
+        row.fit: (row.farthest, min(set(range(ks[row.fit])) - set(row.slots)))
+        for row in settled
+        if len(row.slots) < ks[row.fit] and row.farthest is not None
+    }
+    return [row.fit for row in settled if row.fit not in restarted], restarted
+
+
 def _checked(measured: DataFrame, n_fits: int) -> tuple[Staged, list[Row]]:
     """Each point's ``distance`` to its own mean, and the ``better`` slot if another is nearer.
 
