@@ -131,20 +131,30 @@ def refine(vectors: DataFrame, stored: DataFrame, iterations: int) -> tuple[Data
     A centre without points stays. Returns ``id, first_code, category_code, distance`` and the
     final centres in stored form.
     """
-    centres = first_centres = centre_ops.from_rows(stored)
-    points = centre_ops.as_points(vectors)
-    with centre_ops.held(points) as held, centre_ops.measuring(held) as measure:
+
+    def nearest(block: Measured) -> dict:
+        return {"part": [block.part], "fit": [block.fit], "slots": [block.nearest()]}
+
+    def assigned(block: Measured) -> dict:
+        last = block.nearest()
+        distance = block.distances_to(last)
+        return {"id": block.ids, "first": block.slots, "last": last, "distance": distance}
+
+    centres, points = centre_ops.from_rows(stored), stage(vectors.select("id", "term", "weight"))
+    with in_blocks(points, len(centres.codes)) as blocks:
+        slots = first = stage(blocks.measure(centres, nearest, SLOTS)).frame
         for _ in range(iterations):
-            slots = measure(centres).selectExpr("id", "nearest AS slot")
-            moved = centre_ops.means(held.join(slots.hint("shuffle_hash"), "id"), centres.codes)
+            moved = blocks.means(slots, centres.codes)
             if not moved.present():
                 break
             spent, centres = centres, _keeping_deserted(moved, centres)
-            if spent is not first_centres:
-                spent.table.remove()
-        first = centre_ops.assign_vectors(held, first_centres).toDF("id", "first_code", "before")
-        members = stage(first.drop("before").join(centre_ops.assign_vectors(held, centres), "id"))
-    return members.frame.dropna(subset="category_code"), centres.rows()
+            spent.table.remove()
+            slots = blocks.measure(centres, nearest, SLOTS)
+        schema = "id string, first int, last int, distance double"
+        members = stage(blocks.measure(centres, assigned, schema, first)).frame
+    points.remove()
+    coded = members.select("id", centres.code_of("first"), centres.code_of("last"), "distance")
+    return coded.toDF("id", "first_code", "category_code", "distance"), centres.rows()
 
 
 def mllib_fits(

@@ -5,7 +5,7 @@ import pytest
 
 from tagloom.operators import kmeans, point_blocks
 from tagloom.operators.kmeans import KMeansOptions
-from tests.building import frame
+from tests.building import frame, tuples
 from tests.plans import recorded_plans
 
 POINTS = "id string, term string, weight double, is_first boolean, copies int"
@@ -44,3 +44,19 @@ def test_fits_settle_and_restart_without_shuffling_points(large_spark, monkeypat
         assert sorted(members.slot.values.reshape(3, 10).tolist()) == [[n] * 10 for n in range(3)]
         assert members.distance.values == pytest.approx(distances)
     assert not any("hashpartitioning(id" in plan for plan in plans)
+
+
+def test_refining_shuffles_no_point_and_keeps_a_deserted_centre(large_spark):
+    matrix = three_groups()
+    presets = [(2, "0", 1.0), (5, "4", 1.0), (7, "unused", 9.0)]
+    stored = frame(large_spark, presets, "category_code int, term string, weight double")
+    with recorded_plans(large_spark) as plans:
+        members, moved = kmeans.refine(as_points(large_spark, matrix), stored, 2)
+
+    codes = np.repeat([2, 5, 2], 10)
+    means = np.array([matrix[codes == code].mean(axis=0) for code in codes])
+    found = members.toPandas().sort_values("id")
+    assert list(found.first_code) == list(found.category_code) == list(codes)
+    assert found.distance.values == pytest.approx(((matrix - means) ** 2).sum(axis=1))
+    assert tuples(moved.where("category_code = 7")) == presets[2:]
+    assert not any("hashpartitioning(id" in plan for plan in plans)
