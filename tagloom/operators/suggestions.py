@@ -9,6 +9,7 @@ from tagloom.functions.tags import MISSING_TAG, distinct_tags
 from tagloom.operators.classifier import is_held_out
 from tagloom.operators.tag_network import TagNetwork
 from tagloom.scaling.ranking import top_per_group
+from tagloom.scaling.scratch import stage
 from tagloom.scaling.skew import lookup
 
 N_SUGGESTIONS = 5
@@ -33,47 +34,31 @@ def suggest(network: TagNetwork, n: int = N_SUGGESTIONS) -> DataFrame:
     can be among a video's best, so it reads no further. Where they give too few, the commonest
     tags fill up.
     """
-    rules = (
-        network.measured_links()
-        .selectExpr("n_shared", "stack(2, a, n_a, b, b, n_b, a) AS (member, n_videos, tag)")
-        .selectExpr("member", "tag", f"n_shared / (n_videos + {DOUBT}) AS confidence")
-        .where(F.col("tag") != MISSING_TAG)
-    )
-    # A tag's rule for itself has no confidence, which marks the tags that a video has already.
-    rules = rules.unionByName(
-        network.sizes.frame.selectExpr("member", "member AS tag"), allowMissingColumns=True
-    )
-    surest_first, most = [F.desc_nulls_first("confidence"), "tag"], network.longest_list + n
-    reaches = F.sequence(_reach(F.greatest("place", F.lit(n))), _reach(F.lit(most)))
-    ranked = top_per_group(rules, ["member"], surest_first, most).withColumn(
-        "reach", F.explode(reaches)
-    )
-    carried = network.lists.spread("group").select(
-        F.col("group").alias("id"),
-        _reach(F.array_size("members") + n).alias("reach"),
-        F.explode("members").alias("member"),
-    )
-    votes = (
-        lookup(carried, ranked, ["member", "reach"], uses=carried)
-        .groupBy("id", "tag")
-        .agg(
-            F.expr("max(confidence) AS score"), F.expr("bool_and(confidence IS NOT NULL) AS is_new")
-        )
+    lists = network.lists.frame.withColumnRenamed("group", "id")
+    mask = F.aggregate("members", F.lit(0).cast("long"), lambda bits, t: bits.bitwiseOR(_bit(t)))
+    carried = lists.withColumns(
+        {"reach": _reach(F.array_size("members") + n - 1), "mask": mask}
+    ).select("id", "reach", "mask", F.explode("members").alias("member"))
+
+    # The mask has a bit for each of the video's tags, so a rule with another bit is surely new.
+    surely_new = "filter(transform(bits, (bit, at) -> if(bit & mask = 0, at + 1, 0)), at -> at > 0)"
+    read = f"slice(rules, 1, coalesce(get({surely_new}, {n - 1}), size(rules))) AS rules"
+    votes = lookup(carried, _rule_lists(network, carried, n), ["member", "reach"], uses="count")
+    gathered = (
+        votes.selectExpr("id", read)
+        .unionByName(lists, allowMissingColumns=True)
+        .repartition(network.lists.n_tasks, "id")
+        .groupBy("id")
+        .agg(*(F.flatten(F.collect_list(name)).alias(name) for name in ("rules", "members")))
     )
-    best = top_per_group(votes.where("is_new"), ["id"], [F.desc("score"), "tag"], n)
-    voted = best.groupBy("id").agg(F.expr("sort_array(collect_list((place, tag))).tag AS voted"))
-    filled_up = f"slice(array_union(coalesce(voted, array()), suggested), 1, {n}) AS suggested"
-    return suggest_commonest(network, n).join(voted, "id", "left").selectExpr("id", filled_up)
+    voted = F.array_except(F.sort_array("rules")["tag"], "members")
+    filled_up = F.array_union(F.slice(voted, 1, n), _commonest_new(network, n))
+    return gathered.select("id", F.slice(filled_up, 1, n).alias("suggested"))
 
 
 def suggest_commonest(network: TagNetwork, n: int = N_SUGGESTIONS) -> DataFrame:
     """``id, suggested``: the baseline, simply the commonest tags that a video lacks."""
-    allowed = network.sizes.frame.where(F.col("member") != MISSING_TAG)
-    # Enough to leave n new ones even for the longest tag list, and so about the size of one row.
-    commonest = allowed.orderBy(F.desc("count"), "member").limit(network.longest_list + n)
-    in_order = commonest.selectExpr("sort_array(collect_list((-count, member))).member").scalar()
-    new = F.array_except(F.slice(in_order, 1, F.array_size("members") + n), "members")
-    return network.lists.frame.select("group", F.slice(new, 1, n)).toDF("id", "suggested")
+    return network.lists.frame.select("group", _commonest_new(network, n)).toDF("id", "suggested")
 
 
 def recovery(hidden: DataFrame, suggested: DataFrame, baseline: DataFrame) -> DataFrame:
@@ -87,6 +72,48 @@ def recovery(hidden: DataFrame, suggested: DataFrame, baseline: DataFrame) -> Da
     )
 
 
+def _rule_lists(network: TagNetwork, carried: DataFrame, n: int) -> DataFrame:
+    """For each ``member`` and ``reach`` in use: its ``count``, surest ``rules`` and their ``bits``.
+
+    A rule holds its confidence negated, so that rules sort from the surest on and then by tag.
+    """
+    links = stage(network.links()).frame
+    partners = links.selectExpr("n_shared", "stack(2, a, b, b, a) AS (member, tag)")
+    allowed, most = partners.where(F.col("tag") != MISSING_TAG), network.longest_list + n
+    ranked = (
+        top_per_group(allowed, ["member"], [F.desc("n_shared"), "tag"], most)
+        .groupBy("member")
+        .agg(F.expr("sort_array(collect_list((place, n_shared, tag))) AS partners"))
+    )
+
+    def as_rule(partner: Column) -> Column:
+        confidence = partner["n_shared"] / (F.col("n_videos") + DOUBT)
+        return F.struct((-confidence).alias("order"), partner["tag"].alias("tag"))
+
+    within_reach = F.expr("slice(partners, 1, shiftleft(1, int(reach)))")
+    return (
+        ranked.join(network.sizes.renamed(count="n_videos").frame, "member")
+        .join(carried.groupBy("member", "reach").count(), "member")
+        .select("member", "reach", "count", F.transform(within_reach, as_rule).alias("rules"))
+        .withColumn("bits", F.transform("rules", lambda rule: _bit(rule["tag"])))
+    )
+
+
+def _commonest_new(network: TagNetwork, n: int) -> Column:
+    """The ``n`` commonest tags that are not among a row's ``members``."""
+    allowed = network.sizes.frame.where(F.col("member") != MISSING_TAG)
+    # Enough to leave n new ones even for the longest tag list, and so about the size of one row.
+    commonest = allowed.orderBy(F.desc("count"), "member").limit(network.longest_list + n)
+    in_order = commonest.selectExpr("sort_array(collect_list((-count, member))).member").scalar()
+    new = F.array_except(F.slice(in_order, 1, F.array_size("members") + n), "members")
+    return F.slice(new, 1, n)
+
+
+def _bit(tag: Column) -> Column:
+    """One of a bigint's 64 bits, chosen by the tag's hash."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(tag))
+
+
 def _reach(n_rules: Column) -> Column:
     """A number of rules as the next power of two, so that videos can join on how many they need."""
     return F.ceil(F.log2(n_rules))

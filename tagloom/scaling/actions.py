@@ -15,6 +15,7 @@ from tagloom.errors import ParameterTooLarge
 T = TypeVar("T")
 
 BYTES_PER_TASK = 4 * 1024 * 1024
+MOST_BYTES_PER_TASK = 16 * 1024 * 1024
 MAX_CONCURRENT_ACTIONS = 8
 
 
@@ -24,9 +25,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def tasks_for(spark: SparkSession, n_bytes: int) -> int:
-    """A number of tasks that uses every core and grows with the data, up to a shuffle's."""
+    """A number of tasks that uses every core and grows with the data.
+
+    It passes a shuffle's number only where tasks would otherwise grow until they spill.
+    """
     wanted = max(spark.sparkContext.defaultParallelism, n_bytes // BYTES_PER_TASK)
-    return min(wanted, shuffle_partitions(spark))
+    return max(min(wanted, shuffle_partitions(spark)), n_bytes // MOST_BYTES_PER_TASK)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
