@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.counters import exact_sum
+from tagloom.functions.tags import distinct_tags
 from tagloom.functions.times import MICROS_PER_DAY, micros_between
 from tagloom.operators.videos import entries, explode_tags, typed
+from tagloom.scaling.actions import shuffle_partitions
 from tagloom.scaling.ranking import first_per_group
 from tagloom.scaling.scratch import stage
 from tagloom.scaling.skew import sliced
@@ -22,7 +24,9 @@ def tag_spells(responses: DataFrame) -> DataFrame:
         entries(responses), ["id", "fetched_at"], [F.desc("response_id"), "item_no"]
     ).select("id", F.unix_micros("fetched_at").alias("at"), "tags")
     slices, was_cut = sliced(seen, ["id"], F.col("at"))
-    spells = _spells_within(slices)
+    keys = ["id", "slice_start"] if was_cut else ["id"]
+    # A fetch becomes many rows, so going by the shuffled bytes would make the tasks too large.
+    spells = _spells_within(slices.repartition(shuffle_partitions(seen.sparkSession), *keys))
     if was_cut:
         spells = _stitched(stage(spells).frame)
     return spells.select(
@@ -75,25 +79,41 @@ def gone_reports(responses: DataFrame) -> DataFrame:
 
 
 def _spells_within(slices: DataFrame) -> DataFrame:
+    """Each slice's spells, from only the fetches that open or close one."""
     in_time = Window.partitionBy("id", "slice_start").orderBy("at")
+    with_tag = Window.partitionBy("id", "slice_start", "tag").orderBy("at")
+
+    def tags_not_in(neighbour: Column) -> Column:
+        return F.array_except("tags", F.coalesce(neighbour.over(in_time), F.array()))
+
+    def at_close(name: str) -> Column:
+        return F.when(F.col("closes"), F.col(name)).otherwise(F.lead(name).over(with_tag))
+
     steps = {
         "step": F.row_number().over(in_time),
         "next_at": F.coalesce(F.lead("at").over(in_time), "slice_end"),
+        "opened": tags_not_in(F.lag("tags")),
+        "closed": tags_not_in(F.lead("tags")),
     }
-    tagged = explode_tags(slices.withColumns(steps))
-    # The number of fetches that lacked the tag so far stays the same throughout a spell.
-    with_tag = F.row_number().over(Window.partitionBy("id", "slice_start", "tag").orderBy("at"))
-    pieces = tagged.select(
+    fetches = slices.withColumn("tags", distinct_tags(F.col("tags"))).withColumns(steps)
+    fetches = fetches.withColumn("only_opened", F.array_except("opened", "closed"))
+    changed = F.concat(
+        "only_opened", F.array_intersect("opened", "closed"), F.array_except("closed", "opened")
+    )
+    ends = fetches.select("*", F.posexplode_outer(changed).alias("position", "tag")).selectExpr(
+        "*", "position < size(opened) AS opens", "position >= size(only_opened) AS closes"
+    )
+    spells = ends.where("tag IS NOT NULL").select(
         "id",
         "tag",
         "slice_start",
         "slice_end",
-        (F.col("step") - with_tag).alias("spell"),
+        "opens",
         F.col("at").alias("since"),
-        F.col("next_at").alias("until"),
-        F.lit(1).alias("n_observations"),
+        at_close("next_at").alias("until"),
+        (at_close("step") - F.col("step") + 1).cast("bigint").alias("n_observations"),
     )
-    return _joined_up(pieces, "slice_start", "slice_end")
+    return spells.where("opens").drop("opens")
 
 
 def _stitched(spells: DataFrame) -> DataFrame:
@@ -105,10 +125,11 @@ def _stitched(spells: DataFrame) -> DataFrame:
     return spells.where(~at_cut).drop("slice_start", "slice_end").unionByName(_joined_up(pieces))
 
 
-def _joined_up(pieces: DataFrame, *within: str) -> DataFrame:
+def _joined_up(pieces: DataFrame) -> DataFrame:
     has_ended = F.count("until") == F.count("*")
-    return pieces.groupBy("id", "tag", *within, "spell").agg(
+    joined = pieces.groupBy("id", "tag", "spell").agg(
         F.min("since").alias("since"),
         F.when(has_ended, F.max("until")).alias("until"),
         F.sum("n_observations").alias("n_observations"),
     )
+    return joined.drop("spell")
