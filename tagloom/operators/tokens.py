@@ -27,8 +27,8 @@ def tag_pieces(videos: DataFrame) -> DataFrame:
 
 def word_uses(videos: DataFrame, rules: WordRules) -> DataFrame:
     """``id, word, n_uses``: how often a word arises across a video's distinct tags."""
-    words = videos.select("id", F.explode(rules.words(_all_tag_text())).alias("word"))
-    return words.groupBy("id", "word").agg(F.count("*").alias("n_uses"))
+    lists = videos.select("id", F.sort_array(rules.words(_all_tag_text())).alias("terms"))
+    return _term_counts(lists).selectExpr("id", "term AS word", "tf AS n_uses")
 
 
 def vocabulary(videos: DataFrame, rules: WordRules) -> DataFrame:
