@@ -124,6 +124,32 @@ def test_near_repeats_equal_brute_force_when_parts_and_looser_variants_came_firs
             assert (row.doc_id - 1, 71 / 81) in [(p.source_id, p.similarity) for p in row.passages]
 
 
+def test_a_family_of_loose_variants_is_searched_whole_without_a_row_per_pair(spark, monkeypatch):
+    words = Writer().text(80).split()
+    variants = [
+        [f"own{n}" if at in (15, 16, 39, 40, 63, 64) else word for at, word in enumerate(words)]
+        for n in range(58)
+    ]
+    texts = [*variants, words, [*words[:28], "changed", *words[29:]]]
+    n_pairs, stage = [], passage_dedup.stage
+
+    def counting(frame, **measures):
+        staged = stage(frame, **measures)
+        if {"doc_id", "source_id"} <= set(frame.columns):
+            n_pairs.append(staged.n_rows)
+        return staged
+
+    monkeypatch.setattr(passage_dedup, "stage", counting)
+    monkeypatch.setattr(passage_dedup, "_BLOCK_KILOBYTES", 16)
+    monkeypatch.setattr(passage_dedup, "_TILE_PAIRS", 100)
+    rows = list(enumerate(map(" ".join, texts)))
+    found = passage_dedup.repeated_passages(table(spark, rows))
+    assert found.select("doc_id", "source_id", "n_words", "similarity").collect() == [
+        (59, 58, 80, 71 / 81)
+    ]
+    assert max(n_pairs) <= 2 * len(rows)
+
+
 def test_the_supplied_documents_lose_every_long_repeat_and_clean_ones_nothing(spark, medium_dir):
     docs = queries.load(spark, medium_dir, "documents").select("doc_id", "text").collect()
     result = queries.texts_without_repeats(spark, medium_dir).collect()
