@@ -142,8 +142,11 @@ def as_points(vectors: DataFrame) -> DataFrame:
 
 
 def held(points: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Keep points partitioned by id during a loop. With broadcast centres, they never move."""
-    return cached(stage(points).spread("id"))
+    """Keep points for several passes, in the partitions in which they are computed.
+
+    TF-IDF vectors come partitioned by id, so with broadcast centres they never move.
+    """
+    return cached(points)
 
 
 def measure(points: DataFrame, centres: Centres) -> DataFrame:

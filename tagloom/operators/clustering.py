@@ -17,7 +17,7 @@ from tagloom.operators.kmeans import KMeansOptions
 from tagloom.operators.metrics import tag_totals
 from tagloom.scaling.actions import collect_bounded
 from tagloom.scaling.ranking import top_per_group
-from tagloom.scaling.scratch import stage
+from tagloom.scaling.scratch import cached, stage
 from tagloom.scaling.skew import lookup
 
 
@@ -94,14 +94,18 @@ def silhouettes(vectors: DataFrame, centres: Centres) -> DataFrame:
     squared distance to their mean plus their own mean squared distance to it.
     """
     with centre_ops.held(centre_ops.as_points(vectors)) as points:
-        slots = centre_ops.measure(points, centres).selectExpr("id", "nearest AS slot")
-        members = points.join(stage(slots).frame.dropna(), "id")
-        to_means = centre_ops.measure(members, centre_ops.means(members, centres.codes))
-        measured = stage(
-            to_means.select("slot", "distances"),
-            sizes=per_slot("count_if(slot = {slot})", centres.slots),
-            variances=per_slot("avg(if(slot = {slot}, distances[slot], NULL))", centres.slots),
-        )
+        nearest = centre_ops.measure(points, centres).selectExpr("id", "nearest AS slot")
+        with cached(nearest):
+            # Fill both caches now, or the two sides of the join would each compute the points.
+            nearest.count()
+            # A point's slot lies in the same partition as its terms, so they join in place.
+            slots = nearest.dropna().hint("shuffle_hash")
+            means = centre_ops.means(points.join(slots, "id"), centres.codes)
+            measured = stage(
+                centre_ops.measure(points, means).join(slots, "id").select("slot", "distances"),
+                sizes=per_slot("count_if(slot = {slot})", centres.slots),
+                variances=per_slot("avg(if(slot = {slot}, distances[slot], NULL))", centres.slots),
+            )
     slot = F.col("slot")
     size = F.lit(measured.measures["sizes"])[slot]
     variances = F.lit(measured.measures["variances"]).cast("array<double>")

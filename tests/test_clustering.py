@@ -217,6 +217,27 @@ def test_silhouette_is_zero_alone_or_without_another_cluster(spark, out, tag_lis
     assert {row.silhouette for row in clusters.cluster_silhouette(spark, out).collect()} == {0}
 
 
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_silhouettes_of_odd_vectors(request, session):
+    spark = request.getfixturevalue(session)
+    stored = [(3, "x", 1.0), (5, "y", 1.0), (8, "unused", 9.0)]
+    presets = centres.from_rows(
+        frame(spark, stored, "category_code int, term string, weight double")
+    )
+    rows = [
+        ("plain", "x", 1.0, True, 1),
+        ("null term", "x", 1.0, True, 1),
+        ("null term", None, 2.0, False, 1),
+        ("twice", "y", 1.0, True, 1),
+        ("twice", "y", 1.0, True, 1),
+        ("null weight", "x", None, True, 1),
+        (None, "y", 7.0, True, 1),
+    ]
+    found = clustering.silhouettes(frame(spark, rows, POINTS), presets)
+    assert tuples(found) == [(3, 2, pytest.approx(-0.59375), 6.0), (5, 1, 0.0, 1.0)]
+    assert tuples(clustering.silhouettes(frame(spark, [], POINTS), presets)) == []
+
+
 def test_without_centres_nothing_is_assigned(spark, out):
     write_tables(out, video_responses=responses_for([["web"]]))
     assert tuples(clusters.nearest_category_per_video(spark, out)) == [("v0", None, None)]

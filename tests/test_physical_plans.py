@@ -73,3 +73,11 @@ def test_a_fit_regroups_the_stems_by_video_once(spark, odd_dir):
         memberships = tuples(fitted.of_videos)
     assert not any("hashpartitioning" in plan for plan in plans)
     assert memberships == tuples(fitted.members.select(*fitted.of_videos.columns).distinct())
+
+
+def test_silhouettes_store_only_the_means_and_the_distances_to_them(spark, odd_dir):
+    vectors, presets = inputs.vectors(spark, odd_dir), inputs.preset_centres(spark, odd_dir)
+    with recorded_plans(spark) as plans:
+        clustering.silhouettes(vectors, presets)
+    assert sum("InsertIntoHadoopFsRelationCommand" in plan for plan in plans) == 2
+    assert all("InMemoryTableScan" in plan and "SortMergeJoin" not in plan for plan in plans)
