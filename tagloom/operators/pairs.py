tag_cooccurrence: count pairs of tag numbers instead of names

Symptom: The query shuffled 398 MB for 0.05 GB of input.
Evidence: 263 MB were 8,111,434 pair rows that each spelled out two tag names, among them tags of a single video, which can never be linked.
Fix: Number the tags of two videos or more in name order, pair the numbers, and get the names back from the lookup that adds the counts. The sum takes its task count from the data and large lookups hash the tags, so the narrower rows do not crowd into fewer tasks. related_tags and tag_families share this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 733 -> 696 s, shuffle 5.51 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.49 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 203 -> 161 MB; at 6 GB of input CPU 2391 -> 1860 s, shuffle 30.31 -> 15.98 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.78 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 668 -> 461 s, shuffle 5.51 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.49 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 203 -> 161 MB.

@@ -1,7 +1,8 @@
 """How many groups each two members share: tags on videos, keywords over the videos they find.
 
-Pairs are formed only within blocks of bounded size, once for all equal blocks, and are summed up
-before the shuffle. A group too large for one block is tiled, and its tiles go to different tasks.
+Pairs are formed only within blocks of bounded size, once for all equal blocks, and frequent ones
+are always summed up before the shuffle. A group too large for one block is tiled, and its tiles go
+to different tasks.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from tagloom.scaling.scratch import Staged, stage
 from tagloom.scaling.skew import lookup, lookup_ends
 
 BLOCK_SIZE = 256
+# All pairs of this many members fit the hash table of one task.
+COMMON_MEMBERS = 1_000
 
 
 def shared_groups(memberships: Staged, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -38,15 +41,21 @@ def shared_groups(memberships: Staged, block_size: int = BLOCK_SIZE) -> DataFram
     return _summed(inside.unionByName(_pairs_across_blocks(blocks.frame)))
 
 
-def repeated_pairs(lists: Staged, longest: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def repeated_pairs(
+    lists: Staged, longest: int, block_size: int = BLOCK_SIZE, sizes: Staged | None = None
+) -> DataFrame:
     """``a, b, n_shared`` with ``a < b``, for members that share at least two lists.
 
     ``lists`` has a ``group`` and its distinct ``members``, at most ``longest`` of them. A long
     list counts in full, but is not expanded for members that no other long list has: such a pair
     needs a short list to reach two, so it is found there and then looked up in the long one.
+
+    If the members are integers, give each ``member`` with its ``count`` of lists as ``sizes``. The
+    tasks that sum up the pairs then go by the size of the lists instead of that of the shuffle.
     """
     is_long = F.array_size("members") > block_size
-    counts = _summed(_pairs_in_blocks(lists.frame.where(~is_long), lists.n_tasks))
+    formed = _pairs_in_blocks(lists.frame.where(~is_long), lists.n_tasks)
+    counts = _summed(formed) if sizes is None else _summed_in_tasks(formed, sizes, lists.n_tasks)
     if longest > block_size:
         listed = lists.frame.where(is_long).select("group", F.explode("members").alias("member"))
         homes = listed.groupBy("member").agg(
@@ -135,3 +144,19 @@ def _merged(blocks: DataFrame, n_tasks: int) -> DataFrame:
 
 def _summed(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.sum("n_shared").alias("n_shared"))
+
+
+def _summed_in_tasks(pairs: DataFrame, sizes: Staged, n_tasks: int) -> DataFrame:
+    """``_summed`` for integers, which compress so well that Spark would give one task too many.
+
+    Pairs of the commonest members are few and frequent, so they are summed up before the shuffle.
+    These members include every hot one, so the other pairs can be dealt out as they are.
+    """
+    n_common = max(COMMON_MEMBERS, shuffle_partitions(pairs.sparkSession))
+    commonest = sizes.frame.orderBy(F.desc("count"), "member").select("member").take(n_common)
+    # As SQL, because isin() calls the JVM for every value. Without members there are no pairs.
+    listed = ", ".join(f"{row.member:d}L" for row in commonest) or "NULL"
+    is_common = F.expr(f"a IN ({listed}) AND b IN ({listed})")
+    # A sum after a repartition fills two hash tables, so it gets twice the tasks.
+    others = pairs.where(~is_common).repartition(2 * n_tasks, "a", "b")
+    return _summed(others).unionByName(_summed(pairs.where(is_common)))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 from fractions import Fraction
 from functools import cached_property, reduce
 
@@ -32,13 +33,25 @@ class TagNetwork:
         uses = self.lists.frame.selectExpr("explode(members) AS member")
         return stage(uses.groupBy("member").count())
 
-    def links(self) -> DataFrame:
-        """``a, b, n_shared`` with ``a < b``."""
-        return pairs.repeated_pairs(self.lists, self.longest_list)
+    @cached_property
+    def numbers(self) -> Staged:
+        """Each ``tag`` that can have a link, with a number as ``member`` and its ``count``.
+
+        Pairs far outnumber tags, so they are shuffled as numbers. These sort as the tags do.
+        """
+        linkable = self.sizes.frame.where("count >= 2").toDF("tag", "count")
+        table = stage(linkable.orderBy("tag").withColumn("member", F.monotonically_increasing_id()))
+        return replace(table, hash_join=True)
+
+    def links(self, numbered: bool = False) -> DataFrame:
+        """``a, b, n_shared`` with ``a < b``. If ``numbered``, the ends are the tags' numbers."""
+        lists, sizes = (self._numbered_lists(), self.numbers) if numbered else (self.lists, None)
+        return pairs.repeated_pairs(lists, self.longest_list, sizes=sizes)
 
     def measured_links(self) -> DataFrame:
         """The links with both tags' videos, ``n_a`` and ``n_b``, and their ``jaccard``."""
-        return pairs.with_jaccard(self.links(), self.sizes)
+        links = pairs.with_jaccard(self.links(numbered=True), self.numbers)
+        return links.selectExpr("tag_a AS a", "tag_b AS b", "n_shared", "n_a", "n_b", "jaccard")
 
     def cooccurrence(self) -> DataFrame:
         """Every link with its Jaccard index and its lift over chance."""
@@ -110,6 +123,21 @@ class TagNetwork:
             (F.col("n_videos") / self.n_videos).alias("support"),
         )
 
+    def _numbered_lists(self) -> Staged:
+        """The lists with numbers for tags. They keep the measured size that sets their tasks."""
+        # Each row is a list, whatever its id. Read from files, it has the same number in a retry.
+        rows = self.lists.frame.withColumn("group", F.monotonically_increasing_id())
+        uses = rows.where("size(members) > 1").selectExpr("group", "explode(members) AS tag")
+        lists = (
+            lookup(uses, self.numbers, ["tag"], uses="count")
+            .repartition(self.lists.n_tasks, "group")
+            .groupBy("group")
+            .agg(F.collect_list("member").alias("members"))
+        )
+        # Long lists take several passes.
+        has_long = self.longest_list > pairs.BLOCK_SIZE
+        return replace(self.lists, frame=stage(lists).frame if has_long else lists)
+
 
 def _frequent(uses: DataFrame, threshold: int) -> Staged:
     counts = uses.groupBy("prefix", "tag").agg(F.sum("copies").alias("n_videos"))

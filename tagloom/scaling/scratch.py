@@ -44,6 +44,8 @@ class Staged:
     column_bytes: Mapping[str, int]
     measures: dict[str, Any]
     folder: OwnFolder
+    # Whether a shuffled lookup hashes each task's share of this table instead of sorting the rows.
+    hash_join: bool = False
 
     @property
     def n_bytes(self) -> int:

@@ -66,10 +66,12 @@ def lookup(
         hot = hot_keys(table.frame.select(*on, F.col(uses).alias("count")))
     else:
         hot = hot_keys(uses.groupBy(*on).count())
+    entries = table.frame if hot is None else _copied(table.frame, hot, on)
+    if table.hash_join:
+        entries = entries.hint("shuffle_hash")
     if hot is None:
-        return rows.join(table.frame, on, how)
-    salted = _dealt(rows, hot, on).join(_copied(table.frame, hot, on), [*on, "salt"], how)
-    return salted.drop("salt")
+        return rows.join(entries, on, how)
+    return _dealt(rows, hot, on).join(entries, [*on, "salt"], how).drop("salt")
 
 
 def lookup_ends(pairs: DataFrame, table: Staged, key: str, how: str = "inner") -> DataFrame:
