related_tags: rank partners by number and name only the best

Symptom: With pairs counted as numbers, the query still wrote 242 MB of shuffle for 0.05 GB of input, down from 446 MB.
Evidence: 60 MB were 1,436,888 candidate partners that carried both tag names into the ranking, which keeps 350,490 of them.
Fix: Rank the tags' numbers, which break ties as the names do, and look up names only for the partners that are kept.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 653 -> 528 s, shuffle 5.72 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.49 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 405 -> 181 MB; at 6 GB of input CPU 2587 -> 2200 s, shuffle 31.33 -> 16.23 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 3.89 GB, longest task 12 -> 26 s, peak JVM execution memory of a task 810 -> 604 MB; with hot keys, at 1 GB of input CPU 658 -> 626 s, shuffle 5.72 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.49 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 405 -> 181 MB.

@@ -14,7 +14,7 @@ from tagloom.functions.tags import distinct_tags
 from tagloom.operators import graphs, pairs
 from tagloom.scaling.ranking import top_per_group
 from tagloom.scaling.scratch import Staged, stage
-from tagloom.scaling.skew import lookup
+from tagloom.scaling.skew import lookup, lookup_ends
 
 
 class TagNetwork:
@@ -48,10 +48,11 @@ class TagNetwork:
         lists, sizes = (self._numbered_lists(), self.numbers) if numbered else (self.lists, None)
         return pairs.repeated_pairs(lists, self.longest_list, sizes=sizes)
 
-    def measured_links(self) -> DataFrame:
+    def measured_links(self, numbered: bool = False) -> DataFrame:
         """The links with both tags' videos, ``n_a`` and ``n_b``, and their ``jaccard``."""
         links = pairs.with_jaccard(self.links(numbered=True), self.numbers)
-        return links.selectExpr("tag_a AS a", "tag_b AS b", "n_shared", "n_a", "n_b", "jaccard")
+        ends = ("a", "b") if numbered else ("tag_a AS a", "tag_b AS b")
+        return links.selectExpr(*ends, "n_shared", "n_a", "n_b", "jaccard")
 
     def cooccurrence(self) -> DataFrame:
         """Every link with its Jaccard index and its lift over chance."""
@@ -63,11 +64,14 @@ class TagNetwork:
         )
 
     def related(self, n: int = 5) -> DataFrame:
-        """Each tag's ``n`` closest partners by Jaccard index."""
+        """Each tag's ``n`` closest partners by Jaccard index. Only these get their names back."""
+        partners = graphs.both_ways(self.measured_links(numbered=True))
         closest_first = [F.desc("jaccard"), F.desc("n_shared"), "neighbour"]
-        best = top_per_group(graphs.both_ways(self.measured_links()), ["node"], closest_first, n)
-        return best.selectExpr(
-            "node AS tag", "place", "neighbour AS related_tag", "n_shared AS n_videos", "jaccard"
+        best = top_per_group(partners, ["node"], closest_first, n).selectExpr(
+            "node AS a", "neighbour AS b", "place", "n_shared", "jaccard"
+        )
+        return lookup_ends(best, self.numbers.select("member", "tag"), "member").selectExpr(
+            "tag_a AS tag", "place", "tag_b AS related_tag", "n_shared AS n_videos", "jaccard"
         )
 
     def families(self, min_jaccard: float = 0.2) -> DataFrame:

@@ -3,7 +3,7 @@
 import random
 import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, groupby
 
 import pytest
 
@@ -70,3 +70,23 @@ def test_pairs_are_shuffled_as_numbers_and_never_sorted(session):
     plan = "".join(plans)
     assert set(re.findall(r"hashpartitioning\(a#\d+(L?), b#\d+(L?)", plan)) == {("L", "L")}
     assert re.search(r"b#\d+L, \d+\), REPARTITION_BY_NUM", plan) and "SortMergeJoin" not in plan
+
+
+def test_related_tags_of_odd_videos_break_ties_by_name(session):
+    links = links_of(odd_videos())
+    partners = sorted(
+        (tag, -jaccard, -n, partner)
+        for a, b, n, jaccard, _ in links
+        for tag, partner in ((a, b), (b, a))
+    )
+    expected = [
+        (tag, place, partner, -n, -jaccard)
+        for _, rows in groupby(partners, key=lambda row: row[0])
+        for place, (tag, jaccard, n, partner) in enumerate(list(rows)[:5], 1)
+    ]
+    assert sorted(tuples(TagNetwork(frame(session, odd_videos(), VIDEOS)).related())) == expected
+
+
+def test_partners_are_ranked_as_numbers(spark, capsys):
+    TagNetwork(frame(spark, odd_videos(), VIDEOS)).related().explain()
+    assert re.findall(r"hashpartitioning\(node#\d+(L?)", capsys.readouterr().out) == ["L"]
